@@ -45,8 +45,10 @@ def recommend(lines: DataFrame, offers: int) -> DataFrame:
         lookup(_leading_ranks(customers, offers), items.select("rank", "item", "share"), "rank"),
     ]
     score = F.max("share") + _TASTE_WEIGHT * F.coalesce(F.sum("taste"), F.lit(0.0))
-    candidates = union_all(evidence).groupBy("customer_id", "item").agg(score.alias("score"), F.max("times").alias("times"))
-    best = top_per_key(candidates.where("times IS NULL"), ["customer_id"], [F.desc("score"), "item"], offers, "offer_rank")
+    candidates = union_all(evidence).groupBy("customer_id", "item").agg(
+        score.alias("score"), F.max("times").isNull().alias("is_new")
+    )
+    best = top_per_key(candidates.where("is_new"), ["customer_id"], [F.desc("score"), "item"], offers, "offer_rank")
     return best.select("customer_id", "offer_rank", F.col("item").alias("item_sk"))
 
 

@@ -18,6 +18,7 @@ from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
+from tillhouse.star import sale_lines
 
 FEED_TYPES = {name: SALES.types[name] for name in LINE_CORE}
 

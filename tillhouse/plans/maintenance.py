@@ -13,7 +13,7 @@ from tillhouse import sql
 from tillhouse.functions.measures import money_sum
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
-from tillhouse.plans.sales import build_fact, sales_fact
+from tillhouse.plans.sales import build_fact
 from tillhouse.schema import BATCH_TS, DAILY_SOURCES, RECORD_ID, SALES
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
@@ -35,11 +35,14 @@ class Compaction:
 
 
 def run_weekly(
-    lake: Lakehouse, columns: Sequence[str] = LOOKUP_COLUMNS, target_bytes: int = TARGET_FILE_BYTES
+    lake: Lakehouse,
+    layer_and_name: tuple[str, str] = (SILVER, SALES.name),
+    columns: Sequence[str] = LOOKUP_COLUMNS,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> dict[str, int | Compaction]:
-    """Cluster the fact and compact the ledgers. Says what was done to each table."""
-    fact, ledgers = sales_fact(lake.set_up()), map(lake.ledger, DAILY_SOURCES)
-    done = {fact.name: cluster_table(fact, columns, target_bytes)}
+    """Cluster a table, by default the fact, and compact the ledgers. Says what was done to each."""
+    table, ledgers = lake.set_up().table(*layer_and_name), map(lake.ledger, DAILY_SOURCES)
+    done = {table.name: cluster_table(table, columns, target_bytes)}
     return done | {ledger.table.name: compact_ledger(ledger, target_bytes) for ledger in ledgers}
 
 

@@ -10,16 +10,27 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. Without `master`, whatever spark-submit names is used."""
-    builder = SparkSession.builder.appName("tillhouse")
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session on the cluster that spark-submit names."""
     # Recording the Python call site of each expression costs more than planning most jobs.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    if master:
-        builder = builder.master(master)
+    builder = SparkSession.builder.appName("tillhouse").config("spark.python.sql.dataFrameDebugging.enabled", "false")
     return prepare(builder.config(map=settings or {}).getOrCreate())
 
 
+def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, sized for tables of megabytes rather than terabytes."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        # Hadoop's default would put a checksum file beside each file, at the cost of a process each.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+    return build_session(local | (settings or {}))
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Fill in the library's defaults. A setting that the user has made is left as it is."""
     defaults = {
