@@ -10,9 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_match, lacking_match, union_all
+from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 
 SIGN = "sign"
+# Where the rows of several merges lie together, this column says in which order they were made.
+MERGE_NO = "merge_no"
 
 # Given the stored and the incoming row as structs, says whether the incoming one takes its place.
 Replaces = Callable[[Column, Column], Column]
@@ -50,9 +52,11 @@ def net_change(
     """The signed rows that turn `old` into `new`. Each holds a key at most once.
 
     A key on both sides gives its two rows only where `replaces` holds: by default, where they
-    differ in a column of `old`. Columns that only `new` has are null in the -1 rows.
+    differ in a shared column. Columns that only `new` has are null in the -1 rows, and those that
+    only `old` has keep their values.
     """
-    replaces = replaces or if_different(old.columns)
+    shared = [name for name in old.columns if name in new.columns]
+    replaces = replaces or if_different(shared)
     both = union_all([signed(new, 1), signed(old, -1)])
     row = F.struct(*both.columns)
     pairs = both.groupBy(*keys).agg(
@@ -61,6 +65,8 @@ def net_change(
     )
     before, after = F.col("_old"), F.col("_new")
     changed = pairs.where(before.isNull() | after.isNull() | replaces(before, after))
+    for name in old.drop(*shared).columns:
+        after = after.withField(name, before[name])
     return changed.select(F.inline(F.array(before, after))).where(F.col(SIGN).isNotNull())
 
 
@@ -76,6 +82,13 @@ def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return lacking_match(stored, removed(changes), keys).unionByName(added(changes))
 
 
+def as_one_merge(merges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Successive merges in a form for `apply_changes`: without the +1 rows that a later one took away."""
+    removals = removed(merges).select(*keys, F.col(MERGE_NO).alias("_removed_in"))
+    lasting = lookup(added(merges), removals, keys, "left_anti", where=F.col("_removed_in") > F.col(MERGE_NO))
+    return union_all([signed(removed(merges), -1), signed(lasting, 1)]).drop(MERGE_NO)
+
+
 def total_changes(
     stored: DataFrame, deltas: DataFrame, keys: Sequence[str], row_count: str
 ) -> DataFrame:

@@ -39,12 +39,12 @@ def lookup(
 
 
 def having_match(rows: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
-    """The rows whose key occurs in `other`."""
+    """The rows whose key occurs in `other`. Spark can split only `rows`, so `other` must have no hot key."""
     return lookup(rows, other, on, "left_semi")
 
 
 def lacking_match(rows: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
-    """The rows whose key does not occur in `other`."""
+    """The rows whose key does not occur in `other`, which must have no hot key."""
     return lookup(rows, other, on, "left_anti")
 
 

@@ -1,5 +1,7 @@
 """Incremental extraction by a high watermark."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -9,16 +11,42 @@ from tillhouse.functions.times import moment
 from tillhouse.schema import BATCH_TS
 
 
+@dataclass(frozen=True)
+class Extract:
+    """The rows past a watermark, and the watermark of whoever has consumed them."""
+
+    rows: DataFrame
+    through: datetime
+
+
+# Gives what lies past a watermark. If nothing does, `through` is that watermark.
+Extractor = Callable[[datetime], Extract]
+
+
 def past(rows: DataFrame, watermark: datetime, stamp: str = BATCH_TS) -> DataFrame:
     """The rows stamped strictly after `watermark`. Parquet statistics skip the older row groups."""
     return rows.where(F.col(stamp) > moment(watermark))
 
 
+def through(rows: DataFrame, watermark: datetime, stamp: str = BATCH_TS) -> DataFrame:
+    """The rows stamped up to and including `watermark`."""
+    return rows.where(F.col(stamp) <= moment(watermark))
+
+
 def before(rows: DataFrame, cutoff: date | datetime | None, stamp: str = BATCH_TS) -> DataFrame:
     """The rows stamped before `cutoff`; all rows if there is none."""
     return rows if cutoff is None else rows.where(F.col(stamp) < moment(cutoff))
 
 
-def high_mark(rows: DataFrame, stamp: str = BATCH_TS) -> datetime | None:
-    """The greatest stamp, or None without rows: one narrow scan that also tests for emptiness."""
-    return rows.agg(F.max(stamp)).first()[0]
+def extractor(rows: DataFrame, stamp: str = BATCH_TS) -> Extractor:
+    """Extract from any rows. One narrow scan finds the greatest stamp and also tests for emptiness.
+
+    The extract ends at that stamp, so a delivery that lands meanwhile is left for the next one.
+    """
+
+    def extract(watermark: datetime) -> Extract:
+        fresh = past(rows, watermark, stamp)
+        newest = fresh.agg(F.max(stamp)).first()[0] or watermark
+        return Extract(through(fresh, newest, stamp), newest)
+
+    return extract

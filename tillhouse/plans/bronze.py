@@ -104,7 +104,7 @@ def incremental_extract(
     ingest_sources(lake, from_folder(spark, data_dir), pause_at, loaded)
 
     def pending(source: Source) -> DataFrame:
-        watermark = lake.ledger(source).table.watermark
+        watermark = lake.ledger(source).watermark
         return pending_extract(source, read_declared(spark, data_dir, source), watermark)
 
     return union_all([pending(source) for source in DAILY_SOURCES])

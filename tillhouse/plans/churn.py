@@ -10,7 +10,7 @@ from tillhouse.defaults import AS_OF, CHURN_DAYS, DECEMBER
 from tillhouse.operators.changes import SIGN, net_change
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 from tillhouse.plans.dimensions import dimension_history
-from tillhouse.plans.sales import build_fact, sales_fact
+from tillhouse.plans.sales import build_core_fact, sales_fact
 from tillhouse.schema import CALENDAR, CUSTOMERS, SALE_DATE_KEY
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
 from tillhouse.sources.retail import Retail, StoredRetail, open_retail
@@ -129,7 +129,7 @@ def update_last_purchases(table: Table, fact: Table, calendar_history: DataFrame
         with_order_date(their_lines, calendar_history).select(day),
     ]
     recomputed = last_order_dates(union_all(candidates))
-    table.apply(net_change(stored, recomputed, ["customer_id"]), ["customer_id"], progress)
+    table.apply(net_change(stored, recomputed, ["customer_id"]), ["customer_id"], progress, defer=True)
     return True
 
 
@@ -139,5 +139,5 @@ def last_purchase_incremental(spark: SparkSession, data_dir: str, pause_at: date
     table = lake.table(GOLD, "customer_last_purchase")
     calendar_history = Retail(spark, data_dir).history(CALENDAR, ["d_date"])
     for cutoff in (pause_at, None):
-        update_last_purchases(table, build_fact(lake, data_dir, [cutoff]), calendar_history)
+        update_last_purchases(table, build_core_fact(lake, data_dir, cutoff), calendar_history)
     return table.read()

@@ -65,12 +65,10 @@ def run_daily(
 
 def load_silver(lake: Lakehouse, source: Source, run_ts: datetime | None = None) -> bool:
     """Bring one silver table up to date with its ledger."""
-    ledger = lake.ledger(source)
+    extract = lake.ledger(source).extract
     if source == SALES:
-        fact = sales_fact(lake)
-        return load_sales(fact, ledger.read(after=fact.watermark), run_ts)
-    history = dimension_history(lake, source)
-    return load_dimension(history, source.key, ledger.read(after=history.watermark), run_ts)
+        return load_sales(sales_fact(lake), extract, run_ts)
+    return load_dimension(dimension_history(lake, source), source.key, extract, run_ts)
 
 
 def update_marts(lake: Lakehouse, as_of: date, run_ts: datetime | None = None) -> list[bool]:

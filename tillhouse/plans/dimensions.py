@@ -14,68 +14,68 @@ from tillhouse.operators.changes import net_change
 from tillhouse.operators.history import VALIDITY, build_history, history_changes
 from tillhouse.operators.joins import having_match, union_all
 from tillhouse.operators.quality import enforce
-from tillhouse.operators.watermark import before, high_mark, past
-from tillhouse.schema import BATCH_TS, BRONZE_TS, DIMENSIONS, RECORD_ID, SILVER_TS, Source
+from tillhouse.operators.watermark import Extractor, before, extractor
+from tillhouse.schema import BATCH_TS, BRONZE_TS, CLOSED_MONTH, DIMENSIONS, RECORD_ID, SILVER_TS, Source
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
-from tillhouse.sources.table import Progress, Table, consumed_through
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import Progress, consumed_through
 
-# A history's partition column: the month of `valid_to`, null while a version is active. A load
-# rewrites the active versions and the current month; the closed past is left alone.
-CLOSED_MONTH = "closed_month"
+# The partition of the active versions. A load rewrites it and the current month; the closed past is left alone.
+_ACTIVE = (None,)
 
 
 def dimension_history(lake: Lakehouse, dimension: Source) -> Table:
     return lake.table(SILVER, dimension.name, [CLOSED_MONTH])
 
 
-def load_dimension(
-    history: Table, key: str, ledger_rows: DataFrame, run_ts: datetime | None = None
-) -> bool:
+def load_dimension(history: Table, key: str, extract: Extractor, run_ts: datetime | None = None) -> bool:
     """Continue a history with the ledger rows past its watermark. Every source column is tracked.
 
     Old versions are closed and new ones inserted in one visible change. Returns whether anything
     was written.
     """
-    extract = enforce(past(ledger_rows, history.watermark, BRONZE_TS), {key: "bigint"})
-    newest = high_mark(extract, BRONZE_TS)
-    progress, tracked = consumed_through(newest or history.watermark), _tracked(extract, key)
-    if not history.exists:
-        history.overwrite(_for_storage(build_history(extract, key, tracked), run_ts), progress)
-        return True
-    if newest is None:
+    fresh = extract(history.watermark)
+    if history.exists and fresh.through == history.watermark:
         return False
-    active = history.read().where(F.col(CLOSED_MONTH).isNull())
-    changes = history_changes(active, extract, key, tracked)
-    history.apply(_for_storage(changes, run_ts), [key, "valid_from"], progress)
+    records, progress = enforce(fresh.rows, {key: "bigint"}), consumed_through(fresh.through)
+    tracked = _tracked(records, key)
+    if history.exists:
+        changes = history_changes(history.read(partitions=[_ACTIVE]), records, key, tracked)
+        history.apply(_for_storage(changes, run_ts), [key, "valid_from"], progress)
+    else:
+        history.overwrite(_for_storage(build_history(records, key, tracked), run_ts), progress)
     return True
 
 
 def rework_keys(
-    history: Table, key: str, records: DataFrame, affected: DataFrame, progress: Progress | None = None
+    history: Table,
+    key: str,
+    records: DataFrame,
+    affected: DataFrame,
+    progress: Progress | None = None,
+    defer: bool = False,
 ) -> None:
     """Rebuild the versions of the keys in `affected` from all `records`, and store the difference.
 
     This is the way in for records that arrive out of order. The history alone is not enough for
     that: a late record can turn a later one that was dropped as unchanged into a change.
     """
-    records, affected = (enforce(rows, {key: "bigint"}) for rows in (records, affected))
-    rebuilt = build_history(having_match(records, affected, key), key, _tracked(records, key))
+    records, keys = enforce(records, {key: "bigint"}), enforce(affected.select(key), {key: "bigint"}).distinct()
+    rebuilt = build_history(having_match(records, keys, key), key, _tracked(records, key))
     if not history.exists:
         history.overwrite(_for_storage(rebuilt), progress)
         return
-    stored = having_match(history.read(), affected, key).select(rebuilt.columns)
+    stored = having_match(history.read(), keys, key).select(rebuilt.columns)
     version_key = [key, "valid_from"]
-    history.apply(_for_storage(net_change(stored, rebuilt, version_key)), version_key, progress)
+    history.apply(_for_storage(net_change(stored, rebuilt, version_key)), version_key, progress, defer)
 
 
-def load_dimension_from_folder(
-    lake: Lakehouse, data_dir: str, dimension: Source, cutoff: date | None = None
-) -> bool:
+def load_dimension_from_folder(lake: Lakehouse, data_dir: str, dimension: Source, cutoff: date | None = None) -> bool:
     records = stamped(before(from_folder(lake.spark, data_dir)(dimension), cutoff))
-    return load_dimension(dimension_history(lake, dimension), dimension.key, records)
+    return load_dimension(dimension_history(lake, dimension), dimension.key, extractor(records))
 
 
 def silver_dimensions_load(

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tillhouse import sql
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import SIGN, signed
-from tillhouse.operators.joins import having_match, lookup, union_all
+from tillhouse.operators.changes import SIGN, upsert_changes
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import FAILED_COLUMNS, convert
-from tillhouse.plans.sales import build_fact
+from tillhouse.operators.watermark import extractor
+from tillhouse.plans.sales import FEED_WATERMARK, build_fact, sales_fact
 from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, LINE_KEY, RECORD_ID, SALES, SALES_FEED, SILVER_TS
-from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
+from tillhouse.sources.versions import consumed_through, watermark_in
 from tillhouse.star import sale_lines
 
 FEED_TYPES = {name: SALES.types[name] for name in LINE_CORE}
@@ -46,20 +47,22 @@ def type_feed(lake: Lakehouse, feed: DataFrame, strict: bool = False) -> DataFra
     return converted.drop("_original").withColumn("accepted", F.col(FAILED_COLUMNS).isNull())
 
 
-def merge_feed(fact: Table, typed_feed: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-    """Merge the feed's valid lines into the fact. Returns the `merge_action` of each of their keys.
+def load_feed(lake: Lakehouse, feed: DataFrame, strict: bool = False, run_ts: datetime | None = None) -> bool:
+    """Merge the valid lines of the feed's new deliveries into the fact. Returns whether any were new.
 
     The back office has the last word: its line replaces even a newer one. Columns that the feed
     does not carry, such as the store, keep their stored values.
     """
-    lines = sale_lines(typed_feed.where("accepted")).select(*DELIVERY_ORDER, *LINE_CORE)
+    fact = sales_fact(lake)
+    consumed = watermark_in(fact.progress, FEED_WATERMARK)
+    fresh = extractor(feed)(consumed)
+    if fresh.through == consumed:
+        return False
+    lines = sale_lines(type_feed(lake, fresh.rows, strict).where("accepted")).select(*DELIVERY_ORDER, *LINE_CORE)
     lines = stamped(lines).withColumn(SILVER_TS, moment(run_ts or utc_now()))
-    matched = materialize(having_match(fact.read(), lines, LINE_KEY))
-    carried = matched.drop(*[name for name in lines.columns if name not in LINE_KEY])
-    changes = union_all([signed(matched, -1), signed(lookup(lines, carried, LINE_KEY, "left"), 1)])
-    fact.apply(changes, LINE_KEY)
-    action = F.when(F.min(SIGN) < 0, "updated").otherwise("inserted")
-    return changes.groupBy(*LINE_KEY).agg(action.alias("merge_action"))
+    changes = upsert_changes(fact.read(), lines, LINE_KEY)
+    fact.apply(changes, LINE_KEY, consumed_through(fresh.through, FEED_WATERMARK), defer=True)
+    return True
 
 
 def sales_feed_enforce_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -84,11 +87,15 @@ JOIN sales_feed f USING (record_id)"""
 
 def sales_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, merge the feed into it, and return it with what happened to each line."""
-    lake, feed = Lakehouse.scratch(spark), read_declared(spark, data_dir, SALES_FEED)
-    fact, typed = side_by_side(spark, [lambda: build_fact(lake, data_dir), lambda: type_feed(lake, feed)])
-    actions = merge_feed(fact, typed)
-    merged = lookup(fact.read().select(*LINE_CORE), actions, LINE_KEY, "left")
-    return merged.fillna({"merge_action": "kept"})
+    lake = Lakehouse.scratch(spark)
+    before_feed = build_fact(lake, data_dir).current.number
+    load_feed(lake, read_declared(spark, data_dir, SALES_FEED))
+    fact = sales_fact(lake)
+    lines, changes = fact.read().select(*LINE_CORE), fact.changes_since(before_feed)
+    if changes is None:
+        return lines.withColumn("merge_action", F.lit("kept"))
+    action = F.when(F.min(SIGN) < 0, "updated").otherwise("inserted").alias("merge_action")
+    return lookup(lines, changes.groupBy(*LINE_KEY).agg(action), LINE_KEY, "left").fillna({"merge_action": "kept"})
 
 
 MERGED_FACT_SQL = f"""

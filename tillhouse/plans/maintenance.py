@@ -1,7 +1,8 @@
 """Weekly maintenance: clustering the fact and compacting the ledgers. No row changes."""
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -14,17 +15,20 @@ from tillhouse.functions.measures import money_sum
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
 from tillhouse.plans.sales import build_fact
-from tillhouse.schema import BATCH_TS, DAILY_SOURCES, RECORD_ID, SALES
+from tillhouse.schema import BATCH_TS, BRONZE_TS, RECORD_ID, SALES
 from tillhouse.sources.deliveries import from_folder
+from tillhouse.sources.files import Usage
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
-from tillhouse.sources.ledger import SEGMENT, Ledger, segment_end
+from tillhouse.sources.ledger import SEGMENT, segment_end
 from tillhouse.sources.retail import open_retail
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
+from tillhouse.sources.versions import Partition
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+# What Spark reads in one task, unless it is told otherwise.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 LOOKUP_COLUMNS = ("ss_item_sk", "ss_customer_sk")
 
 
@@ -34,42 +38,52 @@ class Compaction:
     files_after: int
 
 
+@dataclass(frozen=True)
+class Maintenance:
+    clustered_partitions: int
+    settled_tables: list[str]
+    compacted_ledgers: dict[str, Compaction]
+
+
 def run_weekly(
     lake: Lakehouse,
     layer_and_name: tuple[str, str] = (SILVER, SALES.name),
     columns: Sequence[str] = LOOKUP_COLUMNS,
     target_bytes: int = TARGET_FILE_BYTES,
-) -> dict[str, int | Compaction]:
-    """Cluster a table, by default the fact, and compact the ledgers. Says what was done to each."""
-    table, ledgers = lake.set_up().table(*layer_and_name), map(lake.ledger, DAILY_SOURCES)
-    done = {table.name: cluster_table(table, columns, target_bytes)}
-    return done | {ledger.table.name: compact_ledger(ledger, target_bytes) for ledger in ledgers}
+) -> Maintenance:
+    """Cluster a table, by default the fact, settle the others' waiting merges and compact the ledgers."""
+    clustered = cluster_table(lake.set_up().table(*layer_and_name), columns, target_bytes)
+    tables = lake.tables()
+    settled = [table.name for table in tables if table.settle()]
+    ledgers = [table for table in tables if table.current.partition_by == [SEGMENT]]
+    return Maintenance(clustered, settled, {table.name: compact_ledger(table, target_bytes) for table in ledgers})
 
 
 def cluster_table(table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite each partition in Z-order of `columns`. Returns the number of partitions rewritten.
 
-    Partitions that have not changed since they were last clustered this way are skipped, so the
-    work follows the week's changes rather than the size of the table. A partition within the
-    target size becomes one file; a larger one is cut along the curve and written by many tasks.
+    Waiting merges are worked in by the same rewrite. Partitions that have not changed since they
+    were last clustered this way are skipped. A partition within the target size becomes one file;
+    a larger one is cut along the curve and written by many tasks.
     """
-    layout = "zorder:" + ",".join(columns)
-    pending = table.current.writes.keys() - table.partitions_in_layout(layout)
-    if not pending:
+    layout, state = "zorder:" + ",".join(columns), table.current
+    sizes = Counter(table.waiting_bytes())
+    due = sizes.keys() | (state.partitions.keys() - state.partitions_in_layout(layout))
+    if not due:
         return 0
-    sizes = {name: size for name, (_, size) in table.partition_usage(pending).items()}
-    large = {name for name, size in sizes.items() if size > target_bytes}
-    partition_by, arranged = table.current.partition_by, []
-    if small := pending - large:
+    sizes.update({partition: usage.bytes for partition, usage in table.partition_usage(due).items()})
+    large = {partition for partition, size in sizes.items() if size > target_bytes}
+    arranged = []
+    if small := due - large:
         rows = with_z_value(table.read(partitions=small), columns)
-        arranged.append(rows.repartition(*partition_by) if partition_by else rows.repartition(1))
+        arranged.append(rows.repartition(*state.partition_by) if state.partition_by else rows.repartition(1))
     if large:
         rows = with_z_value(table.read(partitions=large), columns)
-        files = ceil(sum(sizes[name] for name in large) / target_bytes)
-        arranged.append(rows.repartitionByRange(files, *partition_by, Z_VALUE))
-    in_order = union_all(arranged).sortWithinPartitions(*partition_by, Z_VALUE)
-    table.reorganize(pending, in_order.drop(Z_VALUE), layout)
-    return len(pending)
+        files = ceil(sum(sizes[partition] for partition in large) / target_bytes)
+        arranged.append(rows.repartitionByRange(files, *state.partition_by, Z_VALUE))
+    in_order = union_all(arranged).sortWithinPartitions(*state.partition_by, Z_VALUE)
+    table.reorganize(due, in_order.drop(Z_VALUE), layout)
+    return len(due)
 
 
 def weekly_zorder_maintenance(
@@ -108,52 +122,51 @@ def zorder_file_layout(spark: SparkSession, data_dir: str, files: int = 64) -> D
     return stored.select("ss_item_sk", "ss_ticket_number", "ss_customer_sk", "file_no")
 
 
-def compact_ledger(ledger: Ledger, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact_ledger(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Merge a ledger's small files towards the target size, and leave well-sized ones alone."""
-    table = ledger.table
     usage = table.partition_usage()
-    files_before = sum(files for files, _ in usage.values())
-    groups = plan_compaction(dict(sorted(usage.items(), key=lambda s: segment_end(s[0]))), target_bytes)
+    files_before = sum(segment.files for segment in usage.values())
+    groups = plan_compaction({segment: usage[segment] for segment in sorted(usage, key=segment_end)}, target_bytes)
     if not groups:
         return Compaction(files_before, files_before)
 
     moves, tasks = [], 0
     for group in groups:
-        files = ceil(sum(usage[name][1] for name in group) / target_bytes)
+        files = ceil(sum(usage[segment].bytes for segment in group) / target_bytes)
         target = {"_merged": segment_end(group[-1]), "_first_task": tasks, "_files": files}
-        moves += [{SEGMENT: segment_end(name), **target} for name in group]
+        moves += [{SEGMENT: segment_end(segment), **target} for segment in group]
         tasks += files
-    segments = [name for group in groups for name in group]
+    segments = {segment for group in groups for segment in group}
     # Rows are dealt out by position rather than by content: a ledger may hold any number of copies.
     rows = table.read(partitions=segments).withColumn("_lot", F.hash("_metadata.file_name", "_metadata.row_index"))
     schema = f"{SEGMENT} timestamp_ntz, _merged timestamp_ntz, _first_task int, _files int"
     rows = lookup(rows, table.spark.createDataFrame(pa.Table.from_pylist(moves), schema), SEGMENT)
     task = F.col("_first_task") + F.pmod("_lot", "_files")
     merged = rows.withColumn(SEGMENT, F.col("_merged")).repartitionById(tasks, task)
-    merged = merged.sortWithinPartitions(SEGMENT, ledger.stamp).select(*table.current.columns)
+    merged = merged.sortWithinPartitions(SEGMENT, BRONZE_TS).select(*table.current.columns)
     table.reorganize(segments, merged, "compacted")
-    outcome = Compaction(files_before, sum(files for files, _ in table.partition_usage().values()))
+    outcome = Compaction(files_before, sum(segment.files for segment in table.partition_usage().values()))
     log.info("compacted %s from %d to %d files", table.name, outcome.files_before, outcome.files_after)
     return outcome
 
 
-def plan_compaction(usage: dict[str, tuple[int, int]], target_bytes: int) -> list[list[str]]:
-    """Given each segment's files and bytes, the groups of segments worth rewriting together.
+def plan_compaction(usage: Mapping[Partition, Usage], target_bytes: int) -> list[list[Partition]]:
+    """The groups of segments that are worth rewriting together.
 
     A load writes files of even size, so they are judged by segment. Segments under the target are
     packed first-fit, in the order given. A larger one is rewritten only if that halves its files.
     """
     groups, sizes = [], []
-    for name, (_, size) in usage.items():
+    for segment, (_, size) in usage.items():
         index = next((i for i, used in enumerate(sizes) if used + size <= target_bytes), len(groups))
         if index == len(groups):
             groups.append([])
             sizes.append(0)
-        groups[index].append(name)
+        groups[index].append(segment)
         sizes[index] += size
 
-    def is_worthwhile(group: list[str], size: int) -> bool:
-        files = sum(usage[name][0] for name in group)
+    def is_worthwhile(group: list[Partition], size: int) -> bool:
+        files = sum(usage[segment].files for segment in group)
         return files > 1 and 2 * size <= files * target_bytes
 
     return [group for group, size in zip(groups, sizes) if is_worthwhile(group, size)]
@@ -165,7 +178,7 @@ def small_file_compaction(
     """Store the sales ledger with separate files per delivery, compact it, and total each delivery."""
     ledger = Lakehouse.scratch(spark).ledger(SALES)
     ledger.ingest_each_delivery(from_folder(spark, data_dir)(SALES))
-    compact_ledger(ledger, target_bytes)
+    compact_ledger(ledger.table, target_bytes)
     return (
         ledger.read()
         .groupBy(BATCH_TS)

@@ -18,13 +18,15 @@ from tillhouse.functions.times import moment, utc_now
 from tillhouse.operators.changes import SIGN, added, signed, total_changes
 from tillhouse.operators.history import VALIDITY, lookup_as_of
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.watermark import through
 from tillhouse.plans.dimensions import dimension_history, load_dimension_from_folder
-from tillhouse.plans.sales import build_fact, sales_fact
+from tillhouse.plans.sales import build_core_fact, delivered_through, sales_fact
 from tillhouse.schema import BATCH_TS, CALENDAR, GOLD_TS, ITEMS, SALE_DATE_KEY
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
 from tillhouse.sources.retail import Retail, open_retail
-from tillhouse.sources.table import Progress, Table, consumed_through
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import Progress, consumed_through
 from tillhouse.star import (
     MONTH,
     MONTH_AND_CATEGORY,
@@ -43,6 +45,9 @@ MART_COLUMNS = (*MONTH_AND_CATEGORY, "total_quantity_sold", "total_revenue")
 # any known amount from one whose amounts cancel.
 _MEASURES = ("total_quantity_sold", "total_revenue", "line_count", "priced_line_count")
 
+# What decides the group in which a line is booked.
+_BOOKING_KEYS = (SALE_DATE_KEY, "ss_item_sk", BATCH_TS)
+
 
 def monthly_sales_mart(lake: Lakehouse, name: str = MONTHLY_SALES) -> Table:
     return lake.table(GOLD, name, MONTH)
@@ -82,26 +87,34 @@ def update_monthly_sales(lake: Lakehouse, run_ts: datetime | None = None) -> boo
     """
     mart, fact = monthly_sales_mart(lake), sales_fact(lake)
     calendar, items = dimension_history(lake, CALENDAR), dimension_history(lake, ITEMS)
-    inputs = [table.current.number for table in (fact, calendar, items)]
-    consumed = mart.progress.get("inputs")
-    if consumed == inputs:
+    inputs = {"fact": fact.current.number, "calendar": calendar.current.number, "items": items.current.number}
+    held = mart.progress.get("inputs")
+    if held == inputs:
         return False
 
-    offered = _unbooked(mart, fact, [calendar, items]) if consumed else None
-    if offered == []:
-        return False
-    lines = union_all(offered) if offered else _contributions(fact.changes_since(0))
-    bookings = mart.write_note(_book(lines, calendar.read(), items.read()))
-    deltas = mart.read_note(bookings).where("booked").select(*MONTH_AND_CATEGORY, *_MEASURES)
-    watermark = max(fact.watermark, mart.watermark)
-    progress = {"inputs": inputs, "bookings": bookings, **consumed_through(watermark)}
-    if offered:
-        add_to_mart(mart, deltas, progress, run_ts)
-    else:
+    edits = [calendar.changes_since(held["calendar"]), items.changes_since(held["items"])] if held else []
+    afresh = not held or _reach_back_to(edits, mart.watermark)
+    offered = [] if afresh else [held_back_lines(mart)]
+    if (changes := fact.changes_since(0 if afresh else held["fact"])) is not None:
+        offered.append(_contributions(changes))
+
+    bookings = _bookings(mart)
+    bookings.overwrite(_book(union_all(offered), calendar.read(), items.read()), arranged=True)
+    deltas = bookings.read().where("booked").select(*MONTH_AND_CATEGORY, *_MEASURES)
+    progress = {"inputs": inputs, "bookings": bookings.current.number, **consumed_through(delivered_through(fact))}
+    if afresh:
         mart.overwrite(_for_storage(deltas, run_ts), progress)
+    else:
+        add_to_mart(mart, deltas, progress, run_ts)
     return True
 
 
+def held_back_lines(mart: Table) -> DataFrame:
+    """What the mart could not book yet for want of a date or an item, summed by those keys and delivery."""
+    waiting = _bookings(mart).read(mart.progress["bookings"]).where("NOT booked")
+    return waiting.select(*_BOOKING_KEYS, *_MEASURES)
+
+
 def gold_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart in full, under current categories, and return it as stored."""
     mart = monthly_sales_mart(Lakehouse.scratch(spark))
@@ -123,7 +136,7 @@ def gold_monthly_sales_incremental(
     lake = Lakehouse.scratch(spark)
     for cutoff in (pause_at, None):
         load = partial(load_dimension_from_folder, lake, data_dir, cutoff=cutoff)
-        loads = [partial(build_fact, lake, data_dir, [cutoff]), partial(load, CALENDAR), partial(load, ITEMS)]
+        loads = [partial(build_core_fact, lake, data_dir, cutoff), partial(load, CALENDAR), partial(load, ITEMS)]
         side_by_side(spark, loads)
         update_monthly_sales(lake)
     return monthly_sales_mart(lake).read().select(*MART_COLUMNS)
@@ -138,33 +151,25 @@ ASOF JOIN {sql.in_force_of(ITEMS)} i ON ss_item_sk = i_item_sk AND l.batch_ts >=
 GROUP BY ALL"""
 
 
-def _unbooked(mart: Table, fact: Table, histories: list[Table]) -> list[DataFrame] | None:
-    """The contributions that the mart has yet to book; None if it must be booked afresh instead.
+def _bookings(mart: Table) -> Table:
+    """The outcome of each run's booking. The mart names the version of it that it has taken in."""
+    return Table(mart.folder / "bookings")
+
+
+def _reach_back_to(edits: list[DataFrame | None], booked_through: datetime) -> bool:
+    """Whether a history was repaired at a time for which lines are already booked.
 
-    That is so if a history was repaired at a time for which lines are already booked: they could
-    no longer be taken back from the group that they went into.
+    Those lines could no longer be taken back from the group that they went into.
     """
-    fact_version, *history_versions = mart.progress["inputs"]
-    feeds = [history.changes_since(number) for history, number in zip(histories, history_versions)]
-    boundary = F.coalesce("valid_to", "valid_from").alias("at")
-    edited_at = [added(feed).select(boundary) for feed in feeds if feed is not None]
-    if edited_at and not union_all(edited_at).where(F.col("at") <= moment(mart.watermark)).isEmpty():
-        return None
-    changes = fact.changes_since(fact_version)
-    if changes is None and not edited_at:
-        return []
-    held_back = mart.read_note(mart.progress["bookings"]).where("NOT booked")
-    held_back = held_back.select(SALE_DATE_KEY, "ss_item_sk", BATCH_TS, *_MEASURES)
-    return [held_back] if changes is None else [held_back, _contributions(changes)]
+    times = [feed.select(F.coalesce("valid_to", "valid_from").alias("at"), SIGN) for feed in edits if feed is not None]
+    return bool(times) and not through(added(union_all(times)), booked_through, "at").isEmpty()
 
 
 def _contributions(changes: DataFrame) -> DataFrame:
     """What each signed line adds to the mart's measures, with the keys that decide where."""
     sign, paid = F.col(SIGN), F.col("ss_net_paid")
     return changes.select(
-        SALE_DATE_KEY,
-        "ss_item_sk",
-        BATCH_TS,
+        *_BOOKING_KEYS,
         (sign * F.col("ss_quantity")).alias("total_quantity_sold"),
         F.when(sign > 0, paid).otherwise(-paid).alias("total_revenue"),
         sign.alias("line_count"),
@@ -180,7 +185,7 @@ def _book(contributions: DataFrame, calendar: DataFrame, items: DataFrame) -> Da
     resolved = lookup_as_of(dated, categories, ON_ITEM, F.col(BATCH_TS), "left")
     booked = F.col("has_date").isNotNull() & F.col("has_item").isNotNull()
     group = [F.when(booked, F.col(name)).alias(name) for name in MONTH_AND_CATEGORY]
-    waiting = [F.when(~booked, F.col(name)).alias(name) for name in (SALE_DATE_KEY, "ss_item_sk", BATCH_TS)]
+    waiting = [F.when(~booked, F.col(name)).alias(name) for name in _BOOKING_KEYS]
     totals = resolved.groupBy(booked.alias("booked"), *group, *waiting).agg(*_sums())
     return totals.where(F.greatest(*[or_zero(name) != 0 for name in _MEASURES]))
 

@@ -14,7 +14,8 @@ from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Table, consumed_through
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import consumed_through
 
 # The declared schema of a payload. Beside these fields it has `lines`, an array of LINE_FIELDS.
 RECEIPT_FIELDS = {
@@ -89,9 +90,12 @@ def load_receipts(lake: Lakehouse, payloads: DataFrame) -> bool:
     """
     ledger, table = lake.ledger(RECEIPTS), receipt_lines(lake)
     ledger.ingest(payloads)
-    if table.exists and table.watermark == ledger.table.watermark:
+    fresh = ledger.extract(table.watermark)
+    if table.exists and fresh.through == table.watermark:
         return False
-    parsed = materialize(parse_receipts(ledger.read(after=table.watermark).drop(BRONZE_TS)))
+    parsed = parse_receipts(fresh.rows.drop(BRONZE_TS))
+    # Parsed once for both tables. Only the quarantine needs the text again.
+    parsed = materialize(parsed.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))))
     rejected = parsed.where(F.col("reject_reason").isNotNull())
     receipt_quarantine(lake).ingest(rejected.select(*payloads.columns, "reject_reason"))
 
@@ -99,7 +103,7 @@ def load_receipts(lake: Lakehouse, payloads: DataFrame) -> bool:
     changes = signed(flatten_receipts(receipts).withColumn("sold_date", F.col("sold_at").cast("date")), 1)
     if table.exists:
         changes = changes.unionByName(signed(having_match(table.read(), receipts, TICKET), -1))
-    table.apply(changes, [TICKET, "line_no"], consumed_through(ledger.table.watermark))
+    table.apply(changes, [TICKET, "line_no"], consumed_through(fresh.through))
     return True
 
 

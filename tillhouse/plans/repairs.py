@@ -1,7 +1,7 @@
 """Putting things right outside the daily run: backfills, restores and deliveries that came late."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillhouse.functions.times import moment, utc_now
 from tillhouse.operators.changes import if_different
 from tillhouse.operators.history import VALIDITY
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
-from tillhouse.operators.watermark import before
+from tillhouse.operators.watermark import before, extractor, through
 from tillhouse.plans.daily import load_silver
 from tillhouse.plans.dimensions import dimension_history, rework_keys
 from tillhouse.plans.sales import build_fact, load_sales, merge_sales, sales_fact, typed_sales
@@ -48,16 +48,18 @@ def backfill_dates(fact: Table, ledger_rows: DataFrame, date_keys: Sequence[int]
     """Reprocess the lines that lie, or belong, in some date partitions. Returns their keys.
 
     A line whose date was corrected moves, into or out of those dates. Only partitions that lose
-    or receive a line are rewritten, and the watermark stays where it is.
+    or receive a line are rewritten: at once, or together with the merges that are already waiting.
+    The watermark stays where it is.
     """
     in_scope = F.col(SALE_DATE_KEY).isin(list(date_keys))
     stored, records = fact.read(), valid_sales(typed_sales(ledger_rows))
     stored_keys = stored.where(in_scope).select(*LINE_KEY)
-    candidates = stored_keys.unionByName(records.where(in_scope).select(*LINE_KEY))
+    candidates = stored_keys.unionByName(records.where(in_scope).select(*LINE_KEY)).distinct()
     final = sale_lines(having_match(records, candidates, LINE_KEY))
     final = lookup(final, stored_keys.withColumn("_was_in_scope", F.lit(True)), LINE_KEY, "left")
     touched = materialize(final.where(in_scope | F.col("_was_in_scope")).drop("_was_in_scope"))
-    fact.upsert(touched.withColumn(SILVER_TS, moment(utc_now())), LINE_KEY, if_different(touched.columns))
+    lines = touched.withColumn(SILVER_TS, moment(utc_now()))
+    fact.upsert(lines, LINE_KEY, if_different(touched.columns), defer=bool(fact.current.waiting))
     return touched.select(*LINE_KEY)
 
 
@@ -110,7 +112,7 @@ def sales_version_restore(
     """Publish one version of the fact per load, undo the last load, and describe every version."""
     fact, records = sales_fact(Lakehouse.scratch(spark)), stamped(from_folder(spark, data_dir)(SALES))
     for cutoff in (*pauses, None):
-        if not load_sales(fact, before(records, cutoff)):
+        if not load_sales(fact, extractor(before(records, cutoff))):
             # A load without new rows still gets its number.
             fact.restore(fact.current.number)
     fact.restore(len(pauses))
@@ -129,9 +131,9 @@ FROM {sql.lines_of(loaded)}"""
 )
 
 
-def missed_deliveries(records: DataFrame, ledger_rows: DataFrame, watermark: date) -> DataFrame:
+def missed_deliveries(records: DataFrame, ledger_rows: DataFrame, watermark: datetime) -> DataFrame:
     """The rows of the deliveries that a ledger lacks although its watermark has passed them."""
-    overtaken = records.where(F.col(BATCH_TS) <= moment(watermark))
+    overtaken = through(records, watermark)
     offered, loaded = (rows.select(BATCH_TS).distinct() for rows in (overtaken, ledger_rows))
     return having_match(overtaken, lacking_match(offered, loaded, BATCH_TS), BATCH_TS)
 
@@ -145,7 +147,7 @@ def splice_late_deliveries(lake: Lakehouse, source: Source, records: DataFrame)
     """
     load_silver(lake, source)
     ledger = lake.ledger(source)
-    late = materialize(missed_deliveries(records, ledger.read(), ledger.table.watermark))
+    late = materialize(missed_deliveries(records, ledger.read(), ledger.watermark))
     if late.isEmpty():
         return False
     if source == SALES:

@@ -12,7 +12,7 @@ from tillhouse.functions.times import moment, utc_now
 from tillhouse.operators.changes import SIGN, if_different, if_later, upsert_changes
 from tillhouse.operators.joins import having_match, lookup
 from tillhouse.operators.quality import breaks, broken_rules, enforce
-from tillhouse.operators.watermark import before, high_mark, past
+from tillhouse.operators.watermark import Extractor, before, extractor
 from tillhouse.schema import (
     BATCH_TS,
     BRONZE_TS,
@@ -25,39 +25,49 @@ from tillhouse.schema import (
     SALES_RULES,
     SILVER_TS,
 )
-from tillhouse.sources.deliveries import from_folder
+from tillhouse.sources.deliveries import from_folder, read_declared
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.retail import open_retail
-from tillhouse.sources.table import Progress, Table, consumed_through
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import Progress, consumed_through, watermark_in
 from tillhouse.star import sale_lines, valid_sales
 
+# Beside its own watermark, the fact remembers under this name how much of the back-office feed it holds.
+FEED_WATERMARK = "feed_watermark"
+
 
 def sales_fact(lake: Lakehouse) -> Table:
     return lake.table(SILVER, SALES.name, [SALE_DATE_KEY])
 
 
+def delivered_through(fact: Table) -> datetime:
+    """A time that no line's delivery exceeds."""
+    return max(fact.watermark, watermark_in(fact.progress, FEED_WATERMARK))
+
+
 def typed_sales(records: DataFrame) -> DataFrame:
     """Enforce the declared types. The core columns must be there; undeclared ones pass through."""
     present = {*LINE_CORE, *records.columns}
     return enforce(records, {name: kind for name, kind in SALES.types.items() if name in present})
 
 
-def merge_sales(
-    fact: Table, records: DataFrame, progress: Progress, run_ts: datetime | None = None
-) -> None:
-    """Validate and deduplicate ledger rows, and upsert those that are later than the stored line."""
+def merge_sales(fact: Table, records: DataFrame, progress: Progress, run_ts: datetime | None = None) -> None:
+    """Validate and deduplicate ledger rows, and upsert those that are later than the stored line.
+
+    Late lines and corrections reach back over nearly all dates, so the merge is deferred: a load
+    writes its changes only, and the weekly job works them into the partitions.
+    """
     lines = sale_lines(typed_sales(records)).withColumn(SILVER_TS, moment(run_ts or utc_now()))
-    fact.upsert(lines, LINE_KEY, if_later(DELIVERY_ORDER), progress, (*LINE_CORE, *DELIVERY_ORDER))
+    fact.upsert(lines, LINE_KEY, if_later(DELIVERY_ORDER), progress, (*LINE_CORE, *DELIVERY_ORDER), defer=True)
 
 
-def load_sales(fact: Table, ledger_rows: DataFrame, run_ts: datetime | None = None) -> bool:
+def load_sales(fact: Table, extract: Extractor, run_ts: datetime | None = None) -> bool:
     """Merge the ledger rows past the fact's watermark. Returns whether anything was written."""
-    extract = past(ledger_rows, fact.watermark, BRONZE_TS)
-    newest = high_mark(extract, BRONZE_TS)
-    if newest is None and fact.exists:
+    fresh = extract(fact.watermark)
+    if fact.exists and fresh.through == fact.watermark:
         return False
-    merge_sales(fact, extract, consumed_through(newest or fact.watermark), run_ts)
+    merge_sales(fact, fresh.rows, consumed_through(fresh.through), run_ts)
     return True
 
 
@@ -65,7 +75,15 @@ def build_fact(lake: Lakehouse, data_dir: str, cutoffs: Sequence[date | None] =
     """Load the fact straight from a folder of deliveries: one load per cut-off, None for the rest."""
     fact, records = sales_fact(lake), stamped(from_folder(lake.spark, data_dir)(SALES))
     for cutoff in cutoffs:
-        load_sales(fact, before(records, cutoff))
+        load_sales(fact, extractor(before(records, cutoff)))
+    return fact
+
+
+def build_core_fact(lake: Lakehouse, data_dir: str, cutoff: date | None) -> Table:
+    """One load of a fact that only feeds a mart, and so needs just the core columns and no date folders."""
+    records = read_declared(lake.spark, data_dir, SALES).select(*DELIVERY_ORDER, *LINE_CORE)
+    fact = lake.table(SILVER, SALES.name)
+    load_sales(fact, extractor(before(records, cutoff)))
     return fact
 
 
@@ -83,7 +101,8 @@ def rejected_sales(records: DataFrame) -> DataFrame:
     """Each invalid record once, with its `reasons`, its `copies` and whether its line `has_valid_row`."""
     invalid = records.where(breaks(SALES_RULES))
     rejected = invalid.groupBy(records.columns).agg(F.count("*").alias("copies"))
-    rescued = having_match(valid_sales(records), invalid, LINE_KEY).select(*LINE_KEY).distinct()
+    in_doubt = invalid.select(*LINE_KEY).distinct()
+    rescued = having_match(valid_sales(records), in_doubt, LINE_KEY).select(*LINE_KEY).distinct()
     flagged = lookup(rejected, rescued.withColumn("has_valid_row", F.lit(True)), LINE_KEY, "left")
     return flagged.withColumn("reasons", broken_rules(SALES_RULES)).fillna({"has_valid_row": False})
 

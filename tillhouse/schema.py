@@ -104,6 +104,9 @@ CALENDAR = Source(
 DIMENSIONS = (CUSTOMERS, ITEMS, CALENDAR)
 DAILY_SOURCES = (SALES, *DIMENSIONS)
 
+# The partition column of a dimension's history: the month of `valid_to`, null while a version is active.
+CLOSED_MONTH = "closed_month"
+
 # A line is one item on one ticket. The ticket leads because it is far more selective, which lets
 # Spark settle most comparisons of a sort on the first column.
 LINE_KEY = ("ss_ticket_number", "ss_item_sk")

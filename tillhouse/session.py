@@ -36,8 +36,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a hot join partition even if the next operator then has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Hash a join's smaller side where all its partitions have proved this small, and sort neither.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         # A few megabytes may fan out into hundreds of date folders: keep every core writing.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # List partition folders with one task per core, not one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             max(8, spark.sparkContext.defaultParallelism)

@@ -1,67 +1,70 @@
 """Catalog entries for stored tables.
 
-Each published version is an external Parquet table whose partitions point at their folders. The
-name that people query is a view of that table, because ALTER VIEW is the one statement with which
+The files are registered as external Parquet tables whose partitions point at their folders. The
+name that people query is a view of those, because ALTER VIEW is the one statement with which
 Spark's own catalog can switch many partitions at once.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
-# The values of one partition as text, in the order of the partition columns.
-PartitionValues = tuple[str | None, ...]
+from tillhouse.operators.changes import MERGE_NO, SIGN
+from tillhouse.sources.versions import Partition
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {literal(location)}")
+
+
+@dataclass(frozen=True)
+class ExternalTable:
+    columns: Mapping[str, str]
+    partition_by: Sequence[str]
+    location: str
+    partitions: Mapping[Partition, str]
+
+    @property
+    def label(self) -> str:
+        """Equal for equal definitions, so that one which has not changed is not registered again."""
+        return sha256(repr(self).encode()).hexdigest()[:12]
 
 
 class CatalogEntry:
     """The view `namespace.name` and the external tables `namespace.name__<label>` behind it."""
 
     def __init__(self, spark: SparkSession, namespace: str, name: str):
-        self.spark, self.namespace, self.name = spark, namespace, name
+        self.spark, self.namespace, self.name = spark, namespace, name.lower()
+        self._backing_name = re.compile(rf"{re.escape(self.name)}__[0-9a-f]{{12}}")
 
     @property
     def full_name(self) -> str:
         return f"{self.namespace}.{self.name}"
 
-    def published_label(self) -> str | None:
-        """The label of the table that the name shows; None if the view or that table is gone."""
-        present = self._present()
-        if self.name not in present:
-            return None
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self._qualified(self.name)}").first()[0]
-        shown = (table for table in present - {self.name} if quoted(table) in definition)
-        return next((table.removeprefix(f"{self.name}__") for table in shown), None)
-
-    def publish(
-        self,
-        label: str,
-        columns: Mapping[str, str],
-        partition_by: Sequence[str],
-        location: str,
-        partitions: Mapping[PartitionValues, str],
-    ) -> None:
-        """Register a table and switch the name to it. Its predecessor stays for running queries."""
-        keep = {self.name, f"{self.name}__{label}", f"{self.name}__{self.published_label()}"}
-        table = self._qualified(f"{self.name}__{label}")
-        layout = f"PARTITIONED BY ({_name_list(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({column_list(columns)}) USING parquet {layout} "
-            f"LOCATION {_literal(location)}"
-        )
-        if partitions:
-            clauses = (_partition_clause(partition_by, *entry) for entry in partitions.items())
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
+    def publish(self, stored: ExternalTable, waiting: ExternalTable | None, keys: Sequence[str]) -> None:
+        """Have the name show `stored` with the `waiting` merges applied, unless it already does.
 
+        What it showed before stays registered, for queries that are still running.
+        """
+        wanted = {f"{self.name}__{table.label}": table for table in (stored, waiting) if table}
         present = self._present()
+        shown = self._shown() if self.name in present else set()
+        if not shown <= present:
+            self.drop()
+            present, shown = set(), set()
+        if shown == wanted.keys():
+            return
+
+        for name in wanted.keys() - shown:
+            self._register(name, wanted[name])
+        columns, tables = name_list(stored.columns), [self._qualified(name) for name in wanted]
+        query = _merged_rows(columns, keys, *tables) if waiting else f"SELECT {columns} FROM {tables[0]}"
         verb = "ALTER" if self.name in present else "CREATE"
-        view = self._qualified(self.name)
-        self.spark.sql(f"{verb} VIEW {view} AS SELECT {_name_list(columns)} FROM {table}")
-        self._drop_tables(present - keep)
+        self.spark.sql(f"{verb} VIEW {self._qualified(self.name)} AS {query}")
+        self._drop_tables(present - {self.name, *shown, *wanted})
 
     def drop(self) -> None:
         """Forget the table. Its entries are external, so no file is touched."""
@@ -70,12 +73,28 @@ class CatalogEntry:
             self.spark.sql(f"DROP VIEW {self._qualified(self.name)}")
         self._drop_tables(present - {self.name})
 
+    def _register(self, name: str, table: ExternalTable) -> None:
+        self._drop_tables([name])
+        layout = f"PARTITIONED BY ({name_list(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self._qualified(name)} ({column_list(table.columns)}) USING parquet {layout} "
+            f"LOCATION {literal(table.location)}"
+        )
+        if table.partitions:
+            clauses = (_partition_clause(table.partition_by, *entry) for entry in table.partitions.items())
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD {' '.join(clauses)}")
+
     def _present(self) -> set[str]:
-        pattern = _literal(f"{self.name}|{self.name}__v*")
+        pattern = literal(f"{self.name}|{self.name}__*")
         listing = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)} LIKE {pattern}")
-        return {row.tableName for row in listing.collect() if not row.isTemporary}
+        names = (row.tableName for row in listing.collect() if not row.isTemporary)
+        return {name for name in names if name == self.name or self._backing_name.fullmatch(name)}
+
+    def _shown(self) -> set[str]:
+        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self._qualified(self.name)}").first()
+        return set(self._backing_name.findall(definition))
 
-    def _drop_tables(self, names: set[str]) -> None:
+    def _drop_tables(self, names: Iterable[str]) -> None:
         for name in names:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
 
@@ -83,22 +102,34 @@ class CatalogEntry:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
 
-def column_list(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
-
-
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str | None) -> str:
+def literal(text: str | None) -> str:
     return "null" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _name_list(names: Sequence[str] | Mapping[str, str]) -> str:
+def name_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
-def _partition_clause(partition_by: Sequence[str], values: PartitionValues, location: str) -> str:
-    spec = ", ".join(f"{quoted(name)}={_literal(value)}" for name, value in zip(partition_by, values))
-    return f"PARTITION ({spec}) LOCATION {_literal(location)}"
+def column_list(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+
+
+def _partition_clause(partition_by: Sequence[str], values: Partition, location: str) -> str:
+    spec = ", ".join(f"{quoted(name)}={literal(value)}" for name, value in zip(partition_by, values, strict=True))
+    return f"PARTITION ({spec}) LOCATION {literal(location)}"
+
+
+def _merged_rows(columns: str, keys: Sequence[str], stored: str, waiting: str) -> str:
+    """Every row that was stored or put in by a merge, unless a later merge took it away."""
+    same_key = " AND ".join(f"kept.{key} <=> gone.{key}" for key in map(quoted, keys))
+    return f"""
+        SELECT {columns}
+        FROM (SELECT {columns}, 0 AS {MERGE_NO} FROM {stored}
+              UNION ALL
+              SELECT {columns}, {MERGE_NO} FROM {waiting} WHERE {SIGN} > 0) kept
+        LEFT ANTI JOIN {waiting} gone
+            ON {same_key} AND gone.{SIGN} < 0 AND gone.{MERGE_NO} > kept.{MERGE_NO}"""

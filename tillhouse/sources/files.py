@@ -2,10 +2,16 @@
 
 import re
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
 def any_of(names: Iterable[str]) -> str:
     """A glob pattern that matches exactly these relative paths."""
     return "{" + ",".join(re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", name) for name in names) + "}"
@@ -49,10 +55,10 @@ class Folder:
         listing = hadoop.util.StringUtils.join("\n", java.util.Arrays.asList(paths))
         return sorted(path.removeprefix(f"{self.path}/") for path in listing.split("\n"))
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files and of bytes under the relative path `name`."""
+    def usage(self, name: str) -> Usage:
+        """What lies under the relative path `name`."""
         summary = self._fs.getContentSummary(self._path.suffix(f"/{name}"))
-        return summary.getFileCount(), summary.getLength()
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

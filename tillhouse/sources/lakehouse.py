@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tillhouse.schema import Source
 from tillhouse.session import prepare
 from tillhouse.sources.catalog import CatalogEntry, create_namespace
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, any_of
 from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.scratch import scratch_folder, unique_name
 from tillhouse.sources.table import Listener, Table
@@ -50,5 +50,10 @@ class Lakehouse:
         table.sync_catalog()
         return table
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written, found from the files."""
+        found = Folder(self.spark, self.root).matching(f"{any_of(LAYERS)}/*/versions")
+        return [table for table in (self.table(*path.split("/")[:2]) for path in found) if table.exists]
+
     def ledger(self, source: Source) -> Ledger:
         return Ledger(self.table(BRONZE, source.name, [SEGMENT]), source.stamp)

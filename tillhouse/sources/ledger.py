@@ -1,26 +1,31 @@
 """Append-only tables of deliveries, kept exactly as they came."""
 
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
-from tillhouse.operators.watermark import high_mark, past
+from tillhouse.operators.watermark import Extract, extractor, past, through
 from tillhouse.schema import BATCH_TS, BRONZE_TS
-from tillhouse.sources.table import Progress, Table, consumed_through, partition_values
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import Partition, Progress, consumed_through
 
 # A ledger's partition column. Each load is one segment, named by a time that none of its stamps exceeds.
 SEGMENT = "loaded_through"
 
+# Tasks that read this many rows on average write files of a fair size without a shuffle.
+_FAIR_FILE_ROWS = 250_000
+
 
 def stamped(rows: DataFrame, stamp: str = BATCH_TS) -> DataFrame:
     """Add the ingestion stamp. It is the delivery's own time, so a reload gives the same ledger."""
     return rows.withColumn(BRONZE_TS, F.col(stamp))
 
 
-def segment_end(partition: str) -> datetime:
-    return datetime.fromisoformat(partition_values(partition)[0])
+def segment_end(segment: Partition) -> datetime:
+    return datetime.fromisoformat(segment[0])
 
 
 class Ledger:
@@ -29,34 +34,46 @@ class Ledger:
     def __init__(self, table: Table, stamp: str = BATCH_TS):
         self.table, self.stamp = table, stamp
 
-    def read(self, after: datetime | None = None) -> DataFrame:
-        """All rows, or those stamped after a watermark. Older segments are not even listed."""
-        if after is None:
-            return self.table.read().drop(SEGMENT)
-        recent = [name for name in self.table.current.writes if segment_end(name) > after]
-        return past(self.table.read(partitions=recent), after, BRONZE_TS).drop(SEGMENT)
+    @property
+    def watermark(self) -> datetime:
+        return self.table.watermark
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(SEGMENT)
+
+    def extract(self, watermark: datetime) -> Extract:
+        """The rows stamped after a reader's watermark. Older segments are not even listed."""
+        recent = [segment for segment in self.table.current.partitions if segment_end(segment) > watermark]
+        rows = past(self.table.read(partitions=recent), watermark, BRONZE_TS).drop(SEGMENT)
+        return Extract(rows, max(watermark, self.watermark))
 
     def ingest(self, source: DataFrame) -> bool:
         """Append the deliveries past the watermark. Offering one a second time adds nothing."""
-        return self.append(past(source, self.table.watermark, self.stamp))
+        return self.append(past(source, self.watermark, self.stamp))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> bool:
         """Append `rows` as one segment, whatever their stamps. Returns whether anything was written."""
         rows = stamped(rows, self.stamp)
         self.table.check_columns(rows.withColumn(SEGMENT, F.col(BRONZE_TS)))
-        newest = high_mark(rows, BRONZE_TS)
-        if newest is None and self.table.exists:
+        stamps = rows.select(BRONZE_TS, F.spark_partition_id().alias("task"))
+        newest, count, tasks = stamps.agg(F.max(BRONZE_TS), F.count("*"), F.max("task") - F.min("task") + 1).first()
+        if count == 0 and self.table.exists:
             return False
-        end = newest or self.table.watermark
-        progress = {**(progress or {}), **consumed_through(max(end, self.table.watermark))}
-        taken = set(map(segment_end, self.table.current.writes))
-        while end in taken:
-            end += timedelta(microseconds=1)
-        self.table.add_partitions(rows.withColumn(SEGMENT, moment(end)), progress)
+
+        newest = newest or self.watermark
+        segment = through(rows, newest, BRONZE_TS).withColumn(SEGMENT, moment(self._free_name(newest)))
+        progress = {**(progress or {}), **consumed_through(max(newest, self.watermark))}
+        self.table.append(segment, progress, arranged=tasks <= ceil(count / _FAIR_FILE_ROWS))
         return True
 
     def ingest_each_delivery(self, source: DataFrame) -> None:
         """Like `ingest`, but with a segment per delivery, as if each had been loaded on its day."""
-        rows = stamped(past(source, self.table.watermark, self.stamp), self.stamp)
-        newest = high_mark(rows, BRONZE_TS) or self.table.watermark
-        self.table.add_partitions(rows.withColumn(SEGMENT, F.col(BRONZE_TS)), consumed_through(newest))
+        fresh = extractor(stamped(source, self.stamp), BRONZE_TS)(self.watermark)
+        self.table.append(fresh.rows.withColumn(SEGMENT, F.col(BRONZE_TS)), consumed_through(fresh.through))
+
+    def _free_name(self, end: datetime) -> datetime:
+        """A stream may bring one delivery in several batches, which each need a segment of their own."""
+        taken = set(map(segment_end, self.table.current.partitions))
+        while end in taken:
+            end += timedelta(microseconds=1)
+        return end

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.operators.history import VALIDITY, build_history
-from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_KEY, RECORD_ID, SALES, Source
+from tillhouse.schema import CALENDAR, CLOSED_MONTH, DELIVERY_ORDER, ITEMS, LINE_KEY, RECORD_ID, SALES, Source
 from tillhouse.session import prepare
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.files import Folder
@@ -83,7 +83,7 @@ class StoredRetail(Retail):
         return self.lines().select(*LINE_KEY)
 
     def current(self, dimension: Source) -> DataFrame:
-        return self._read(SILVER, dimension).where("is_active").select(dimension.columns)
+        return self._read(SILVER, dimension).where(F.col(CLOSED_MONTH).isNull()).select(dimension.columns)
 
     def history(self, dimension: Source, columns: Sequence[str]) -> DataFrame:
         return self._read(SILVER, dimension).select(dimension.key, *columns, *VALIDITY)

@@ -1,82 +1,60 @@
-"""A partitioned Parquet table that changes in one visible step.
+"""Overwrite, append and merge on a Parquet table, each as Spark jobs that end in one visible step.
 
-Plain Parquet cannot be read and overwritten by one job, and an overwrite is not atomic. So Spark
-writes each change to a folder of its own, and a small JSON file then says which folder holds each
-partition and how far the table's input has been consumed:
+A merge is stored first as signed rows. It can then be worked into the partitions that it touches
+at once, or be deferred: readers apply it with an anti join until maintenance rewrites those
+partitions. Deferring is for large tables whose corrections are scattered, where a day's changes of
+a thousandth of the rows would otherwise rewrite nearly every partition.
 
-    <table>/data/write_id=<id>/<partition>/*.parquet    rows; never changed once written
-    <table>/notes/<id>/*.parquet                        change rows and held-back rows
-    <table>/versions/00000007.json                      appears last, by a rename
-
-A job that stops before that rename has changed neither rows nor progress. The files are the truth;
-the catalog entry can always be rebuilt from them. A table expects one writer at a time.
+The files are the truth, and the catalog entry can always be rebuilt from them. A table expects one
+writer at a time. Nothing here deletes a file.
 """
 
-import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
-from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import BEFORE_ALL_DATA
-from tillhouse.operators.changes import Replaces, added, always, apply_changes, signed, upsert_changes
+from tillhouse.operators.changes import (
+    MERGE_NO,
+    SIGN,
+    Replaces,
+    added,
+    always,
+    apply_changes,
+    as_one_merge,
+    signed,
+    upsert_changes,
+)
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.catalog import CatalogEntry, PartitionValues, column_list, quoted
-from tillhouse.sources.files import Folder, any_of
-from tillhouse.sources.scratch import unique_name
+from tillhouse.sources.catalog import CatalogEntry, ExternalTable, column_list, literal, quoted
+from tillhouse.sources.files import Folder, Usage, any_of
+from tillhouse.sources.versions import (
+    WRITE_ID,
+    Partition,
+    Progress,
+    Version,
+    latest_version,
+    load_version,
+    new_write,
+    partition_folders,
+    store_version,
+    write_of,
+)
 
 # Called with a step ('written', 'recorded' or 'published') and the table's name.
 Listener = Callable[[str, str], None]
 
-# What a job remembers between runs, such as its watermark. It must be JSON.
-Progress = dict[str, Any]
-
-_WRITE_ID = "write_id"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Should maintenance not come, merges stop being deferred at this number, or when they outweigh the table.
+MAX_WAITING_MERGES = 100
 
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table that has other columns or types."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is the state before its first write."""
-
-    number: int = 0
-    label: str = ""
-    operation: str = ""
-    columns: dict[str, str] = field(default_factory=dict)
-    partition_by: list[str] = field(default_factory=list)
-    # Partition folder ('' without partitions) -> id of the write that holds its rows.
-    writes: dict[str, str] = field(default_factory=dict)
-    # Id of a write -> how its rows were arranged, where maintenance has arranged them.
-    layouts: dict[str, str] = field(default_factory=dict)
-    progress: Progress = field(default_factory=dict)
-    change_note: dict[str, Any] | None = None
-
-    @property
-    def watermark(self) -> datetime:
-        """The greatest input stamp consumed so far, whether or not its rows were kept."""
-        stored = self.progress.get("watermark")
-        return datetime.fromisoformat(stored) if stored else BEFORE_ALL_DATA
-
-    def path_of(self, partition: str) -> str:
-        return f"data/{_WRITE_ID}={self.writes[partition]}/{partition}".rstrip("/")
-
-    def patterns_for(self, partitions: Collection[str]) -> list[str]:
-        """One glob per write, which costs one listing where a path per partition costs a probe each."""
-        if not self.partition_by:
-            return [self.path_of("")]
-        by_write = groupby(sorted(partitions, key=self.writes.get), self.writes.get)
-        return [f"data/{_WRITE_ID}={write}/{any_of(names)}" for write, names in by_write]
-
-
 class Table:
     """A table as it was when opened, plus this object's own writes."""
 
@@ -89,8 +67,7 @@ class Table:
     ):
         """`partition_by` lays out a new table; an existing one keeps its partitioning."""
         self.spark, self.folder, self.entry, self._listener = folder.spark, folder, entry, listener
-        records = folder.matching("versions/*.json")
-        self.current = self._load(records[-1]) if records else Version(partition_by=list(partition_by))
+        self.current = latest_version(folder) or Version(partition_by=list(partition_by))
 
     @property
     def name(self) -> str:
@@ -110,59 +87,41 @@ class Table:
 
     def version(self, number: int) -> Version:
         if not 1 <= number <= self.current.number:
-            raise LookupError(f"{self.name} has no version {number}")
-        return self.current if number == self.current.number else self._load(_record_name(number))
+            raise LookupError(f"{self.name} has no version {number}" if self.exists else f"{self.name} is not there")
+        return self.current if number == self.current.number else load_version(self.folder, number)
 
-    def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, version: int | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of a version, by default the current one; optionally of some partitions only."""
-        state = self.version(self.current.number if version is None else version)
-        chosen = state.writes.keys() if partitions is None else state.writes.keys() & set(partitions)
-        if not chosen:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in state.columns.items()]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(column_list({**state.columns, _WRITE_ID: "string"}))
-        paths = [f"{self.folder.path}/{pattern}" for pattern in state.patterns_for(chosen)]
-        rows = reader.option("basePath", f"{self.folder.path}/data").parquet(*paths)
-        return rows.select(*map(quoted, state.columns))
+        return self._rows(self.version(self.current.number if version is None else version), partitions)
 
     def changes_since(self, number: int) -> DataFrame | None:
-        """Signed rows that lead from version `number` to the current one; None if no row changed."""
+        """Signed rows that lead from version `number` to the current one; None if no load came between."""
         if number == 0:
             return signed(self.read(), 1) if self.exists else None
         parts, before = [], self.version(number)
         for after in map(self.version, range(number + 1, self.current.number + 1)):
-            if after.change_note:
-                parts.append(self.read_note(after.change_note))
-            elif after.operation != "reorganize" and after.writes != before.writes:
-                differing = {partition for partition, _ in before.writes.items() ^ after.writes.items()}
-                parts.append(signed(self.read(before.number, differing), -1))
-                parts.append(signed(self.read(after.number, differing), 1))
+            if after.merge:
+                parts.append(self._merges(after, [after.merge]).drop(MERGE_NO))
+            elif after.operation == "append":
+                parts.append(signed(self._rows(after, after.partitions.keys() - before.partitions.keys()), 1))
+            elif after.operation != "reorganize":
+                parts += [signed(self._rows(before), -1), signed(self._rows(after), 1)]
             before = after
         return union_all(parts) if parts else None
 
-    def partition_usage(self, partitions: Collection[str] | None = None) -> dict[str, tuple[int, int]]:
-        """The number of files and of bytes in each partition, or in each of those named."""
-        names = self.current.writes if partitions is None else partitions
-        return {name: self.folder.usage(self.current.path_of(name)) for name in names}
-
-    def partitions_in_layout(self, layout: str) -> set[str]:
-        """The partitions that `reorganize` left in this layout and nothing has rewritten since."""
-        state = self.current
-        return {name for name, write in state.writes.items() if state.layouts.get(write) == layout}
-
     def overwrite(self, rows: DataFrame, progress: Progress | None = None, arranged: bool = False) -> None:
         """Create the table, or replace all of its rows. `arranged` rows keep their tasks and order."""
-        writes = self._write(rows if arranged else self._well_sized(rows))
-        self._commit("overwrite", writes, progress, columns=dict(rows.dtypes))
+        state = replace(self.current, columns=dict(rows.dtypes), folders=self._write(rows, arranged), waiting=[])
+        self._commit("overwrite", state, progress)
 
-    def add_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress | None = None, arranged: bool = False) -> None:
         """Add rows that all fall into new partitions. No stored row is read."""
         self.check_columns(rows)
-        writes = self._write(self._well_sized(rows))
-        if taken := writes.keys() & self.current.writes.keys():
-            raise ValueError(f"{self.name} already has the partitions {sorted(taken)}")
-        columns = self.current.columns or dict(rows.dtypes)
-        self._commit("append", {**self.current.writes, **writes}, progress, columns=columns)
+        state, fresh = self.current, Version(folders=self._write(rows, arranged))
+        if taken := fresh.partitions.keys() & state.partitions.keys():
+            raise ValueError(f"{self.name} already has the partitions {taken}")
+        columns = state.columns or dict(rows.dtypes)
+        self._commit("append", replace(state, columns=columns, folders=state.folders + fresh.folders), progress)
 
     def upsert(
         self,
@@ -171,6 +130,7 @@ class Table:
         replaces: Replaces = always,
         progress: Progress | None = None,
         match_columns: Sequence[str] = ("*",),
+        defer: bool = False,
     ) -> None:
         """Insert the keys of `incoming` that are new and update the others where `replaces` holds.
 
@@ -182,48 +142,66 @@ class Table:
             return
         self.check_columns(incoming)
         stored = self.read().select(*match_columns)
-        self.apply(upsert_changes(stored, incoming, keys, replaces), keys, progress)
-
-    def apply(self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
-        """Apply signed rows, rewriting only the partitions that they name.
+        self.apply(upsert_changes(stored, incoming, keys, replaces), keys, progress, defer)
 
-        The signed rows are stored first. They are computed once, however often they are used here,
-        and they remain as the version's change feed.
-        """
+    def apply(
+        self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None, defer: bool = False
+    ) -> None:
+        """Merge signed rows. They are computed once, stored, and remain as the version's change feed."""
         if not self.exists:
             self.overwrite(added(changes), progress)
             return
         self.check_columns(added(changes))
-        note = self.write_note(changes)
-        changes = self.read_note(note)
-        touched = self._partition_values_in(changes)
-        if not touched:
-            self._commit("merge", self.current.writes, progress)
-            return
-        stale = {name for name in self.current.writes if partition_values(name) in touched}
-        rows = apply_changes(self.read(partitions=stale), changes, keys)
-        writes = self._writes_without(stale) | self._write(self._well_sized(rows))
-        self._commit("merge", writes, progress, change_note=note)
-
-    def reorganize(self, partitions: Collection[str], arranged: DataFrame, layout: str) -> None:
-        """Replace `partitions` by the same rows, written in the tasks and order they are given."""
-        fresh = self._write(arranged)
-        layouts = self.current.layouts | dict.fromkeys(fresh.values(), layout)
-        self._commit("reorganize", self._writes_without(set(partitions)) | fresh, None, layouts=layouts)
+        if self.current.waiting and list(keys) != self.current.keys:
+            raise ValueError(f"{self.name} has merges by {self.current.keys} waiting, not by {list(keys)}")
+        merge = new_write("changes")
+        changes.withColumn(MERGE_NO, F.lit(self.current.number + 1)).write.parquet(self._path(merge))
+        state = replace(self.current, keys=list(keys), waiting=[*self.current.waiting, merge])
+        if not defer or self._is_overdue(state):
+            state = self._settled(state)
+        self._commit("merge", state, progress, merge)
+
+    def settle(self) -> bool:
+        """Work the waiting merges into the partitions that they touch. Returns whether there were any."""
+        if not self.current.waiting:
+            return False
+        self._commit("reorganize", self._settled(self.current))
+        return True
+
+    def reorganize(self, partitions: Collection[Partition], arranged: DataFrame, layout: str) -> None:
+        """Replace `partitions` by the same rows, written in the tasks and order they are given.
+
+        This settles the waiting merges too, so the partitions that they touch must be among them.
+        """
+        fresh = self._write(arranged, arranged=True)
+        layouts = self.current.layouts | {write_of(folder): layout for folder in fresh}
+        self._commit("reorganize", replace(_replacing(self.current, partitions, fresh), layouts=layouts))
 
     def restore(self, number: int) -> None:
         """Publish an earlier version's rows and progress as a new version. No row is copied."""
-        self._record(replace(self.version(number), operation="restore", change_note=None))
-
-    def write_note(self, rows: DataFrame) -> dict[str, Any]:
-        """Store rows beside the table, and return a handle that can be kept in its progress."""
-        note = {"path": f"notes/{unique_name()}", "columns": dict(rows.dtypes)}
-        rows.write.parquet(f"{self.folder.path}/{note['path']}")
-        return note
-
-    def read_note(self, note: dict[str, Any]) -> DataFrame:
-        reader = self.spark.read.schema(column_list(note["columns"]))
-        return reader.parquet(f"{self.folder.path}/{note['path']}")
+        self._commit("restore", self.version(number))
+
+    def partition_usage(self, partitions: Collection[Partition] | None = None) -> dict[Partition, Usage]:
+        """The files and bytes in each stored partition, or in each of those named."""
+        stored = self.current.partitions
+        chosen = stored if partitions is None else stored.keys() & partitions
+        return {partition: self.folder.usage(stored[partition]) for partition in chosen}
+
+    def waiting_bytes(self) -> dict[Partition, int]:
+        """The partitions that the waiting merges touch, each with its share of their bytes."""
+        if not self.current.waiting:
+            return {}
+        counts, size = self._waiting_rows(self.current), self._bytes_in(self.current.waiting)
+        all_rows = sum(counts.values())
+        return {partition: size * rows // all_rows for partition, rows in counts.items()}
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The folders that none of the last `keep` versions needs, those of stopped jobs included."""
+        last = self.current.number
+        kept = map(self.version, range(max(1, last - max(1, keep) + 1), last + 1))
+        needed = {folder for state in kept for folder in (*state.folders, *state.waiting, state.merge)}
+        found = partition_folders(self.folder, "data/*", self.current.partition_by) + self.folder.matching("changes/*")
+        return [self._path(folder) for folder in found if folder not in needed]
 
     def check_columns(self, rows: DataFrame) -> None:
         """Refuse rows whose columns or types differ from the table's. Their order is free."""
@@ -237,75 +215,103 @@ class Table:
         """Bring the catalog in line with the files: drop an entry without files, restore a lost one."""
         if not self.exists:
             self.entry.drop()
-        elif self.entry.published_label() != self.current.label:
-            self._publish()
-
-    def _well_sized(self, rows: DataFrame) -> DataFrame:
-        # A rebalance gathers each partition's rows and splits any that exceed the advisory size, so
-        # a small partition becomes one file and a hot one many files written by many tasks.
-        if self.current.partition_by:
-            return rows.hint("rebalance", *self.current.partition_by)
-        return rows.withColumn("_whole", F.lit(0)).hint("rebalance", "_whole").drop("_whole")
-
-    def _partition_values_in(self, rows: DataFrame) -> set[PartitionValues]:
-        """One small tuple per partition: no more than the catalog holds about the table."""
-        if not self.current.partition_by:
-            return set() if rows.isEmpty() else {()}
-        texts = rows.select([F.col(name).cast("string") for name in self.current.partition_by])
-        return {tuple(text or None for text in row) for row in texts.distinct().collect()}
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write_id, partition_by = unique_name(), self.current.partition_by
-        target = self.folder / f"data/{_WRITE_ID}={write_id}"
-        rows.write.partitionBy(*partition_by).parquet(target.path)
-        partitions = target.matching("/".join("*=*" for _ in partition_by)) if partition_by else [""]
-        return dict.fromkeys(partitions, write_id)
-
-    def _writes_without(self, stale: set[str]) -> dict[str, str]:
-        return {name: write for name, write in self.current.writes.items() if name not in stale}
-
-    def _commit(self, operation: str, writes: dict[str, str], progress: Progress | None, **fields) -> None:
-        fields = {"change_note": None, "progress": {**self.progress, **(progress or {})}, **fields}
-        self._record(replace(self.current, operation=operation, writes=writes, **fields))
-
-    def _record(self, state: Version) -> None:
-        """Make `state` the next version. Fails if another writer has taken that number."""
+            return
+        state = self.current
+        locations = {partition: self._path(folder) for partition, folder in state.partitions.items()}
+        stored = ExternalTable(state.columns, state.partition_by, locations.pop((), self.folder.path), locations)
+        merges = {(folder.partition("=")[2],): self._path(folder) for folder in state.waiting}
+        waiting = ExternalTable(_merge_columns(state) | {WRITE_ID: "string"}, [WRITE_ID], self.folder.path, merges)
+        self.entry.publish(stored, waiting if merges else None, state.keys)
+
+    def _rows(self, state: Version, partitions: Collection[Partition] | None = None) -> DataFrame:
+        stored = self._stored_rows(state, state.partitions if partitions is None else partitions)
+        if not state.waiting:
+            return stored
+        merges = self._merges(state, state.waiting)
+        if partitions is not None:
+            merges = merges.where(_lies_in(state, partitions))
+        changes = as_one_merge(merges, state.keys) if len(state.waiting) > 1 else merges.drop(MERGE_NO)
+        return apply_changes(stored, changes, state.keys)
+
+    def _stored_rows(self, state: Version, partitions: Collection[Partition]) -> DataFrame:
+        folders = sorted(state.partitions[partition] for partition in state.partitions.keys() & partitions)
+        if not folders:
+            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in state.columns.items()]
+            return self.spark.range(0).select(nulls).limit(0)
+        if state.partition_by:
+            # One glob per write costs one listing, where a path per partition costs a probe each.
+            by_write = groupby(folders, write_of)
+            folders = [f"{write}/{any_of(name[len(write) + 1 :] for name in names)}" for write, names in by_write]
+        reader = self.spark.read.schema(column_list({**state.columns, WRITE_ID: "string"}))
+        rows = reader.option("basePath", self._path("data")).parquet(*map(self._path, folders))
+        return rows.select(*map(quoted, state.columns))
+
+    def _merges(self, state: Version, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(column_list(_merge_columns(state))).parquet(*map(self._path, folders))
+
+    def _waiting_rows(self, state: Version) -> dict[Partition, int]:
+        """One count per touched partition: no more than the catalog holds about the table."""
+        counts = self._merges(state, state.waiting).groupBy(F.expr(_partition_text(state))).count()
+        return {tuple(values): rows for values, rows in counts.collect()}
+
+    def _is_overdue(self, state: Version) -> bool:
+        if len(state.waiting) >= MAX_WAITING_MERGES:
+            return True
+        return self._bytes_in(state.waiting) > self._bytes_in(set(map(write_of, state.folders)))
+
+    def _settled(self, state: Version) -> Version:
+        touched = self._waiting_rows(state)
+        return _replacing(state, touched, self._write(self._rows(state, touched)) if touched else [])
+
+    def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
+        write, partition_by = new_write("data"), self.current.partition_by
+        if not arranged:
+            # A rebalance gathers each partition's rows and splits any that exceed the advisory size,
+            # so a small partition becomes one file and a hot one many files written by many tasks.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(self._path(write))
+        return partition_folders(self.folder, write, partition_by)
+
+    def _commit(
+        self, operation: str, state: Version, progress: Progress | None = None, merge: str | None = None
+    ) -> None:
         self._notify("written")
-        number = self.current.number + 1
-        state = replace(state, number=number, label=f"v{number}_{unique_name()}")
-        draft = self.folder / f"versions/{state.label}.draft"
-        draft.write_text(json.dumps(asdict(state)))
-        draft.move_to(self.folder / _record_name(number))
+        progress = state.progress | (progress or {})
+        state = replace(state, number=self.current.number + 1, operation=operation, merge=merge, progress=progress)
+        store_version(self.folder, state)
         self.current = state
         self._notify("recorded")
         if self.entry:
-            self._publish()
+            self.sync_catalog()
         self._notify("published")
 
-    def _publish(self) -> None:
-        state = self.current
-        folders = {partition_values(name): f"{self.folder.path}/{state.path_of(name)}" for name in state.writes}
-        location = self.folder.path if state.partition_by else folders.pop(())
-        self.entry.publish(state.label, state.columns, state.partition_by, location, folders)
-
-    def _load(self, record: str) -> Version:
-        return Version(**json.loads((self.folder / record).read_text()))
-
     def _notify(self, step: str) -> None:
         if self._listener:
             self._listener(step, self.name)
 
+    def _bytes_in(self, folders: Collection[str]) -> int:
+        return sum(self.folder.usage(folder).bytes for folder in folders)
+
+    def _path(self, folder: str) -> str:
+        return f"{self.folder.path}/{folder}"
+
+
+def _merge_columns(state: Version) -> dict[str, str]:
+    return {**state.columns, SIGN: "int", MERGE_NO: "int"}
+
 
-def partition_values(partition: str) -> PartitionValues:
-    """The values in a partition folder's name, such as 'sales_year=2024/sales_month=7'."""
-    texts = [unquote(part.partition("=")[2]) for part in partition.split("/") if part]
-    return tuple(None if text == _NULL_PARTITION else text for text in texts)
+def _replacing(state: Version, partitions: Collection[Partition], fresh: list[str]) -> Version:
+    """`state` with the folders `fresh` in place of `partitions` and of the waiting merges."""
+    untouched = [folder for partition, folder in state.partitions.items() if partition not in partitions]
+    return replace(state, folders=untouched + fresh, waiting=[])
 
 
-def consumed_through(stamp: datetime) -> Progress:
-    """The progress of a job that has read its input up to and including `stamp`."""
-    return {"watermark": stamp.isoformat()}
+def _partition_text(state: Version) -> str:
+    """SQL for a row's partition. As in a folder's name, empty text counts as null."""
+    values = ", ".join(f"nullif(string({quoted(name)}), '')" for name in state.partition_by)
+    return f"CAST(array({values}) AS array<string>)"
 
 
-def _record_name(number: int) -> str:
-    return f"versions/{number:08d}.json"
+def _lies_in(state: Version, partitions: Collection[Partition]) -> Column:
+    choices = ", ".join(f"array({', '.join(map(literal, partition))})" for partition in partitions)
+    return F.expr(f"{_partition_text(state)} IN ({choices})" if partitions else "false")

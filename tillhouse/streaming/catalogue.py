@@ -13,8 +13,8 @@ from tillhouse.functions.times import moment, month_start
 from tillhouse.operators.changes import if_different, upsert_changes
 from tillhouse.operators.history import VALIDITY, one_per_delivery
 from tillhouse.operators.joins import having_match, lookup, union_all
-from tillhouse.plans.dimensions import CLOSED_MONTH, rework_keys
-from tillhouse.schema import BATCH_TS, DELIVERY_ORDER, ITEMS, RECORD_ID, SALES
+from tillhouse.plans.dimensions import rework_keys
+from tillhouse.schema import BATCH_TS, CLOSED_MONTH, DELIVERY_ORDER, ITEMS, RECORD_ID, SALES
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.table import Table
@@ -35,7 +35,7 @@ def version_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     records = _all_seen(lake, "item_price_records", batch, batch_id)
     history = item_price_history(lake)
     if is_new_batch(history, batch_id):
-        rework_keys(history, ITEMS.key, records, batch, batch_done(batch_id))
+        rework_keys(history, ITEMS.key, records, batch, batch_done(batch_id), defer=True)
 
 
 def item_history_stream(lake: Lakehouse, landing: str, tracked: Sequence[str] = TRACKED) -> DataStreamWriter:
@@ -105,7 +105,7 @@ def match_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     offered = having_match(in_reach, new_items, ON_ITEM).select(sale_columns).unionByName(new_sales).distinct()
     key = ["sale_record_id"]
     changes = upsert_changes(in_reach, match_items(offered, items), key, if_different(["item_record_id"]))
-    table.apply(changes, key, batch_done(batch_id))
+    table.apply(changes, key, batch_done(batch_id), defer=True)
 
 
 def item_match_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:

@@ -71,7 +71,7 @@ def follow_batch(lake: Lakehouse, dimensions: Retail, as_of: date | None, batch:
     stored = having_match(spells, customers, "customer_id")
     known_visits = stored.select("customer_id", F.explode("order_dates").alias("sale_date"))
     changes = net_change(stored, spells_of(known_visits.unionByName(visits), as_of), SPELL_KEY)
-    table.apply(changes, SPELL_KEY, batch_done(batch_id))
+    table.apply(changes, SPELL_KEY, batch_done(batch_id), defer=True)
 
 
 def churn_alert_stream(

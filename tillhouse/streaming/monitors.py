@@ -28,9 +28,10 @@ def hourly_receipts(lake: Lakehouse) -> Table:
 
 def total_receipt_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     """Keep each ticket's latest totals, and move the hourly figures by what that changed."""
-    tickets, hours = lake.table(SILVER, "receipt_totals", ["sold_date"]), hourly_receipts(lake)
+    tickets, hours = lake.table(SILVER, "receipt_totals"), hourly_receipts(lake)
     if is_new_batch(tickets, batch_id):
-        tickets.upsert(materialize(latest_receipts(batch)), [TICKET], if_later(ARRIVAL_ORDER), batch_done(batch_id))
+        latest = materialize(latest_receipts(batch))
+        tickets.upsert(latest, [TICKET], if_later(ARRIVAL_ORDER), batch_done(batch_id), defer=True)
     changes = tickets.changes_since(hours.progress.get("tickets_version", 0))
     if changes is None:
         return

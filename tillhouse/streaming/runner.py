@@ -19,7 +19,8 @@ from tillhouse.operators.watermark import before
 from tillhouse.schema import Source
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.table import Progress, Table
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import Progress
 
 StreamingJob = Callable[[Lakehouse, str], DataStreamWriter]
 

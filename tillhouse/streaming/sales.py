@@ -8,16 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.plans.bronze import SALES_LEDGER_COLUMNS
 from tillhouse.plans.monthly_sales import MART_COLUMNS, add_to_mart, monthly_sales_mart, monthly_totals
 from tillhouse.plans.sales import merge_sales, sales_fact
-from tillhouse.schema import CALENDAR, ITEMS, SALES
-from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_CORE, SALES
+from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.retail import Retail
 from tillhouse.sources.table import Table
 from tillhouse.star import valid_sales
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
 
-LIVE_MONTHLY_SALES = "live_monthly_sales"
-
 
 def append_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     ledger = lake.ledger(SALES)
@@ -37,11 +35,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.ledger(SALES).read().select(*SALES_LEDGER_COLUMNS)
 
 
-def upsert_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> Table:
+def upsert_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     fact = sales_fact(lake)
     if is_new_batch(fact, batch_id):
         merge_sales(fact, stamped(batch), batch_done(batch_id))
-    return fact
 
 
 def fact_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
@@ -55,25 +52,34 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_fact(replay(spark, data_dir, fact_stream, [SALES])).read().select(*SALES_LEDGER_COLUMNS)
 
 
+def live_monthly_sales(lake: Lakehouse) -> Table:
+    return monthly_sales_mart(lake, "live_monthly_sales")
+
+
 def book_batch(lake: Lakehouse, dimensions: Retail, batch: DataFrame, batch_id: int) -> None:
-    """The mart follows the fact's versions, so a stop between the two writes loses and doubles nothing."""
-    fact, mart = upsert_batch(lake, batch, batch_id), monthly_sales_mart(lake, LIVE_MONTHLY_SALES)
-    changes = fact.changes_since(mart.progress.get("fact_version", 0))
+    """Keep each line's latest amounts, and move the mart by what that changed.
+
+    The mart follows the versions of the lines, so a stop between the two writes loses and doubles nothing.
+    """
+    lines, mart = lake.table(SILVER, "live_sale_lines"), live_monthly_sales(lake)
+    if is_new_batch(lines, batch_id):
+        merge_sales(lines, batch, batch_done(batch_id))
+    changes = lines.changes_since(mart.progress.get("lines_version", 0))
     if changes is not None:
         deltas = monthly_totals(changes, dimensions.current(CALENDAR), dimensions.current(ITEMS))
-        add_to_mart(mart, deltas, {"fact_version": fact.current.number})
+        add_to_mart(mart, deltas, {"lines_version": lines.current.number})
 
 
 def monthly_sales_stream(lake: Lakehouse, landing: str, dimensions: Retail) -> DataStreamWriter:
-    """Keep the fact and a live monthly mart current, taking back the lines that get corrected.
+    """Keep a live monthly mart current, taking back the lines that get corrected.
 
     `dimensions` must not change under the mart. Where they do, use the daily job's mart.
     """
-    rows = valid_sales(landed_files(lake.spark, landing, SALES))
-    return for_each_batch(rows, sales_fact(lake), partial(book_batch, lake, dimensions))
+    rows = valid_sales(landed_files(lake.spark, landing, SALES)).select(*DELIVERY_ORDER, *LINE_CORE)
+    return for_each_batch(rows, live_monthly_sales(lake), partial(book_batch, lake, dimensions))
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sales into the live monthly mart and return it."""
     lake = replay(spark, data_dir, partial(monthly_sales_stream, dimensions=Retail(spark, data_dir)), [SALES])
-    return monthly_sales_mart(lake, LIVE_MONTHLY_SALES).read().select(*MART_COLUMNS)
+    return live_monthly_sales(lake).read().select(*MART_COLUMNS)
