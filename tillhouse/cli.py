@@ -1,37 +1,66 @@
 """The command line: the jobs that a scheduler or an operator starts. Each prints what it did as JSON."""
 
+import inspect
 import json
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
+from importlib import import_module
+from pkgutil import iter_modules
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import models, reports
 from tillhouse.functions.times import utc_now
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.dashboard import refresh_dashboard
+from tillhouse.plans.feed import load_feed
 from tillhouse.plans.maintenance import LOOKUP_COLUMNS, TARGET_FILE_BYTES, run_weekly
+from tillhouse.plans.monthly_sales import mart_drift, rebuild_monthly_sales, restated_mart
+from tillhouse.plans.receipts import load_receipts
 from tillhouse.plans.repairs import backfill_dates, date_keys_of, splice_late_deliveries
 from tillhouse.plans.sales import sales_fact
-from tillhouse.schema import CALENDAR, DAILY_SOURCES, SALES
+from tillhouse.schema import CALENDAR, DAILY_SOURCES, RECEIPTS, SALES, SALES_FEED
 from tillhouse.session import build_session
 from tillhouse.sources.deliveries import Deliveries, as_one_delivery, from_catalog, from_folder
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.retail import StoredRetail
+from tillhouse.streaming import catalogue, churn, monitors, sales
 
 _MEGABYTE = 1024 * 1024
 
+_STREAMS = {
+    "ledger": sales.ledger_stream,
+    "fact": sales.fact_stream,
+    "monthly-sales": sales.monthly_sales_stream,
+    "item-history": catalogue.item_history_stream,
+    "item-match": catalogue.item_match_stream,
+    "churn-alerts": churn.churn_alert_stream,
+    "hourly-receipts": monitors.hourly_receipt_stream,
+    "reject-rates": monitors.reject_rate_stream,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    lake = Lakehouse(build_session(), options.root, options.prefix).set_up()
-    print(json.dumps(options.run(lake, options), default=asdict))
+    print(json.dumps(options.run(options)))
+
 
+def all_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report and model by name: the functions of those packages that take `(spark, data_dir)`."""
+    names = (module.name for p in (reports, models) for module in iter_modules(p.__path__, f"{p.__name__}."))
+    return {
+        name: function
+        for module in map(import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
-def _daily(lake: Lakehouse, options: Namespace) -> dict:
+
+def _daily(options: Namespace) -> dict:
     """Carry new deliveries through bronze, silver and gold, and refresh the dashboard."""
-    deliveries, now = _deliveries(lake.spark, options), utc_now()
+    lake, deliveries, now = _lake(options), _deliveries(options), utc_now()
     if options.unstamped:
         deliveries = as_one_delivery(deliveries, now)
     written = run_daily(lake, deliveries, options.as_of or now.date(), options.cutoff, now)
@@ -39,68 +68,146 @@ def _daily(lake: Lakehouse, options: Namespace) -> dict:
     return written
 
 
-def _weekly(lake: Lakehouse, options: Namespace) -> dict:
-    """Rewrite a table in Z-order and compact the ledgers."""
-    return run_weekly(lake, options.table, options.columns, options.target_mb * _MEGABYTE)
+def _weekly(options: Namespace) -> dict:
+    """Rewrite a table in Z-order, work in waiting merges and compact the ledgers."""
+    return asdict(run_weekly(_lake(options), options.table, options.columns, options.target_mb * _MEGABYTE))
+
+
+def _feed(options: Namespace) -> dict:
+    """Merge the back-office feed's new deliveries into the sales fact."""
+    return {"written": load_feed(_lake(options), _deliveries(options)(SALES_FEED), options.strict)}
+
+
+def _receipts(options: Namespace) -> dict:
+    """Load new till payloads: keep them all, quarantine the bad ones and store the others' lines."""
+    return {"written": load_receipts(_lake(options), _deliveries(options)(RECEIPTS))}
 
 
-def _late(lake: Lakehouse, options: Namespace) -> dict:
+def _stream(options: Namespace) -> dict:
+    """Run a streaming job over the files that have landed, or keep it running."""
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    query = _STREAMS[options.job](_lake(options), options.landing).trigger(**trigger).start()
+    query.awaitTermination()
+    return {"batches": sum(batch.numInputRows > 0 for batch in query.recentProgress)}
+
+
+def _report(options: Namespace) -> dict:
+    """Compute a report or a model and write it as Parquet."""
+    all_reports()[options.name](build_session(), options.root).write.parquet(options.output)
+    return {"written": options.output}
+
+
+def _late(options: Namespace) -> dict:
     """Work in deliveries that became visible after later ones were loaded."""
-    deliveries = _deliveries(lake.spark, options)
+    lake, deliveries = _lake(options), _deliveries(options)
     return {source.name: splice_late_deliveries(lake, source, deliveries(source)) for source in DAILY_SOURCES}
 
 
-def _backfill(lake: Lakehouse, options: Namespace) -> dict:
+def _backfill(options: Namespace) -> dict:
     """Reprocess one month of the sales fact from its ledger."""
-    date_keys = date_keys_of(StoredRetail(lake.spark, lake.root).current(CALENDAR), options.month)
+    lake = _lake(options)
+    date_keys = date_keys_of(StoredRetail.of(lake).current(CALENDAR), options.month)
     return {"touched_lines": backfill_dates(sales_fact(lake), lake.ledger(SALES).read(), date_keys).count()}
 
 
-def _restore(lake: Lakehouse, options: Namespace) -> dict:
+def _restore(options: Namespace) -> dict:
     """Publish an earlier version of a table again, with its watermark."""
-    table = lake.table(*options.table)
+    table = _lake(options).table(*options.table)
     table.restore(options.version)
     return {"table": table.name, "version": table.current.number}
 
 
-def _deliveries(spark: SparkSession, options: Namespace) -> Deliveries:
+def _restate(options: Namespace) -> dict:
+    """Publish the monthly sales of all time under each item's current category."""
+    lake = _lake(options)
+    mart = restated_mart(lake)
+    rebuild_monthly_sales(mart, StoredRetail.of(lake))
+    return {"table": mart.name, "version": mart.current.number}
+
+
+def _audit(options: Namespace) -> dict:
+    """Count the rows in which the monthly sales mart differs from a recomputation."""
+    return {"differing_rows": mart_drift(_lake(options)).count()}
+
+
+def _unused(options: Namespace) -> dict:
+    """List the folders that no recent version needs. Nothing is deleted."""
+    return {table.name: table.unused_folders(options.keep) for table in _lake(options).tables()}
+
+
+def _lake(options: Namespace) -> Lakehouse:
+    return Lakehouse(build_session(), options.root, options.prefix).set_up()
+
+
+def _deliveries(options: Namespace) -> Deliveries:
     if options.source_folder:
-        return from_folder(spark, options.source_folder)
-    return from_catalog(spark, options.source_namespace, dict(pair.split("=") for pair in options.source_name))
+        return from_folder(build_session(), options.source_folder)
+    names = dict(pair.split("=") for pair in options.source_name)
+    return from_catalog(build_session(), options.source_namespace, names)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="Run the jobs of a retail lakehouse.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    lake, source, table = _lake_options(), _source_options(), _table_options()
 
-    def command(name: str, run) -> ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("--root", required=True, help="storage folder of the lakehouse")
-        sub.add_argument("--prefix", default="", help="put before the namespaces bronze, silver and gold")
+    def command(name: str, run: Callable[[Namespace], dict], *shared: ArgumentParser) -> ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[lake, *shared])
         sub.set_defaults(run=run)
         return sub
 
-    daily, late = command("daily", _daily), command("late", _late)
-    for sub in (daily, late):
-        source = sub.add_mutually_exclusive_group(required=True)
-        source.add_argument("--source-folder", help="folder that holds <source>.parquet")
-        source.add_argument("--source-namespace", help="catalog namespace that holds the source tables")
-        sub.add_argument("--source-name", action="append", default=[], metavar="SOURCE=TABLE")
+    daily = command("daily", _daily, source)
     daily.add_argument("--cutoff", type=datetime.fromisoformat, help="load only deliveries from before this time")
     daily.add_argument("--as-of", type=date.fromisoformat, help="day of the churn mart; by default today")
     daily.add_argument("--unstamped", action="store_true", help="take the whole of each source as one delivery")
 
-    weekly, restore = command("weekly", _weekly), command("restore", _restore)
-    for sub in (weekly, restore):
-        sub.add_argument("--table", type=_layer_and_name, default=(SILVER, SALES.name), metavar="LAYER.NAME")
+    weekly = command("weekly", _weekly, table)
     weekly.add_argument("--columns", nargs="+", default=LOOKUP_COLUMNS, help="columns to cluster by")
     weekly.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE, help="file size to aim for")
-    restore.add_argument("--version", type=int, required=True)
 
+    command("feed", _feed, source).add_argument("--strict", action="store_true", help="fail on a value that misfits")
+    command("receipts", _receipts, source)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--landing", required=True, help="folder that holds a folder of Parquet files per source")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch as often as '1 minute'")
+
+    report = command("report", _report)
+    report.add_argument("name", choices=sorted(all_reports()), metavar="NAME", help="one of %(choices)s")
+    report.add_argument("--output", required=True, help="new folder for the result")
+
+    command("late", _late, source)
     command("backfill", _backfill).add_argument("--month", type=_month, required=True, metavar="YYYY-MM")
+    command("restore", _restore, table).add_argument("--version", type=int, required=True)
+    command("restate", _restate)
+    command("audit", _audit)
+    command("unused", _unused).add_argument("--keep", type=int, default=30, help="versions that must stay readable")
     return parser
 
 
+def _lake_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--root", required=True, help="storage folder of the lakehouse")
+    options.add_argument("--prefix", default="", help="put before the namespaces bronze, silver and gold")
+    return options
+
+
+def _source_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    place = options.add_mutually_exclusive_group(required=True)
+    place.add_argument("--source-folder", help="folder that holds <source>.parquet")
+    place.add_argument("--source-namespace", help="catalog namespace that holds the source tables")
+    options.add_argument("--source-name", action="append", default=[], metavar="SOURCE=TABLE")
+    return options
+
+
+def _table_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--table", type=_layer_and_name, default=(SILVER, SALES.name), metavar="LAYER.NAME")
+    return options
+
+
 def _layer_and_name(text: str) -> tuple[str, str]:
     layer, name = text.split(".")
     return layer, name

@@ -65,7 +65,7 @@ def _pulls(members: DataFrame, items: DataFrame) -> DataFrame:
     """By how much an `item` on a ticket raises the chance of a `partner` above its usual `share`."""
     partners = lookup(top_partners(members, _MIN_SHARED_TICKETS, _PARTNERS), items.select("item", "sold"), "item")
     partners = lookup(partners, items.select("item", "share"), {"partner": "item"})
-    pull = F.col("baskets") / (F.col("sold") + _ITEM_DAMPING) - F.col("share")
+    pull = (F.col("baskets") - F.col("sold") * F.col("share")) / (F.col("sold") + _ITEM_DAMPING)
     return partners.select("item", "partner", "share", pull.alias("pull")).where("pull > 0")
 
 

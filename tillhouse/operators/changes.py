@@ -32,6 +32,13 @@ def removed(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(SIGN) < 0).drop(SIGN)
 
 
+def replacements(rows: DataFrame, old: str) -> DataFrame:
+    """The signed rows that put each row in the place of the one in its struct column `old`."""
+    names = rows.drop(old).columns
+    before = _fields(F.col(old), names).withField(SIGN, F.lit(-1))
+    return rows.select(F.inline(F.array(before, F.struct(*names, F.lit(1).alias(SIGN)))))
+
+
 def always(old: Column, new: Column) -> Column:
     return F.lit(True)
 

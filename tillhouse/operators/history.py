@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import first_failure
 from tillhouse.operators.changes import SIGN
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import having_match, lookup, union_all
@@ -16,6 +17,8 @@ from tillhouse.schema import BATCH_TS, RECORD_ID
 
 VALIDITY = ("valid_from", "valid_to", "is_active")
 
+_VERSIONS_PER_PAGE = 32
+
 
 def one_per_delivery(records: DataFrame, key: str) -> DataFrame:
     """Drop records without a key; of rivals within a delivery keep the highest record id."""
@@ -85,20 +88,30 @@ def with_previous(records: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     return one_per_delivery(records, key).withColumn("previous", previous)
 
 
-def lookup_as_of(
-    rows: DataFrame, history: DataFrame, on: dict[str, str], at: Column, how: str = "inner"
-) -> DataFrame:
+def lookup_as_of(rows: DataFrame, history: DataFrame, on: dict[str, str], at: Column, how: str = "inner") -> DataFrame:
     """Add the columns of the version in force at `at`. A first version also covers earlier times.
 
-    This is an equi-join on the key; the periods do not overlap, so no row is doubled.
+    A join on the key alone would compare each row of a hot key with each of its versions. So the
+    versions are bound into pages of a fixed size: the join finds the page, a binary search the version.
     """
-    first_from = F.min("valid_from").over(Window.partitionBy(*on.values()))
-    periods = history.withColumns(
-        {"_from": F.nullif(F.col("valid_from"), first_from), "_to": F.col("valid_to")}
-    ).drop(*VALIDITY)
-    start, end = F.col("_from"), F.col("_to")
+    keys = list(on.values())
+    values = history.drop(*keys, *VALIDITY).columns
+    start, end, versions = F.col("_from"), F.col("_to"), F.col("_versions")
     in_force = (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
-    return lookup(rows, periods, on, how, where=in_force).drop("_from", "_to")
+    place = first_failure(lambda index: F.get(versions, index + 1)["valid_from"] <= at, _VERSIONS_PER_PAGE)
+    version = F.get(versions, F.when(F.size(versions) > 1, place).otherwise(0))
+    found = lookup(rows, _pages(history, keys, values), on, how, where=in_force).withColumn("_version", version)
+    return found.select(*rows.columns, *[F.col("_version")[name].alias(name) for name in values])
+
+
+def _pages(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("valid_from"))
+    pages = history.withColumn("_page", F.ceil(position / _VERSIONS_PER_PAGE)).groupBy(*keys, "_page")
+    return pages.agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", *values))).alias("_versions"),
+        F.when(F.col("_page") > 1, F.min("valid_from")).alias("_from"),
+        F.max_by("valid_to", "valid_from").alias("_to"),
+    )
 
 
 def _in_delivery_order(key: str) -> WindowSpec:

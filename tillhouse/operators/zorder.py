@@ -8,11 +8,11 @@ stretch of the curve equally full however hot a key is.
 from collections import Counter
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType
 
+from tillhouse.functions.arrays import array_of, first_failure
 from tillhouse.functions.measures import merge_group
 
 Z_VALUE = "z_value"
@@ -25,12 +25,10 @@ def with_z_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `z_value`, the interleaved bits of the quantile cells of `columns`. Scans them once."""
     bits = min(_BITS_PER_COLUMN, 63 // len(columns))
     cells = {f"_cell_{name}": _as_bigint(rows, name) for name in columns}
-    interleaved = " | ".join(
-        f"shiftleft(bigint(bit_get(`{cell}`, {bit})), {bit * len(cells) + place})"
-        for place, cell in enumerate(reversed(cells))
-        for bit in range(bits)
-    )
-    return with_quantile_cells(rows, cells, 2**bits).withColumn(Z_VALUE, F.expr(interleaved)).drop(*cells)
+    # A cell's number with room between its bits for those of the other columns.
+    spread = array_of((int(("0" * (len(cells) - 1)).join(f"{cell:b}"), 2) for cell in range(2**bits)), "bigint")
+    interleaved = sum(F.shiftleft(F.get(spread, cell), place) for place, cell in enumerate(reversed(cells)))
+    return with_quantile_cells(rows, cells, 2**bits).withColumn(Z_VALUE, interleaved).drop(*cells)
 
 
 def with_quantile_cells(rows: DataFrame, values: dict[str, Column], cell_count: int) -> DataFrame:
@@ -39,10 +37,11 @@ def with_quantile_cells(rows: DataFrame, values: dict[str, Column], cell_count:
     The bounds come from a sketch of fixed size and enter the plan as literals, so a task that is
     run again puts each row into the same cell. Nulls go to cell 0.
     """
-    lot = F.xxhash64(*rows.columns)
-    for (name, value), bounds in zip(values.items(), _upper_bounds(rows, list(values.values()), cell_count)):
-        rows = _with_cell(rows, name, value, bounds or [0], F.xxhash64(lot, F.lit(name)))
-    return rows
+    all_bounds = _upper_bounds(rows, list(values.values()), cell_count)
+    rows = rows.withColumn("_lot", F.xxhash64("*"))
+    for (name, value), bounds in zip(values.items(), all_bounds, strict=True):
+        rows = _with_cell(rows, name, value, bounds or [0], F.xxhash64("_lot", F.lit(name)))
+    return rows.drop("_lot")
 
 
 def _upper_bounds(rows: DataFrame, values: list[Column], cell_count: int) -> list[list[int] | None]:
@@ -50,7 +49,7 @@ def _upper_bounds(rows: DataFrame, values: list[Column], cell_count: int) -> lis
     names = [f"sketch_{index}" for index in range(len(values))]
     sketches = [F.kll_sketch_agg_bigint(value, _SKETCH_SIZE).alias(name) for name, value in zip(names, values)]
     merged = [F.kll_merge_agg_bigint(name, _SKETCH_SIZE).alias(name) for name in names]
-    ranks = F.lit(np.arange(1, cell_count + 1) / cell_count)
+    ranks = array_of([cell / cell_count for cell in range(1, cell_count + 1)], "double")
     quantiles = [
         F.when(F.kll_sketch_get_n_bigint(name) > 0, F.kll_sketch_get_quantile_bigint(name, ranks))
         for name in names
@@ -59,15 +58,10 @@ def _upper_bounds(rows: DataFrame, values: list[Column], cell_count: int) -> lis
 
 
 def _with_cell(rows: DataFrame, name: str, value: Column, bounds: list[int], lot: Column) -> DataFrame:
-    """A binary search among `bounds`, one projection per step so that it stays in generated code."""
-    repeats = Counter(bounds)
-    bound_of = F.lit(np.array(bounds, dtype=np.int64))
-    cells_of = F.lit(np.array([repeats[bound] for bound in bounds], dtype=np.int32))
-    cell, last = F.col(name), len(bounds) - 1
-    rows = rows.withColumn(name, F.lit(0))
-    for power in reversed(range(last.bit_length())):
-        ahead = F.least(cell + 2**power, F.lit(last))
-        rows = rows.withColumn(name, F.when(F.get(bound_of, ahead - 1) < value, ahead).otherwise(cell))
+    """The first cell whose bound is not below `value`; `lot` picks among several that end at the value."""
+    repeats, cell = Counter(bounds), F.col(name)
+    bound_of, cells_of = array_of(bounds, "bigint"), array_of([repeats[bound] for bound in bounds], "int")
+    rows = rows.withColumn(name, first_failure(lambda index: F.get(bound_of, index) < value, len(bounds)))
     dealt = cell + F.pmod(lot, F.get(cells_of, cell)).cast("int")
     return rows.withColumn(name, F.when(F.get(bound_of, cell) == value, dealt).otherwise(cell))
 

@@ -76,7 +76,7 @@ def publish_churn(lake: Lakehouse, as_of: date) -> bool:
     mart = churn_mart(lake)
     if mart.progress == progress:
         return False
-    mart.overwrite(churned_customers(StoredRetail(lake.spark, lake.root), as_of), progress)
+    mart.overwrite(churned_customers(StoredRetail.of(lake), as_of), progress)
     return True
 
 

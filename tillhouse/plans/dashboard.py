@@ -56,7 +56,7 @@ def refresh_dashboard(lake: Lakehouse) -> Table:
     sales, churn = monthly_sales_mart(lake), churn_mart(lake)
     progress = {"inputs": [sales.current.number, churn.current.number]}
     if table.progress != progress:
-        customers = StoredRetail(lake.spark, lake.root).current(CUSTOMERS)
+        customers = StoredRetail.of(lake).current(CUSTOMERS)
         table.overwrite(dashboard_data_sets(sales.read(), churn.read(), customers), progress)
     return table
 

@@ -13,7 +13,7 @@ from tillhouse.operators.quality import FAILED_COLUMNS, convert
 from tillhouse.operators.watermark import extractor
 from tillhouse.plans.sales import FEED_WATERMARK, build_fact, sales_fact
 from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, LINE_KEY, RECORD_ID, SALES, SALES_FEED, SILVER_TS
-from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.deliveries import over_all_cores, read_declared
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.scratch import materialize
@@ -38,7 +38,7 @@ def type_feed(lake: Lakehouse, feed: DataFrame, strict: bool = False) -> DataFra
     Rows with a value that does not fit also go, in their original text, to the rejects table. With
     `strict` they fail the load instead, before any table is written.
     """
-    converted = materialize(convert(feed.withColumn("_original", F.struct("*")), FEED_TYPES))
+    converted = materialize(convert(over_all_cores(feed).withColumn("_original", F.struct("*")), FEED_TYPES))
     failing = converted.where(F.col(FAILED_COLUMNS).isNotNull()).select("_original.*", FAILED_COLUMNS)
     if not strict:
         feed_rejects(lake).upsert(failing, [RECORD_ID])

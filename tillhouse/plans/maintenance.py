@@ -15,7 +15,7 @@ from tillhouse.functions.measures import money_sum
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
 from tillhouse.plans.sales import build_fact
-from tillhouse.schema import BATCH_TS, BRONZE_TS, RECORD_ID, SALES
+from tillhouse.schema import BATCH_TS, RECORD_ID, SALES
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.files import Usage
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
@@ -27,8 +27,11 @@ from tillhouse.sources.versions import Partition
 
 log = logging.getLogger(__name__)
 
-# What Spark reads in one task, unless it is told otherwise.
+# For clustered tables: what Spark reads in one task, unless it is told otherwise.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# For ledgers: about what a large load writes by itself. They are read too seldom to be worth rewriting beyond that.
+LEDGER_FILE_BYTES = 32 * 1024 * 1024
+
 LOOKUP_COLUMNS = ("ss_item_sk", "ss_customer_sk")
 
 
@@ -56,7 +59,7 @@ def run_weekly(
     tables = lake.tables()
     settled = [table.name for table in tables if table.settle()]
     ledgers = [table for table in tables if table.current.partition_by == [SEGMENT]]
-    return Maintenance(clustered, settled, {table.name: compact_ledger(table, target_bytes) for table in ledgers})
+    return Maintenance(clustered, settled, {table.name: compact_ledger(table) for table in ledgers})
 
 
 def cluster_table(table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -122,7 +125,7 @@ def zorder_file_layout(spark: SparkSession, data_dir: str, files: int = 64) -> D
     return stored.select("ss_item_sk", "ss_ticket_number", "ss_customer_sk", "file_no")
 
 
-def compact_ledger(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact_ledger(table: Table, target_bytes: int = LEDGER_FILE_BYTES) -> Compaction:
     """Merge a ledger's small files towards the target size, and leave well-sized ones alone."""
     usage = table.partition_usage()
     files_before = sum(segment.files for segment in usage.values())
@@ -143,8 +146,7 @@ def compact_ledger(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compa
     rows = lookup(rows, table.spark.createDataFrame(pa.Table.from_pylist(moves), schema), SEGMENT)
     task = F.col("_first_task") + F.pmod("_lot", "_files")
     merged = rows.withColumn(SEGMENT, F.col("_merged")).repartitionById(tasks, task)
-    merged = merged.sortWithinPartitions(SEGMENT, BRONZE_TS).select(*table.current.columns)
-    table.reorganize(segments, merged, "compacted")
+    table.reorganize(segments, merged.select(*table.current.columns), "compacted")
     outcome = Compaction(files_before, sum(segment.files for segment in table.partition_usage().values()))
     log.info("compacted %s from %d to %d files", table.name, outcome.files_before, outcome.files_after)
     return outcome
@@ -172,9 +174,7 @@ def plan_compaction(usage: Mapping[Partition, Usage], target_bytes: int) -> list
     return [group for group, size in zip(groups, sizes) if is_worthwhile(group, size)]
 
 
-def small_file_compaction(
-    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
+def small_file_compaction(spark: SparkSession, data_dir: str, target_bytes: int = LEDGER_FILE_BYTES) -> DataFrame:
     """Store the sales ledger with separate files per delivery, compact it, and total each delivery."""
     ledger = Lakehouse.scratch(spark).ledger(SALES)
     ledger.ingest_each_delivery(from_folder(spark, data_dir)(SALES))

@@ -15,7 +15,7 @@ from tillhouse import sql
 from tillhouse.defaults import OCTOBER
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import SIGN, added, signed, total_changes
+from tillhouse.operators.changes import SIGN, added, net_change, signed, total_changes
 from tillhouse.operators.history import VALIDITY, lookup_as_of
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.watermark import through
@@ -24,7 +24,7 @@ from tillhouse.plans.sales import build_core_fact, delivered_through, sales_fact
 from tillhouse.schema import BATCH_TS, CALENDAR, GOLD_TS, ITEMS, SALE_DATE_KEY
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
-from tillhouse.sources.retail import Retail, open_retail
+from tillhouse.sources.retail import Retail, StoredRetail, open_retail
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress, consumed_through
 from tillhouse.star import (
@@ -53,6 +53,11 @@ def monthly_sales_mart(lake: Lakehouse, name: str = MONTHLY_SALES) -> Table:
     return lake.table(GOLD, name, MONTH)
 
 
+def restated_mart(lake: Lakehouse) -> Table:
+    """Where the full rebuild goes in a lakehouse whose daily job keeps the main mart."""
+    return monthly_sales_mart(lake, "restated_monthly_sales")
+
+
 def monthly_totals(changes: DataFrame, calendar: DataFrame, items: DataFrame) -> DataFrame:
     """Sum signed lines by month and category, given one row per date key and per item.
 
@@ -89,16 +94,18 @@ def update_monthly_sales(lake: Lakehouse, run_ts: datetime | None = None) -> boo
     calendar, items = dimension_history(lake, CALENDAR), dimension_history(lake, ITEMS)
     inputs = {"fact": fact.current.number, "calendar": calendar.current.number, "items": items.current.number}
     held = mart.progress.get("inputs")
-    if held == inputs:
-        return False
-
-    edits = [calendar.changes_since(held["calendar"]), items.changes_since(held["items"])] if held else []
+    feeds = (calendar.changes_since(held["calendar"]), items.changes_since(held["items"])) if held else ()
+    edits = [feed for feed in feeds if feed is not None]
     afresh = not held or _reach_back_to(edits, mart.watermark)
-    offered = [] if afresh else [held_back_lines(mart)]
-    if (changes := fact.changes_since(0 if afresh else held["fact"])) is not None:
-        offered.append(_contributions(changes))
+    changes = fact.changes_since(0 if afresh else held["fact"])
+    if changes is None and not edits:
+        return False
 
-    bookings = _bookings(mart)
+    # Each run's bookings are a version of this table. The mart names the one that it has taken in.
+    bookings = lake.table(GOLD, "monthly_sales_bookings")
+    offered = [] if changes is None else [_contributions(changes)]
+    if not afresh:
+        offered.append(bookings.read(mart.progress["bookings"]).where("NOT booked").select(*_BOOKING_KEYS, *_MEASURES))
     bookings.overwrite(_book(union_all(offered), calendar.read(), items.read()), arranged=True)
     deltas = bookings.read().where("booked").select(*MONTH_AND_CATEGORY, *_MEASURES)
     progress = {"inputs": inputs, "bookings": bookings.current.number, **consumed_through(delivered_through(fact))}
@@ -109,10 +116,17 @@ def update_monthly_sales(lake: Lakehouse, run_ts: datetime | None = None) -> boo
     return True
 
 
-def held_back_lines(mart: Table) -> DataFrame:
-    """What the mart could not book yet for want of a date or an item, summed by those keys and delivery."""
-    waiting = _bookings(mart).read(mart.progress["bookings"]).where("NOT booked")
-    return waiting.select(*_BOOKING_KEYS, *_MEASURES)
+def booked_totals(retail: Retail) -> DataFrame:
+    """The rows of the incrementally kept mart, computed from all lines at once."""
+    histories = retail.history(CALENDAR, ["d_year", "d_moy"]), retail.history(ITEMS, ["i_category"])
+    totals = _book(_contributions(signed(retail.lines(), 1)), *histories).where("booked")
+    return _for_storage(totals, None).select(*MART_COLUMNS)
+
+
+def mart_drift(lake: Lakehouse) -> DataFrame:
+    """The signed rows that would turn the stored mart into a recomputed one. After a daily run there are none."""
+    stored = monthly_sales_mart(lake).read().select(*MART_COLUMNS)
+    return net_change(stored, booked_totals(StoredRetail.of(lake)), MONTH_AND_CATEGORY)
 
 
 def gold_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +165,13 @@ ASOF JOIN {sql.in_force_of(ITEMS)} i ON ss_item_sk = i_item_sk AND l.batch_ts >=
 GROUP BY ALL"""
 
 
-def _bookings(mart: Table) -> Table:
-    """The outcome of each run's booking. The mart names the version of it that it has taken in."""
-    return Table(mart.folder / "bookings")
-
-
-def _reach_back_to(edits: list[DataFrame | None], booked_through: datetime) -> bool:
-    """Whether a history was repaired at a time for which lines are already booked.
+def _reach_back_to(edits: list[DataFrame], booked_through: datetime) -> bool:
+    """Whether the changes of some histories take effect at a time for which lines are already booked.
 
     Those lines could no longer be taken back from the group that they went into.
     """
-    times = [feed.select(F.coalesce("valid_to", "valid_from").alias("at"), SIGN) for feed in edits if feed is not None]
-    return bool(times) and not through(added(union_all(times)), booked_through, "at").isEmpty()
+    times = [added(changes).select(F.coalesce("valid_to", "valid_from").alias("at")) for changes in edits]
+    return bool(times) and not through(union_all(times), booked_through, "at").isEmpty()
 
 
 def _contributions(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.operators.changes import signed
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import having_match
 from tillhouse.schema import BRONZE_TS, RECEIPTS, RECORD_ID, SALES
-from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.deliveries import over_all_cores, read_declared
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.scratch import materialize
@@ -93,7 +93,7 @@ def load_receipts(lake: Lakehouse, payloads: DataFrame) -> bool:
     fresh = ledger.extract(table.watermark)
     if table.exists and fresh.through == table.watermark:
         return False
-    parsed = parse_receipts(fresh.rows.drop(BRONZE_TS))
+    parsed = parse_receipts(over_all_cores(fresh.rows.drop(BRONZE_TS)))
     # Parsed once for both tables. Only the quarantine needs the text again.
     parsed = materialize(parsed.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))))
     rejected = parsed.where(F.col("reject_reason").isNotNull())
@@ -145,7 +145,7 @@ def observed_fields(payloads: DataFrame) -> DataFrame:
 
 def receipt_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show fields and types that tills send but the schema does not declare, before they matter."""
-    return observed_fields(read_declared(spark, data_dir, RECEIPTS))
+    return observed_fields(over_all_cores(read_declared(spark, data_dir, RECEIPTS)))
 
 
 def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

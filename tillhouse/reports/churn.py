@@ -203,3 +203,39 @@ SELECT date_trunc('month', last_day + 120)::DATE AS churn_month, i_category AS p
 FROM (SELECT *, max(sale_date) OVER (PARTITION BY ss_customer_sk) AS last_day FROM dated_lines)
 JOIN items ON ss_item_sk = i_item_sk
 WHERE last_day <= DATE '2025-01-01' - 120 AND sale_date > last_day - 365 GROUP BY ALL"""
+
+
+def customer_flows(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = CHURN_DAYS) -> DataFrame:
+    """Why the number of active customers moved each month: first purchases, returns and churn."""
+    waits = waits_between_purchases(open_retail(spark, data_dir), as_of)
+    is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("sale_date")) == 1
+    lapses = F.col("wait_days") >= days
+    moves = {
+        "new_customers": F.when(F.col("is_first"), F.col("sale_date")),
+        "returned_customers": F.when(lapses, F.col("return_date")),
+        "churned_customers": F.when(lapses, F.date_add("sale_date", days)),
+    }
+    months = (
+        waits.withColumn("is_first", is_first)
+        .select(F.posexplode(F.array(*moves.values())).alias("move", "day"))
+        .dropna()
+        .groupBy(month_start("day").alias("month"))
+        .agg(*[F.count_if(F.col("move") == place).alias(name) for place, name in enumerate(moves)])
+    )
+    balance = F.expr("new_customers + returned_customers - churned_customers")
+    return months.withColumn("active_customers", F.sum(balance).over(along_calendar("month")))
+
+
+CUSTOMER_FLOWS_SQL = f"""{_WAITS_SQL},
+moves AS (
+    SELECT 'new' AS move, min(sale_date) AS day FROM waits GROUP BY customer_id
+    UNION ALL SELECT 'returned', return_date FROM waits WHERE wait_days >= 120 AND return_date IS NOT NULL
+    UNION ALL SELECT 'churned', sale_date + 120 FROM waits WHERE wait_days >= 120),
+months AS (
+    SELECT date_trunc('month', day)::DATE AS month, count(*) FILTER (move = 'new') AS new_customers,
+           count(*) FILTER (move = 'returned') AS returned_customers,
+           count(*) FILTER (move = 'churned') AS churned_customers
+    FROM moves GROUP BY 1)
+SELECT *, (SELECT count(DISTINCT customer_id) FROM waits
+           WHERE least(last_day(month), DATE '2025-01-01') - sale_date BETWEEN 0 AND 119) AS active_customers
+FROM months"""

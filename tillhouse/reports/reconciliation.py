@@ -9,6 +9,7 @@ from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.history import lookup_as_of
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.quality import breaks
+from tillhouse.plans.monthly_sales import booked_totals
 from tillhouse.schema import (
     BATCH_TS,
     CALENDAR,
@@ -187,3 +188,38 @@ LEFT JOIN (SELECT {dimension.key}, min(batch_ts) AS arrived_ts FROM {dimension.n
 WHERE coalesce(arrived_ts > batch_ts, true) GROUP BY ALL"""
     for dimension, pointer in _POINTERS
 )
+
+
+def monthly_sales_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the incrementally kept mart must show, computed from all lines at once."""
+    return booked_totals(open_retail(spark, data_dir))
+
+
+def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date keys whose calendar row keeps their sales out of the mart or puts them in a doubtful month."""
+    retail, day = open_retail(spark, data_dir), F.col("d_date")
+    sales = retail.lines().groupBy(SALE_DATE_KEY).agg(
+        F.count("*").alias("line_count"), money_sum("ss_net_paid").alias("revenue")
+    )
+    calendar = retail.current(CALENDAR).withColumn("keys_of_day", F.count("*").over(Window.partitionBy(day)))
+    fault = (
+        F.when(F.col("keys_of_day").isNull(), "unknown_key")
+        .when(day.isNull(), "no_date")
+        .when(F.col("d_year").isNull() | F.col("d_moy").isNull(), "no_month")
+        .when((F.col("d_year") != F.year(day)) | (F.col("d_moy") != F.month(day)), "wrong_month")
+        .when(F.col("keys_of_day") > 1, "shared_date")
+    )
+    checked = lookup(sales, calendar, ON_DATE, "left")
+    return checked.select(SALE_DATE_KEY, day, fault.alias("fault"), "line_count", "revenue").dropna(subset="fault")
+
+
+CALENDAR_FAULTS_SQL = f"""
+WITH {sql.STAR}
+SELECT ss_sold_date_sk, d_date, fault, count(*) AS line_count, {sql.REVENUE} AS revenue
+FROM (SELECT *, CASE WHEN d_date_sk IS NULL THEN 'unknown_key' WHEN d_date IS NULL THEN 'no_date'
+                     WHEN d_year IS NULL OR d_moy IS NULL THEN 'no_month'
+                     WHEN (d_year, d_moy) <> (year(d_date), month(d_date)) THEN 'wrong_month'
+                     WHEN d_date IN (SELECT d_date FROM calendar GROUP BY 1 HAVING count(*) > 1) THEN 'shared_date'
+                END AS fault
+      FROM lines LEFT JOIN calendar ON ss_sold_date_sk = d_date_sk)
+WHERE fault IS NOT NULL GROUP BY ALL"""

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import sql
-from tillhouse.defaults import CHURN_DAYS
+from tillhouse.defaults import AS_OF, CHURN_DAYS
 from tillhouse.functions.measures import money_sum, money_sum_or_zero, or_zero, ratio
-from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.dedup import latest_per_key, top_per_key
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.quality import passes
 from tillhouse.operators.ranking import along_calendar, running_totals
-from tillhouse.schema import CALENDAR, ITEMS, TOTAL
+from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_KEY, SALE_DATE_KEY, SALES, SALES_RULES, TOTAL
 from tillhouse.sources.retail import Retail, open_retail
-from tillhouse.star import MONTH, MONTH_AND_CATEGORY, ON_ITEM, category_columns
+from tillhouse.star import MONTH, MONTH_AND_CATEGORY, ON_ITEM, category_columns, with_month
 
 ROLLUP_LEVELS = {
     "year_month_category": ("sales_year", "sales_month", "product_category"),
@@ -215,6 +216,97 @@ SELECT *, row_number() OVER ranking AS item_rank, (sum(revenue) OVER ranking)::D
 FROM sold WINDOW ranking AS (ORDER BY revenue DESC, i_item_sk)"""
 
 
+def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by month and category after returns, which validation keeps out of the fact and the mart.
+
+    A return is a record that would be valid but for its negative quantity. As with sales, the
+    latest one of each item and ticket counts.
+    """
+    retail = open_retail(spark, data_dir)
+    is_return = passes(SALES_RULES | {"bad_quantity": "ss_quantity < 0"})
+    returns = latest_per_key(retail.records(SALES).where(is_return), LINE_KEY, DELIVERY_ORDER)
+    keys = (SALE_DATE_KEY, "ss_item_sk")
+    movements = [
+        retail.lines().selectExpr(*keys, "ss_quantity AS sold_units", "ss_net_paid AS gross_revenue"),
+        returns.selectExpr(*keys, "-bigint(ss_quantity) AS returned_units", "-ss_net_paid AS refunds"),
+    ]
+    sums = [
+        *[or_zero(F.sum(name)).alias(name) for name in ("sold_units", "returned_units")],
+        *[money_sum_or_zero(name).alias(name) for name in ("gross_revenue", "refunds")],
+    ]
+    per_item = with_month(union_all(movements), retail.current(CALENDAR)).groupBy(*MONTH, "ss_item_sk").agg(*sums)
+    totals = retail.with_category(per_item).groupBy(*MONTH_AND_CATEGORY).agg(*sums)
+    return totals.withColumns(
+        {
+            "net_revenue": (F.col("gross_revenue") - F.col("refunds")).cast(TOTAL),
+            "return_rate": ratio(F.col("returned_units"), F.col("sold_units")),
+        }
+    )
+
+
+RETURNS_SQL = f"""
+WITH {sql.STAR},
+movements AS (
+    SELECT * FROM store_sales
+    WHERE ss_quantity <> 0 AND ss_sales_price IS NOT NULL AND ss_customer_sk IS NOT NULL
+      AND ss_sold_date_sk IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ss_item_sk, ss_ticket_number, ss_quantity > 0 {sql.LATEST_FIRST}) = 1)
+SELECT d_year AS sales_year, d_moy AS sales_month, i_category AS product_category,
+       sum(greatest(ss_quantity, 0))::BIGINT AS sold_units, -sum(least(ss_quantity, 0))::BIGINT AS returned_units,
+       coalesce(sum(ss_net_paid) FILTER (ss_quantity > 0), 0)::DECIMAL(17,2) AS gross_revenue,
+       coalesce(-sum(ss_net_paid) FILTER (ss_quantity < 0), 0)::DECIMAL(17,2) AS refunds,
+       {sql.REVENUE_OR_ZERO} AS net_revenue, returned_units / nullif(sold_units, 0) AS return_rate
+FROM movements JOIN calendar ON ss_sold_date_sk = d_date_sk JOIN items ON ss_item_sk = i_item_sk
+GROUP BY 1, 2, 3"""
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, year: int = AS_OF.year - 1) -> DataFrame:
+    """Explain each category's change of revenue from the year before `year`.
+
+    For an item sold in both years, the volume effect is its change in units at the earlier year's
+    mean price, and the price effect is the rest. Other items count as new or as dropped. The four
+    effects add up to the change.
+    """
+    retail = open_retail(spark, data_dir)
+
+    def total(name: str, of_year: int) -> Column:
+        return or_zero(F.sum(F.when(F.col("sales_year") == of_year, F.col(name))))
+
+    items = retail.monthly_lines().where(F.col("sales_year").between(year - 1, year)).groupBy("ss_item_sk").agg(
+        total("ss_quantity", year - 1).alias("old_units"),
+        total("ss_quantity", year).alias("units"),
+        total("ss_net_paid", year - 1).alias("old_paid"),
+        total("ss_net_paid", year).alias("paid"),
+    )
+    old_units, units, old_paid, paid = map(F.col, ("old_units", "units", "old_paid", "paid"))
+    in_both = (old_units > 0) & (units > 0)
+    volume = or_zero(F.sum(F.when(in_both, (units - old_units) * ratio(old_paid, old_units))))
+    return retail.with_category(items).groupBy("product_category").agg(
+        money_sum(old_paid).alias("prior_revenue"),
+        volume.alias("volume_effect"),
+        (money_sum_or_zero(F.when(in_both, paid - old_paid)) - volume).alias("price_effect"),
+        money_sum_or_zero(F.when(old_units == 0, paid)).alias("new_item_effect"),
+        money_sum_or_zero(F.when(units == 0, -old_paid)).alias("dropped_item_effect"),
+        money_sum(paid).alias("revenue"),
+    )
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {sql.STAR},
+years AS (
+    SELECT product_category, ss_item_sk, sales_year, {sql.QUANTITY} AS units, {sql.REVENUE_OR_ZERO} AS paid
+    FROM mart_lines GROUP BY ALL)
+SELECT coalesce(a.product_category, b.product_category) AS product_category,
+       coalesce(sum(a.paid), 0)::DECIMAL(17,2) AS prior_revenue,
+       coalesce(sum((b.units - a.units) * a.paid::DOUBLE / a.units), 0) AS volume_effect,
+       coalesce(sum((b.paid::DOUBLE / b.units - a.paid::DOUBLE / a.units) * b.units), 0) AS price_effect,
+       coalesce(sum(b.paid) FILTER (a.units IS NULL), 0)::DECIMAL(17,2) AS new_item_effect,
+       coalesce(-sum(a.paid) FILTER (b.units IS NULL), 0)::DECIMAL(17,2) AS dropped_item_effect,
+       coalesce(sum(b.paid), 0)::DECIMAL(17,2) AS revenue
+FROM (FROM years WHERE sales_year = 2023) a FULL JOIN (FROM years WHERE sales_year = 2024) b USING (ss_item_sk)
+GROUP BY 1"""
+
+
 def _per_item_and_month(retail: Retail) -> DataFrame:
     return retail.monthly_lines().groupBy(*MONTH, "ss_item_sk").agg(
         F.sum("ss_quantity").alias("quantity_sold"), money_sum_or_zero("ss_net_paid").alias("revenue")

@@ -21,6 +21,9 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
     """Start a session on this machine, sized for tables of megabytes rather than terabytes."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        # Without its native library Hadoop starts a process to set each new file's mode; vfork is the cheapest way.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),

@@ -63,7 +63,7 @@ class Ledger:
         newest = newest or self.watermark
         segment = through(rows, newest, BRONZE_TS).withColumn(SEGMENT, moment(self._free_name(newest)))
         progress = {**(progress or {}), **consumed_through(max(newest, self.watermark))}
-        self.table.append(segment, progress, arranged=tasks <= ceil(count / _FAIR_FILE_ROWS))
+        self.table.append(segment, progress, arranged=count == 0 or tasks <= ceil(count / _FAIR_FILE_ROWS))
         return True
 
     def ingest_each_delivery(self, source: DataFrame) -> None:

@@ -12,7 +12,7 @@ from tillhouse.schema import CALENDAR, CLOSED_MONTH, DELIVERY_ORDER, ITEMS, LINE
 from tillhouse.session import prepare
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.files import Folder
-from tillhouse.sources.lakehouse import BRONZE, SILVER
+from tillhouse.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.star import current_rows, sale_lines, valid_sales, with_category, with_day, with_month
@@ -73,6 +73,10 @@ class Retail:
 class StoredRetail(Retail):
     """The star schema as the daily job has stored it. Nothing has to be deduplicated again."""
 
+    @classmethod
+    def of(cls, lake: Lakehouse) -> "StoredRetail":
+        return cls(lake.spark, lake.root)
+
     def records(self, source: Source) -> DataFrame:
         return self._read(BRONZE, source).select(RECORD_ID, source.stamp, *source.columns)
 

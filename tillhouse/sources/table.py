@@ -50,6 +50,9 @@ Listener = Callable[[str, str], None]
 # Should maintenance not come, merges stop being deferred at this number, or when they outweigh the table.
 MAX_WAITING_MERGES = 100
 
+# A row group is the unit that a lookup skips and a task reads, so a file should have several.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table that has other columns or types."""
@@ -266,10 +269,10 @@ class Table:
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         write, partition_by = new_write("data"), self.current.partition_by
         if not arranged:
-            # A rebalance gathers each partition's rows and splits any that exceed the advisory size,
-            # so a small partition becomes one file and a hot one many files written by many tasks.
+            # A rebalance gathers each partition's rows in one task, and splits a task that would exceed the
+            # advisory size. So a small partition is usually one file, and a hot one is written by many tasks.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self._path(write))
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(self._path(write))
         return partition_folders(self.folder, write, partition_by)
 
     def _commit(

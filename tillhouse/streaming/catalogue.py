@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import sql
 from tillhouse.functions.times import moment, month_start
-from tillhouse.operators.changes import if_different, upsert_changes
+from tillhouse.operators.changes import replacements, signed
 from tillhouse.operators.history import VALIDITY, one_per_delivery
-from tillhouse.operators.joins import having_match, lookup, union_all
+from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 from tillhouse.plans.dimensions import rework_keys
 from tillhouse.schema import BATCH_TS, CLOSED_MONTH, DELIVERY_ORDER, ITEMS, RECORD_ID, SALES
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
@@ -26,6 +26,8 @@ TRACKED = ("i_category", "i_current_price")
 # How far apart in delivery time a sale and its item record may be: one monthly catalogue.
 MATCH_WITHIN = timedelta(hours=744)
 
+_SALE_COLUMNS = ["sale_record_id", "ss_item_sk", BATCH_TS]
+
 
 def item_price_history(lake: Lakehouse) -> Table:
     return lake.table(SILVER, "item_price_history", [CLOSED_MONTH])
@@ -59,14 +61,10 @@ def sales_item_matches(lake: Lakehouse) -> Table:
     return lake.table(SILVER, "sales_item_matches", ["delivery_month"])
 
 
-def match_items(sales: DataFrame, item_records: DataFrame) -> DataFrame:
-    """Give each sale the last item record before it, else the first after it, if near enough.
-
-    Each record is first given the stretch of time in which it is the best choice. The stretches of
-    an item do not overlap, so the join yields one row per sale and nothing needs ranking.
-    """
+def listings_of(item_records: DataFrame) -> DataFrame:
+    """The item records that count, each with the time it was `listed` and those of its neighbours."""
     in_order = Window.partitionBy(ITEMS.key).orderBy(BATCH_TS)
-    records = one_per_delivery(item_records, ITEMS.key).select(
+    return one_per_delivery(item_records, ITEMS.key).select(
         ITEMS.key,
         F.col(RECORD_ID).alias("item_record_id"),
         "i_category",
@@ -74,38 +72,53 @@ def match_items(sales: DataFrame, item_records: DataFrame) -> DataFrame:
         F.lag(BATCH_TS).over(in_order).alias("previous"),
         F.lead(BATCH_TS).over(in_order).alias("following"),
     )
+
+
+def match_items(sales: DataFrame, listings: DataFrame, how: str = "left") -> DataFrame:
+    """Give each sale the last listing of its item before it, else the first after it, if near enough.
+
+    A listing's neighbours tell the stretch of time in which it is the best choice. The stretches of
+    an item do not overlap, so the join yields one row per sale and nothing needs ranking. It is
+    made within periods of the matching distance, so a sale never meets its item's whole past.
+    """
     sold, listed, previous, following = map(F.col, (BATCH_TS, "listed", "previous", "following"))
     reach = F.lit(MATCH_WITHIN)
     known = sold.between(listed, listed + reach) & (following.isNull() | (sold < following))
     waited = (sold < listed) & (sold >= listed - reach) & (previous.isNull() | (sold > previous + reach))
+    first, last = F.least(listed, F.greatest(listed - reach, previous + reach)), F.least(listed + reach, following)
+    per_period = listings.withColumn("period", F.explode(F.sequence(_period(first), _period(last))))
+    on = {**ON_ITEM, "period": "period"}
     status = F.when(listed <= sold, "known").when(listed > sold, "waited").otherwise("unmatched")
     return (
-        lookup(sales, records, ON_ITEM, "left", where=known | waited)
+        lookup(sales.withColumn("period", _period(sold)), per_period, on, how, where=known | waited)
         .withColumns({"match_status": status, "delivery_month": month_start(sold.cast("date"))})
-        .drop("listed", "previous", "following")
+        .drop("period", "listed", "previous", "following")
     )
 
 
 def match_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
-    """Match the new sales, and offer again the stored ones that a new item record could serve better."""
-    sale_columns = ["sale_record_id", "ss_item_sk", BATCH_TS]
-    new_sales = batch.dropna(subset="sale_record_id").select(sale_columns)
-    new_items = batch.dropna(subset=ITEMS.key).select(*DELIVERY_ORDER, ITEMS.key, "i_category")
-    items = _all_seen(lake, "item_category_records", new_items, batch_id)
+    """Match the new sales, and offer the new item records to the stored sales within their reach."""
+    sales = batch.dropna(subset="sale_record_id").select(_SALE_COLUMNS).distinct()
+    items = batch.dropna(subset=ITEMS.key).select(*DELIVERY_ORDER, ITEMS.key, "i_category")
+    listings = listings_of(_all_seen(lake, "item_category_records", items, batch_id))
     table = sales_item_matches(lake)
     if not table.exists:
-        table.overwrite(match_items(new_sales.distinct(), items), batch_done(batch_id))
+        table.overwrite(match_items(sales, listings), batch_done(batch_id))
     if not is_new_batch(table, batch_id):
         return
     first, last = batch.agg(F.min(BATCH_TS), F.max(BATCH_TS)).first()
     if first is None:
         return
 
-    in_reach = table.read().where(F.col(BATCH_TS).between(moment(first - MATCH_WITHIN), moment(last + MATCH_WITHIN)))
-    offered = having_match(in_reach, new_items, ON_ITEM).select(sale_columns).unionByName(new_sales).distinct()
-    key = ["sale_record_id"]
-    changes = upsert_changes(in_reach, match_items(offered, items), key, if_different(["item_record_id"]))
-    table.apply(changes, key, batch_done(batch_id), defer=True)
+    stored, sold = table.read(), F.col(BATCH_TS)
+    unseen = lacking_match(sales, stored.where(sold.between(moment(first), moment(last))), "sale_record_id")
+    # A stored match can only give way to a new item record, so the older ones are left out of this join.
+    new_listings = having_match(listings, items.select(RECORD_ID).distinct(), {"item_record_id": RECORD_ID})
+    in_reach = stored.where(sold.between(moment(first - MATCH_WITHIN), moment(last + MATCH_WITHIN)))
+    offered = match_items(in_reach.select(*_SALE_COLUMNS, F.struct("*").alias("was")), new_listings, "inner")
+    improved = offered.where(~F.col("item_record_id").eqNullSafe(F.col("was.item_record_id")))
+    changes = union_all([signed(match_items(unseen, listings), 1), replacements(improved, "was")])
+    table.apply(changes, ["sale_record_id"], batch_done(batch_id), defer=True)
 
 
 def item_match_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
@@ -135,6 +148,10 @@ QUALIFY row_number() OVER (
     ORDER BY i.batch_ts > s.batch_ts, abs(epoch_us(i.batch_ts) - epoch_us(s.batch_ts)), i.record_id DESC) = 1"""
 
 
+def _period(stamp: Column) -> Column:
+    return F.floor(F.unix_date(stamp.cast("date")) / MATCH_WITHIN.days)
+
+
 def _item_records(lake: Lakehouse, landing: str, columns: Sequence[str]) -> DataFrame:
     records = landed_files(lake.spark, landing, ITEMS).where(F.col(ITEMS.key).isNotNull())
     return records.select(*DELIVERY_ORDER, ITEMS.key, *columns)

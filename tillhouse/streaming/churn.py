@@ -14,7 +14,7 @@ from tillhouse.operators.changes import net_change
 from tillhouse.operators.joins import having_match
 from tillhouse.schema import CALENDAR, SALE_DATE_KEY, SALES
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
-from tillhouse.sources.retail import Retail
+from tillhouse.sources.retail import Retail, StoredRetail
 from tillhouse.sources.table import Table
 from tillhouse.star import valid_sales, with_day
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
@@ -75,9 +75,13 @@ def follow_batch(lake: Lakehouse, dimensions: Retail, as_of: date | None, batch:
 
 
 def churn_alert_stream(
-    lake: Lakehouse, landing: str, dimensions: Retail, as_of: date | None = None
+    lake: Lakehouse, landing: str, dimensions: Retail | None = None, as_of: date | None = None
 ) -> DataStreamWriter:
-    """Follow every customer's spells. Any valid record is activity. Without `as_of`, today counts."""
+    """Follow every customer's spells. Any valid record is activity.
+
+    By default the calendar is that of the lakehouse, and each batch speaks for the day on which it runs.
+    """
+    dimensions = dimensions or StoredRetail.of(lake)
     sales = valid_sales(landed_files(lake.spark, landing, SALES))
     activity = sales.select(F.col("ss_customer_sk").alias("customer_id"), SALE_DATE_KEY)
     return for_each_batch(activity, customer_spells(lake), partial(follow_batch, lake, dimensions, as_of))

@@ -14,6 +14,7 @@ from tillhouse.operators.changes import SIGN, if_later, total_changes
 from tillhouse.operators.quality import breaks
 from tillhouse.plans.receipts import ARRIVAL_ORDER, TICKET, latest_receipts, parse_receipts
 from tillhouse.schema import BATCH_TS, RECEIPTS, SALES, SALES_RULES, TOTAL
+from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -26,11 +27,27 @@ def hourly_receipts(lake: Lakehouse) -> Table:
     return lake.table(GOLD, "hourly_receipts", ["month"])
 
 
+def ticket_totals(payloads: DataFrame) -> DataFrame:
+    """The hour, lines, units and revenue of each ticket's last sound payload."""
+
+    def summed(name: str, kind: str) -> Column:
+        return F.aggregate("lines", F.lit(0).cast(kind), lambda total, line: (total + or_zero(line[name])).cast(kind))
+
+    return latest_receipts(parse_receipts(payloads)).select(
+        TICKET,
+        *ARRIVAL_ORDER,
+        hour_start(F.col("sold_at")).alias("hour_start"),
+        F.size("lines").alias("line_count"),
+        summed("ss_quantity", "bigint").alias("quantity"),
+        summed("ss_net_paid", TOTAL).alias("revenue"),
+    )
+
+
 def total_receipt_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     """Keep each ticket's latest totals, and move the hourly figures by what that changed."""
     tickets, hours = lake.table(SILVER, "receipt_totals"), hourly_receipts(lake)
     if is_new_batch(tickets, batch_id):
-        latest = materialize(latest_receipts(batch))
+        latest = materialize(ticket_totals(over_all_cores(batch)))
         tickets.upsert(latest, [TICKET], if_later(ARRIVAL_ORDER), batch_done(batch_id), defer=True)
     changes = tickets.changes_since(hours.progress.get("tickets_version", 0))
     if changes is None:
@@ -49,21 +66,8 @@ def total_receipt_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> Non
 
 def hourly_receipt_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
     """Total raw till payloads by hour of sale. Bad ones are skipped; a ticket counts once."""
-
-    def summed(name: str, kind: str) -> Column:
-        return F.aggregate("lines", F.lit(0).cast(kind), lambda total, line: (total + or_zero(line[name])).cast(kind))
-
-    receipts = parse_receipts(landed_files(lake.spark, landing, RECEIPTS)).select(
-        TICKET,
-        *ARRIVAL_ORDER,
-        "reject_reason",
-        F.col("sold_at").cast("date").alias("sold_date"),
-        hour_start(F.col("sold_at")).alias("hour_start"),
-        F.size("lines").alias("line_count"),
-        summed("ss_quantity", "bigint").alias("quantity"),
-        summed("ss_net_paid", TOTAL).alias("revenue"),
-    )
-    return for_each_batch(receipts, hourly_receipts(lake), partial(total_receipt_batch, lake))
+    payloads = landed_files(lake.spark, landing, RECEIPTS)
+    return for_each_batch(payloads, hourly_receipts(lake), partial(total_receipt_batch, lake))
 
 
 def stream_receipt_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ dropped. State that grows with the sales therefore lives in tables, not in the s
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.defaults import DECEMBER, OCTOBER
 from tillhouse.functions.times import moment
-from tillhouse.operators.watermark import before
 from tillhouse.schema import Source
 from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress
@@ -26,8 +25,8 @@ StreamingJob = Callable[[Lakehouse, str], DataStreamWriter]
 
 
 def landed_files(spark: SparkSession, landing: str, source: Source) -> DataFrame:
-    """The Parquet files that land in `<landing>/<source>`, as a stream under the declared schema."""
-    return spark.readStream.schema(source.ddl).parquet(f"{landing}/{source.name}")
+    """The Parquet files that land anywhere in `<landing>/<source>`, as a stream under the declared schema."""
+    return spark.readStream.schema(source.ddl).option("recursiveFileLookup", True).parquet(f"{landing}/{source.name}")
 
 
 def for_each_batch(rows: DataFrame, target: Table, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -59,12 +58,22 @@ def replay(
     from what it has stored.
     """
     lake = Lakehouse.scratch(spark)
-    landing = lake.folder("landing").path
-    *earlier, late, last = pairwise([None, *cutoffs, None])
-    for start, end in (*earlier, last, late):
+    waves, landing = lake.folder("waves"), lake.folder("landing")
+    for source in sources:
+        _cut_into_waves(read_declared(spark, data_dir, source), source.stamp, cutoffs, waves / source.name)
+        (landing / source.name).create()
+    *earlier, late, last = range(len(cutoffs) + 1)
+    for wave in (*earlier, last, late):
         for source in sources:
-            rows = before(read_declared(spark, data_dir, source), end, source.stamp)
-            wave = rows.where(F.col(source.stamp) >= moment(start)) if start else rows
-            wave.write.mode("append").parquet(f"{landing}/{source.name}")
-        job(lake, landing).trigger(availableNow=True).start().awaitTermination()
+            (waves / f"{source.name}/wave={wave}").move_to(landing / f"{source.name}/{wave}")
+        job(lake, landing.path).trigger(availableNow=True).start().awaitTermination()
     return lake
+
+
+def _cut_into_waves(rows: DataFrame, stamp: str, cutoffs: Sequence[date], target: Folder) -> None:
+    """One scan fills a folder per period. A period without deliveries gets an empty file."""
+    wave = sum((F.col(stamp) >= moment(cutoff)).cast("int") for cutoff in cutoffs)
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(target.path)
+    for folder in (target / f"wave={wave}" for wave in range(len(cutoffs) + 1)):
+        if not folder.exists():
+            rows.limit(0).write.parquet(folder.path)

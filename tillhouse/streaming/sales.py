@@ -11,7 +11,7 @@ from tillhouse.plans.sales import merge_sales, sales_fact
 from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_CORE, SALES
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
-from tillhouse.sources.retail import Retail
+from tillhouse.sources.retail import Retail, StoredRetail
 from tillhouse.sources.table import Table
 from tillhouse.star import valid_sales
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
@@ -70,11 +70,13 @@ def book_batch(lake: Lakehouse, dimensions: Retail, batch: DataFrame, batch_id:
         add_to_mart(mart, deltas, {"lines_version": lines.current.number})
 
 
-def monthly_sales_stream(lake: Lakehouse, landing: str, dimensions: Retail) -> DataStreamWriter:
+def monthly_sales_stream(lake: Lakehouse, landing: str, dimensions: Retail | None = None) -> DataStreamWriter:
     """Keep a live monthly mart current, taking back the lines that get corrected.
 
-    `dimensions` must not change under the mart. Where they do, use the daily job's mart.
+    `dimensions`, by default those of the lakehouse, must not change under the mart. Where they do,
+    use the daily job's mart.
     """
+    dimensions = dimensions or StoredRetail.of(lake)
     rows = valid_sales(landed_files(lake.spark, landing, SALES)).select(*DELIVERY_ORDER, *LINE_CORE)
     return for_each_batch(rows, live_monthly_sales(lake), partial(book_batch, lake, dimensions))
 
