@@ -1,15 +1,19 @@
 """Comparing results, and building small source tables by hand."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from tillhouse.schema import AMOUNT, DAILY_SOURCES, RECEIPTS, RECORD_ID, SALES_FEED, Source
 
@@ -38,9 +42,9 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return _tuples(run_sql(data_dir, statement))
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
-    return in_order(frame.collect())
+    return in_order(result.collect())
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -58,13 +62,39 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, statement)
+    actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame made through Arrow, which unlike one made from a list needs no Python workers."""
+    schema = DataType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
 def write_sources(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write all source tables; those not given are empty. Record ids count up unless a row has one."""
     folder.mkdir(parents=True, exist_ok=True)
