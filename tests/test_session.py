@@ -6,8 +6,7 @@ import pytest
 
 from tests.helpers import local_path, rows_of, settings
 from tillhouse.session import prepare, side_by_side
-from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, materialized, scratch_folder
 
 
 def test_a_setting_of_the_user_is_left_alone(spark):
@@ -36,6 +35,10 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_folder_that_is_already_there_is_never_taken_as_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary()
+def test_a_copy_for_one_block_takes_nothing_else_with_it(spark):
+    lasting = materialize(spark.range(1))
+    with materialized(lasting) as passing:
+        files = list(map(local_path, passing.inputFiles()))
+        assert rows_of(passing) == [(0,)]
+    assert files and not any(file.exists() for file in files)
+    assert rows_of(lasting) == [(0,)]

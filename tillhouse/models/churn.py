@@ -63,9 +63,7 @@ def score_churn(snapshots: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*snapshots.columns, vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def churn_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon: int = CHURN_DAYS
-) -> DataFrame:
+def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon: int = CHURN_DAYS) -> DataFrame:
     """Score the customers active at `cutoff`, beside what they really did afterwards.
 
     The model learns from six earlier days, spread over a year so that no one season sets its base

@@ -53,9 +53,7 @@ def if_different(columns: Sequence[str]) -> Replaces:
     return lambda old, new: ~_fields(new, columns).eqNullSafe(_fields(old, columns))
 
 
-def net_change(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], replaces: Replaces | None = None
-) -> DataFrame:
+def net_change(old: DataFrame, new: DataFrame, keys: Sequence[str], replaces: Replaces | None = None) -> DataFrame:
     """The signed rows that turn `old` into `new`. Each holds a key at most once.
 
     A key on both sides gives its two rows only where `replaces` holds: by default, where they
@@ -96,9 +94,7 @@ def as_one_merge(merges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return union_all([signed(removed(merges), -1), signed(lasting, 1)]).drop(MERGE_NO)
 
 
-def total_changes(
-    stored: DataFrame, deltas: DataFrame, keys: Sequence[str], row_count: str
-) -> DataFrame:
+def total_changes(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], row_count: str) -> DataFrame:
     """The signed rows that add `deltas` to stored totals.
 
     Every non-key column of `deltas` is a sum. `row_count` names the one that counts a group's
@@ -111,9 +107,7 @@ def total_changes(
         sums = [F.sum(F.when(rows_in, F.col(m.name))).cast(m.dataType).alias(m.name) for m in measures]
         return F.struct(*sums, F.lit(sign).alias(SIGN))
 
-    groups = both.groupBy(*keys).agg(
-        totals(F.col(SIGN) < 0, -1).alias("_old"), totals(F.lit(True), 1).alias("_new")
-    )
+    groups = both.groupBy(*keys).agg(totals(F.col(SIGN) < 0, -1).alias("_old"), totals(F.lit(True), 1).alias("_new"))
     differs = if_different([m.name for m in measures])(F.col("_old"), F.col("_new"))
     states = groups.where(differs).select(*keys, F.inline(F.array("_old", "_new")))
     return states.where(F.col(row_count) != 0)

@@ -34,9 +34,7 @@ def build_history(records: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     return _versions(one_per_delivery(records, key), key, tracked)
 
 
-def history_changes(
-    active: DataFrame, records: DataFrame, key: str, tracked: Sequence[str]
-) -> DataFrame:
+def history_changes(active: DataFrame, records: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """The signed rows that continue a history with records later than all of its versions.
 
     Only the `active` versions are needed. Each is put in front of its key's new records, so any

@@ -60,9 +60,7 @@ def _conversions(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]
         if actual == field.dataType:
             continue
         is_text = isinstance(actual, StringType)
-        conversions[field.name] = (
-            parse_text(value, field.dataType) if is_text else value.try_cast(field.dataType)
-        )
+        conversions[field.name] = parse_text(value, field.dataType) if is_text else value.try_cast(field.dataType)
     return conversions
 
 

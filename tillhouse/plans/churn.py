@@ -9,10 +9,9 @@ from tillhouse import sql
 from tillhouse.defaults import AS_OF, CHURN_DAYS, DECEMBER
 from tillhouse.operators.changes import SIGN, net_change
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
-from tillhouse.plans.dimensions import dimension_history
-from tillhouse.plans.sales import build_core_fact, sales_fact
-from tillhouse.schema import CALENDAR, CUSTOMERS, SALE_DATE_KEY
-from tillhouse.sources.lakehouse import GOLD, Lakehouse
+from tillhouse.plans.sales import build_core_fact
+from tillhouse.schema import CALENDAR, CUSTOMERS, SALE_DATE_KEY, SALES
+from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.sources.retail import Retail, StoredRetail, open_retail
 from tillhouse.sources.table import Table
 from tillhouse.star import ON_DATE
@@ -71,8 +70,8 @@ def publish_churn(lake: Lakehouse, as_of: date) -> bool:
     Churn is the absence of an event: customers lapse without any new row, so it is recomputed
     whenever the day or an input has changed.
     """
-    tables = (sales_fact(lake), dimension_history(lake, CUSTOMERS), dimension_history(lake, CALENDAR))
-    progress = {"as_of": as_of.isoformat(), "inputs": [table.current.number for table in tables]}
+    inputs = {source.name: lake.stored(SILVER, source.name).current.number for source in (SALES, CUSTOMERS, CALENDAR)}
+    progress = {"as_of": as_of.isoformat(), "inputs": inputs}
     mart = churn_mart(lake)
     if mart.progress == progress:
         return False

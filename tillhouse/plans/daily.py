@@ -84,15 +84,13 @@ def control_totals(lake: Lakehouse) -> DataFrame:
         if name in _CONTROL_TOTALS:
             quantity, revenue = _CONTROL_TOTALS[name]
             figures += [F.sum(quantity).alias("total_quantity"), money_sum(revenue).alias("total_revenue")]
-        row = lake.table(layer, name).read().agg(*figures)
+        row = lake.stored(layer, name).read().agg(*figures)
         return row.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
 
     return union_all([totals(layer, name) for layer, name in DAILY_TABLES])
 
 
-def daily_batch_run(
-    spark: SparkSession, data_dir: str, pause_at: date = DECEMBER, as_of: date = AS_OF
-) -> DataFrame:
+def daily_batch_run(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER, as_of: date = AS_OF) -> DataFrame:
     """Run the daily job up to `pause_at` and then on the rest; return the tables' control totals."""
     lake, deliveries = Lakehouse.scratch(spark), from_folder(spark, data_dir)
     run_daily(lake, deliveries, as_of=pause_at, cutoff=pause_at)

@@ -92,7 +92,7 @@ def silver_dimensions_load(
 
     def versions(dimension: Source) -> DataFrame:
         name, key = F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("dim_key")
-        return dimension_history(lake, dimension).read().select(name, key, RECORD_ID, *VALIDITY)
+        return lake.stored(SILVER, dimension.name).read().select(name, key, RECORD_ID, *VALIDITY)
 
     return union_all([versions(dimension) for dimension in dimensions])
 

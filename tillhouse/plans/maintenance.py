@@ -89,9 +89,7 @@ def cluster_table(table: Table, columns: Sequence[str], target_bytes: int = TARG
     return len(due)
 
 
-def weekly_zorder_maintenance(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = LOOKUP_COLUMNS
-) -> DataFrame:
+def weekly_zorder_maintenance(spark: SparkSession, data_dir: str, columns: Sequence[str] = LOOKUP_COLUMNS) -> DataFrame:
     """Store the fact, cluster it, and return it as read by its name afterwards."""
     fact = build_fact(Lakehouse.scratch(spark), data_dir)
     cluster_table(fact, columns)
@@ -136,13 +134,13 @@ def compact_ledger(table: Table, target_bytes: int = LEDGER_FILE_BYTES) -> Compa
     moves, tasks = [], 0
     for group in groups:
         files = ceil(sum(usage[segment].bytes for segment in group) / target_bytes)
-        target = {"_merged": segment_end(group[-1]), "_first_task": tasks, "_files": files}
-        moves += [{SEGMENT: segment_end(segment), **target} for segment in group]
+        target = {"_merged": group[-1][0], "_first_task": tasks, "_files": files}
+        moves += [{SEGMENT: name, **target} for (name,) in group]
         tasks += files
     segments = {segment for group in groups for segment in group}
     # Rows are dealt out by position rather than by content: a ledger may hold any number of copies.
     rows = table.read(partitions=segments).withColumn("_lot", F.hash("_metadata.file_name", "_metadata.row_index"))
-    schema = f"{SEGMENT} timestamp_ntz, _merged timestamp_ntz, _first_task int, _files int"
+    schema = f"{SEGMENT} string, _merged string, _first_task int, _files int"
     rows = lookup(rows, table.spark.createDataFrame(pa.Table.from_pylist(moves), schema), SEGMENT)
     task = F.col("_first_task") + F.pmod("_lot", "_files")
     merged = rows.withColumn(SEGMENT, F.col("_merged")).repartitionById(tasks, task)

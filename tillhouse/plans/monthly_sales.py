@@ -19,11 +19,11 @@ from tillhouse.operators.changes import SIGN, added, net_change, signed, total_c
 from tillhouse.operators.history import VALIDITY, lookup_as_of
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.watermark import through
-from tillhouse.plans.dimensions import dimension_history, load_dimension_from_folder
-from tillhouse.plans.sales import build_core_fact, delivered_through, sales_fact
-from tillhouse.schema import BATCH_TS, CALENDAR, GOLD_TS, ITEMS, SALE_DATE_KEY
+from tillhouse.plans.dimensions import load_dimension_from_folder
+from tillhouse.plans.sales import build_core_fact, delivered_through
+from tillhouse.schema import BATCH_TS, CALENDAR, GOLD_TS, ITEMS, SALE_DATE_KEY, SALES
 from tillhouse.session import side_by_side
-from tillhouse.sources.lakehouse import GOLD, Lakehouse
+from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.sources.retail import Retail, StoredRetail, open_retail
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress, consumed_through
@@ -74,9 +74,7 @@ def rebuild_monthly_sales(mart: Table, retail: Retail, run_ts: datetime | None =
     mart.overwrite(_for_storage(totals, run_ts), {"inputs": None})
 
 
-def add_to_mart(
-    mart: Table, deltas: DataFrame, progress: Progress, run_ts: datetime | None = None
-) -> None:
+def add_to_mart(mart: Table, deltas: DataFrame, progress: Progress, run_ts: datetime | None = None) -> None:
     """Add to existing groups, insert new ones and drop emptied ones. Other months are not rewritten."""
     stored = mart.read() if mart.exists else deltas.limit(0)
     changes = total_changes(stored, deltas, MONTH_AND_CATEGORY, "line_count")
@@ -90,8 +88,8 @@ def update_monthly_sales(lake: Lakehouse, run_ts: datetime | None = None) -> boo
     there, so a corrected line is taken back, a re-sent one adds nothing, and the fact itself is
     not scanned. Lines whose date or item has not arrived are kept with the mart and offered again.
     """
-    mart, fact = monthly_sales_mart(lake), sales_fact(lake)
-    calendar, items = dimension_history(lake, CALENDAR), dimension_history(lake, ITEMS)
+    mart = monthly_sales_mart(lake)
+    fact, calendar, items = (lake.stored(SILVER, source.name) for source in (SALES, CALENDAR, ITEMS))
     inputs = {"fact": fact.current.number, "calendar": calendar.current.number, "items": items.current.number}
     held = mart.progress.get("inputs")
     feeds = (calendar.changes_since(held["calendar"]), items.changes_since(held["items"])) if held else ()
@@ -143,9 +141,7 @@ SELECT sales_year, sales_month, product_category,
 FROM mart_lines GROUP BY ALL"""
 
 
-def gold_monthly_sales_incremental(
-    spark: SparkSession, data_dir: str, pause_at: date = OCTOBER
-) -> DataFrame:
+def gold_monthly_sales_incremental(spark: SparkSession, data_dir: str, pause_at: date = OCTOBER) -> DataFrame:
     """Build the mart from the deliveries before `pause_at`, merge in the rest, and return it."""
     lake = Lakehouse.scratch(spark)
     for cutoff in (pause_at, None):

@@ -119,9 +119,7 @@ def sales_point_in_time(
 ) -> DataFrame:
     """Every dated line with the item and customer attributes in force when its day began."""
     retail = open_retail(spark, data_dir)
-    lines = retail.dated_lines().select(
-        "ss_item_sk", "ss_ticket_number", "ss_customer_sk", "sale_date", "ss_net_paid"
-    )
+    lines = retail.dated_lines().select("ss_item_sk", "ss_ticket_number", "ss_customer_sk", "sale_date", "ss_net_paid")
     midnight = F.col("sale_date").cast("timestamp_ntz")
     lines = lookup_as_of(lines, retail.history(ITEMS, item_columns), ON_ITEM, midnight, "left")
     return lookup_as_of(lines, retail.history(CUSTOMERS, customer_columns), ON_CUSTOMER, midnight, "left")

@@ -57,9 +57,7 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue against the month and the year before, and year to date."""
     retail = open_retail(spark, data_dir)
     in_real_month = _per_item_and_month(retail).where("sales_year IS NOT NULL AND sales_month BETWEEN 1 AND 12")
-    months = retail.with_category(in_real_month).groupBy(*MONTH_AND_CATEGORY).agg(
-        money_sum("revenue").alias("revenue")
-    )
+    months = retail.with_category(in_real_month).groupBy(*MONTH_AND_CATEGORY).agg(money_sum("revenue").alias("revenue"))
     timeline = Window.partitionBy("product_category").orderBy(F.expr("12L * sales_year + sales_month"))
     this_year = Window.partitionBy("product_category", "sales_year").orderBy("sales_month")
 

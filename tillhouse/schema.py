@@ -132,8 +132,6 @@ SALES_RULES = {
     "null_price": "ss_sales_price IS NOT NULL",
 }
 
-SALES_FEED = Source(
-    "sales_feed", key="ss_item_sk", types=dict.fromkeys((*LINE_CORE, "clerk_note"), "string")
-)
+SALES_FEED = Source("sales_feed", key="ss_item_sk", types=dict.fromkeys((*LINE_CORE, "clerk_note"), "string"))
 
 RECEIPTS = Source("receipt_payloads", key=RECORD_ID, types={"payload": "string"}, stamp="received_ts")

@@ -12,9 +12,13 @@ T = TypeVar("T")
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that spark-submit names."""
-    # Recording the Python call site of each expression costs more than planning most jobs.
-    builder = SparkSession.builder.appName("tillhouse").config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return prepare(builder.config(map=settings or {}).getOrCreate())
+    at_start = {
+        # Recording the Python call site of each expression costs more than planning most jobs.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A daily run generates several hundred classes; Spark would keep a hundred and compile the rest again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    return prepare(SparkSession.builder.appName("tillhouse").config(map=at_start | (settings or {})).getOrCreate())
 
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
@@ -28,6 +32,8 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        # Lets streams reuse the classes that were generated before they started.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Hadoop's default would put a checksum file beside each file, at the cost of a process each.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
@@ -44,9 +50,7 @@ def prepare(spark: SparkSession) -> SparkSession:
         # A few megabytes may fan out into hundreds of date folders: keep every core writing.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # List partition folders with one task per core, not one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(8, spark.sparkContext.defaultParallelism)
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -27,9 +27,7 @@ def from_folder(spark: SparkSession, folder: str) -> Deliveries:
     return lambda source: spark.read.parquet(source_path(folder, source))
 
 
-def from_catalog(
-    spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None
-) -> Deliveries:
+def from_catalog(spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None) -> Deliveries:
     """Sources that are tables of `namespace`. `names` lists those that are called otherwise there."""
     return lambda source: spark.table(f"{namespace}.{(names or {}).get(source.name, source.name)}")
 

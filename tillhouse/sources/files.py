@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,10 @@ class Usage(NamedTuple):
     bytes: int
 
 
+def unique_name() -> str:
+    return uuid4().hex[:12]
+
+
 def any_of(names: Iterable[str]) -> str:
     """A glob pattern that matches exactly these relative paths."""
     return "{" + ",".join(re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", name) for name in names) + "}"
@@ -22,7 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.path = self._path.toString()
@@ -36,23 +41,17 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._fs.deleteOnExit(self._path)
-
     def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         found = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
         if not found:
             return []
         # Joined in the JVM: a few calls to it instead of several for every path.
-        hadoop, java = self.spark._jvm.org.apache.hadoop, self.spark._jvm.java
-        paths = java.util.Collections.nCopies(len(found), None).toArray()
-        java.lang.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
-        listing = hadoop.util.StringUtils.join("\n", java.util.Arrays.asList(paths))
+        paths = self._java("java.util.Collections").nCopies(len(found), None).toArray()
+        typed_paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        self._java("java.lang.System").arraycopy(typed_paths, 0, paths, 0, len(found))
+        as_list = self._java("java.util.Arrays").asList(paths)
+        listing = self._java("org.apache.hadoop.util.StringUtils").join("\n", as_list)
         return sorted(path.removeprefix(f"{self.path}/") for path in listing.split("\n"))
 
     def usage(self, name: str) -> Usage:
@@ -81,3 +80,22 @@ class Folder:
             raise FileExistsError(target.path)
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a name of its own. It is removed at the end of a `with` block, or else of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillhouse-{unique_name()}")
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

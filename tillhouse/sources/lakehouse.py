@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 from tillhouse.schema import Source
 from tillhouse.session import prepare
 from tillhouse.sources.catalog import CatalogEntry, create_namespace
-from tillhouse.sources.files import Folder, any_of
+from tillhouse.sources.files import Folder, any_of, unique_name
 from tillhouse.sources.ledger import SEGMENT, Ledger
-from tillhouse.sources.scratch import scratch_folder, unique_name
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Listener, Table
 
 LAYERS = BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -30,7 +30,7 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """An empty lakehouse with names of its own, which lasts as long as the application."""
+        """An empty lakehouse with namespaces of its own, whose files last as long as the application."""
         return cls(spark, scratch_folder(spark).path, f"scratch_{unique_name()}_").set_up()
 
     def set_up(self) -> "Lakehouse":
@@ -44,12 +44,16 @@ class Lakehouse:
         return Folder(self.spark, f"{self.root}/{name}")
 
     def table(self, layer: str, name: str, partition_by: Sequence[str] = ()) -> Table:
-        """Open a table, which need not exist yet, and repair its catalog entry if need be."""
+        """Open a table for writing. It need not exist yet; its catalog entry is repaired if need be."""
         entry = CatalogEntry(self.spark, self.prefix + layer, name)
         table = Table(self.folder(f"{layer}/{name}"), entry, partition_by, self.listener)
         table.sync_catalog()
         return table
 
+    def stored(self, layer: str, name: str) -> Table:
+        """Open a table for reading, without a look at the catalog."""
+        return Table(self.folder(f"{layer}/{name}"))
+
     def tables(self) -> list[Table]:
         """Every table that has been written, found from the files."""
         found = Folder(self.spark, self.root).matching(f"{any_of(LAYERS)}/*/versions")

@@ -6,7 +6,6 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import moment
 from tillhouse.operators.watermark import Extract, extractor, past, through
 from tillhouse.schema import BATCH_TS, BRONZE_TS
 from tillhouse.sources.table import Table
@@ -15,8 +14,9 @@ from tillhouse.sources.versions import Partition, Progress, consumed_through
 # A ledger's partition column. Each load is one segment, named by a time that none of its stamps exceeds.
 SEGMENT = "loaded_through"
 
-# Tasks that read this many rows on average write files of a fair size without a shuffle.
-_FAIR_FILE_ROWS = 250_000
+# A load is written as it was read, unless its files would have fewer rows than the first number on
+# average. It is then shuffled into files of the second.
+_FEWEST_FILE_ROWS, _FILE_ROWS = 100_000, 1_000_000
 
 
 def stamped(rows: DataFrame, stamp: str = BATCH_TS) -> DataFrame:
@@ -24,6 +24,11 @@ def stamped(rows: DataFrame, stamp: str = BATCH_TS) -> DataFrame:
     return rows.withColumn(BRONZE_TS, F.col(stamp))
 
 
+def segment_name(end: datetime) -> str:
+    """The time in ISO's basic format, which any file system and any metastore can take."""
+    return end.isoformat().replace("-", "").replace(":", "")
+
+
 def segment_end(segment: Partition) -> datetime:
     return datetime.fromisoformat(segment[0])
 
@@ -54,26 +59,29 @@ class Ledger:
     def append(self, rows: DataFrame, progress: Progress | None = None) -> bool:
         """Append `rows` as one segment, whatever their stamps. Returns whether anything was written."""
         rows = stamped(rows, self.stamp)
-        self.table.check_columns(rows.withColumn(SEGMENT, F.col(BRONZE_TS)))
+        self.table.check_columns(rows.withColumn(SEGMENT, F.lit("")))
         stamps = rows.select(BRONZE_TS, F.spark_partition_id().alias("task"))
-        newest, count, tasks = stamps.agg(F.max(BRONZE_TS), F.count("*"), F.max("task") - F.min("task") + 1).first()
+        newest, count, tasks = stamps.selectExpr(f"max({BRONZE_TS})", "count(*)", "max(task) - min(task) + 1").first()
         if count == 0 and self.table.exists:
             return False
 
         newest = newest or self.watermark
-        segment = through(rows, newest, BRONZE_TS).withColumn(SEGMENT, moment(self._free_name(newest)))
+        rows, name = through(rows, newest, BRONZE_TS), self._free_name(newest)
+        if count and tasks > ceil(count / _FEWEST_FILE_ROWS):
+            rows = rows.repartition(ceil(count / _FILE_ROWS))
         progress = {**(progress or {}), **consumed_through(max(newest, self.watermark))}
-        self.table.append(segment, progress, arranged=count == 0 or tasks <= ceil(count / _FAIR_FILE_ROWS))
+        self.table.append(rows.withColumn(SEGMENT, F.lit(name)), progress, into=f"{SEGMENT}={name}")
         return True
 
     def ingest_each_delivery(self, source: DataFrame) -> None:
         """Like `ingest`, but with a segment per delivery, as if each had been loaded on its day."""
         fresh = extractor(stamped(source, self.stamp), BRONZE_TS)(self.watermark)
-        self.table.append(fresh.rows.withColumn(SEGMENT, F.col(BRONZE_TS)), consumed_through(fresh.through))
+        names = F.translate(F.col(BRONZE_TS).cast("string"), " -:", "T")
+        self.table.append(fresh.rows.withColumn(SEGMENT, names), consumed_through(fresh.through))
 
-    def _free_name(self, end: datetime) -> datetime:
+    def _free_name(self, end: datetime) -> str:
         """A stream may bring one delivery in several batches, which each need a segment of their own."""
         taken = set(map(segment_end, self.table.current.partitions))
         while end in taken:
             end += timedelta(microseconds=1)
-        return end
+        return segment_name(end)

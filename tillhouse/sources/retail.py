@@ -14,7 +14,6 @@ from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Table
 from tillhouse.star import current_rows, sale_lines, valid_sales, with_category, with_day, with_month
 
 
@@ -96,7 +95,7 @@ class StoredRetail(Retail):
         return lines
 
     def _read(self, layer: str, source: Source) -> DataFrame:
-        return Table(Folder(self.spark, f"{self.location}/{layer}/{source.name}")).read()
+        return Lakehouse(self.spark, self.location).stored(layer, source.name).read()
 
 
 def open_retail(spark: SparkSession, location: str) -> Retail:

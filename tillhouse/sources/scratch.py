@@ -1,30 +1,34 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, TemporaryFolder
 
 
-def unique_name() -> str:
-    return uuid4().hex[:12]
-
-
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder that lasts as long as the application."""
-    folder = Folder(spark, f"{_shared_root(spark)}/tillhouse-{unique_name()}")
-    folder.create_temporary()
-    return folder
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_root(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` once and read them back: cuts lineage, and later uses prune columns freely."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy lasts only for a `with` block, so that a long-running job piles up none."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _stored_in(folder, rows)
+
+
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

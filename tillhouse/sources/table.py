@@ -14,7 +14,7 @@ from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import (
@@ -117,14 +117,22 @@ class Table:
         state = replace(self.current, columns=dict(rows.dtypes), folders=self._write(rows, arranged), waiting=[])
         self._commit("overwrite", state, progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None, arranged: bool = False) -> None:
-        """Add rows that all fall into new partitions. No stored row is read."""
+    def append(self, rows: DataFrame, progress: Progress | None = None, into: str | None = None) -> None:
+        """Add rows that all fall into new partitions. No stored row is read.
+
+        If they fall into just one, its folder name `into` spares them both the shuffle and the sort.
+        """
         self.check_columns(rows)
-        state, fresh = self.current, Version(folders=self._write(rows, arranged))
-        if taken := fresh.partitions.keys() & state.partitions.keys():
+        state = self.current
+        if into:
+            fresh = [f"{new_write('data')}/{into}"]
+            self._save(rows.drop(*state.partition_by).write, fresh[0])
+        else:
+            fresh = self._write(rows)
+        if taken := Version(folders=fresh).partitions.keys() & state.partitions.keys():
             raise ValueError(f"{self.name} already has the partitions {taken}")
         columns = state.columns or dict(rows.dtypes)
-        self._commit("append", replace(state, columns=columns, folders=state.folders + fresh.folders), progress)
+        self._commit("append", replace(state, columns=columns, folders=state.folders + fresh), progress)
 
     def upsert(
         self,
@@ -158,7 +166,7 @@ class Table:
         if self.current.waiting and list(keys) != self.current.keys:
             raise ValueError(f"{self.name} has merges by {self.current.keys} waiting, not by {list(keys)}")
         merge = new_write("changes")
-        changes.withColumn(MERGE_NO, F.lit(self.current.number + 1)).write.parquet(self._path(merge))
+        self._save(changes.withColumn(MERGE_NO, F.lit(self.current.number + 1)).write, merge)
         state = replace(self.current, keys=list(keys), waiting=[*self.current.waiting, merge])
         if not defer or self._is_overdue(state):
             state = self._settled(state)
@@ -247,7 +255,7 @@ class Table:
             folders = [f"{write}/{any_of(name[len(write) + 1 :] for name in names)}" for write, names in by_write]
         reader = self.spark.read.schema(column_list({**state.columns, WRITE_ID: "string"}))
         rows = reader.option("basePath", self._path("data")).parquet(*map(self._path, folders))
-        return rows.select(*map(quoted, state.columns))
+        return rows.selectExpr(*map(quoted, state.columns))
 
     def _merges(self, state: Version, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(column_list(_merge_columns(state))).parquet(*map(self._path, folders))
@@ -272,9 +280,12 @@ class Table:
             # A rebalance gathers each partition's rows in one task, and splits a task that would exceed the
             # advisory size. So a small partition is usually one file, and a hot one is written by many tasks.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(self._path(write))
+        self._save(rows.write.partitionBy(*partition_by), write)
         return partition_folders(self.folder, write, partition_by)
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._path(folder))
+
     def _commit(
         self, operation: str, state: Version, progress: Progress | None = None, merge: str | None = None
     ) -> None:

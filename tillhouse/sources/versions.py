@@ -20,8 +20,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from tillhouse.functions.times import BEFORE_ALL_DATA
-from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import unique_name
+from tillhouse.sources.files import Folder, unique_name
 
 # The values of one partition as text, in the order of the partition columns; () without any.
 Partition = tuple[str | None, ...]

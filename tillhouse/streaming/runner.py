@@ -18,6 +18,7 @@ from tillhouse.schema import Source
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress
 
@@ -58,15 +59,15 @@ def replay(
     from what it has stored.
     """
     lake = Lakehouse.scratch(spark)
-    waves, landing = lake.folder("waves"), lake.folder("landing")
-    for source in sources:
-        _cut_into_waves(read_declared(spark, data_dir, source), source.stamp, cutoffs, waves / source.name)
-        (landing / source.name).create()
     *earlier, late, last = range(len(cutoffs) + 1)
-    for wave in (*earlier, last, late):
+    with scratch_folder(spark) as waves, scratch_folder(spark) as landing:
         for source in sources:
-            (waves / f"{source.name}/wave={wave}").move_to(landing / f"{source.name}/{wave}")
-        job(lake, landing.path).trigger(availableNow=True).start().awaitTermination()
+            _cut_into_waves(read_declared(spark, data_dir, source), source.stamp, cutoffs, waves / source.name)
+            (landing / source.name).create()
+        for wave in (*earlier, last, late):
+            for source in sources:
+                (waves / f"{source.name}/wave={wave}").move_to(landing / f"{source.name}/{wave}")
+            job(lake, landing.path).trigger(availableNow=True).start().awaitTermination()
     return lake
 
 
