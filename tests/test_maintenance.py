@@ -76,7 +76,8 @@ def test_the_lookup_layout_has_even_files_that_either_key_can_mostly_skip(spark,
 def test_a_large_partition_is_cut_along_the_curve_and_a_small_one_is_one_file(spark, lake):
     rows = spark.range(60_000).selectExpr("xxhash64(id) AS a", "xxhash64(id, 1) AS b", "if(id < 99, id % 3, 9) AS part")
     table = lake.table(SILVER, "points", ["part"])
-    table.overwrite(rows.repartition(3), arranged=True)
+    table.overwrite(rows)
+    table.reorganize(table.current.partitions, rows.repartition(3), "scattered")
     assert cluster_table(table, ["a", "b"], target_bytes=table.partition_usage()["9",].bytes // 16 + 1) == 4
 
     files = {part: usage.files for (part,), usage in table.partition_usage().items()}

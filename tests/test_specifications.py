@@ -1,42 +1,51 @@
 """Each job and report against the SQL that stands beside it."""
 
-from datetime import date
-from functools import partial
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.helpers import assert_matches_sql, run_sql
 from tests.specifications import SPECIFICATIONS
 from tillhouse.cli import all_reports
-from tillhouse.defaults import AS_OF
+from tillhouse.defaults import AS_OF, DECEMBER
 from tillhouse.plans.daily import run_daily
-from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import Lakehouse
 
-for_each_query = pytest.mark.parametrize("query", SPECIFICATIONS, ids=lambda query: query.__name__)
+CASES = [(query, data) for data in ("sample", "messy", "empty") for query in SPECIFICATIONS]
+CASES += [(report, "lakehouse") for report in all_reports().values() if report in SPECIFICATIONS]
 
 
 @pytest.fixture(scope="module")
-def messy_lakehouse(spark, messy) -> str:
-    """The messy tables after two daily runs, the second of which has left a merge waiting."""
+def inputs(spark, sample, messy, empty) -> dict[str, tuple[str, str]]:
+    """What the query reads and what the SQL reads. The lakehouse holds the messy tables, with a merge waiting."""
     lake = Lakehouse.scratch(spark)
-    for cutoff in (date(2024, 12, 1), None):
+    for cutoff in (DECEMBER, None):
         run_daily(lake, from_folder(spark, messy), AS_OF, cutoff)
-    return lake.root
+    folders = {"sample": sample("0.001"), "messy": messy, "empty": empty}
+    return {name: (folder, folder) for name, folder in folders.items()} | {"lakehouse": (lake.root, messy)}
 
 
-@for_each_query
-def test_result_is_what_the_sql_states(spark, sample, messy, empty, messy_lakehouse, query):
-    def compare(location: str, data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, inputs) -> Iterator[dict[tuple, Future]]:
+    """Starts the selected cases together, since on tables this small one at a time would leave the cores idle."""
+
+    def compare(query, data: str) -> None:
+        location, data_dir = inputs[data]
         assert_matches_sql(query(spark, location), data_dir, SPECIFICATIONS[query])
 
-    cases = [(folder, folder) for folder in (sample("0.001"), messy, empty)]
-    if query in all_reports().values():
-        cases.append((messy_lakehouse, messy))
-    side_by_side(spark, [partial(compare, *case) for case in cases])
+    selected = [test.callspec.params["case"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_the_result_is_what_the_sql_states(comparisons, case):
+    comparisons[case].result()
 
 
-@for_each_query
+@pytest.mark.parametrize("query", SPECIFICATIONS, ids=lambda query: query.__name__)
 def test_the_messy_tables_give_the_query_something_to_find(messy, query):
     assert run_sql(messy, SPECIFICATIONS[query]).num_rows > 1

@@ -32,11 +32,10 @@ def removed(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(SIGN) < 0).drop(SIGN)
 
 
-def replacements(rows: DataFrame, old: str) -> DataFrame:
-    """The signed rows that put each row in the place of the one in its struct column `old`."""
-    names = rows.drop(old).columns
-    before = _fields(F.col(old), names).withField(SIGN, F.lit(-1))
-    return rows.select(F.inline(F.array(before, F.struct(*names, F.lit(1).alias(SIGN)))))
+def as_signed_rows(pairs: DataFrame, before: Column, after: Column) -> DataFrame:
+    """A -1 row from each struct `before` and a +1 row from each struct `after`. A null struct gives none."""
+    both = F.array(before.withField(SIGN, F.lit(-1)), after.withField(SIGN, F.lit(1)))
+    return pairs.select(F.inline(both)).where(F.col(SIGN).isNotNull())
 
 
 def always(old: Column, new: Column) -> Column:
@@ -53,33 +52,20 @@ def if_different(columns: Sequence[str]) -> Replaces:
     return lambda old, new: ~_fields(new, columns).eqNullSafe(_fields(old, columns))
 
 
-def net_change(old: DataFrame, new: DataFrame, keys: Sequence[str], replaces: Replaces | None = None) -> DataFrame:
-    """The signed rows that turn `old` into `new`. Each holds a key at most once.
-
-    A key on both sides gives its two rows only where `replaces` holds: by default, where they
-    differ in a shared column. Columns that only `new` has are null in the -1 rows, and those that
-    only `old` has keep their values.
-    """
-    shared = [name for name in old.columns if name in new.columns]
-    replaces = replaces or if_different(shared)
-    both = union_all([signed(new, 1), signed(old, -1)])
-    row = F.struct(*both.columns)
-    pairs = both.groupBy(*keys).agg(
-        F.first(F.when(F.col(SIGN) < 0, row), ignorenulls=True).alias("_old"),
-        F.first(F.when(F.col(SIGN) > 0, row), ignorenulls=True).alias("_new"),
-    )
-    before, after = F.col("_old"), F.col("_new")
-    changed = pairs.where(before.isNull() | after.isNull() | replaces(before, after))
-    for name in old.drop(*shared).columns:
-        after = after.withField(name, before[name])
-    return changed.select(F.inline(F.array(before, after))).where(F.col(SIGN).isNotNull())
+def net_change(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The signed rows that turn `old` into `new`. Both have the same columns and hold a key at most once."""
+    return _paired_changes(old, new, keys, if_different(old.columns), "full")
 
 
 def upsert_changes(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Replaces = always
 ) -> DataFrame:
-    """The signed rows that insert new keys and update known ones. Other stored rows stay."""
-    return net_change(having_match(stored, incoming, keys), incoming, keys, replaces)
+    """The signed rows that insert new keys and update known ones where `replaces` holds.
+
+    Columns that only `stored` has keep their values; those that only `incoming` has are null in the
+    -1 rows. Matches are found first by a semi join, which for few incoming keys shuffles no stored row.
+    """
+    return _paired_changes(having_match(stored, incoming, keys), incoming, keys, replaces, "left")
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,5 +99,15 @@ def total_changes(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], row
     return states.where(F.col(row_count) != 0)
 
 
+def _paired_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], replaces: Replaces, how: str) -> DataFrame:
+    before, after = F.col("_old"), F.col("_new")
+    names = list(dict.fromkeys([*new.columns, *old.columns]))
+    taken_away = F.struct([(before[name] if name in old.columns else F.lit(None)).alias(name) for name in names])
+    put_in = F.struct([(after if name in new.columns else before)[name].alias(name) for name in names])
+    sides = (rows.select(*keys, F.struct("*").alias(name)) for rows, name in ((new, "_new"), (old, "_old")))
+    changed = lookup(*sides, keys, how).where(before.isNull() | after.isNull() | replaces(before, after))
+    return as_signed_rows(changed, F.when(before.isNotNull(), taken_away), F.when(after.isNotNull(), put_in))
+
+
 def _fields(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*[row[name].alias(name) for name in names])

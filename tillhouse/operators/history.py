@@ -14,6 +14,7 @@ from tillhouse.operators.changes import SIGN
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import having_match, lookup, union_all
 from tillhouse.schema import BATCH_TS, RECORD_ID
+from tillhouse.sources.scratch import materialize
 
 VALIDITY = ("valid_from", "valid_to", "is_active")
 
@@ -58,9 +59,9 @@ def snapshot_history(records: DataFrame, key: str, tracked: Sequence[str]) -> Da
 
     Adds `end_reason`: 'changed', 'removed', or null while a version is active.
     """
-    # One row per snapshot, so this window over all rows stays tiny.
-    snapshots = records.select(BATCH_TS).distinct()
-    snapshots = snapshots.withColumn("valid_to", F.lead(BATCH_TS).over(Window.orderBy(BATCH_TS)))
+    # One row per snapshot, so this window over all rows stays tiny. Stored, it also shows Spark how tiny.
+    following = F.lead(BATCH_TS).over(Window.orderBy(BATCH_TS))
+    snapshots = materialize(records.select(BATCH_TS).distinct().withColumn("valid_to", following))
     sightings = lookup(one_per_delivery(records, key), snapshots, BATCH_TS)
 
     by_key, values = _in_delivery_order(key), F.struct(*tracked)

@@ -74,19 +74,18 @@ def _grow(occurrences: DataFrame, items: list[str]) -> DataFrame:
         F.pmod(F.hash(last), "strips").alias("strip"),
         F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("other"),
     )
-    tiles = dealt.groupBy(
-        "basket", "strips", *shared, F.least(strip, other).alias("low"), F.greatest(strip, other).alias("high")
-    ).agg(F.collect_list(F.struct(F.col(last).alias("item"), "set_aside", "strip")).alias("ends"))
+    tile = ["basket", *shared, "low", "high"]
+    members = dealt.withColumns({"low": F.least(strip, other), "high": F.greatest(strip, other)})
     return (
-        tiles.withColumn("x", F.explode("ends"))
-        .withColumn("y", F.explode("ends"))
-        .where("x.item < y.item AND (low = high OR x.strip != y.strip)")
+        members.alias("x")
+        .join(members.alias("y"), tile)
+        .where(f"x.{last} < y.{last} AND (low = high OR x.strip != y.strip)")
         .selectExpr(
             "basket",
-            "strips",
+            "least(x.strips, y.strips) AS strips",
             *shared,
-            f"x.item AS {last}",
-            f"y.item AS {new}",
+            f"x.{last} AS {last}",
+            f"y.{last} AS {new}",
             "x.set_aside & y.set_aside AS set_aside",
         )
     )

@@ -5,14 +5,18 @@ evenly. A value that fills several cells by itself is dealt out over all of them
 stretch of the curve equally full however hot a key is.
 """
 
+import sys
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType
 
-from tillhouse.functions.arrays import array_of, first_failure
+from tillhouse.functions.arrays import array_of
 from tillhouse.functions.measures import merge_group
 
 Z_VALUE = "z_value"
@@ -58,12 +62,30 @@ def _upper_bounds(rows: DataFrame, values: list[Column], cell_count: int) -> lis
 
 
 def _with_cell(rows: DataFrame, name: str, value: Column, bounds: list[int], lot: Column) -> DataFrame:
-    """The first cell whose bound is not below `value`; `lot` picks among several that end at the value."""
-    repeats, cell = Counter(bounds), F.col(name)
-    bound_of, cells_of = array_of(bounds, "bigint"), array_of([repeats[bound] for bound in bounds], "int")
-    rows = rows.withColumn(name, first_failure(lambda index: F.get(bound_of, index) < value, len(bounds)))
-    dealt = cell + F.pmod(lot, F.get(cells_of, cell)).cast("int")
-    return rows.withColumn(name, F.when(F.get(bound_of, cell) == value, dealt).otherwise(cell))
+    """The first cell whose bound is not below `value`; `lot` picks among several that end at the value.
+
+    A Bucketizer compares doubles, which cannot tell neighbouring 64-bit keys apart. So a value's
+    upper half is first replaced by its small rank among those of the bounds, which keeps its order
+    relative to each of them and leaves room for the lot as a fraction.
+    """
+    uppers = sorted({(bound >> 32) + step for bound in bounds for step in (0, 1)})
+    rows = _bucketed(rows, name, F.shiftright(value, 32), uppers)
+    position = F.col(name) * 2.0**32 + F.pmod(value, F.lit(2**32)) + F.pmod(lot, len(bounds)) / len(bounds)
+    cell_ends = [
+        bisect_right(uppers, bound >> 32) * 2**32 + bound % 2**32 + (cell + 1) / cells
+        for bound, cells in Counter(bounds).items()
+        for cell in range(cells)
+    ]
+    return _bucketed(rows, name, position, cell_ends[:-1]).fillna({name: 0})
+
+
+def _bucketed(rows: DataFrame, name: str, value: Column, limits: Sequence[float]) -> DataFrame:
+    """Put in the column `name` how many of the ascending `limits` the value reaches."""
+    # The last bucket is never reached, but a Bucketizer wants at least two.
+    splits = [-inf, *map(float, limits), sys.float_info.max, inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
+    counted = bucketizer.transform(rows.withColumn("_value", value))
+    return counted.withColumn(name, F.col("_bucket").cast("int")).drop("_value", "_bucket")
 
 
 def _as_bigint(rows: DataFrame, name: str) -> Column:

@@ -102,7 +102,7 @@ SALE_LINES_SQL = f"SELECT record_id, {sql.SALES_COLUMNS} FROM {sql.lines_of()}"
 def lay_out_in_files(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """Add `file_no`: cut the Z-order of `columns` into equally full files, one task for each."""
     numbered = with_quantile_cells(with_z_value(rows, columns), {"file_no": F.col(Z_VALUE)}, files)
-    return numbered.repartitionById(files, "file_no").sortWithinPartitions("file_no", Z_VALUE).drop(Z_VALUE)
+    return numbered.repartitionById(files, "file_no").sortWithinPartitions(Z_VALUE).drop(Z_VALUE)
 
 
 def file_ranges(laid_out: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -116,8 +116,8 @@ def zorder_file_layout(spark: SparkSession, data_dir: str, files: int = 64) -> D
     """Store the lines for lookups by item or customer across all dates, and say where each went."""
     lake = Lakehouse.scratch(spark)
     lines = materialize(open_retail(spark, data_dir).lines())
-    table = lake.table(SILVER, "store_sales_lookup", ["file_no"])
-    table.overwrite(lay_out_in_files(lines, LOOKUP_COLUMNS, files), arranged=True)
+    table = lake.table(SILVER, "store_sales_lookup")
+    table.overwrite(lay_out_in_files(lines, LOOKUP_COLUMNS, files))
     stored = table.read()
     lake.table(SILVER, "store_sales_lookup_ranges").overwrite(file_ranges(stored, LOOKUP_COLUMNS))
     return stored.select("ss_item_sk", "ss_ticket_number", "ss_customer_sk", "file_no")

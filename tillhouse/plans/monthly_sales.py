@@ -104,7 +104,7 @@ def update_monthly_sales(lake: Lakehouse, run_ts: datetime | None = None) -> boo
     offered = [] if changes is None else [_contributions(changes)]
     if not afresh:
         offered.append(bookings.read(mart.progress["bookings"]).where("NOT booked").select(*_BOOKING_KEYS, *_MEASURES))
-    bookings.overwrite(_book(union_all(offered), calendar.read(), items.read()), arranged=True)
+    bookings.overwrite(_book(union_all(offered), calendar.read(), items.read()))
     deltas = bookings.read().where("booked").select(*MONTH_AND_CATEGORY, *_MEASURES)
     progress = {"inputs": inputs, "bookings": bookings.current.number, **consumed_through(delivered_through(fact))}
     if afresh:

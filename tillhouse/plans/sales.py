@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse import sql
 from tillhouse.defaults import DECEMBER, OCTOBER
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import SIGN, if_different, if_later, upsert_changes
+from tillhouse.operators.changes import SIGN, as_signed_rows, if_later
 from tillhouse.operators.joins import having_match, lookup
 from tillhouse.operators.quality import breaks, broken_rules, enforce
 from tillhouse.operators.watermark import Extractor, before, extractor
@@ -132,13 +132,17 @@ FROM (SELECT record_id, batch_ts, ss_item_sk, ss_ticket_number, count(*) AS copi
 def sales_net_change(spark: SparkSession, data_dir: str, since: date = OCTOBER) -> DataFrame:
     """The signed lines that lead from the fact as it was before `since` to the fact as it is.
 
-    A consumer that keeps running totals adds sign times amount and stays exact. Lines are never
-    deleted, so only the keys delivered from `since` on are compared.
+    A consumer that keeps running totals adds sign times amount and stays exact. One aggregation
+    finds both states of each line, so there is nothing to join.
     """
-    records = open_retail(spark, data_dir).records(SALES)
-    later = sale_lines(records.where(F.col(BATCH_TS) >= moment(since))).select(*LINE_CORE)
-    earlier = sale_lines(before(records, since)).select(*LINE_CORE)
-    return upsert_changes(earlier, later, LINE_KEY, if_different(LINE_CORE)).select(*LINE_CORE, SIGN)
+    records = valid_sales(open_retail(spark, data_dir).records(SALES))
+    record = F.struct(*DELIVERY_ORDER, F.struct([name for name in LINE_CORE if name not in LINE_KEY]).alias("values"))
+    states = records.groupBy(*LINE_KEY).agg(
+        F.max(F.when(F.col(BATCH_TS) < moment(since), record))["values"].alias("old"),
+        F.max(record)["values"].alias("new"),
+    )
+    old, new = (F.when(F.col(state).isNotNull(), F.struct(*LINE_KEY, f"{state}.*")) for state in ("old", "new"))
+    return as_signed_rows(states.where("old IS DISTINCT FROM new"), old, new).select(*LINE_CORE, SIGN)
 
 
 NET_CHANGE_SQL = f"""

@@ -1,6 +1,6 @@
 """Churn over time: past states of the mart, lapses and returns, and what they cost."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,26 +35,28 @@ def past_statuses(retail: Retail, run_days: Sequence[date], days: int = CHURN_DA
         runs_missed = sum((delivered > day).cast("int") for day in run_days)
         return records.where(delivered <= run_days[-1]).withColumn("first_run", runs_missed)
 
-    def each_run(until: Column) -> Column:
-        return F.explode(F.sequence("first_run", until - 1)).alias("run")
+    def greatest_per_run(day_in: Callable[[int], Column]) -> Column:
+        return F.array(*[F.max(F.when(F.col("first_run") <= run, day_in(run))) for run in range(runs)]).alias("days")
 
     lines = latest_per_key(seen(valid_sales(retail.records(SALES))), [*LINE_KEY, "first_run"], DELIVERY_ORDER)
     replaced_in = F.lead("first_run", default=runs).over(Window.partitionBy(*LINE_KEY).orderBy("first_run"))
-    lines = lines.withColumn("replaced_in", replaced_in).select(
-        F.col("ss_customer_sk").alias("customer_id"), "ss_sold_date_sk", each_run(F.col("replaced_in"))
+    versions = seen(retail.history(CALENDAR, ["d_date"]), "valid_from")
+    dates = versions.groupBy(CALENDAR.key).agg(greatest_per_run(lambda run: F.col("d_date")))
+    last_orders = (
+        lookup(lines.withColumn("replaced_in", replaced_in), dates, ON_DATE)
+        .groupBy(F.col("ss_customer_sk").alias("customer_id"))
+        .agg(greatest_per_run(lambda run: F.when(F.col("replaced_in") > run, F.col("days")[run])))
     )
-    versions = seen(retail.history(CALENDAR, ["d_date"]), "valid_from").select("*", each_run(F.lit(runs)))
-    dates = versions.groupBy("d_date_sk", "run").agg(F.max("d_date").alias("order_date"))
-    orders = lookup(lines, dates, {**ON_DATE, "run": "run"})
-    customers = seen(retail.records(CUSTOMERS).dropna(subset=CUSTOMERS.key)).select(
-        F.col(CUSTOMERS.key).alias("customer_id"), F.lit(True).alias("is_known"), each_run(F.lit(runs))
+    customers = (
+        seen(retail.records(CUSTOMERS).dropna(subset=CUSTOMERS.key))
+        .groupBy(F.col(CUSTOMERS.key).alias("customer_id"))
+        .agg(F.min("first_run").alias("first_run"))
     )
     return (
-        union_all([orders, customers])
-        .groupBy("customer_id", "run")
-        .agg(F.max("order_date").alias("last_order_date"), F.bool_or("is_known").alias("is_known"))
-        .where("is_known")
-        .select("customer_id", F.lit(run_days)[F.col("run")].alias("as_of_date"), "last_order_date")
+        customers.join(last_orders, "customer_id", "left")
+        .select("*", F.posexplode(F.lit(run_days)).alias("run", "as_of_date"))
+        .where("run >= first_run")
+        .selectExpr("customer_id", "as_of_date", "days[run] AS last_order_date")
         .withColumn("status", churn_status(F.col("last_order_date"), F.col("as_of_date"), days))
     )
 

@@ -27,22 +27,31 @@ ROLLUP_LEVELS = {
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and exact distinct customers at each level up to the grand total.
 
-    Lines are summed per customer first, so the six-fold expansion works on fewer rows, and the
-    distinct count is shuffled by customer rather than by group.
+    Lines are summed per customer, month and category, which bounds the rows of any one customer.
+    Each customer is then reduced to one row per group within a single task, so unlike a distinct
+    count over grouping sets, the six-fold expansion is never shuffled.
     """
-    retail = open_retail(spark, data_dir)
-    per_customer = retail.with_category(retail.monthly_lines()).groupBy(*MONTH_AND_CATEGORY, "ss_customer_sk").agg(
-        F.sum("ss_quantity").alias("quantity"), F.sum("ss_net_paid").alias("revenue")
-    )
-    words = dict(zip(MONTH_AND_CATEGORY, ("year", "month", "category")))
-    kept = F.concat_ws("_", *[F.when(F.grouping(name) == 0, word) for name, word in words.items()])
-    levels = per_customer.groupingSets(list(ROLLUP_LEVELS.values()), *MONTH_AND_CATEGORY).agg(
-        F.when(kept == "", "total").otherwise(kept).alias("level"),
-        F.sum("quantity").alias("total_quantity_sold"),
-        money_sum("revenue").alias("total_revenue"),
-        F.count_distinct("ss_customer_sk").alias("customer_count"),
+    retail, group = open_retail(spark, data_dir), ("level", *MONTH_AND_CATEGORY)
+    sums = [F.sum("ss_quantity").alias("ss_quantity"), money_sum("ss_net_paid").alias("ss_net_paid")]
+    finest = retail.with_category(retail.monthly_lines()).groupBy(*MONTH_AND_CATEGORY, "ss_customer_sk").agg(*sums)
+
+    def if_kept(name: str) -> Column:
+        levels = [level for level, kept in ROLLUP_LEVELS.items() if name in kept]
+        return F.when(F.col("level").isin(levels), F.col(name))
+
+    return (
+        finest.repartition("ss_customer_sk")
+        .withColumn("level", F.explode(F.lit(list(ROLLUP_LEVELS))))
+        .withColumns({name: if_kept(name) for name in MONTH_AND_CATEGORY})
+        .groupBy(*group, "ss_customer_sk")
+        .agg(*sums)
+        .groupBy(*group)
+        .agg(
+            F.sum("ss_quantity").alias("total_quantity_sold"),
+            money_sum("ss_net_paid").alias("total_revenue"),
+            F.count("*").alias("customer_count"),
+        )
     )
-    return levels.select("level", *MONTH_AND_CATEGORY, "total_quantity_sold", "total_revenue", "customer_count")
 
 
 ROLLUP_SQL = f"WITH {sql.STAR}\n" + "\nUNION ALL BY NAME\n".join(

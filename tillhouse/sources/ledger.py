@@ -61,7 +61,7 @@ class Ledger:
         rows = stamped(rows, self.stamp)
         self.table.check_columns(rows.withColumn(SEGMENT, F.lit("")))
         stamps = rows.select(BRONZE_TS, F.spark_partition_id().alias("task"))
-        newest, count, tasks = stamps.selectExpr(f"max({BRONZE_TS})", "count(*)", "max(task) - min(task) + 1").first()
+        newest, count, tasks = stamps.agg(F.max(BRONZE_TS), F.count("*"), F.max("task") + 1).first()
         if count == 0 and self.table.exists:
             return False
 

@@ -31,6 +31,7 @@ from tillhouse.operators.changes import (
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.catalog import CatalogEntry, ExternalTable, column_list, literal, quoted
 from tillhouse.sources.files import Folder, Usage, any_of
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.versions import (
     WRITE_ID,
     Partition,
@@ -112,9 +113,9 @@ class Table:
             before = after
         return union_all(parts) if parts else None
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None, arranged: bool = False) -> None:
-        """Create the table, or replace all of its rows. `arranged` rows keep their tasks and order."""
-        state = replace(self.current, columns=dict(rows.dtypes), folders=self._write(rows, arranged), waiting=[])
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Create the table, or replace all of its rows. Without partitions, each task writes one file."""
+        state = replace(self.current, columns=dict(rows.dtypes), folders=self._write(rows), waiting=[])
         self._commit("overwrite", state, progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None, into: str | None = None) -> None:
@@ -152,8 +153,10 @@ class Table:
             self.overwrite(incoming, progress)
             return
         self.check_columns(incoming)
-        stored = self.read().select(*match_columns)
-        self.apply(upsert_changes(stored, incoming, keys, replaces), keys, progress, defer)
+        # Used twice below. As files, the rows are computed once, and Spark knows their size before it joins.
+        with materialized(incoming) as rows:
+            changes = upsert_changes(self.read().select(*match_columns), rows, keys, replaces)
+            self.apply(changes, keys, progress, defer)
 
     def apply(
         self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None, defer: bool = False
@@ -276,7 +279,7 @@ class Table:
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         write, partition_by = new_write("data"), self.current.partition_by
-        if not arranged:
+        if partition_by and not arranged:
             # A rebalance gathers each partition's rows in one task, and splits a task that would exceed the
             # advisory size. So a small partition is usually one file, and a hot one is written by many tasks.
             rows = rows.hint("rebalance", *partition_by)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import sql
 from tillhouse.functions.times import moment, month_start
-from tillhouse.operators.changes import replacements, signed
+from tillhouse.operators.changes import as_signed_rows, signed
 from tillhouse.operators.history import VALIDITY, one_per_delivery
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 from tillhouse.plans.dimensions import rework_keys
@@ -117,7 +117,8 @@ def match_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     in_reach = stored.where(sold.between(moment(first - MATCH_WITHIN), moment(last + MATCH_WITHIN)))
     offered = match_items(in_reach.select(*_SALE_COLUMNS, F.struct("*").alias("was")), new_listings, "inner")
     improved = offered.where(~F.col("item_record_id").eqNullSafe(F.col("was.item_record_id")))
-    changes = union_all([signed(match_items(unseen, listings), 1), replacements(improved, "was")])
+    rematches = as_signed_rows(improved, F.col("was"), F.struct(stored.columns))
+    changes = signed(match_items(unseen, listings), 1).unionByName(rematches)
     table.apply(changes, ["sale_record_id"], batch_done(batch_id), defer=True)
 
 

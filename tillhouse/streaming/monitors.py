@@ -16,7 +16,6 @@ from tillhouse.plans.receipts import ARRIVAL_ORDER, TICKET, latest_receipts, par
 from tillhouse.schema import BATCH_TS, RECEIPTS, SALES, SALES_RULES, TOTAL
 from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
 
@@ -47,8 +46,8 @@ def total_receipt_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> Non
     """Keep each ticket's latest totals, and move the hourly figures by what that changed."""
     tickets, hours = lake.table(SILVER, "receipt_totals"), hourly_receipts(lake)
     if is_new_batch(tickets, batch_id):
-        with materialized(ticket_totals(over_all_cores(batch))) as latest:
-            tickets.upsert(latest, [TICKET], if_later(ARRIVAL_ORDER), batch_done(batch_id), defer=True)
+        latest = ticket_totals(over_all_cores(batch))
+        tickets.upsert(latest, [TICKET], if_later(ARRIVAL_ORDER), batch_done(batch_id), defer=True)
     changes = tickets.changes_since(hours.progress.get("tickets_version", 0))
     if changes is None:
         return
@@ -82,10 +81,11 @@ def reject_rates(lake: Lakehouse) -> Table:
 
 def store_window_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     table = reject_rates(lake)
-    # A stateful batch has to be computed exactly once, even when it is a replay.
-    with materialized(batch) as windows:
-        if is_new_batch(table, batch_id):
-            table.upsert(windows, ["window_start", "ss_store_sk"], progress=batch_done(batch_id))
+    if is_new_batch(table, batch_id):
+        table.upsert(batch, ["window_start", "ss_store_sk"], progress=batch_done(batch_id))
+    else:
+        # The table already has a replayed batch, but Spark's state gets it only by computing it.
+        batch.write.format("noop").mode("append").save()
 
 
 def reject_rate_stream(lake: Lakehouse, landing: str, days: int = 7) -> DataStreamWriter:
