@@ -5,11 +5,12 @@ import shutil
 
 import pytest
 
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, run_sql
 from tillhouse.cli import main
 from tillhouse.plans.dashboard import DASHBOARD_SQL
 from tillhouse.plans.feed import MERGED_FACT_SQL
 from tillhouse.plans.monthly_sales import MART_COLUMNS, MONTHLY_SALES_SQL
+from tillhouse.plans.sales import QUARANTINE_SQL
 from tillhouse.reports.revenue import ROLLUP_SQL
 from tillhouse.schema import CUSTOMERS, DAILY_SOURCES, LINE_CORE, SALES
 from tillhouse.sources.lakehouse import GOLD, SILVER
@@ -35,6 +36,7 @@ def test_a_week_of_operations(spark, lake, messy, run, tmp_path):
 
     assert all(run(*daily, "--cutoff", "2024-12-01").values()) and all(run(*daily).values())
     assert_matches_sql(table(GOLD, "executive_dashboard"), messy, DASHBOARD_SQL)
+    assert run("quarantine")["records"] == run_sql(messy, QUARANTINE_SQL).num_rows
     assert not any(run("late", *source).values())
     assert run("backfill", "--month", "2024-09")["touched_lines"] > 0
 
@@ -51,7 +53,7 @@ def test_a_week_of_operations(spark, lake, messy, run, tmp_path):
     merged = f"SELECT * EXCLUDE merge_action FROM ({MERGED_FACT_SQL})"
     assert_matches_sql(table(SILVER, SALES.name).select(*LINE_CORE), messy, merged)
     assert run("audit")["differing_rows"] > 0
-    before_feed = lake.table(SILVER, SALES.name).current.number - 1
+    before_feed = max(int(number) for number, version in run("versions").items() if "feed_watermark" not in version)
     assert run("restore", "--version", str(before_feed))["version"] == before_feed + 2
     assert run("audit") == {"differing_rows": 0}
 

@@ -3,13 +3,14 @@
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, frame, rows_of, sale
+from tests.helpers import assert_matches_sql, frame, local_path, rows_of, sale
 from tillhouse.defaults import DECEMBER
-from tillhouse.operators.zorder import Z_VALUE, with_z_value
+from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
 from tillhouse.plans.maintenance import (
     LOOKUP_COLUMNS,
     SALE_LINES_SQL,
@@ -36,11 +37,23 @@ def files_per_lookup(rows: DataFrame, file: str, column: str) -> float:
     return sum(n for value, n in counts.items() for low, high in ranges.values() if low <= value <= high) / len(pairs)
 
 
-def test_the_z_value_interleaves_the_ranks_of_its_columns(spark):
-    grid = frame(spark, "x int, y bigint", [(x, 2**62 + y) for x in range(4) for y in range(4)])
-    curve = with_z_value(grid, ["x", "y"]).orderBy(Z_VALUE).collect()
-    expected = "00 01 10 11 02 03 12 13 20 21 30 31 22 23 32 33"
-    assert [f"{row.x}{row.y - 2**62}" for row in curve] == expected.split()
+@pytest.mark.parametrize("partition_by", [["part"], []], ids=["partitioned", "plain"])
+def test_the_rows_in_a_file_follow_the_curve_through_the_ranks_of_the_columns(spark, lake, partition_by):
+    table = lake.table(SILVER, "points", partition_by)
+    table.overwrite(frame(spark, "x int, y bigint, part int", [(x, 2**62 + y, 0) for x in range(4) for y in range(4)]))
+    cluster_table(table, ["x", "y"])
+    (file,) = table.read().inputFiles()
+    curve = [f"{row['x']}{row['y'] - 2**62}" for row in pq.ParquetFile(local_path(file)).read().to_pylist()]
+    assert curve == "00 01 10 11 02 03 12 13 20 21 30 31 22 23 32 33".split()
+
+
+def test_quantile_cells_are_ordered_and_even_across_the_whole_64_bit_range_and_a_hot_value(spark):
+    crowds = (-(2**63), -(2**32) - 100, -100, 2**32 - 100, 2**63 - 200)
+    values = [start + step for start in crowds for step in range(200)] + [2**40] * 600
+    rows = frame(spark, "id int, value bigint", enumerate(values))
+    cells = [cell for _, cell in rows_of(with_quantile_cells(rows, {"cell": F.col("value")}, 16).drop("id"))]
+    assert cells == sorted(cells)
+    assert Counter(cells) == pytest.approx(dict.fromkeys(range(16), 100), abs=30)
 
 
 def test_dates_decimals_and_nulls_can_be_clustered_but_text_cannot(spark):

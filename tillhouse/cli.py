@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -20,7 +21,7 @@ from tillhouse.plans.maintenance import LOOKUP_COLUMNS, TARGET_FILE_BYTES, run_w
 from tillhouse.plans.monthly_sales import mart_drift, rebuild_monthly_sales, restated_mart
 from tillhouse.plans.receipts import load_receipts
 from tillhouse.plans.repairs import backfill_dates, date_keys_of, splice_late_deliveries
-from tillhouse.plans.sales import sales_fact
+from tillhouse.plans.sales import refresh_quarantine, sales_fact
 from tillhouse.schema import CALENDAR, DAILY_SOURCES, RECEIPTS, SALES, SALES_FEED
 from tillhouse.session import build_session
 from tillhouse.sources.deliveries import Deliveries, as_one_delivery, from_catalog, from_folder
@@ -44,6 +45,8 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     print(json.dumps(options.run(options)))
 
 
@@ -83,6 +86,13 @@ def _receipts(options: Namespace) -> dict:
     return {"written": load_receipts(_lake(options), _deliveries(options)(RECEIPTS))}
 
 
+def _quarantine(options: Namespace) -> dict:
+    """Publish the sales records that validation drops, with their reasons."""
+    lake = _lake(options)
+    table = refresh_quarantine(lake, lake.ledger(SALES).read())
+    return {"table": table.name, "records": table.read().count()}
+
+
 def _stream(options: Namespace) -> dict:
     """Run a streaming job over the files that have landed, or keep it running."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
@@ -110,6 +120,13 @@ def _backfill(options: Namespace) -> dict:
     return {"touched_lines": backfill_dates(sales_fact(lake), lake.ledger(SALES).read(), date_keys).count()}
 
 
+def _versions(options: Namespace) -> dict:
+    """List a table's versions, to choose one to restore."""
+    table = _lake(options).stored(*options.table)
+    versions = map(table.version, range(1, table.current.number + 1))
+    return {v.number: {"operation": v.operation, "made_at": v.made_at, **v.progress} for v in versions}
+
+
 def _restore(options: Namespace) -> dict:
     """Publish an earlier version of a table again, with its watermark."""
     table = _lake(options).table(*options.table)
@@ -167,6 +184,7 @@ def _parser() -> ArgumentParser:
 
     command("feed", _feed, source).add_argument("--strict", action="store_true", help="fail on a value that misfits")
     command("receipts", _receipts, source)
+    command("quarantine", _quarantine)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -179,6 +197,7 @@ def _parser() -> ArgumentParser:
 
     command("late", _late, source)
     command("backfill", _backfill).add_argument("--month", type=_month, required=True, metavar="YYYY-MM")
+    command("versions", _versions, table)
     command("restore", _restore, table).add_argument("--version", type=int, required=True)
     command("restate", _restate)
     command("audit", _audit)

@@ -70,7 +70,7 @@ def _with_cell(rows: DataFrame, name: str, value: Column, bounds: list[int], lot
     """
     uppers = sorted({(bound >> 32) + step for bound in bounds for step in (0, 1)})
     rows = _bucketed(rows, name, F.shiftright(value, 32), uppers)
-    position = F.col(name) * 2.0**32 + F.pmod(value, F.lit(2**32)) + F.pmod(lot, len(bounds)) / len(bounds)
+    position = F.col(name) * 2.0**32 + F.pmod(value, F.lit(2**32)) + F.pmod(lot, 2**20) / 2**20
     cell_ends = [
         bisect_right(uppers, bound >> 32) * 2**32 + bound % 2**32 + (cell + 1) / cells
         for bound, cells in Counter(bounds).items()

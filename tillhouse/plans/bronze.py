@@ -11,11 +11,13 @@ from tillhouse import sql
 from tillhouse.defaults import DECEMBER, OCTOBER
 from tillhouse.functions.times import moment
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.watermark import before, past
+from tillhouse.operators.watermark import Extractor, before, extractor, past
 from tillhouse.schema import BATCH_TS, BRONZE_TS, CUSTOMERS, DAILY_SOURCES, ITEMS, RECORD_ID, SALES, Source
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import Deliveries, from_folder, read_declared
-from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.lakehouse import BRONZE, Lakehouse
+from tillhouse.sources.table import Table
+from tillhouse.sources.versions import consumed_through
 
 SALES_LEDGER_COLUMNS = (RECORD_ID, *SALES.columns, BRONZE_TS)
 
@@ -83,6 +85,19 @@ SALES_LEDGER_SQL = f"""
 SELECT record_id, {sql.SALES_COLUMNS}, batch_ts AS bronze_ingestion_ts FROM store_sales"""
 
 
+def delivery_log(lake: Lakehouse, source: Source) -> Table:
+    return lake.table(BRONZE, f"{source.name}_deliveries")
+
+
+def log_deliveries(log: Table, extract: Extractor) -> bool:
+    """Add the size of each delivery past the log's watermark. Returns whether there was any."""
+    fresh = extract(log.watermark)
+    if fresh.through == log.watermark:
+        return False
+    log.upsert(fresh.rows.groupBy(BATCH_TS).count(), [BATCH_TS], progress=consumed_through(fresh.through))
+    return True
+
+
 def pending_extract(source: Source, records: DataFrame, watermark: datetime) -> DataFrame:
     """One row that describes what a target with this watermark has yet to consume."""
     pending = past(records, watermark).agg(
@@ -99,15 +114,16 @@ def incremental_extract(
     pause_at: date = DECEMBER,
     loaded: Sequence[Source] = (SALES, CUSTOMERS, ITEMS),
 ) -> DataFrame:
-    """Load some ledgers up to a cut-off, then show each stored watermark and what lies past it."""
+    """Log the deliveries of some sources up to a cut-off, then show each stored watermark and what lies past it."""
     lake = Lakehouse.scratch(spark)
-    ingest_sources(lake, from_folder(spark, data_dir), pause_at, loaded)
 
     def pending(source: Source) -> DataFrame:
-        watermark = lake.ledger(source).watermark
-        return pending_extract(source, read_declared(spark, data_dir, source), watermark)
+        records = read_declared(spark, data_dir, source)
+        if source in loaded:
+            log_deliveries(delivery_log(lake, source), extractor(before(records, pause_at)))
+        return pending_extract(source, records, delivery_log(lake, source).watermark)
 
-    return union_all([pending(source) for source in DAILY_SOURCES])
+    return union_all(side_by_side(spark, [partial(pending, source) for source in DAILY_SOURCES]))
 
 
 PENDING_EXTRACTS_SQL = "\nUNION ALL\n".join(

@@ -107,13 +107,20 @@ def rejected_sales(records: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", broken_rules(SALES_RULES)).fillna({"has_valid_row": False})
 
 
+def refresh_quarantine(lake: Lakehouse, records: DataFrame) -> Table:
+    """Store the records that validation drops, so that they can be chased up.
+
+    The table is replaced as a whole, because any new record may be the valid one that an old line lacked.
+    """
+    quarantine = lake.table(SILVER, "store_sales_quarantine")
+    quarantine.overwrite(rejected_sales(records))
+    return quarantine
+
+
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records that validation drops, so that they can be chased up, and list them."""
-    quarantine = Lakehouse.scratch(spark).table(SILVER, "store_sales_quarantine")
-    quarantine.overwrite(rejected_sales(open_retail(spark, data_dir).records(SALES)))
-    return quarantine.read().select(
-        RECORD_ID, BATCH_TS, "ss_item_sk", "ss_ticket_number", "reasons", "copies", "has_valid_row"
-    )
+    """Fill the quarantine from all deliveries, and list its records with their reasons."""
+    rejected = refresh_quarantine(Lakehouse.scratch(spark), open_retail(spark, data_dir).records(SALES)).read()
+    return rejected.select(RECORD_ID, BATCH_TS, "ss_item_sk", "ss_ticket_number", "reasons", "copies", "has_valid_row")
 
 
 QUARANTINE_SQL = f"""

@@ -43,7 +43,9 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
 def prepare(spark: SparkSession) -> SparkSession:
     """Fill in the library's defaults. A setting that the user has made is left as it is."""
     defaults = {
-        # Split a hot join partition even if the next operator then has to shuffle again.
+        # Split a hot join partition early, and even if the next operator then has to shuffle again.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Hash a join's smaller side where all its partitions have proved this small, and sort neither.
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

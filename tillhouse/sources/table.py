@@ -9,6 +9,7 @@ The files are the truth, and the catalog entry can always be rebuilt from them.
 writer at a time. Nothing here deletes a file.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -17,6 +18,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import utc_now
 from tillhouse.operators.changes import (
     MERGE_NO,
     SIGN,
@@ -45,14 +47,20 @@ from tillhouse.sources.versions import (
     write_of,
 )
 
+log = logging.getLogger(__name__)
+
 # Called with a step ('written', 'recorded' or 'published') and the table's name.
 Listener = Callable[[str, str], None]
 
 # Should maintenance not come, merges stop being deferred at this number, or when they outweigh the table.
 MAX_WAITING_MERGES = 100
 
-# A row group is the unit that a lookup skips and a task reads, so a file should have several.
-_ROW_GROUP_BYTES = 16 * 1024 * 1024
+_WRITE_OPTIONS = {
+    # A row group is the unit that a lookup skips and a task reads, so a file should have several.
+    "parquet.block.size": 16 * 1024 * 1024,
+    # The version file is what marks success. Another marker would be counted as a small file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 class SchemaMismatch(ValueError):
@@ -287,16 +295,23 @@ class Table:
         return partition_folders(self.folder, write, partition_by)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._path(folder))
+        writer.options(**_WRITE_OPTIONS).parquet(self._path(folder))
 
     def _commit(
         self, operation: str, state: Version, progress: Progress | None = None, merge: str | None = None
     ) -> None:
         self._notify("written")
-        progress = state.progress | (progress or {})
-        state = replace(state, number=self.current.number + 1, operation=operation, merge=merge, progress=progress)
+        state = replace(
+            state,
+            number=self.current.number + 1,
+            operation=operation,
+            made_at=utc_now().isoformat(),
+            merge=merge,
+            progress=state.progress | (progress or {}),
+        )
         store_version(self.folder, state)
         self.current = state
+        log.info("%s: version %d by %s, progress %s", self.name, state.number, operation, state.progress)
         self._notify("recorded")
         if self.entry:
             self.sync_catalog()

@@ -40,6 +40,7 @@ class Version:
     number: int = 0
     # What made it: 'overwrite', 'append', 'merge', 'reorganize' or 'restore'.
     operation: str = ""
+    made_at: str = ""
     columns: dict[str, str] = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     # The folder of each partition.
