@@ -1,53 +1,38 @@
 """Every job and report whose result SQL can state, with that SQL."""
 
 from tillhouse.models import elasticity
-from tillhouse.plans import (
-    bronze,
-    churn,
-    daily,
-    dashboard,
-    dimensions,
-    feed,
-    maintenance,
-    monthly_sales,
-    repairs,
-    sales,
-)
-from tillhouse.reports import baskets, customers, deliveries, histories, reconciliation, revenue
-from tillhouse.reports import churn as churn_reports
-from tillhouse.streaming import catalogue, monitors
-from tillhouse.streaming import churn as churn_streams
-from tillhouse.streaming import sales as sales_streams
+from tillhouse.rehearsals import bronze, daily, feeds, gold, maintenance, repairs, silver, streams
+from tillhouse.reports import baskets, churn, customers, deliveries, histories, reconciliation, revenue
 
 SPECIFICATIONS = {
     daily.daily_batch_run: daily.CONTROL_TOTALS_SQL,
-    daily.daily_batch_restart: monthly_sales.BOOKED_MONTHLY_SALES_SQL,
+    daily.daily_batch_restart: reconciliation.BOOKED_MONTHLY_SALES_SQL,
     bronze.bronze_ingest: bronze.LEDGER_COUNTS_SQL,
     bronze.bronze_pointer_repair: bronze.SALES_LEDGER_SQL,
     bronze.incremental_extract: bronze.PENDING_EXTRACTS_SQL,
-    sales.silver_sales_load: sales.SALES_FACT_SQL,
-    sales.sales_quarantine: sales.QUARANTINE_SQL,
-    sales.sales_net_change: sales.NET_CHANGE_SQL,
-    dimensions.silver_dimensions_load: dimensions.DIMENSION_VERSIONS_SQL,
-    monthly_sales.gold_monthly_sales: monthly_sales.MONTHLY_SALES_SQL,
-    monthly_sales.gold_monthly_sales_incremental: monthly_sales.BOOKED_MONTHLY_SALES_SQL,
-    churn.gold_customer_churn: churn.CUSTOMER_CHURN_SQL,
-    churn.last_purchase_incremental: churn.LAST_PURCHASE_SQL,
-    dashboard.executive_dashboard_refresh: dashboard.DASHBOARD_SQL,
+    silver.silver_sales_load: silver.SALES_FACT_SQL,
+    silver.sales_quarantine: silver.QUARANTINE_SQL,
+    deliveries.sales_net_change: deliveries.NET_CHANGE_SQL,
+    silver.silver_dimensions_load: silver.DIMENSION_VERSIONS_SQL,
+    gold.gold_monthly_sales: gold.MONTHLY_SALES_SQL,
+    gold.gold_monthly_sales_incremental: reconciliation.BOOKED_MONTHLY_SALES_SQL,
+    gold.gold_customer_churn: gold.CUSTOMER_CHURN_SQL,
+    gold.last_purchase_incremental: gold.LAST_PURCHASE_SQL,
+    daily.executive_dashboard_refresh: daily.DASHBOARD_SQL,
     maintenance.weekly_zorder_maintenance: maintenance.SALE_LINES_SQL,
     maintenance.small_file_compaction: maintenance.DELIVERY_TOTALS_SQL,
     repairs.sales_partition_backfill: repairs.BACKFILLED_FACT_SQL,
     repairs.sales_version_restore: repairs.FACT_VERSIONS_SQL,
     repairs.scd2_late_delivery: repairs.CUSTOMER_HISTORY_SQL,
-    feed.sales_feed_enforce_schema: feed.TYPED_FEED_SQL,
-    feed.sales_feed_upsert: feed.MERGED_FACT_SQL,
-    sales_streams.stream_bronze_ingest: bronze.SALES_LEDGER_SQL,
-    sales_streams.stream_sales_upsert: sales.SALES_FACT_SQL,
-    sales_streams.stream_monthly_sales: monthly_sales.MONTHLY_SALES_SQL,
-    catalogue.stream_item_history: catalogue.ITEM_PRICE_HISTORY_SQL,
-    catalogue.stream_sales_item_match: catalogue.ITEM_MATCHES_SQL,
-    churn_streams.stream_churn_alerts: churn_streams.SPELLS_SQL,
-    monitors.stream_quality_windows: monitors.REJECT_RATES_SQL,
+    feeds.sales_feed_enforce_schema: feeds.TYPED_FEED_SQL,
+    feeds.sales_feed_upsert: feeds.MERGED_FACT_SQL,
+    streams.stream_bronze_ingest: bronze.SALES_LEDGER_SQL,
+    streams.stream_sales_upsert: silver.SALES_FACT_SQL,
+    streams.stream_monthly_sales: gold.MONTHLY_SALES_SQL,
+    streams.stream_item_history: streams.ITEM_PRICE_HISTORY_SQL,
+    streams.stream_sales_item_match: streams.ITEM_MATCHES_SQL,
+    streams.stream_churn_alerts: streams.SPELLS_SQL,
+    streams.stream_quality_windows: streams.REJECT_RATES_SQL,
     histories.customer_current: histories.CURRENT_CUSTOMERS_SQL,
     histories.scd2_staged_changes: histories.STAGED_CHANGES_SQL,
     histories.item_snapshot_scd2: histories.ITEM_SNAPSHOT_HISTORY_SQL,
@@ -63,7 +48,7 @@ SPECIFICATIONS = {
     reconciliation.monthly_sales_overcount: reconciliation.OVERCOUNT_SQL,
     reconciliation.category_restatement: reconciliation.RESTATEMENT_SQL,
     reconciliation.late_dimension_keys: reconciliation.LATE_KEYS_SQL,
-    reconciliation.monthly_sales_as_booked: monthly_sales.BOOKED_MONTHLY_SALES_SQL,
+    reconciliation.monthly_sales_as_booked: reconciliation.BOOKED_MONTHLY_SALES_SQL,
     reconciliation.calendar_audit: reconciliation.CALENDAR_FAULTS_SQL,
     revenue.monthly_returns: revenue.RETURNS_SQL,
     revenue.revenue_bridge: revenue.REVENUE_BRIDGE_SQL,
@@ -73,12 +58,12 @@ SPECIFICATIONS = {
     revenue.store_monthly_metrics: revenue.STORE_METRICS_SQL,
     revenue.top_items_by_category: revenue.TOP_ITEMS_SQL,
     revenue.item_abc_classes: revenue.ABC_CLASSES_SQL,
-    churn_reports.churn_mart_backfill: churn_reports.PAST_CHURN_SQL,
-    churn_reports.churn_status_changes: churn_reports.STATUS_CHANGES_SQL,
-    churn_reports.churn_episodes: churn_reports.CHURN_EPISODES_SQL,
-    churn_reports.churn_lost_revenue: churn_reports.LOST_REVENUE_SQL,
-    churn_reports.repurchase_survival: churn_reports.SURVIVAL_SQL,
-    churn_reports.customer_flows: churn_reports.CUSTOMER_FLOWS_SQL,
+    churn.churn_mart_backfill: churn.PAST_CHURN_SQL,
+    churn.churn_status_changes: churn.STATUS_CHANGES_SQL,
+    churn.churn_episodes: churn.CHURN_EPISODES_SQL,
+    churn.churn_lost_revenue: churn.LOST_REVENUE_SQL,
+    churn.repurchase_survival: churn.SURVIVAL_SQL,
+    churn.customer_flows: churn.CUSTOMER_FLOWS_SQL,
     customers.cohort_retention: customers.COHORT_RETENTION_SQL,
     customers.customer_rfm: customers.RFM_SCORES_SQL,
     baskets.item_pair_affinity: baskets.PAIR_AFFINITY_SQL,

@@ -7,10 +7,11 @@ import pytest
 
 from tests.helpers import assert_matches_sql, rows_of, run_sql
 from tillhouse.cli import main
-from tillhouse.plans.dashboard import DASHBOARD_SQL
-from tillhouse.plans.feed import MERGED_FACT_SQL
-from tillhouse.plans.monthly_sales import MART_COLUMNS, MONTHLY_SALES_SQL
-from tillhouse.plans.sales import QUARANTINE_SQL
+from tillhouse.plans.monthly_sales import MART_COLUMNS
+from tillhouse.rehearsals.daily import DASHBOARD_SQL
+from tillhouse.rehearsals.feeds import MERGED_FACT_SQL
+from tillhouse.rehearsals.gold import MONTHLY_SALES_SQL
+from tillhouse.rehearsals.silver import QUARANTINE_SQL
 from tillhouse.reports.revenue import ROLLUP_SQL
 from tillhouse.schema import CUSTOMERS, DAILY_SOURCES, LINE_CORE, SALES
 from tillhouse.sources.lakehouse import GOLD, SILVER
@@ -34,7 +35,9 @@ def test_a_week_of_operations(spark, lake, messy, run, tmp_path):
     def table(layer: str, name: str):
         return spark.table(f"{lake.prefix}{layer}.{name}")
 
-    assert all(run(*daily, "--cutoff", "2024-12-01").values()) and all(run(*daily).values())
+    assert all(run(*daily, "--cutoff", "2024-12-01").values())
+    assert run("pending", *source)["sources"][0]["pending_deliveries"] == 3
+    assert all(run(*daily).values())
     assert_matches_sql(table(GOLD, "executive_dashboard"), messy, DASHBOARD_SQL)
     assert run("quarantine")["records"] == run_sql(messy, QUARANTINE_SQL).num_rows
     assert not any(run("late", *source).values())
@@ -55,7 +58,8 @@ def test_a_week_of_operations(spark, lake, messy, run, tmp_path):
     assert run("audit")["differing_rows"] > 0
     before_feed = max(int(number) for number, version in run("versions").items() if "feed_watermark" not in version)
     assert run("restore", "--version", str(before_feed))["version"] == before_feed + 2
-    assert run("audit") == {"differing_rows": 0}
+    audit = run("audit")
+    assert (len(audit["tables"]), audit["differing_rows"]) == (10, 0)
 
 
 def test_sources_may_be_catalog_tables_under_other_names_and_without_stamps(spark, lake, messy, run):

@@ -8,19 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, at, calendar_day, customer, days_before, item, rows_of, sale
-from tillhouse.defaults import AS_OF, DECEMBER, OCTOBER
-from tillhouse.plans.churn import CUSTOMER_CHURN_SQL, churn_mart, gold_customer_churn, last_purchase_incremental
-from tillhouse.plans.daily import CONTROL_TOTALS_SQL, RunStopped, control_totals, run_daily, stopping_at
+from tillhouse.defaults import AS_OF
+from tillhouse.plans.churn import churn_mart
+from tillhouse.plans.daily import control_totals, run_daily
 from tillhouse.plans.maintenance import run_weekly
-from tillhouse.plans.monthly_sales import (
-    BOOKED_MONTHLY_SALES_SQL,
-    MART_COLUMNS,
-    MONTHLY_SALES,
-    mart_drift,
-    monthly_sales_mart,
-)
+from tillhouse.plans.monthly_sales import MART_COLUMNS, MONTHLY_SALES, mart_drift, monthly_sales_mart
 from tillhouse.plans.repairs import splice_late_deliveries
 from tillhouse.plans.sales import sales_fact
+from tillhouse.rehearsals.daily import CONTROL_TOTALS_SQL, RunStopped, stopping_at
+from tillhouse.rehearsals.gold import CUSTOMER_CHURN_SQL, gold_customer_churn, last_purchase_incremental
+from tillhouse.rehearsals.staging import DECEMBER, OCTOBER
+from tillhouse.reports.reconciliation import BOOKED_MONTHLY_SALES_SQL
 from tillhouse.schema import BATCH_TS, DAILY_SOURCES, GOLD_TS, RECORD_ID, SALES
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import as_one_delivery, from_folder

@@ -10,7 +10,8 @@ from tillhouse.operators.quality import convert
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.feed import FeedRejected, feed_rejects, load_feed
 from tillhouse.plans.monthly_sales import mart_drift
-from tillhouse.plans.sales import build_fact, sales_fact
+from tillhouse.plans.sales import sales_fact
+from tillhouse.rehearsals.staging import build_fact
 from tillhouse.schema import AMOUNT, SALES_FEED
 from tillhouse.sources.deliveries import from_folder, read_declared
 

@@ -11,8 +11,9 @@ from tests.messy import DELIVERIES
 from tillhouse.operators.history import VALIDITY, lookup_as_of
 from tillhouse.operators.watermark import extractor
 from tillhouse.plans.daily import load_silver
-from tillhouse.plans.dimensions import dimension_history, load_dimension, load_dimension_from_folder
+from tillhouse.plans.dimensions import dimension_history, load_dimension
 from tillhouse.plans.repairs import splice_late_deliveries
+from tillhouse.rehearsals.staging import load_dimension_from_folder
 from tillhouse.schema import BATCH_TS, CUSTOMERS, RECORD_ID
 from tillhouse.sources.deliveries import read_declared
 

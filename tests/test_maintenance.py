@@ -9,18 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, frame, local_path, rows_of, sale
-from tillhouse.defaults import DECEMBER
 from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
-from tillhouse.plans.maintenance import (
-    LOOKUP_COLUMNS,
-    SALE_LINES_SQL,
-    Compaction,
-    cluster_table,
-    compact_ledger,
-    plan_compaction,
-    zorder_file_layout,
-)
-from tillhouse.plans.sales import build_fact
+from tillhouse.plans.maintenance import LOOKUP_COLUMNS, Compaction, cluster_table, compact_ledger, plan_compaction
+from tillhouse.rehearsals.maintenance import SALE_LINES_SQL, zorder_file_layout
+from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.schema import RECORD_ID, SALES
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.files import Usage

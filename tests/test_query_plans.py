@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, date_key, settings
 from tests.specifications import SPECIFICATIONS
 from tillhouse.cli import all_reports
-from tillhouse.defaults import DECEMBER
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.watermark import past
-from tillhouse.plans.churn import last_purchase_incremental
-from tillhouse.plans.daily import daily_batch_run
-from tillhouse.plans.sales import build_fact
+from tillhouse.rehearsals.daily import daily_batch_run
+from tillhouse.rehearsals.gold import last_purchase_incremental
+from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.reports.histories import sales_point_in_time
 from tillhouse.schema import SALE_DATE_KEY, SALES
 from tillhouse.session import side_by_side

@@ -11,16 +11,12 @@ import pytest
 from tests.helpers import at, in_order, rows_of, sql_rows, write_sources
 from tests.messy import messy_tables
 from tillhouse.operators.watermark import before
-from tillhouse.plans.receipts import (
-    load_receipts,
-    receipt_lines,
-    receipt_payload_ingest,
-    receipt_quarantine,
-    receipt_schema_drift,
-)
+from tillhouse.plans.receipts import load_receipts, receipt_lines, receipt_quarantine
+from tillhouse.rehearsals.feeds import receipt_payload_ingest
+from tillhouse.rehearsals.streams import stream_receipt_hourly
+from tillhouse.reports.deliveries import receipt_schema_drift
 from tillhouse.schema import RECEIPTS
 from tillhouse.sources.deliveries import read_declared
-from tillhouse.streaming.monitors import stream_receipt_hourly
 
 LINE = '{"ss_item_sk":1,"ss_quantity":2,"ss_sales_price":1.5,"ss_net_paid":3}'
 HEAD = '"ss_ticket_number":TICKET,"sold_at":"2024-12-05T14:29:28"'

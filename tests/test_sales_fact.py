@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import at, date_key, rows_of, sale
 from tillhouse.operators.watermark import extractor
 from tillhouse.plans.repairs import backfill_dates
-from tillhouse.plans.sales import build_fact, load_sales, sales_fact
+from tillhouse.plans.sales import load_sales, sales_fact
+from tillhouse.rehearsals.staging import build_fact
 from tillhouse.schema import SALE_DATE_KEY, SALES, SILVER_TS
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.ledger import stamped

@@ -8,8 +8,9 @@ import pytest
 from tests.helpers import assert_matches_sql, run_sql
 from tests.specifications import SPECIFICATIONS
 from tillhouse.cli import all_reports
-from tillhouse.defaults import AS_OF, DECEMBER
+from tillhouse.defaults import AS_OF
 from tillhouse.plans.daily import run_daily
+from tillhouse.rehearsals.staging import DECEMBER
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import Lakehouse
 

@@ -11,10 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_matches_sql, rows_of, run_sql
 from tillhouse.defaults import AS_OF
-from tillhouse.plans.bronze import SALES_LEDGER_SQL
-from tillhouse.plans.daily import RunStopped
-from tillhouse.plans.monthly_sales import MONTHLY_SALES_SQL
-from tillhouse.plans.sales import SALES_FACT_SQL, sales_fact
+from tillhouse.plans.sales import sales_fact
+from tillhouse.rehearsals.bronze import SALES_LEDGER_SQL
+from tillhouse.rehearsals.daily import RunStopped
+from tillhouse.rehearsals.gold import MONTHLY_SALES_SQL
+from tillhouse.rehearsals.silver import SALES_FACT_SQL
+from tillhouse.rehearsals.streams import (
+    ITEM_MATCHES_SQL,
+    ITEM_PRICE_HISTORY_SQL,
+    REJECT_RATES_SQL,
+    SPELLS_SQL,
+    stream_receipt_hourly,
+)
 from tillhouse.schema import ITEMS, RECEIPTS, SALES
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.retail import Retail
@@ -74,23 +82,30 @@ def test_the_live_mart_counts_no_revenue_twice(spark, messy, check):
 
 
 def test_the_item_history_takes_records_in_any_order(check):
-    check(catalogue.item_history_stream, catalogue.item_price_history, catalogue.ITEM_PRICE_HISTORY_SQL)
+    check(catalogue.item_history_stream, catalogue.item_price_history, ITEM_PRICE_HISTORY_SQL)
 
 
 def test_sales_get_the_best_item_record_whichever_arrives_first(check):
-    check(catalogue.item_match_stream, catalogue.sales_item_matches, catalogue.ITEM_MATCHES_SQL)
+    check(catalogue.item_match_stream, catalogue.sales_item_matches, ITEM_MATCHES_SQL)
 
 
 def test_late_sales_join_spells(spark, messy, check):
     job = partial(churn.churn_alert_stream, dimensions=Retail(spark, messy), as_of=AS_OF)
-    check(job, churn.customer_spells, churn.SPELLS_SQL)
+    check(job, churn.customer_spells, SPELLS_SQL)
 
 
 def test_reject_rates_resume_from_their_state(check):
-    check(monitors.reject_rate_stream, monitors.reject_rates, monitors.REJECT_RATES_SQL)
+    check(monitors.reject_rate_stream, monitors.reject_rates, REJECT_RATES_SQL)
 
 
 def test_hourly_receipts_are_those_of_a_run_without_failures(spark, lake, messy, tmp_path):
     run_with_failures(lake, monitors.hourly_receipt_stream, messy, tmp_path)
-    undisturbed = monitors.stream_receipt_hourly(spark, messy)
+    undisturbed = stream_receipt_hourly(spark, messy)
     assert rows_of(monitors.hourly_receipts(lake).read().select(undisturbed.columns)) == rows_of(undisturbed) != []
+
+
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, lake, messy):
+    batch = Retail(spark, messy).records(SALES)
+    sales.append_batch(lake, batch, 5)
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        sales.append_batch(lake, batch, 0)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import models, reports
 from tillhouse.functions.times import utc_now
-from tillhouse.plans.daily import run_daily
+from tillhouse.plans.bronze import pending_extract
+from tillhouse.plans.daily import control_totals, run_daily
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.feed import load_feed
 from tillhouse.plans.maintenance import LOOKUP_COLUMNS, TARGET_FILE_BYTES, run_weekly
@@ -47,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    print(json.dumps(options.run(options)))
+    print(json.dumps(options.run(options), default=str))
 
 
 def all_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -142,9 +143,18 @@ def _restate(options: Namespace) -> dict:
     return {"table": mart.name, "version": mart.current.number}
 
 
+def _pending(options: Namespace) -> dict:
+    """Show each ledger's watermark and how much of its source lies past it."""
+    lake, deliveries = _lake(options), _deliveries(options)
+    extracts = (pending_extract(source, deliveries(source), lake.ledger(source).watermark) for source in DAILY_SOURCES)
+    return {"sources": [extract.first().asDict() for extract in extracts]}
+
+
 def _audit(options: Namespace) -> dict:
-    """Count the rows in which the monthly sales mart differs from a recomputation."""
-    return {"differing_rows": mart_drift(_lake(options)).count()}
+    """Total each table, and count the rows in which the monthly sales mart differs from a recomputation."""
+    lake = _lake(options)
+    tables = [row.asDict() for row in control_totals(lake).collect()]
+    return {"tables": tables, "differing_rows": mart_drift(lake).count()}
 
 
 def _unused(options: Namespace) -> dict:
@@ -200,6 +210,7 @@ def _parser() -> ArgumentParser:
     command("versions", _versions, table)
     command("restore", _restore, table).add_argument("--version", type=int, required=True)
     command("restate", _restate)
+    command("pending", _pending, source)
     command("audit", _audit)
     command("unused", _unused).add_argument("--keep", type=int, default=30, help="versions that must stay readable")
     return parser

@@ -8,8 +8,5 @@ CHURN_DAYS = 120
 # The day for which reports speak.
 AS_OF = date(2025, 1, 1)
 
-# Delivery cut-offs at which a run from scratch pauses, so that its later loads are incremental.
-SEPTEMBER = date(2024, 9, 1)
-OCTOBER = date(2024, 10, 1)
-NOVEMBER = date(2024, 11, 1)
-DECEMBER = date(2024, 12, 1)
+# The earlier day with which reports compare it.
+QUARTER_AGO = date(2024, 10, 1)

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import OCTOBER
+from tillhouse.defaults import QUARTER_AGO
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import running_totals
@@ -52,7 +52,9 @@ def recommend(lines: DataFrame, offers: int) -> DataFrame:
     return best.select("customer_id", "offer_rank", F.col("item").alias("item_sk"))
 
 
-def winback_recommendations(spark: SparkSession, data_dir: str, start: date = OCTOBER, offers: int = 10) -> DataFrame:
+def winback_recommendations(
+    spark: SparkSession, data_dir: str, start: date = QUARTER_AGO, offers: int = 10
+) -> DataFrame:
     """Offers for retention and win-back mailings, learned from what was sold before `start`."""
     retail = open_retail(spark, data_dir)
     lines = retail.dated_lines(until=start - timedelta(days=1)).selectExpr(

@@ -32,10 +32,21 @@ def removed(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(SIGN) < 0).drop(SIGN)
 
 
-def as_signed_rows(pairs: DataFrame, before: Column, after: Column) -> DataFrame:
-    """A -1 row from each struct `before` and a +1 row from each struct `after`. A null struct gives none."""
-    both = F.array(before.withField(SIGN, F.lit(-1)), after.withField(SIGN, F.lit(1)))
-    return pairs.select(F.inline(both)).where(F.col(SIGN).isNotNull())
+def as_signed_rows(pairs: DataFrame, old: str, new: str) -> DataFrame:
+    """A -1 row from each struct in the column `old` and a +1 row from each in `new`. A null struct gives none.
+
+    Fields that only `old` has keep their values; those that only `new` has are null in the -1 rows.
+    """
+    old_fields, new_fields = (pairs.schema[name].dataType.names for name in (old, new))
+    before, after, takes_away = F.col(old), F.col(new), F.col(SIGN) < 0
+
+    def value(name: str) -> Column:
+        was = before[name] if name in old_fields else None
+        return F.when(takes_away, was).otherwise(after[name] if name in new_fields else was).alias(name)
+
+    both = pairs.select(old, new, F.explode(F.lit([-1, 1])).alias(SIGN))
+    given = both.where(F.when(takes_away, before.isNotNull()).otherwise(after.isNotNull()))
+    return given.select(*map(value, dict.fromkeys(new_fields + old_fields)), SIGN)
 
 
 def always(old: Column, new: Column) -> Column:
@@ -101,12 +112,9 @@ def total_changes(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], row
 
 def _paired_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], replaces: Replaces, how: str) -> DataFrame:
     before, after = F.col("_old"), F.col("_new")
-    names = list(dict.fromkeys([*new.columns, *old.columns]))
-    taken_away = F.struct([(before[name] if name in old.columns else F.lit(None)).alias(name) for name in names])
-    put_in = F.struct([(after if name in new.columns else before)[name].alias(name) for name in names])
     sides = (rows.select(*keys, F.struct("*").alias(name)) for rows, name in ((new, "_new"), (old, "_old")))
     changed = lookup(*sides, keys, how).where(before.isNull() | after.isNull() | replaces(before, after))
-    return as_signed_rows(changed, F.when(before.isNotNull(), taken_away), F.when(after.isNotNull(), put_in))
+    return as_signed_rows(changed, "_old", "_new")
 
 
 def _fields(row: Column, names: Sequence[str]) -> Column:

@@ -4,22 +4,15 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import DECEMBER, OCTOBER
 from tillhouse.functions.times import moment
-from tillhouse.operators.joins import union_all
-from tillhouse.operators.watermark import Extractor, before, extractor, past
-from tillhouse.schema import BATCH_TS, BRONZE_TS, CUSTOMERS, DAILY_SOURCES, ITEMS, RECORD_ID, SALES, Source
+from tillhouse.operators.watermark import before, past
+from tillhouse.schema import BATCH_TS, DAILY_SOURCES, Source
 from tillhouse.session import side_by_side
-from tillhouse.sources.deliveries import Deliveries, from_folder, read_declared
-from tillhouse.sources.lakehouse import BRONZE, Lakehouse
-from tillhouse.sources.table import Table
-from tillhouse.sources.versions import consumed_through
-
-SALES_LEDGER_COLUMNS = (RECORD_ID, *SALES.columns, BRONZE_TS)
+from tillhouse.sources.deliveries import Deliveries
+from tillhouse.sources.lakehouse import Lakehouse
 
 
 def ingest_sources(
@@ -37,67 +30,6 @@ def ingest_sources(
     return {source.name: outcome for source, outcome in zip(sources, written)}
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER) -> DataFrame:
-    """Fill the four ledgers in two loads, and count what each holds of each delivery."""
-    lake = Lakehouse.scratch(spark)
-    for cutoff in (pause_at, None):
-        ingest_sources(lake, from_folder(spark, data_dir), cutoff)
-
-    def identities(source: Source) -> DataFrame:
-        no_key = F.col(source.key).isNull().alias("no_key")
-        name = F.lit(source.name).alias("table_name")
-        return lake.ledger(source).read().select(name, BRONZE_TS, RECORD_ID, no_key)
-
-    return (
-        union_all([identities(source) for source in DAILY_SOURCES])
-        .groupBy("table_name", BRONZE_TS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(RECORD_ID).alias("record_count"),
-            F.count_if("no_key").alias("null_key_rows"),
-        )
-    )
-
-
-LEDGER_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{source.name}' AS table_name, batch_ts AS bronze_ingestion_ts, count(*) AS row_count,
-       count(DISTINCT record_id) AS record_count, count(*) - count({source.key}) AS null_key_rows
-FROM {source.name} GROUP BY batch_ts"""
-    for source in DAILY_SOURCES
-)
-
-
-def bronze_pointer_repair(spark: SparkSession, data_dir: str, pause_at: date = OCTOBER) -> DataFrame:
-    """Lose the sales ledger's catalog entry between two loads, and read the ledger by name.
-
-    The second load needs no special handling: opening a table always checks its files and its
-    entry separately, and restores the entry from the files.
-    """
-    lake, deliveries = Lakehouse.scratch(spark), from_folder(spark, data_dir)
-    ingest_sources(lake, deliveries, pause_at, [SALES])
-    entry = lake.ledger(SALES).table.entry
-    entry.drop()
-    ingest_sources(lake, deliveries, None, [SALES])
-    return spark.table(entry.full_name).select(*SALES_LEDGER_COLUMNS)
-
-
-SALES_LEDGER_SQL = f"""
-SELECT record_id, {sql.SALES_COLUMNS}, batch_ts AS bronze_ingestion_ts FROM store_sales"""
-
-
-def delivery_log(lake: Lakehouse, source: Source) -> Table:
-    return lake.table(BRONZE, f"{source.name}_deliveries")
-
-
-def log_deliveries(log: Table, extract: Extractor) -> bool:
-    """Add the size of each delivery past the log's watermark. Returns whether there was any."""
-    fresh = extract(log.watermark)
-    if fresh.through == log.watermark:
-        return False
-    log.upsert(fresh.rows.groupBy(BATCH_TS).count(), [BATCH_TS], progress=consumed_through(fresh.through))
-    return True
-
-
 def pending_extract(source: Source, records: DataFrame, watermark: datetime) -> DataFrame:
     """One row that describes what a target with this watermark has yet to consume."""
     pending = past(records, watermark).agg(
@@ -106,31 +38,3 @@ def pending_extract(source: Source, records: DataFrame, watermark: datetime) ->
         F.coalesce(F.max(BATCH_TS), moment(watermark)).alias("next_watermark"),
     )
     return pending.select(F.lit(source.name).alias("table_name"), moment(watermark).alias("watermark"), "*")
-
-
-def incremental_extract(
-    spark: SparkSession,
-    data_dir: str,
-    pause_at: date = DECEMBER,
-    loaded: Sequence[Source] = (SALES, CUSTOMERS, ITEMS),
-) -> DataFrame:
-    """Log the deliveries of some sources up to a cut-off, then show each stored watermark and what lies past it."""
-    lake = Lakehouse.scratch(spark)
-
-    def pending(source: Source) -> DataFrame:
-        records = read_declared(spark, data_dir, source)
-        if source in loaded:
-            log_deliveries(delivery_log(lake, source), extractor(before(records, pause_at)))
-        return pending_extract(source, records, delivery_log(lake, source).watermark)
-
-    return union_all(side_by_side(spark, [partial(pending, source) for source in DAILY_SOURCES]))
-
-
-PENDING_EXTRACTS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{source.name}' AS table_name, watermark, count(batch_ts) AS pending_rows,
-       count(DISTINCT batch_ts) AS pending_deliveries, coalesce(max(batch_ts), watermark) AS next_watermark
-FROM (SELECT coalesce(max(batch_ts), TIMESTAMP '1900-01-01') AS watermark FROM {source.name}
-      WHERE batch_ts < '2024-12-01' AND '{source.name}' <> 'date_dim')
-LEFT JOIN {source.name} ON batch_ts > watermark GROUP BY watermark"""
-    for source in DAILY_SOURCES
-)

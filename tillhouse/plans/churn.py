@@ -2,17 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import AS_OF, CHURN_DAYS, DECEMBER
+from tillhouse.defaults import CHURN_DAYS
 from tillhouse.operators.changes import SIGN, net_change
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
-from tillhouse.plans.sales import build_core_fact
 from tillhouse.schema import CALENDAR, CUSTOMERS, SALE_DATE_KEY, SALES
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
-from tillhouse.sources.retail import Retail, StoredRetail, open_retail
+from tillhouse.sources.retail import Retail, StoredRetail
 from tillhouse.sources.table import Table
 from tillhouse.star import ON_DATE
 
@@ -52,7 +50,7 @@ def last_order_dates(orders: DataFrame) -> DataFrame:
 
 def churned_customers(retail: Retail, as_of: date, days: int = CHURN_DAYS) -> DataFrame:
     """Known customers without any order, or without one in the `days` before `as_of`."""
-    orders = with_order_date(retail.lines(), retail.history(CALENDAR, ["d_date"]))
+    orders = with_order_date(retail.visits(), retail.history(CALENDAR, ["d_date"]))
     customers = retail.current(CUSTOMERS).select(
         F.col("c_customer_sk").alias("customer_id"),
         F.col("c_first_name").alias("first_name"),
@@ -79,26 +77,6 @@ def publish_churn(lake: Lakehouse, as_of: date) -> bool:
     return True
 
 
-def gold_customer_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Publish the churn mart for a day and return it as stored."""
-    mart = churn_mart(Lakehouse.scratch(spark))
-    mart.overwrite(churned_customers(open_retail(spark, data_dir), as_of))
-    return spark.table(mart.name)
-
-
-LAST_PURCHASE_SQL = f"""
-SELECT ss_customer_sk AS customer_id, max(d_date) AS last_order_date
-FROM {sql.lines_of()} JOIN {sql.counted_of(CALENDAR)} ON ss_sold_date_sk = d_date_sk
-WHERE d_date IS NOT NULL GROUP BY ALL"""
-
-CUSTOMER_CHURN_SQL = f"""
-SELECT c_customer_sk AS customer_id, c_first_name AS first_name, c_last_name AS last_name,
-       c_email_address AS email, last_order_date,
-       if(last_order_date IS NULL, 'Never Ordered', 'Churned (>120 Days)') AS churn_status
-FROM {sql.latest_of(CUSTOMERS)} LEFT JOIN ({LAST_PURCHASE_SQL}) p ON c_customer_sk = p.customer_id
-WHERE coalesce(DATE '2025-01-01' - last_order_date >= 120, true)"""
-
-
 def update_last_purchases(table: Table, fact: Table, calendar_history: DataFrame) -> bool:
     """Bring a table of last order dates up to date with the fact, for an unchanged calendar.
 
@@ -130,13 +108,3 @@ def update_last_purchases(table: Table, fact: Table, calendar_history: DataFrame
     recomputed = last_order_dates(union_all(candidates))
     table.apply(net_change(stored, recomputed, ["customer_id"]), ["customer_id"], progress, defer=True)
     return True
-
-
-def last_purchase_incremental(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER) -> DataFrame:
-    """Store last order dates from the deliveries before `pause_at`, update them, and return them."""
-    lake = Lakehouse.scratch(spark)
-    table = lake.table(GOLD, "customer_last_purchase")
-    calendar_history = Retail(spark, data_dir).history(CALENDAR, ["d_date"])
-    for cutoff in (pause_at, None):
-        update_last_purchases(table, build_core_fact(lake, data_dir, cutoff), calendar_history)
-    return table.read()

@@ -1,32 +1,22 @@
 """The daily job: deliveries to bronze, bronze to silver, silver to gold."""
 
-from contextlib import suppress
-from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import AS_OF, DECEMBER
 from tillhouse.functions.measures import money_sum
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.bronze import ingest_sources
-from tillhouse.plans.churn import CUSTOMER_CHURN, CUSTOMER_CHURN_SQL, publish_churn
+from tillhouse.plans.churn import CUSTOMER_CHURN, publish_churn
 from tillhouse.plans.dimensions import dimension_history, load_dimension
-from tillhouse.plans.monthly_sales import (
-    BOOKED_MONTHLY_SALES_SQL,
-    MART_COLUMNS,
-    MONTHLY_SALES,
-    monthly_sales_mart,
-    update_monthly_sales,
-)
+from tillhouse.plans.monthly_sales import MONTHLY_SALES, update_monthly_sales
 from tillhouse.plans.sales import load_sales, sales_fact
-from tillhouse.schema import DAILY_SOURCES, DIMENSIONS, ITEMS, SALES, Source
+from tillhouse.schema import DAILY_SOURCES, SALES, Source
 from tillhouse.session import side_by_side
-from tillhouse.sources.deliveries import Deliveries, from_folder
+from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 
 DAILY_TABLES = (
@@ -88,56 +78,3 @@ def control_totals(lake: Lakehouse) -> DataFrame:
         return row.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
 
     return union_all([totals(layer, name) for layer, name in DAILY_TABLES])
-
-
-def daily_batch_run(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER, as_of: date = AS_OF) -> DataFrame:
-    """Run the daily job up to `pause_at` and then on the rest; return the tables' control totals."""
-    lake, deliveries = Lakehouse.scratch(spark), from_folder(spark, data_dir)
-    run_daily(lake, deliveries, as_of=pause_at, cutoff=pause_at)
-    run_daily(lake, deliveries, as_of)
-    return control_totals(lake)
-
-
-CONTROL_TOTALS_SQL = "\nUNION ALL\n".join(
-    [
-        f"""SELECT 'bronze' AS layer, 'store_sales' AS table_name, count(*) AS row_count,
-       {sql.QUANTITY} AS total_quantity, {sql.REVENUE} AS total_revenue FROM store_sales""",
-        f"SELECT 'silver', 'store_sales', count(*), {sql.QUANTITY}, {sql.REVENUE} FROM {sql.lines_of()}",
-        *(f"SELECT 'bronze', '{d.name}', count(*), NULL, NULL FROM {d.name}" for d in DIMENSIONS),
-        *(f"SELECT 'silver', '{d.name}', count(*), NULL, NULL FROM {sql.versions_of(d)}" for d in DIMENSIONS),
-        f"""SELECT 'gold', 'executive_monthly_sales', count(*), sum(total_quantity_sold)::BIGINT,
-       sum(total_revenue)::DECIMAL(17,2) FROM ({BOOKED_MONTHLY_SALES_SQL})""",
-        f"SELECT 'gold', 'customer_churn_120_days', count(*), NULL, NULL FROM ({CUSTOMER_CHURN_SQL})",
-    ]
-)
-
-
-class RunStopped(Exception):
-    """A run was stopped on purpose."""
-
-
-def stopping_at(lake: Lakehouse, step: str, layer: str, name: str) -> Lakehouse:
-    """The same lakehouse, but a job stops when the named table reaches `step`. For recovery drills."""
-
-    def stop(reached: str, table: str) -> None:
-        if (reached, table) == (step, f"{lake.prefix}{layer}.{name}"):
-            raise RunStopped(f"{table} {step}")
-
-    return replace(lake, listener=stop)
-
-
-def daily_batch_restart(
-    spark: SparkSession, data_dir: str, pause_at: date = DECEMBER, as_of: date = AS_OF
-) -> DataFrame:
-    """A recovery drill: stop the second run in bronze and again in gold, resume, return the mart.
-
-    Both stops come when a table's new files are written but not yet recorded. The first leaves
-    the other ledgers appended; the second leaves silver ahead of the sales mart.
-    """
-    lake, deliveries = Lakehouse.scratch(spark), from_folder(spark, data_dir)
-    run_daily(lake, deliveries, as_of=pause_at, cutoff=pause_at)
-    for layer, name in ((BRONZE, ITEMS.name), (GOLD, MONTHLY_SALES)):
-        with suppress(RunStopped):
-            run_daily(stopping_at(lake, "written", layer, name), deliveries, as_of)
-    run_daily(lake, deliveries, as_of)
-    return spark.table(monthly_sales_mart(lake).name).select(*MART_COLUMNS)

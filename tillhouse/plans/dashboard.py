@@ -4,21 +4,16 @@ They are derived from the two marts and the active customers, never from the fac
 partitions of one small table so that all charts switch to a new day together.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import AS_OF, CHURN_DAYS
+from tillhouse.defaults import CHURN_DAYS
 from tillhouse.functions.measures import money_sum_or_zero, ratio
 from tillhouse.functions.times import month_start
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.churn import ACTIVE, CUSTOMER_CHURN_SQL, churn_mart
-from tillhouse.plans.daily import run_daily
-from tillhouse.plans.monthly_sales import BOOKED_MONTHLY_SALES_SQL, monthly_sales_mart
+from tillhouse.plans.churn import ACTIVE, churn_mart
+from tillhouse.plans.monthly_sales import monthly_sales_mart
 from tillhouse.schema import CUSTOMERS
-from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
 from tillhouse.sources.retail import StoredRetail
 from tillhouse.sources.table import Table
@@ -59,32 +54,3 @@ def refresh_dashboard(lake: Lakehouse) -> Table:
         customers = StoredRetail.of(lake).current(CUSTOMERS)
         table.overwrite(dashboard_data_sets(sales.read(), churn.read(), customers), progress)
     return table
-
-
-def executive_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Run the daily job, refresh the dashboard's data sets, and return them."""
-    lake = Lakehouse.scratch(spark)
-    run_daily(lake, from_folder(spark, data_dir), as_of)
-    return refresh_dashboard(lake).read()
-
-
-DASHBOARD_SQL = f"""
-WITH sales AS ({BOOKED_MONTHLY_SALES_SQL}), churn AS ({CUSTOMER_CHURN_SQL}),
-points AS (
-    SELECT 'revenue_by_month' AS data_set, try(make_date(sales_year, sales_month, 1)) AS month,
-           NULL::VARCHAR AS label, sum(total_quantity_sold)::BIGINT AS units,
-           coalesce(sum(total_revenue), 0)::DECIMAL(17,2) AS revenue, NULL::BIGINT AS customers
-    FROM sales GROUP BY 2
-    UNION ALL
-    SELECT 'revenue_by_category', NULL, product_category, sum(total_quantity_sold)::BIGINT,
-           coalesce(sum(total_revenue), 0)::DECIMAL(17,2), NULL
-    FROM sales GROUP BY 3
-    UNION ALL
-    SELECT 'customers_by_status', NULL, coalesce(churn_status, 'Active'), NULL, NULL, count(*)
-    FROM {sql.latest_of(CUSTOMERS)} LEFT JOIN churn ON c_customer_sk = customer_id GROUP BY 3
-    UNION ALL
-    SELECT 'churn_by_month', date_trunc('month', last_order_date + 120)::DATE, NULL, NULL, NULL, count(*)
-    FROM churn WHERE last_order_date IS NOT NULL GROUP BY 2)
-SELECT *, coalesce(revenue, customers)::DOUBLE
-          / nullif(sum(coalesce(revenue, customers)) OVER (PARTITION BY data_set), 0)::DOUBLE AS share
-FROM points"""

@@ -1,25 +1,18 @@
 """Silver: type 2 histories of customers, items and the calendar."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import OCTOBER
 from tillhouse.functions.times import moment, month_start, utc_now
 from tillhouse.operators.changes import net_change
-from tillhouse.operators.history import VALIDITY, build_history, history_changes
-from tillhouse.operators.joins import having_match, union_all
+from tillhouse.operators.history import build_history, history_changes
+from tillhouse.operators.joins import having_match
 from tillhouse.operators.quality import enforce
-from tillhouse.operators.watermark import Extractor, before, extractor
-from tillhouse.schema import BATCH_TS, BRONZE_TS, CLOSED_MONTH, DIMENSIONS, RECORD_ID, SILVER_TS, Source
-from tillhouse.session import side_by_side
-from tillhouse.sources.deliveries import from_folder
+from tillhouse.operators.watermark import Extractor
+from tillhouse.schema import BATCH_TS, BRONZE_TS, CLOSED_MONTH, RECORD_ID, SILVER_TS, Source
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
-from tillhouse.sources.ledger import stamped
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress, consumed_through
 
@@ -73,38 +66,6 @@ def rework_keys(
     history.apply(_for_storage(net_change(stored, rebuilt, version_key)), version_key, progress, defer)
 
 
-def load_dimension_from_folder(lake: Lakehouse, data_dir: str, dimension: Source, cutoff: date | None = None) -> bool:
-    records = stamped(before(from_folder(lake.spark, data_dir)(dimension), cutoff))
-    return load_dimension(dimension_history(lake, dimension), dimension.key, extractor(records))
-
-
-def silver_dimensions_load(
-    spark: SparkSession,
-    data_dir: str,
-    pause_at: date = OCTOBER,
-    dimensions: Sequence[Source] = DIMENSIONS,
-) -> DataFrame:
-    """Build the histories in two loads, and list the versions that they hold."""
-    lake = Lakehouse.scratch(spark)
-    for cutoff in (pause_at, None):
-        load = partial(load_dimension_from_folder, lake, data_dir, cutoff=cutoff)
-        side_by_side(spark, [partial(load, dimension) for dimension in dimensions])
-
-    def versions(dimension: Source) -> DataFrame:
-        name, key = F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("dim_key")
-        return lake.stored(SILVER, dimension.name).read().select(name, key, RECORD_ID, *VALIDITY)
-
-    return union_all([versions(dimension) for dimension in dimensions])
-
-
-DIMENSION_VERSIONS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{dimension.name}' AS dimension, {dimension.key} AS dim_key, record_id,
-       valid_from, valid_to, is_active
-FROM {sql.versions_of(dimension)}"""
-    for dimension in DIMENSIONS
-)
-
-
 def _tracked(records: DataFrame, key: str) -> list[str]:
     return [name for name in records.columns if name not in (key, RECORD_ID, BATCH_TS, BRONZE_TS)]
 

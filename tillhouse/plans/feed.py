@@ -2,18 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import SIGN, upsert_changes
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.changes import upsert_changes
 from tillhouse.operators.quality import FAILED_COLUMNS, convert
 from tillhouse.operators.watermark import extractor
-from tillhouse.plans.sales import FEED_WATERMARK, build_fact, sales_fact
-from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, LINE_KEY, RECORD_ID, SALES, SALES_FEED, SILVER_TS
-from tillhouse.sources.deliveries import over_all_cores, read_declared
+from tillhouse.plans.sales import FEED_WATERMARK, sales_fact
+from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, LINE_KEY, RECORD_ID, SALES, SILVER_TS
+from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.scratch import materialize
@@ -63,46 +61,3 @@ def load_feed(lake: Lakehouse, feed: DataFrame, strict: bool = False, run_ts: da
     changes = upsert_changes(fact.read(), lines, LINE_KEY)
     fact.apply(changes, LINE_KEY, consumed_through(fresh.through, FEED_WATERMARK), defer=True)
     return True
-
-
-def sales_feed_enforce_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Convert the whole feed, naming for each row the values that do not fit."""
-    typed = type_feed(Lakehouse.scratch(spark), read_declared(spark, data_dir, SALES_FEED), strict)
-    return typed.select(RECORD_ID, *LINE_CORE, FAILED_COLUMNS, "accepted")
-
-
-def _parsed_sql(name: str, kind: str) -> str:
-    text = f"trim({name}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
-    pattern = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?" if "decimal" in kind else "[0-9]+"
-    return f"if(regexp_full_match({text}, '[+-]?{pattern}'), try_cast({text} AS {kind}), NULL) AS {name}"
-
-
-_FAILURES_SQL = sql.listed(f"if(f.{n} IS NOT NULL AND t.{n} IS NULL, '{n}', NULL)" for n in FEED_TYPES)
-
-TYPED_FEED_SQL = f"""
-SELECT t.*, nullif(concat_ws(',', {_FAILURES_SQL}), '') AS failed_columns, failed_columns IS NULL AS accepted
-FROM (SELECT record_id, {sql.listed(_parsed_sql(*field) for field in FEED_TYPES.items())} FROM sales_feed) t
-JOIN sales_feed f USING (record_id)"""
-
-
-def sales_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact, merge the feed into it, and return it with what happened to each line."""
-    lake = Lakehouse.scratch(spark)
-    before_feed = build_fact(lake, data_dir).current.number
-    load_feed(lake, read_declared(spark, data_dir, SALES_FEED))
-    fact = sales_fact(lake)
-    lines, changes = fact.read().select(*LINE_CORE), fact.changes_since(before_feed)
-    if changes is None:
-        return lines.withColumn("merge_action", F.lit("kept"))
-    action = F.when(F.min(SIGN) < 0, "updated").otherwise("inserted").alias("merge_action")
-    return lookup(lines, changes.groupBy(*LINE_KEY).agg(action), LINE_KEY, "left").fillna({"merge_action": "kept"})
-
-
-MERGED_FACT_SQL = f"""
-WITH typed AS (SELECT t.*, batch_ts FROM ({TYPED_FEED_SQL}) t JOIN sales_feed USING (record_id)),
-     feed AS {sql.lines_of("accepted", table="typed")},
-     fact AS {sql.lines_of()}
-SELECT {sql.listed(LINE_CORE, "s.")}, if(t.record_id IS NULL, 'inserted', 'updated') AS merge_action
-FROM feed s LEFT JOIN fact t ON {sql.same_line("s", "t")}
-UNION ALL
-SELECT {sql.CORE_COLUMNS}, 'kept' FROM fact t ANTI JOIN feed s ON {sql.same_line("s", "t")}"""

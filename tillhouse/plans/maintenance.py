@@ -7,21 +7,15 @@ from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.functions.measures import money_sum
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
-from tillhouse.plans.sales import build_fact
-from tillhouse.schema import BATCH_TS, RECORD_ID, SALES
-from tillhouse.sources.deliveries import from_folder
+from tillhouse.schema import SALES
 from tillhouse.sources.files import Usage
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import SEGMENT, segment_end
-from tillhouse.sources.retail import open_retail
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Partition
 
@@ -89,16 +83,6 @@ def cluster_table(table: Table, columns: Sequence[str], target_bytes: int = TARG
     return len(due)
 
 
-def weekly_zorder_maintenance(spark: SparkSession, data_dir: str, columns: Sequence[str] = LOOKUP_COLUMNS) -> DataFrame:
-    """Store the fact, cluster it, and return it as read by its name afterwards."""
-    fact = build_fact(Lakehouse.scratch(spark), data_dir)
-    cluster_table(fact, columns)
-    return spark.table(fact.name).select(RECORD_ID, *SALES.columns)
-
-
-SALE_LINES_SQL = f"SELECT record_id, {sql.SALES_COLUMNS} FROM {sql.lines_of()}"
-
-
 def lay_out_in_files(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """Add `file_no`: cut the Z-order of `columns` into equally full files, one task for each."""
     numbered = with_quantile_cells(with_z_value(rows, columns), {"file_no": F.col(Z_VALUE)}, files)
@@ -112,17 +96,6 @@ def file_ranges(laid_out: DataFrame, columns: Sequence[str]) -> DataFrame:
     return laid_out.groupBy("file_no").agg(F.count("*").alias("row_count"), *ranges)
 
 
-def zorder_file_layout(spark: SparkSession, data_dir: str, files: int = 64) -> DataFrame:
-    """Store the lines for lookups by item or customer across all dates, and say where each went."""
-    lake = Lakehouse.scratch(spark)
-    lines = materialize(open_retail(spark, data_dir).lines())
-    table = lake.table(SILVER, "store_sales_lookup")
-    table.overwrite(lay_out_in_files(lines, LOOKUP_COLUMNS, files))
-    stored = table.read()
-    lake.table(SILVER, "store_sales_lookup_ranges").overwrite(file_ranges(stored, LOOKUP_COLUMNS))
-    return stored.select("ss_item_sk", "ss_ticket_number", "ss_customer_sk", "file_no")
-
-
 def compact_ledger(table: Table, target_bytes: int = LEDGER_FILE_BYTES) -> Compaction:
     """Merge a ledger's small files towards the target size, and leave well-sized ones alone."""
     usage = table.partition_usage()
@@ -139,10 +112,10 @@ def compact_ledger(table: Table, target_bytes: int = LEDGER_FILE_BYTES) -> Compa
         tasks += files
     segments = {segment for group in groups for segment in group}
     # Rows are dealt out by position rather than by content: a ledger may hold any number of copies.
-    rows = table.read(partitions=segments).withColumn("_lot", F.hash("_metadata.file_name", "_metadata.row_index"))
+    rows = table.read(partitions=segments).withColumn("_lot", F.col("_metadata.row_index"))
     schema = f"{SEGMENT} string, _merged string, _first_task int, _files int"
     rows = lookup(rows, table.spark.createDataFrame(pa.Table.from_pylist(moves), schema), SEGMENT)
-    task = F.col("_first_task") + F.pmod("_lot", "_files")
+    task = F.col("_first_task") + F.pmod("_lot", "_files").cast("int")
     merged = rows.withColumn(SEGMENT, F.col("_merged")).repartitionById(tasks, task)
     table.reorganize(segments, merged.select(*table.current.columns), "compacted")
     outcome = Compaction(files_before, sum(segment.files for segment in table.partition_usage().values()))
@@ -170,26 +143,3 @@ def plan_compaction(usage: Mapping[Partition, Usage], target_bytes: int) -> list
         return files > 1 and 2 * size <= files * target_bytes
 
     return [group for group, size in zip(groups, sizes) if is_worthwhile(group, size)]
-
-
-def small_file_compaction(spark: SparkSession, data_dir: str, target_bytes: int = LEDGER_FILE_BYTES) -> DataFrame:
-    """Store the sales ledger with separate files per delivery, compact it, and total each delivery."""
-    ledger = Lakehouse.scratch(spark).ledger(SALES)
-    ledger.ingest_each_delivery(from_folder(spark, data_dir)(SALES))
-    compact_ledger(ledger.table, target_bytes)
-    return (
-        ledger.read()
-        .groupBy(BATCH_TS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(RECORD_ID).alias("record_count"),
-            F.sum("ss_quantity").alias("total_quantity"),
-            money_sum("ss_net_paid").alias("total_net_paid"),
-        )
-    )
-
-
-DELIVERY_TOTALS_SQL = f"""
-SELECT batch_ts, count(*) AS row_count, count(DISTINCT record_id) AS record_count,
-       {sql.QUANTITY} AS total_quantity, {sql.REVENUE} AS total_net_paid
-FROM store_sales GROUP BY batch_ts"""

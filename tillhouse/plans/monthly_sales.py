@@ -5,26 +5,21 @@ item's current category. `update_monthly_sales` books each line once, under the
 when it was delivered, and afterwards only merges in what has changed.
 """
 
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import OCTOBER
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.times import moment, utc_now
 from tillhouse.operators.changes import SIGN, added, net_change, signed, total_changes
 from tillhouse.operators.history import VALIDITY, lookup_as_of
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.watermark import through
-from tillhouse.plans.dimensions import load_dimension_from_folder
-from tillhouse.plans.sales import build_core_fact, delivered_through
+from tillhouse.plans.sales import delivered_through
 from tillhouse.schema import BATCH_TS, CALENDAR, GOLD_TS, ITEMS, SALE_DATE_KEY, SALES
-from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
-from tillhouse.sources.retail import Retail, StoredRetail, open_retail
+from tillhouse.sources.retail import Retail, StoredRetail
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress, consumed_through
 from tillhouse.star import (
@@ -127,40 +122,6 @@ def mart_drift(lake: Lakehouse) -> DataFrame:
     return net_change(stored, booked_totals(StoredRetail.of(lake)), MONTH_AND_CATEGORY)
 
 
-def gold_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart in full, under current categories, and return it as stored."""
-    mart = monthly_sales_mart(Lakehouse.scratch(spark))
-    rebuild_monthly_sales(mart, open_retail(spark, data_dir))
-    return spark.table(mart.name).select(*MART_COLUMNS)
-
-
-MONTHLY_SALES_SQL = f"""
-WITH {sql.STAR}
-SELECT sales_year, sales_month, product_category,
-       {sql.QUANTITY} AS total_quantity_sold, {sql.REVENUE} AS total_revenue
-FROM mart_lines GROUP BY ALL"""
-
-
-def gold_monthly_sales_incremental(spark: SparkSession, data_dir: str, pause_at: date = OCTOBER) -> DataFrame:
-    """Build the mart from the deliveries before `pause_at`, merge in the rest, and return it."""
-    lake = Lakehouse.scratch(spark)
-    for cutoff in (pause_at, None):
-        load = partial(load_dimension_from_folder, lake, data_dir, cutoff=cutoff)
-        loads = [partial(build_core_fact, lake, data_dir, cutoff), partial(load, CALENDAR), partial(load, ITEMS)]
-        side_by_side(spark, loads)
-        update_monthly_sales(lake)
-    return monthly_sales_mart(lake).read().select(*MART_COLUMNS)
-
-
-BOOKED_MONTHLY_SALES_SQL = f"""
-SELECT d_year AS sales_year, d_moy AS sales_month, i_category AS product_category,
-       {sql.QUANTITY} AS total_quantity_sold, {sql.REVENUE} AS total_revenue
-FROM {sql.lines_of()} l
-ASOF JOIN {sql.in_force_of(CALENDAR)} d ON ss_sold_date_sk = d_date_sk AND l.batch_ts >= d.since
-ASOF JOIN {sql.in_force_of(ITEMS)} i ON ss_item_sk = i_item_sk AND l.batch_ts >= i.since
-GROUP BY ALL"""
-
-
 def _reach_back_to(edits: list[DataFrame], booked_through: datetime) -> bool:
     """Whether the changes of some histories take effect at a time for which lines are already booked.
 

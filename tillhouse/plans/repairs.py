@@ -3,36 +3,20 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import NOVEMBER, OCTOBER, SEPTEMBER
 from tillhouse.functions.measures import money_sum
 from tillhouse.functions.times import moment, utc_now
 from tillhouse.operators.changes import if_different
-from tillhouse.operators.history import VALIDITY
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
-from tillhouse.operators.watermark import before, extractor, through
+from tillhouse.operators.watermark import through
 from tillhouse.plans.daily import load_silver
 from tillhouse.plans.dimensions import dimension_history, rework_keys
-from tillhouse.plans.sales import build_fact, load_sales, merge_sales, sales_fact, typed_sales
-from tillhouse.schema import (
-    BATCH_TS,
-    CALENDAR,
-    CUSTOMERS,
-    LINE_CORE,
-    LINE_KEY,
-    RECORD_ID,
-    SALE_DATE_KEY,
-    SALES,
-    SILVER_TS,
-    Source,
-)
-from tillhouse.sources.deliveries import from_folder
+from tillhouse.plans.sales import merge_sales, sales_fact, typed_sales
+from tillhouse.schema import BATCH_TS, LINE_KEY, SALE_DATE_KEY, SALES, SILVER_TS, Source
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.ledger import stamped
-from tillhouse.sources.retail import Retail
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.star import sale_lines, valid_sales
@@ -49,7 +33,7 @@ def backfill_dates(fact: Table, ledger_rows: DataFrame, date_keys: Sequence[int]
 
     A line whose date was corrected moves, into or out of those dates. Only partitions that lose
     or receive a line are rewritten: at once, or together with the merges that are already waiting.
-    The watermark stays where it is.
+    The watermark stays where it is. The ledger alone decides, so what the feed changed in these lines is undone.
     """
     in_scope = F.col(SALE_DATE_KEY).isin(list(date_keys))
     stored, records = fact.read(), valid_sales(typed_sales(ledger_rows))
@@ -63,30 +47,6 @@ def backfill_dates(fact: Table, ledger_rows: DataFrame, date_keys: Sequence[int]
     return touched.select(*LINE_KEY)
 
 
-def sales_partition_backfill(
-    spark: SparkSession, data_dir: str, pause_at: date = OCTOBER, month: date = SEPTEMBER
-) -> DataFrame:
-    """Load the fact up to `pause_at`, reprocess one month from all deliveries, and return the fact."""
-    fact = build_fact(Lakehouse.scratch(spark), data_dir, [pause_at])
-    date_keys = date_keys_of(Retail(spark, data_dir).current(CALENDAR), month)
-    touched = backfill_dates(fact, stamped(from_folder(spark, data_dir)(SALES)), date_keys)
-    lines = lookup(fact.read(), touched.withColumn("touched", F.lit(True)), LINE_KEY, "left")
-    return lines.select(RECORD_ID, *LINE_CORE, "touched").fillna({"touched": False})
-
-
-BACKFILLED_FACT_SQL = f"""
-WITH {sql.STAR},
-loaded AS {sql.lines_of("batch_ts < '2024-10-01'")},
-touched AS (
-    SELECT DISTINCT ss_item_sk, ss_ticket_number FROM (FROM loaded UNION ALL FROM lines)
-    WHERE ss_sold_date_sk IN (SELECT d_date_sk FROM calendar WHERE d_year = 2024 AND d_moy = 9))
-SELECT record_id, {sql.CORE_COLUMNS}, true AS touched
-FROM lines l SEMI JOIN touched t ON {sql.same_line("l", "t")}
-UNION ALL
-SELECT record_id, {sql.CORE_COLUMNS}, false
-FROM loaded l ANTI JOIN touched t ON {sql.same_line("l", "t")}"""
-
-
 def fact_versions(fact: Table) -> DataFrame:
     """The size, totals and watermark of every version of the fact, each read from storage."""
 
@@ -106,31 +66,6 @@ def fact_versions(fact: Table) -> DataFrame:
     return union_all([totals(number) for number in range(1, fact.current.number + 1)])
 
 
-def sales_version_restore(
-    spark: SparkSession, data_dir: str, pauses: Sequence[date] = (SEPTEMBER, NOVEMBER)
-) -> DataFrame:
-    """Publish one version of the fact per load, undo the last load, and describe every version."""
-    fact, records = sales_fact(Lakehouse.scratch(spark)), stamped(from_folder(spark, data_dir)(SALES))
-    for cutoff in (*pauses, None):
-        if not load_sales(fact, extractor(before(records, cutoff))):
-            # A load without new rows still gets its number.
-            fact.restore(fact.current.number)
-    fact.restore(len(pauses))
-    return fact_versions(fact)
-
-
-FACT_VERSIONS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT {number} AS version, count(*) AS line_count,
-       {sql.QUANTITY} AS total_quantity, {sql.REVENUE} AS total_revenue,
-       (SELECT coalesce(max(batch_ts), TIMESTAMP '1900-01-01') FROM store_sales WHERE {loaded}) AS watermark,
-       {number} = 4 AS is_current
-FROM {sql.lines_of(loaded)}"""
-    for number, loaded in enumerate(
-        ["batch_ts < '2024-09-01'", "batch_ts < '2024-11-01'", "true", "batch_ts < '2024-11-01'"], start=1
-    )
-)
-
-
 def missed_deliveries(records: DataFrame, ledger_rows: DataFrame, watermark: datetime) -> DataFrame:
     """The rows of the deliveries that a ledger lacks although its watermark has passed them."""
     overtaken = through(records, watermark)
@@ -155,21 +90,3 @@ def splice_late_deliveries(lake: Lakehouse, source: Source, records: DataFrame)
     else:
         rework_keys(dimension_history(lake, source), source.key, ledger.read().unionByName(stamped(late)), late)
     return ledger.append(late)
-
-
-def scd2_late_delivery(
-    spark: SparkSession, data_dir: str, late_from: date = SEPTEMBER, late_until: date = OCTOBER
-) -> DataFrame:
-    """Store the customer history without one period's deliveries, splice them in, and return it."""
-    lake, records = Lakehouse.scratch(spark), from_folder(spark, data_dir)(CUSTOMERS)
-    on_time = (F.col(BATCH_TS) < moment(late_from)) | (F.col(BATCH_TS) >= moment(late_until))
-    ledger = lake.ledger(CUSTOMERS)
-    ledger.ingest(records.where(on_time))
-    load_silver(lake, CUSTOMERS)
-    ledger.ingest(records)
-    splice_late_deliveries(lake, CUSTOMERS, records)
-    return dimension_history(lake, CUSTOMERS).read().select(*CUSTOMERS.columns, *VALIDITY)
-
-
-CUSTOMER_HISTORY_SQL = f"""
-SELECT {sql.listed(CUSTOMERS.columns)}, valid_from, valid_to, is_active FROM {sql.versions_of(CUSTOMERS)}"""

@@ -1,34 +1,17 @@
 """Silver: the sales fact, with one valid and current row per item and ticket."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import sql
-from tillhouse.defaults import DECEMBER, OCTOBER
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import SIGN, as_signed_rows, if_later
+from tillhouse.operators.changes import if_later
 from tillhouse.operators.joins import having_match, lookup
 from tillhouse.operators.quality import breaks, broken_rules, enforce
-from tillhouse.operators.watermark import Extractor, before, extractor
-from tillhouse.schema import (
-    BATCH_TS,
-    BRONZE_TS,
-    DELIVERY_ORDER,
-    LINE_CORE,
-    LINE_KEY,
-    RECORD_ID,
-    SALE_DATE_KEY,
-    SALES,
-    SALES_RULES,
-    SILVER_TS,
-)
-from tillhouse.sources.deliveries import from_folder, read_declared
+from tillhouse.operators.watermark import Extractor
+from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, LINE_KEY, SALE_DATE_KEY, SALES, SALES_RULES, SILVER_TS
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
-from tillhouse.sources.ledger import stamped
-from tillhouse.sources.retail import open_retail
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress, consumed_through, watermark_in
 from tillhouse.star import sale_lines, valid_sales
@@ -71,32 +54,6 @@ def load_sales(fact: Table, extract: Extractor, run_ts: datetime | None = None)
     return True
 
 
-def build_fact(lake: Lakehouse, data_dir: str, cutoffs: Sequence[date | None] = (None,)) -> Table:
-    """Load the fact straight from a folder of deliveries: one load per cut-off, None for the rest."""
-    fact, records = sales_fact(lake), stamped(from_folder(lake.spark, data_dir)(SALES))
-    for cutoff in cutoffs:
-        load_sales(fact, extractor(before(records, cutoff)))
-    return fact
-
-
-def build_core_fact(lake: Lakehouse, data_dir: str, cutoff: date | None) -> Table:
-    """One load of a fact that only feeds a mart, and so needs just the core columns and no date folders."""
-    records = read_declared(lake.spark, data_dir, SALES).select(*DELIVERY_ORDER, *LINE_CORE)
-    fact = lake.table(SILVER, SALES.name)
-    load_sales(fact, extractor(before(records, cutoff)))
-    return fact
-
-
-def silver_sales_load(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER) -> DataFrame:
-    """Create the fact from the deliveries before `pause_at`, upsert the rest, and return it."""
-    fact = build_fact(Lakehouse.scratch(spark), data_dir, (pause_at, None))
-    return fact.read().select(RECORD_ID, *SALES.columns, BRONZE_TS)
-
-
-SALES_FACT_SQL = f"""
-SELECT record_id, {sql.SALES_COLUMNS}, batch_ts AS bronze_ingestion_ts FROM {sql.lines_of()}"""
-
-
 def rejected_sales(records: DataFrame) -> DataFrame:
     """Each invalid record once, with its `reasons`, its `copies` and whether its line `has_valid_row`."""
     invalid = records.where(breaks(SALES_RULES))
@@ -115,46 +72,3 @@ def refresh_quarantine(lake: Lakehouse, records: DataFrame) -> Table:
     quarantine = lake.table(SILVER, "store_sales_quarantine")
     quarantine.overwrite(rejected_sales(records))
     return quarantine
-
-
-def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the quarantine from all deliveries, and list its records with their reasons."""
-    rejected = refresh_quarantine(Lakehouse.scratch(spark), open_retail(spark, data_dir).records(SALES)).read()
-    return rejected.select(RECORD_ID, BATCH_TS, "ss_item_sk", "ss_ticket_number", "reasons", "copies", "has_valid_row")
-
-
-QUARANTINE_SQL = f"""
-SELECT record_id, batch_ts, ss_item_sk, ss_ticket_number, reasons, copies,
-       EXISTS (SELECT 1 FROM store_sales v WHERE {sql.IS_VALID} AND {sql.same_line("v", "r")})
-           AS has_valid_row
-FROM (SELECT record_id, batch_ts, ss_item_sk, ss_ticket_number, count(*) AS copies,
-             concat_ws(',', if(ss_sold_date_sk IS NULL, 'null_date', NULL),
-                            if(ss_item_sk IS NULL, 'null_item', NULL),
-                            if(ss_customer_sk IS NULL, 'null_customer', NULL),
-                            if(ss_quantity > 0, NULL, 'bad_quantity'),
-                            if(ss_sales_price IS NULL, 'null_price', NULL)) AS reasons
-      FROM store_sales WHERE NOT {sql.IS_VALID} GROUP BY ALL) r"""
-
-
-def sales_net_change(spark: SparkSession, data_dir: str, since: date = OCTOBER) -> DataFrame:
-    """The signed lines that lead from the fact as it was before `since` to the fact as it is.
-
-    A consumer that keeps running totals adds sign times amount and stays exact. One aggregation
-    finds both states of each line, so there is nothing to join.
-    """
-    records = valid_sales(open_retail(spark, data_dir).records(SALES))
-    record = F.struct(*DELIVERY_ORDER, F.struct([name for name in LINE_CORE if name not in LINE_KEY]).alias("values"))
-    states = records.groupBy(*LINE_KEY).agg(
-        F.max(F.when(F.col(BATCH_TS) < moment(since), record))["values"].alias("old"),
-        F.max(record)["values"].alias("new"),
-    )
-    old, new = (F.when(F.col(state).isNotNull(), F.struct(*LINE_KEY, f"{state}.*")) for state in ("old", "new"))
-    return as_signed_rows(states.where("old IS DISTINCT FROM new"), old, new).select(*LINE_CORE, SIGN)
-
-
-NET_CHANGE_SQL = f"""
-WITH earlier AS (SELECT {sql.CORE_COLUMNS} FROM {sql.lines_of("batch_ts < '2024-10-01'")}),
-     later AS (SELECT {sql.CORE_COLUMNS} FROM {sql.lines_of()})
-SELECT *, -1 AS sign FROM (FROM earlier EXCEPT FROM later)
-UNION ALL
-SELECT *, 1 FROM (FROM later EXCEPT FROM earlier)"""

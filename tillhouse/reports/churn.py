@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import sql
-from tillhouse.defaults import AS_OF, CHURN_DAYS, OCTOBER
+from tillhouse.defaults import AS_OF, CHURN_DAYS, QUARTER_AGO
 from tillhouse.functions.measures import money_sum_or_zero, ratio
 from tillhouse.functions.times import month_start
 from tillhouse.operators.dedup import latest_per_key
@@ -97,7 +97,7 @@ FROM {_statuses_sql(day)}"""
 
 
 def churn_status_changes(
-    spark: SparkSession, data_dir: str, old_run: date = OCTOBER, new_run: date = AS_OF
+    spark: SparkSession, data_dir: str, old_run: date = QUARTER_AGO, new_run: date = AS_OF
 ) -> DataFrame:
     """Customers whose status differs between two runs, so that only differences go downstream."""
     statuses = past_statuses(open_retail(spark, data_dir), [old_run, new_run])
@@ -112,7 +112,7 @@ def churn_status_changes(
 STATUS_CHANGES_SQL = f"""
 SELECT customer_id, o.status AS old_status, n.status AS new_status,
        o.last_order_date AS old_last_order_date, n.last_order_date AS new_last_order_date
-FROM {_statuses_sql(AS_OF)} n LEFT JOIN {_statuses_sql(OCTOBER)} o USING (customer_id)
+FROM {_statuses_sql(AS_OF)} n LEFT JOIN {_statuses_sql(QUARTER_AGO)} o USING (customer_id)
 WHERE o.status IS DISTINCT FROM n.status"""
 
 

@@ -1,27 +1,35 @@
 """The quality of what the source systems deliver."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import sql
+from tillhouse.defaults import QUARTER_AGO
 from tillhouse.functions.measures import or_zero
+from tillhouse.functions.times import moment
+from tillhouse.operators.changes import SIGN, as_signed_rows
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import having_match, lookup, union_all
 from tillhouse.operators.quality import breaks
 from tillhouse.operators.ranking import along_calendar, cumulative_histogram, exact_quantile
+from tillhouse.plans.receipts import observed_fields
 from tillhouse.schema import (
     BATCH_TS,
     CALENDAR,
     DAILY_SOURCES,
     DELIVERY_ORDER,
+    LINE_CORE,
     LINE_KEY,
+    RECEIPTS,
     RECORD_ID,
     SALE_DATE_KEY,
     SALES,
     SALES_RULES,
 )
+from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.retail import open_retail
 from tillhouse.star import valid_sales, with_day
 
@@ -240,3 +248,33 @@ SELECT ss_item_sk, ss_ticket_number, ss_sales_price, median_price,
        if(ss_sales_price > median_price, 'high', 'low') AS direction
 FROM lines JOIN medians USING (ss_item_sk)
 WHERE median_price > 0 AND ss_sales_price NOT BETWEEN median_price * 0.1 AND median_price * 10"""
+
+
+def sales_net_change(spark: SparkSession, data_dir: str, since: date = QUARTER_AGO) -> DataFrame:
+    """The signed lines that lead from the fact as it was before `since` to the fact as it is.
+
+    A consumer that keeps running totals adds sign times amount and stays exact. One aggregation
+    finds both states of each line, so there is nothing to join.
+    """
+    records = valid_sales(open_retail(spark, data_dir).records(SALES))
+    record = F.struct(*DELIVERY_ORDER, F.struct([name for name in LINE_CORE if name not in LINE_KEY]).alias("values"))
+    states = records.groupBy(*LINE_KEY).agg(
+        F.max(F.when(F.col(BATCH_TS) < moment(since), record))["values"].alias("old"),
+        F.max(record)["values"].alias("new"),
+    )
+    lines = {state: F.when(F.col(state).isNotNull(), F.struct(*LINE_KEY, f"{state}.*")) for state in ("old", "new")}
+    changed = states.where("old IS DISTINCT FROM new").withColumns(lines)
+    return as_signed_rows(changed, "old", "new").select(*LINE_CORE, SIGN)
+
+
+NET_CHANGE_SQL = f"""
+WITH earlier AS (SELECT {sql.CORE_COLUMNS} FROM {sql.lines_of("batch_ts < '2024-10-01'")}),
+     later AS (SELECT {sql.CORE_COLUMNS} FROM {sql.lines_of()})
+SELECT *, -1 AS sign FROM (FROM earlier EXCEPT FROM later)
+UNION ALL
+SELECT *, 1 FROM (FROM later EXCEPT FROM earlier)"""
+
+
+def receipt_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show fields and types that tills send but the schema does not declare, before they matter."""
+    return observed_fields(over_all_cores(open_retail(spark, data_dir).records(RECEIPTS)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import sql
-from tillhouse.defaults import OCTOBER
+from tillhouse.defaults import QUARTER_AGO
 from tillhouse.functions.times import moment
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.history import VALIDITY, lookup_as_of, snapshot_history, with_previous
@@ -33,7 +33,7 @@ SELECT {sql.listed(CUSTOMERS.columns)}, valid_from,
 FROM {sql.versions_of(CUSTOMERS)} QUALIFY is_active"""
 
 
-def scd2_staged_changes(spark: SparkSession, data_dir: str, since: date = OCTOBER) -> DataFrame:
+def scd2_staged_changes(spark: SparkSession, data_dir: str, since: date = QUARTER_AGO) -> DataFrame:
     """The closes and inserts that one catch-up run from `since` on would apply to the customers.
 
     A 'close' carries the key in `merge_key` and an 'insert' carries null, which is the form that a

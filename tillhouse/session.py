@@ -51,6 +51,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         # A few megabytes may fan out into hundreds of date folders: keep every core writing.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # The JVM leaves a longer method uncompiled, which is slower than not fusing its operators.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # List partition folders with one task per core, not one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
     }

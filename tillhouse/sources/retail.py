@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum_or_zero
+from tillhouse.operators.changes import SIGN
 from tillhouse.operators.history import VALIDITY, build_history
-from tillhouse.schema import CALENDAR, CLOSED_MONTH, DELIVERY_ORDER, ITEMS, LINE_KEY, RECORD_ID, SALES, Source
+from tillhouse.schema import (
+    CALENDAR,
+    CLOSED_MONTH,
+    DELIVERY_ORDER,
+    ITEMS,
+    LINE_KEY,
+    RECORD_ID,
+    SALE_DATE_KEY,
+    SALES,
+    Source,
+)
 from tillhouse.session import prepare
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.table import Table
 from tillhouse.star import current_rows, sale_lines, valid_sales, with_category, with_day, with_month
 
 
@@ -34,6 +46,10 @@ class Retail:
         """The ticket and item of every line. Unlike `lines`, this need not find the latest record."""
         return valid_sales(self.records(SALES)).select(*LINE_KEY).distinct()
 
+    def visits(self) -> DataFrame:
+        """The customer and date key of every line, at least once each."""
+        return self.lines().select("ss_customer_sk", SALE_DATE_KEY)
+
     def current(self, dimension: Source) -> DataFrame:
         return current_rows(self.records(dimension), dimension).select(dimension.columns)
 
@@ -77,25 +93,32 @@ class StoredRetail(Retail):
         return cls(lake.spark, lake.root)
 
     def records(self, source: Source) -> DataFrame:
-        return self._read(BRONZE, source).select(RECORD_ID, source.stamp, *source.columns)
+        return self._table(BRONZE, source).read().select(RECORD_ID, source.stamp, *source.columns)
 
     def lines(self) -> DataFrame:
-        return self._read(SILVER, SALES)
+        return self._table(SILVER, SALES).read()
 
     def line_keys(self) -> DataFrame:
         return self.lines().select(*LINE_KEY)
 
+    def visits(self) -> DataFrame:
+        fact = self._table(SILVER, SALES)
+        if not fact.current.waiting:
+            return super().visits()
+        balances = fact.read_signed().groupBy("ss_customer_sk", SALE_DATE_KEY).agg(F.sum(SIGN).alias("lines"))
+        return balances.where("lines > 0").drop("lines")
+
     def current(self, dimension: Source) -> DataFrame:
-        return self._read(SILVER, dimension).where(F.col(CLOSED_MONTH).isNull()).select(dimension.columns)
+        return self._table(SILVER, dimension).read().where(F.col(CLOSED_MONTH).isNull()).select(dimension.columns)
 
     def history(self, dimension: Source, columns: Sequence[str]) -> DataFrame:
-        return self._read(SILVER, dimension).select(dimension.key, *columns, *VALIDITY)
+        return self._table(SILVER, dimension).read().select(dimension.key, *columns, *VALIDITY)
 
     def reusable(self, lines: DataFrame) -> DataFrame:
         return lines
 
-    def _read(self, layer: str, source: Source) -> DataFrame:
-        return Lakehouse(self.spark, self.location).stored(layer, source.name).read()
+    def _table(self, layer: str, source: Source) -> Table:
+        return Lakehouse(self.spark, self.location).stored(layer, source.name)
 
 
 def open_retail(spark: SparkSession, location: str) -> Retail:

@@ -106,6 +106,12 @@ class Table:
         """The rows of a version, by default the current one; optionally of some partitions only."""
         return self._rows(self.version(self.current.number if version is None else version), partitions)
 
+    def read_signed(self) -> DataFrame:
+        """Signed rows that add up to the table. A sum over them needs no join with the waiting merges."""
+        state = self.version(self.current.number)
+        stored = signed(self._stored_rows(state, state.partitions), 1)
+        return stored.unionByName(self._merges(state, state.waiting).drop(MERGE_NO)) if state.waiting else stored
+
     def changes_since(self, number: int) -> DataFrame | None:
         """Signed rows that lead from version `number` to the current one; None if no load came between."""
         if number == 0:

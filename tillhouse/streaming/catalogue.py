@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse import sql
 from tillhouse.functions.times import moment, month_start
 from tillhouse.operators.changes import as_signed_rows, signed
-from tillhouse.operators.history import VALIDITY, one_per_delivery
+from tillhouse.operators.history import one_per_delivery
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 from tillhouse.plans.dimensions import rework_keys
 from tillhouse.schema import BATCH_TS, CLOSED_MONTH, DELIVERY_ORDER, ITEMS, RECORD_ID, SALES
@@ -19,7 +18,7 @@ from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.table import Table
 from tillhouse.star import ON_ITEM, valid_sales
-from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
+from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
 
 TRACKED = ("i_category", "i_current_price")
 
@@ -46,17 +45,6 @@ def item_history_stream(lake: Lakehouse, landing: str, tracked: Sequence[str] =
     return for_each_batch(records, item_price_history(lake), partial(version_batch, lake))
 
 
-def stream_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole catalogue into a history of category and price, and return it."""
-    lake = replay(spark, data_dir, item_history_stream, [ITEMS])
-    return item_price_history(lake).read().select(ITEMS.key, *TRACKED, *VALIDITY)
-
-
-ITEM_PRICE_HISTORY_SQL = f"""
-SELECT i_item_sk, i_category, i_current_price, valid_from, valid_to, is_active
-FROM {sql.versions_of(ITEMS, TRACKED)}"""
-
-
 def sales_item_matches(lake: Lakehouse) -> Table:
     return lake.table(SILVER, "sales_item_matches", ["delivery_month"])
 
@@ -117,7 +105,7 @@ def match_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     in_reach = stored.where(sold.between(moment(first - MATCH_WITHIN), moment(last + MATCH_WITHIN)))
     offered = match_items(in_reach.select(*_SALE_COLUMNS, F.struct("*").alias("was")), new_listings, "inner")
     improved = offered.where(~F.col("item_record_id").eqNullSafe(F.col("was.item_record_id")))
-    rematches = as_signed_rows(improved, F.col("was"), F.struct(stored.columns))
+    rematches = as_signed_rows(improved.withColumn("now", F.struct(stored.columns)), "was", "now")
     changes = signed(match_items(unseen, listings), 1).unionByName(rematches)
     table.apply(changes, ["sale_record_id"], batch_done(batch_id), defer=True)
 
@@ -130,25 +118,6 @@ def item_match_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
     return for_each_batch(both, sales_item_matches(lake), partial(match_batch, lake))
 
 
-def stream_sales_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales and the whole catalogue, and return each valid sales record's item record."""
-    matches = sales_item_matches(replay(spark, data_dir, item_match_stream, [SALES, ITEMS])).read()
-    return matches.select("sale_record_id", "ss_item_sk", "item_record_id", "i_category", "match_status")
-
-
-ITEM_MATCHES_SQL = f"""
-SELECT s.record_id AS sale_record_id, ss_item_sk, i.record_id AS item_record_id, i_category,
-       CASE WHEN i.batch_ts <= s.batch_ts THEN 'known' WHEN i.batch_ts > s.batch_ts THEN 'waited'
-            ELSE 'unmatched' END AS match_status
-FROM (FROM store_sales WHERE {sql.IS_VALID}) s
-LEFT JOIN store_item i
-    ON ss_item_sk = i_item_sk
-    AND i.batch_ts BETWEEN s.batch_ts - INTERVAL 744 HOUR AND s.batch_ts + INTERVAL 744 HOUR
-QUALIFY row_number() OVER (
-    PARTITION BY s.record_id
-    ORDER BY i.batch_ts > s.batch_ts, abs(epoch_us(i.batch_ts) - epoch_us(s.batch_ts)), i.record_id DESC) = 1"""
-
-
 def _period(stamp: Column) -> Column:
     return F.floor(F.unix_date(stamp.cast("date")) / MATCH_WITHIN.days)
 

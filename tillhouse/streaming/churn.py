@@ -3,12 +3,11 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse import sql
-from tillhouse.defaults import AS_OF, CHURN_DAYS
+from tillhouse.defaults import CHURN_DAYS
 from tillhouse.functions.times import month_start, utc_now
 from tillhouse.operators.changes import net_change
 from tillhouse.operators.joins import having_match
@@ -17,7 +16,7 @@ from tillhouse.sources.lakehouse import GOLD, Lakehouse
 from tillhouse.sources.retail import Retail, StoredRetail
 from tillhouse.sources.table import Table
 from tillhouse.star import valid_sales, with_day
-from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
+from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
 
 SPELL_KEY = ("customer_id", "first_order_date")
 
@@ -85,22 +84,3 @@ def churn_alert_stream(
     sales = valid_sales(landed_files(lake.spark, landing, SALES))
     activity = sales.select(F.col("ss_customer_sk").alias("customer_id"), SALE_DATE_KEY)
     return for_each_batch(activity, customer_spells(lake), partial(follow_batch, lake, dimensions, as_of))
-
-
-def stream_churn_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Stream all sales and return every customer's spells, flagged where they ended in churn."""
-    job = partial(churn_alert_stream, dimensions=Retail(spark, data_dir), as_of=as_of)
-    return customer_spells(replay(spark, data_dir, job, [SALES])).read().drop("churn_month", "order_dates")
-
-
-SPELLS_SQL = f"""
-WITH visits AS (
-    SELECT ss_customer_sk AS customer_id, d_date,
-           coalesce(d_date - lag(d_date) OVER (PARTITION BY ss_customer_sk ORDER BY d_date) >= 120, true) AS starts
-    FROM store_sales JOIN {sql.latest_of(CALENDAR)} ON ss_sold_date_sk = d_date_sk
-    WHERE {sql.IS_VALID} AND d_date <= '2025-01-01' GROUP BY ss_customer_sk, d_date)
-SELECT customer_id, first_order_date, max(d_date) AS last_order_date, count(*) AS purchase_days,
-       max(d_date) + 120 AS churn_date, churn_date <= '2025-01-01' AS churned
-FROM (SELECT *, max(d_date) FILTER (starts) OVER (PARTITION BY customer_id ORDER BY d_date) AS first_order_date
-      FROM visits)
-GROUP BY customer_id, first_order_date"""

@@ -1,13 +1,11 @@
 """Live figures for operations: receipts by the hour, and rejected sales by store."""
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse import sql
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.times import hour_start, month_start
 from tillhouse.operators.changes import SIGN, if_later, total_changes
@@ -17,9 +15,7 @@ from tillhouse.schema import BATCH_TS, RECEIPTS, SALES, SALES_RULES, TOTAL
 from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.sources.table import Table
-from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
-
-RECEIPT_WAVES = (date(2024, 12, 11), date(2024, 12, 21))
+from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
 
 
 def hourly_receipts(lake: Lakehouse) -> Table:
@@ -69,12 +65,6 @@ def hourly_receipt_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
     return for_each_batch(payloads, hourly_receipts(lake), partial(total_receipt_batch, lake))
 
 
-def stream_receipt_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all till payloads and return receipts, lines, units and revenue by the hour."""
-    lake = replay(spark, data_dir, hourly_receipt_stream, [RECEIPTS], RECEIPT_WAVES)
-    return hourly_receipts(lake).read().drop("month")
-
-
 def reject_rates(lake: Lakehouse) -> Table:
     return lake.table(GOLD, "store_reject_rates", ["month"])
 
@@ -108,16 +98,5 @@ def reject_rate_stream(lake: Lakehouse, landing: str, days: int = 7) -> DataStre
     return for_each_batch(_with_month(rates, "window_start"), reject_rates(lake), store).outputMode("update")
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales and return every store's reject rate in every sliding week."""
-    return reject_rates(replay(spark, data_dir, reject_rate_stream, [SALES])).read().drop("month")
-
-
-REJECT_RATES_SQL = f"""
-SELECT (batch_ts::DATE - days_back::INT)::TIMESTAMP AS window_start, ss_store_sk, count(*) AS row_count,
-       count(*) FILTER (NOT {sql.IS_VALID}) AS rejected_rows, rejected_rows / row_count AS reject_rate
-FROM (SELECT *, unnest(range(7)) AS days_back FROM store_sales) GROUP BY 1, 2"""
-
-
 def _with_month(rows: DataFrame, stamp: str) -> DataFrame:
     return rows.withColumn("month", month_start(F.col(stamp).cast("date")))

@@ -1,24 +1,17 @@
-"""What the streaming jobs share: a file source, exactly-once table writes, and replay.
+"""What the streaming jobs share: a file source and exactly-once table writes.
 
 A job is a function from a lakehouse and a landing folder to a DataStreamWriter, so the caller
 chooses the trigger. No job sets an event-time watermark: sales arrive months late, and none may be
 dropped. State that grows with the sales therefore lives in tables, not in the state store.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.defaults import DECEMBER, OCTOBER
-from tillhouse.functions.times import moment
 from tillhouse.schema import Source
-from tillhouse.sources.deliveries import read_declared
-from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress
 
@@ -42,39 +35,7 @@ def batch_done(batch_id: int) -> Progress:
 
 def is_new_batch(table: Table, batch_id: int) -> bool:
     """False for a batch that Spark replays because it stopped after the table was written."""
-    return batch_id > table.progress.get("stream_batch", -1)
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    job: StreamingJob,
-    sources: Sequence[Source],
-    cutoffs: Sequence[date] = (OCTOBER, DECEMBER),
-) -> Lakehouse:
-    """Run a streaming job over all stored deliveries, and return the lakehouse that it has filled.
-
-    The rows land unchanged, in one wave per period between `cutoffs`. The last two waves swap
-    places, so old records arrive after newer ones. The job is stopped after each wave and resumes
-    from what it has stored.
-    """
-    lake = Lakehouse.scratch(spark)
-    *earlier, late, last = range(len(cutoffs) + 1)
-    with scratch_folder(spark) as waves, scratch_folder(spark) as landing:
-        for source in sources:
-            _cut_into_waves(read_declared(spark, data_dir, source), source.stamp, cutoffs, waves / source.name)
-            (landing / source.name).create()
-        for wave in (*earlier, last, late):
-            for source in sources:
-                (waves / f"{source.name}/wave={wave}").move_to(landing / f"{source.name}/{wave}")
-            job(lake, landing.path).trigger(availableNow=True).start().awaitTermination()
-    return lake
-
-
-def _cut_into_waves(rows: DataFrame, stamp: str, cutoffs: Sequence[date], target: Folder) -> None:
-    """One scan fills a folder per period. A period without deliveries gets an empty file."""
-    wave = sum((F.col(stamp) >= moment(cutoff)).cast("int") for cutoff in cutoffs)
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(target.path)
-    for folder in (target / f"wave={wave}" for wave in range(len(cutoffs) + 1)):
-        if not folder.exists():
-            rows.limit(0).write.parquet(folder.path)
+    last = table.progress.get("stream_batch", -1)
+    if batch_id < last:
+        raise RuntimeError(f"{table.name} holds batch {last} but is offered {batch_id}: its checkpoint was lost")
+    return batch_id > last

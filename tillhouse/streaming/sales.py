@@ -2,11 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.plans.bronze import SALES_LEDGER_COLUMNS
-from tillhouse.plans.monthly_sales import MART_COLUMNS, add_to_mart, monthly_sales_mart, monthly_totals
+from tillhouse.plans.monthly_sales import add_to_mart, monthly_sales_mart, monthly_totals
 from tillhouse.plans.sales import merge_sales, sales_fact
 from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_CORE, SALES
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
@@ -14,7 +13,7 @@ from tillhouse.sources.ledger import stamped
 from tillhouse.sources.retail import Retail, StoredRetail
 from tillhouse.sources.table import Table
 from tillhouse.star import valid_sales
-from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files, replay
+from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
 
 
 def append_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
@@ -29,12 +28,6 @@ def ledger_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
     return for_each_batch(rows, lake.ledger(SALES).table, partial(append_batch, lake))
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales into the ledger, across restarts, and return it."""
-    lake = replay(spark, data_dir, ledger_stream, [SALES])
-    return lake.ledger(SALES).read().select(*SALES_LEDGER_COLUMNS)
-
-
 def upsert_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     fact = sales_fact(lake)
     if is_new_batch(fact, batch_id):
@@ -47,11 +40,6 @@ def fact_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
     return for_each_batch(rows, sales_fact(lake), partial(upsert_batch, lake))
 
 
-def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales into the fact, out of order and across restarts, and return it."""
-    return sales_fact(replay(spark, data_dir, fact_stream, [SALES])).read().select(*SALES_LEDGER_COLUMNS)
-
-
 def live_monthly_sales(lake: Lakehouse) -> Table:
     return monthly_sales_mart(lake, "live_monthly_sales")
 
@@ -79,9 +67,3 @@ def monthly_sales_stream(lake: Lakehouse, landing: str, dimensions: Retail | Non
     dimensions = dimensions or StoredRetail.of(lake)
     rows = valid_sales(landed_files(lake.spark, landing, SALES)).select(*DELIVERY_ORDER, *LINE_CORE)
     return for_each_batch(rows, live_monthly_sales(lake), partial(book_batch, lake, dimensions))
-
-
-def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales into the live monthly mart and return it."""
-    lake = replay(spark, data_dir, partial(monthly_sales_stream, dimensions=Retail(spark, data_dir)), [SALES])
-    return live_monthly_sales(lake).read().select(*MART_COLUMNS)
