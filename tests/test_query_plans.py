@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, date_key, settings
 from tests.specifications import SPECIFICATIONS
 from tillhouse.cli import all_reports
+from tillhouse.operators.changes import upsert_changes
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.watermark import past
@@ -23,6 +24,7 @@ from tillhouse.schema import SALE_DATE_KEY, SALES
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import SILVER
 from tillhouse.sources.retail import Retail
+from tillhouse.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -79,11 +81,18 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, lake, hot_rows):
     assert {key for key, count in files.items() if count > 1} == {str(row.id) for row in beside_hot_key}
 
 
-def test_a_query_by_name_prunes_partitions_while_merges_wait(spark, lake, messy):
+def test_a_query_by_name_prunes_partitions_and_shuffles_nothing_for_a_small_waiting_merge(spark, lake, messy):
     fact = build_fact(lake, messy, [DECEMBER, None])
     assert fact.current.waiting
     plan = plan_of(spark.table(fact.name).where(F.col(SALE_DATE_KEY) == date_key("2024-06-01")))
     assert re.search(rf"PartitionFilters: .*{SALE_DATE_KEY}#\d+L = {date_key('2024-06-01')}", plan)
+    assert "hashpartitioning" not in plan
+
+
+def test_a_small_upsert_finds_its_matches_without_shuffling_the_stored_rows(spark, hot_rows):
+    stored = spark.range(10**10).selectExpr("id AS key", "id AS value")
+    plan = plan_of(upsert_changes(stored, materialize(hot_rows.limit(1)), ["key"]), "simple")
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
 
 
 def test_no_report_ends_in_a_cross_join_a_forced_broadcast_or_python(spark, messy):

@@ -24,7 +24,7 @@ from tillhouse.plans.receipts import load_receipts
 from tillhouse.plans.repairs import backfill_dates, date_keys_of, splice_late_deliveries
 from tillhouse.plans.sales import refresh_quarantine, sales_fact
 from tillhouse.schema import CALENDAR, DAILY_SOURCES, RECEIPTS, SALES, SALES_FEED
-from tillhouse.session import build_session
+from tillhouse.session import current_session
 from tillhouse.sources.deliveries import Deliveries, as_one_delivery, from_catalog, from_folder
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.retail import StoredRetail
@@ -104,7 +104,7 @@ def _stream(options: Namespace) -> dict:
 
 def _report(options: Namespace) -> dict:
     """Compute a report or a model and write it as Parquet."""
-    all_reports()[options.name](build_session(), options.root).write.parquet(options.output)
+    all_reports()[options.name](current_session(), options.root).write.parquet(options.output)
     return {"written": options.output}
 
 
@@ -163,14 +163,14 @@ def _unused(options: Namespace) -> dict:
 
 
 def _lake(options: Namespace) -> Lakehouse:
-    return Lakehouse(build_session(), options.root, options.prefix).set_up()
+    return Lakehouse(current_session(), options.root, options.prefix).set_up()
 
 
 def _deliveries(options: Namespace) -> Deliveries:
     if options.source_folder:
-        return from_folder(build_session(), options.source_folder)
+        return from_folder(current_session(), options.source_folder)
     names = dict(pair.split("=") for pair in options.source_name)
-    return from_catalog(build_session(), options.source_namespace, names)
+    return from_catalog(current_session(), options.source_namespace, names)
 
 
 def _parser() -> ArgumentParser:

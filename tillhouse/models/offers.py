@@ -15,12 +15,13 @@ from tillhouse.defaults import QUARTER_AGO
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ranking import running_totals
-from tillhouse.reports.baskets import top_partners
+from tillhouse.reports.baskets import partners_of
 from tillhouse.sources.retail import open_retail
 from tillhouse.sources.scratch import materialize
 
-# An item is described by the partners it most often shares a ticket with, if at least this often.
-_PARTNERS, _MIN_SHARED_TICKETS = 10, 3
+# Two items are taken to be independent unless they share this many tickets, and unless the pull is
+# still worth acting on after this many standard deviations are put down to chance.
+_MIN_SHARED_TICKETS, _LEAST_PULL, _CHANCE_DEVIATIONS = 3, 0.02, 2
 # Evidence from a rare item or a rare customer is damped as if there were this many more lines.
 _ITEM_DAMPING, _CUSTOMER_DAMPING = 20, 10
 _TASTE_WEIGHT = 2
@@ -65,10 +66,13 @@ def winback_recommendations(
 
 def _pulls(members: DataFrame, items: DataFrame) -> DataFrame:
     """By how much an `item` on a ticket raises the chance of a `partner` above its usual `share`."""
-    partners = lookup(top_partners(members, _MIN_SHARED_TICKETS, _PARTNERS), items.select("item", "sold"), "item")
+    partners = lookup(partners_of(members, _MIN_SHARED_TICKETS), items.select("item", "sold"), "item")
     partners = lookup(partners, items.select("item", "share"), {"partner": "item"})
-    pull = (F.col("baskets") - F.col("sold") * F.col("share")) / (F.col("sold") + _ITEM_DAMPING)
-    return partners.select("item", "partner", "share", pull.alias("pull")).where("pull > 0")
+    if_independent = F.col("sold") * F.col("share")
+    evidence = F.col("sold") + _ITEM_DAMPING
+    pull, error = (F.col("baskets") - if_independent) / evidence, F.sqrt(if_independent + 1) / evidence
+    related = partners.where(pull - _CHANCE_DEVIATIONS * error > _LEAST_PULL)
+    return related.select("item", "partner", "share", pull.alias("pull"))
 
 
 def _leading_ranks(customers: DataFrame, offers: int) -> DataFrame:

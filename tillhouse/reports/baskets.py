@@ -14,11 +14,10 @@ def basket_members(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("ss_ticket_number AS basket", "ss_item_sk AS item").dropna(subset="basket")
 
 
-def top_partners(members: DataFrame, min_baskets: int, top: int) -> DataFrame:
-    """For each `item`, the `partner`s that share most `baskets` with it, by `partner_rank`."""
+def partners_of(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Each `item` with every `partner` that shares at least `min_baskets` `baskets` with it."""
     (pairs,) = frequent_sets(members, min_baskets, max_size=2)
-    both_ways = pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item, partner)", "baskets")
-    return top_per_key(both_ways, ["item"], [F.desc("baskets"), "partner"], top, "partner_rank")
+    return pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item, partner)", "baskets")
 
 
 def item_pair_affinity(spark: SparkSession, data_dir: str, min_tickets: int = 3, top: int = 5) -> DataFrame:
@@ -26,13 +25,14 @@ def item_pair_affinity(spark: SparkSession, data_dir: str, min_tickets: int = 3,
     retail = open_retail(spark, data_dir)
     members = retail.reusable(basket_members(retail.line_keys()))
     supports = members.groupBy("item").count()
-    partners = lookup(top_partners(members, min_tickets, top), supports.toDF("item", "with_item"), "item")
+    closest = top_per_key(partners_of(members, min_tickets), ["item"], [F.desc("baskets"), "partner"], top, "rank")
+    partners = lookup(closest, supports.toDF("item", "with_item"), "item")
     partners = lookup(partners, supports.toDF("partner", "with_partner"), "partner")
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("baskets") / F.col("with_item")
     return partners.select(
         F.col("item").alias("item_sk"),
-        "partner_rank",
+        F.col("rank").alias("partner_rank"),
         F.col("partner").alias("partner_sk"),
         F.col("baskets").alias("pair_tickets"),
         confidence.alias("confidence"),

@@ -1,5 +1,6 @@
 """Spark settings that the jobs count on, and running independent jobs at the same time."""
 
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -40,6 +41,13 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
     return build_session(local | (settings or {}))
 
 
+def current_session() -> SparkSession:
+    """The running session, else the one that spark-submit has configured, else one on this machine."""
+    if running := SparkSession.getActiveSession():
+        return prepare(running)
+    return build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session(os.cpu_count())
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Fill in the library's defaults. A setting that the user has made is left as it is."""
     defaults = {

@@ -15,6 +15,10 @@ from pyspark.sql import SparkSession
 from tillhouse.operators.changes import MERGE_NO, SIGN
 from tillhouse.sources.versions import Partition
 
+# Spark takes a partitioned table of unknown size to be huge. Those that may be small enough to
+# broadcast are therefore measured, which costs a listing of their folders.
+_MOST_PARTITIONS_TO_MEASURE = 128
+
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {literal(location)}")
@@ -83,6 +87,8 @@ class CatalogEntry:
         if table.partitions:
             clauses = (_partition_clause(table.partition_by, *entry) for entry in table.partitions.items())
             self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD {' '.join(clauses)}")
+        if 0 < len(table.partitions) <= _MOST_PARTITIONS_TO_MEASURE:
+            self.spark.sql(f"ANALYZE TABLE {self._qualified(name)} COMPUTE STATISTICS NOSCAN")
 
     def _present(self) -> set[str]:
         pattern = literal(f"{self.name}|{self.name}__*")

@@ -17,9 +17,13 @@ def unique_name() -> str:
     return uuid4().hex[:12]
 
 
+def exactly(name: str) -> str:
+    """A glob pattern that matches only this relative path."""
+    return re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", name)
+
+
 def any_of(names: Iterable[str]) -> str:
-    """A glob pattern that matches exactly these relative paths."""
-    return "{" + ",".join(re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", name) for name in names) + "}"
+    return "{" + ",".join(map(exactly, names)) + "}"
 
 
 class Folder:

@@ -32,7 +32,7 @@ from tillhouse.operators.changes import (
 )
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.catalog import CatalogEntry, ExternalTable, column_list, literal, quoted
-from tillhouse.sources.files import Folder, Usage, any_of
+from tillhouse.sources.files import Folder, Usage, any_of, exactly
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.versions import (
     WRITE_ID,
@@ -266,12 +266,8 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in state.columns.items()]
             return self.spark.range(0).select(nulls).limit(0)
-        if state.partition_by:
-            # One glob per write costs one listing, where a path per partition costs a probe each.
-            by_write = groupby(folders, write_of)
-            folders = [f"{write}/{any_of(name[len(write) + 1 :] for name in names)}" for write, names in by_write]
         reader = self.spark.read.schema(column_list({**state.columns, WRITE_ID: "string"}))
-        rows = reader.option("basePath", self._path("data")).parquet(*map(self._path, folders))
+        rows = reader.option("basePath", self._path("data")).parquet(*map(self._path, _patterns(folders)))
         return rows.selectExpr(*map(quoted, state.columns))
 
     def _merges(self, state: Version, folders: Sequence[str]) -> DataFrame:
@@ -334,6 +330,16 @@ class Table:
         return f"{self.folder.path}/{folder}"
 
 
+def _patterns(folders: Sequence[str]) -> list[str]:
+    """One glob per write, which costs one listing where a path per partition costs a probe each.
+
+    The first folder stands alone, because Spark logs a stack trace when its only path is a glob.
+    """
+    by_write = groupby(folders[1:], write_of)
+    globs = [f"{write}/{any_of(name.removeprefix(f'{write}/') for name in names)}" for write, names in by_write]
+    return [exactly(folders[0]), *globs]
+
+
 def _merge_columns(state: Version) -> dict[str, str]:
     return {**state.columns, SIGN: "int", MERGE_NO: "int"}
 
