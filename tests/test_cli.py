@@ -78,3 +78,12 @@ def test_a_stream_takes_what_has_landed_and_stops(messy, run, tmp_path):
     (tmp_path / SALES.name).mkdir()
     shutil.copy(f"{messy}/{SALES.name}.parquet", tmp_path / SALES.name)
     assert [run("stream", "ledger", "--landing", str(tmp_path))["batches"] for _ in range(2)] == [1, 0]
+
+
+def test_a_stream_takes_its_dimensions_from_the_lakehouse(spark, lake, messy, run, tmp_path):
+    (tmp_path / SALES.name).mkdir()
+    shutil.copy(f"{messy}/{SALES.name}.parquet", tmp_path / SALES.name)
+    run("daily", "--source-folder", messy)
+    run("stream", "monthly-sales", "--landing", str(tmp_path))
+    live = spark.table(f"{lake.prefix}gold.live_monthly_sales")
+    assert_matches_sql(live.select(*MART_COLUMNS), messy, MONTHLY_SALES_SQL)

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_matches_sql, rows_of, run_sql
+from tests.helpers import assert_matches_sql, calendar_day, days_before, rows_of, run_sql, sale
 from tillhouse.defaults import AS_OF
 from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.bronze import SALES_LEDGER_SQL
@@ -109,3 +110,12 @@ def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_batches
     sales.append_batch(lake, batch, 5)
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
         sales.append_batch(lake, batch, 0)
+
+
+def test_a_spell_is_flagged_when_its_silence_runs_out_without_any_sale_of_its_own(spark, lake, sources):
+    last_visit = days_before("2025-01-01", 120)
+    retail = Retail(spark, sources(store_sales=[sale(day=last_visit)], date_dim=[calendar_day(last_visit)]))
+    activity = retail.records(SALES).selectExpr("ss_customer_sk AS customer_id", "ss_sold_date_sk")
+    for batch_id, (batch, as_of) in enumerate([(activity, date(2024, 12, 31)), (activity.limit(0), AS_OF)]):
+        churn.follow_batch(lake, retail, as_of, batch, batch_id)
+        assert rows_of(churn.customer_spells(lake).read().select("churned")) == [(as_of == AS_OF,)]
