@@ -36,6 +36,8 @@ def lake(spark) -> Lakehouse:
 @pytest.fixture(scope="session")
 def sample() -> Callable[[str], str]:
     """The folder of the sample tables at a scale, such as '0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
 
 

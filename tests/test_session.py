@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import local_path, rows_of, settings
-from tillhouse.session import prepare, side_by_side
+from tillhouse.session import prepare, shuffle_partitions, side_by_side, size_shuffles
 from tillhouse.sources.scratch import materialize, materialized, scratch_folder
 
 
@@ -16,6 +16,14 @@ def test_a_setting_of_the_user_is_left_alone(spark):
     assert prepare(spark.newSession()).conf.get(key) == "true"
 
 
+@pytest.mark.parametrize(("chosen", "partitions"), [({}, 32_000), ({"spark.sql.shuffle.partitions": "7"}, 7)])
+def test_a_cluster_gets_shuffles_of_its_size_unless_the_user_has_chosen(chosen, partitions):
+    asked = {"spark.dynamicAllocation.maxExecutors": "1000", "spark.executor.cores": "4"}
+    context = SimpleNamespace(getConf=lambda: asked, defaultParallelism=2)
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=chosen.get, set=chosen.__setitem__), sparkContext=context)
+    assert shuffle_partitions(size_shuffles(cluster)) == partitions
+
+
 def test_jobs_beside_a_failing_one_are_finished_before_it_is_reported(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

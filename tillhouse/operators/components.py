@@ -6,23 +6,27 @@ on average, so a chain of n nodes takes about log n passes, each smaller than th
 Neighbours are only ever aggregated, never listed, so a hub with billions of them is no burden.
 """
 
-from itertools import count
+from contextlib import ExitStack
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` on the edges (a, b), with a `component` label that is one of its component's nodes."""
-    edges, merges = materialize(edges.select("a", "b")), []
-    for seed in count():
-        merges.append(materialize(_merge_with_neighbours(edges, seed)))
-        edges = materialize(_between_merged(edges, merges[-1]))
-        if edges.isEmpty():
-            break
+    merges = []
+    with ExitStack() as even, ExitStack() as odd:
+        edges = even.enter_context(materialized(edges.select("a", "b")))
+        for seed, (this_pass, next_pass) in enumerate(cycle([(even, odd), (odd, even)])):
+            merges.append(materialize(_merge_with_neighbours(edges, seed)))
+            edges = next_pass.enter_context(materialized(_between_merged(edges, merges[-1])))
+            this_pass.close()
+            if edges.isEmpty():
+                break
 
     labels = merges.pop()
     for merge in reversed(merges):

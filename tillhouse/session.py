@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Spark's limit for the buckets of a table, whose number follows that of the partitions.
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that spark-submit names."""
@@ -19,7 +24,26 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         # A daily run generates several hundred classes; Spark would keep a hundred and compile the rest again.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    return prepare(SparkSession.builder.appName("tillhouse").config(map=at_start | (settings or {})).getOrCreate())
+    spark = SparkSession.builder.appName("tillhouse").config(map=at_start | (settings or {})).getOrCreate()
+    return prepare(size_shuffles(spark))
+
+
+def size_shuffles(spark: SparkSession) -> SparkSession:
+    """Unless the user has chosen a number, start shuffles with eight partitions for each core the cluster may get.
+
+    Adaptive execution merges the partitions of the smaller shuffles.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        asked = spark.sparkContext.getConf()
+        executors = asked.get("spark.dynamicAllocation.maxExecutors") or asked.get("spark.executor.instances", "0")
+        cores = max(spark.sparkContext.defaultParallelism, int(executors) * int(asked.get("spark.executor.cores", "1")))
+        spark.conf.set(_INITIAL_PARTITIONS, str(min(max(200, 8 * cores), _MOST_PARTITIONS)))
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
