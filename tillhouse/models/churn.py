@@ -48,8 +48,15 @@ def customer_snapshots(purchase_days: DataFrame, snapshot_days: Sequence[date],
     return counts.where("recent_days > 0").withColumns({name: F.expr(rule) for name, rule in FEATURES.items()})
 
 
+def training_days_before(cutoff: date, horizon: int = CHURN_DAYS, count: int = 6) -> list[date]:
+    """`count` days whose outcome was complete by `cutoff`, spread over a year so that no season sets the base rate."""
+    return [cutoff - timedelta(days=horizon + 366 * back // count) for back in range(count)]
+
+
 def train_churn_model(snapshots: DataFrame, model_path: str) -> None:
     """Fit a logistic regression and store it at `model_path`, which must be new."""
+    if snapshots.isEmpty():
+        raise ValueError("the sales history is too short to learn churn: no customer was active on a training day")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-5),
@@ -57,26 +64,27 @@ def train_churn_model(snapshots: DataFrame, model_path: str) -> None:
     Pipeline(stages=stages).fit(snapshots.withColumn("label", F.col("churned").cast("double"))).save(model_path)
 
 
-def score_churn(snapshots: DataFrame, model_path: str) -> DataFrame:
-    """Add the stored model's `churn_probability`."""
+def score_churn(snapshots: DataFrame, model_path: str | None) -> DataFrame:
+    """Add the stored model's `churn_probability`. Where nobody is to be scored, no model is needed."""
+    if model_path is None:
+        return snapshots.withColumn("churn_probability", F.lit(None).cast("double"))
     scored = PipelineModel.load(model_path).transform(snapshots)
     return scored.select(*snapshots.columns, vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon: int = CHURN_DAYS) -> DataFrame:
-    """Score the customers active at `cutoff`, beside what they really did afterwards.
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, horizon: int = CHURN_DAYS, training_days: int = 6
+) -> DataFrame:
+    """Score the customers active at `cutoff`, beside whether they have bought nothing in the `horizon` after it.
 
-    The model learns from six earlier days, spread over a year so that no one season sets its base
-    rate. The outcome of each was complete by the cut-off. Without any such history, the odds are even.
+    The model learns from all customers active on each of `training_days` earlier days. If there are
+    customers to score and none to learn from, ValueError is raised.
     """
-    training_days = [cutoff - timedelta(days=horizon + 61 * back) for back in range(6)]
+    days = [cutoff, *training_days_before(cutoff, horizon, training_days)]
     purchases = open_retail(spark, data_dir).purchase_days(until=cutoff + timedelta(days=horizon))
-    snapshots = materialize(customer_snapshots(purchases, [cutoff, *training_days], horizon))
-    training, current = snapshots.where(F.col("snapshot") < cutoff), snapshots.where(F.col("snapshot") == cutoff)
-    if training.isEmpty():
-        scored = current.withColumn("churn_probability", F.lit(0.5))
-    else:
+    snapshots = materialize(customer_snapshots(purchases, days, horizon))
+    current, model_path = snapshots.where(F.col("snapshot") == cutoff), None
+    if not current.isEmpty():
         model_path = f"{scratch_folder(spark).path}/churn_model"
-        train_churn_model(training, model_path)
-        scored = score_churn(current, model_path)
-    return scored.select("customer_id", "recency_days", "churned", "churn_probability")
+        train_churn_model(snapshots.where(F.col("snapshot") < cutoff), model_path)
+    return score_churn(current, model_path).select("customer_id", "recency_days", "churned", "churn_probability")

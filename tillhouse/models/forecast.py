@@ -21,14 +21,19 @@ from tillhouse.sources.scratch import materialize
 
 FORECAST_FROM = date(2024, 12, 4)
 
-_LEVEL_DAYS = 56
-_YEAR = 364
 # An effect counts half as soon as it rests on this many lines.
 _HALF_TRUST_LINES = 500
 
 
-def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
-    """`forecast_revenue` for `days` days from `start`, learned from the earlier rows of `daily` alone."""
+def forecast_revenue(
+    daily: DataFrame, start: date, days: int, level_days: int = 56, season_days: int = 364
+) -> DataFrame:
+    """`forecast_revenue` for `days` days from `start`, learned from the earlier rows of `daily` alone.
+
+    The level rests on the last `level_days`, the weekdays on the last `season_days`, and the season on
+    the weeks `season_days` ago. Sales before `season_days + level_days` have no weight. A category with
+    a shorter history takes the common season, which is flat if all histories are shorter.
+    """
     offset = F.datediff("sale_date", F.lit(start))
     past, weekday = daily.where(offset < 0), F.weekday("sale_date")
 
@@ -36,20 +41,20 @@ def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
         return or_zero(F.sum(F.when(condition, F.col("lines"))))
 
     def season(prior: float) -> Column:
-        run_up = lines_where(offset.between(-_YEAR - _LEVEL_DAYS, -_YEAR - 1))
-        same_weeks = lines_where(offset.between(-_YEAR, -_YEAR + days - 1)) * (_LEVEL_DAYS / days)
-        was_on_sale = F.min(offset) <= -_YEAR - _LEVEL_DAYS
+        run_up = lines_where(offset.between(-season_days - level_days, -season_days - 1))
+        same_weeks = lines_where(offset.between(-season_days, -season_days + days - 1)) * (level_days / days)
+        was_on_sale = F.min(offset) <= -season_days - level_days
         learned = (same_weeks + prior * _HALF_TRUST_LINES) / (run_up + _HALF_TRUST_LINES)
         return F.when(was_on_sale, learned).otherwise(prior)
 
-    by_weekday = [lines_where((weekday == day) & (offset >= -_YEAR)) + _HALF_TRUST_LINES / 7 for day in range(7)]
+    by_weekday = [lines_where((weekday == day) & (offset >= -season_days)) + _HALF_TRUST_LINES / 7 for day in range(7)]
     common_season, *weekday_lines = past.agg(season(1.0), *by_weekday).first()
     weekday_effect = F.lit([7 * lines / sum(weekday_lines) for lines in weekday_lines])[weekday]
 
-    recent = F.collect_list(F.when(offset >= -_LEVEL_DAYS, F.col("actual_revenue") / weekday_effect))
-    with_idle_days = F.concat(recent, F.array_repeat(F.lit(0.0), _LEVEL_DAYS - F.size(recent)))
-    middle_half = F.slice(F.sort_array(with_idle_days), _LEVEL_DAYS // 4 + 1, _LEVEL_DAYS // 2)
-    level = F.aggregate(middle_half, F.lit(0.0), lambda total, day: total + day) / (_LEVEL_DAYS // 2)
+    recent = F.collect_list(F.when(offset >= -level_days, F.col("actual_revenue") / weekday_effect))
+    with_idle_days = F.concat(recent, F.array_repeat(F.lit(0.0), level_days - F.size(recent)))
+    middle_half = F.slice(F.sort_array(with_idle_days), level_days // 4 + 1, level_days // 2)
+    level = F.aggregate(middle_half, F.lit(0.0), lambda total, day: total + day) / (level_days // 2)
 
     horizon = F.lit([start + timedelta(days=ahead) for ahead in range(days)])
     return (
@@ -61,13 +66,16 @@ def forecast_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def category_revenue_forecast(
-    spark: SparkSession, data_dir: str, start: date = FORECAST_FROM, days: int = 28
+    spark: SparkSession, data_dir: str, start: date = FORECAST_FROM, days: int = 28, **windows: int
 ) -> DataFrame:
-    """Forecast each category's daily revenue from `start` on, beside what was really sold."""
+    """Forecast each category's daily revenue from `start` on, beside what was really sold.
+
+    `windows` may set the `level_days` and `season_days` of `forecast_revenue`.
+    """
     retail, cell = open_retail(spark, data_dir), ["product_category", "sale_date"]
     lines = retail.with_category(retail.dated_lines(until=start + timedelta(days=days - 1)))
     daily = materialize(
         lines.groupBy(cell).agg(F.count("*").alias("lines"), money_sum_or_zero("ss_net_paid").alias("actual_revenue"))
     )
-    compared = lookup(forecast_revenue(daily, start, days), daily, cell, "left")
+    compared = lookup(forecast_revenue(daily, start, days, **windows), daily, cell, "left")
     return compared.select(*cell, or_zero("actual_revenue").alias("actual_revenue"), "forecast_revenue")

@@ -1,78 +1,69 @@
 """Items to offer each customer that they have not bought yet.
 
-An item's score estimates how often it would be on this customer's tickets: its share of all
-tickets, plus how much more often than that it comes with the things the customer buys. Only two
-kinds of item can score highest, so only they are scored: the partners of the customer's items,
-and the best-sellers. The work grows with the purchases, not with customers times items.
+The candidates are the best-sellers that are new to the customer. Each is scored by its number of
+buyers, raised by how well it suits the customer according to implicit-feedback matrix factorisation
+(Hu, Koren and Volinsky, ICDM 2008). Both steps cost in proportion to the purchases: no pairs of
+items are formed, however large a basket or however common an item.
 """
 
 from datetime import date, timedelta
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import QUARTER_AGO
 from tillhouse.operators.dedup import top_per_key
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lacking_match, lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.reports.baskets import partners_of
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.retail import open_retail
 from tillhouse.sources.scratch import materialize
 
-# Two items are taken to be independent unless they share this many tickets, and unless the pull is
-# still worth acting on after this many standard deviations are put down to chance.
-_MIN_SHARED_TICKETS, _LEAST_PULL, _CHANCE_DEVIATIONS = 3, 0.02, 2
-# Evidence from a rare item or a rare customer is damped as if there were this many more lines.
-_ITEM_DAMPING, _CUSTOMER_DAMPING = 20, 10
-_TASTE_WEIGHT = 2
 _RANKS_PER_BLOCK = 4096
+_PURCHASES_PER_BLOCK = 2_000_000
 
 
-def recommend(lines: DataFrame, offers: int) -> DataFrame:
-    """Each customer's best `offers` new items. `lines` has `customer_id`, `basket` and `item`."""
-    members = lines.select("basket", "item").dropna(subset="basket")
-    bought = materialize(lines.groupBy("customer_id", "item").agg(F.count("*").alias("times")))
-    sales = bought.groupBy("item").agg(F.sum("times").alias("sold"))
-    baskets = max(1, members.agg(F.approx_count_distinct("basket", 0.01)).first()[0])
-    items = running_totals(sales, [F.desc("sold"), "item"], {"rank": F.lit(1)})
-    items = items.withColumn("share", F.col("sold") / baskets)
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("items"), F.sum("times").alias("lines"))
-
-    suggestions = lookup(lookup(bought, customers, "customer_id"), _pulls(members, items), "item")
-    taste = F.col("times") * F.col("pull") / (F.col("lines") + _CUSTOMER_DAMPING)
-    evidence = [
-        bought,
-        suggestions.select("customer_id", F.col("partner").alias("item"), "share", taste.alias("taste")),
-        lookup(_leading_ranks(customers, offers), items.select("rank", "item", "share"), "rank"),
-    ]
-    score = F.max("share") + _TASTE_WEIGHT * F.coalesce(F.sum("taste"), F.lit(0.0))
-    candidates = union_all(evidence).groupBy("customer_id", "item").agg(
-        score.alias("score"), F.max("times").isNull().alias("is_new")
-    )
-    best = top_per_key(candidates.where("is_new"), ["customer_id"], [F.desc("score"), "item"], offers, "offer_rank")
+def recommend(
+    lines: DataFrame, offers: int, shortlist: int = 50, taste_weight: float = 1.0, factors: int = 8
+) -> DataFrame:
+    """Each customer's best `offers` new items. `lines` has `customer_id` and `item`.
+
+    At least the `shortlist` best-selling new items are scored for each customer. One that suits them
+    perfectly counts as having 1 + `taste_weight` times its buyers. Taste has `factors` dimensions.
+    """
+    bought = materialize(lines.select("customer_id", "item").distinct())
+    buyers = bought.groupBy("item").agg(F.count("*").alias("buyers"))
+    items = materialize(running_totals(buyers, [F.desc("buyers"), "item"], {"rank": F.lit(1)}))
+    baskets = bought.groupBy("customer_id").agg(F.count("*").alias("items"))
+    customers = materialize(running_totals(baskets, ["customer_id"], {"number": F.lit(1)}))
+    purchases = materialize(lookup(lookup(bought, items, "item"), customers, "customer_id").select("number", "rank"))
+    if not (count := purchases.count()):
+        return bought.select("customer_id", F.lit(1).alias("offer_rank"), F.col("item").alias("item_sk"))
+
+    als = ALS(rank=factors, maxIter=5, regParam=0.1, implicitPrefs=True, userCol="number", itemCol="rank", seed=1)
+    model = als.setNumBlocks(4 + count // _PURCHASES_PER_BLOCK).fit(purchases.withColumn("rating", F.lit(1.0)))
+    tastes = materialize(lookup(customers, model.userFactors.toDF("number", "taste"), "number"))
+    traits = materialize(lookup(items, model.itemFactors.toDF("rank", "traits"), "rank"))
+
+    candidates = lacking_match(_leading_ranks(customers, max(offers, shortlist)), purchases, ["number", "rank"])
+    products = F.zip_with("taste", "traits", lambda liking, having: liking * having)
+    fit = F.least(F.greatest(F.aggregate(products, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)), F.lit(1.0))
+    scored = lookup(lookup(candidates, tastes, "number"), traits, "rank")
+    scored = scored.select("customer_id", "item", (F.col("buyers") * (1 + taste_weight * fit)).alias("score"))
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "item"], offers, "offer_rank")
     return best.select("customer_id", "offer_rank", F.col("item").alias("item_sk"))
 
 
 def winback_recommendations(
-    spark: SparkSession, data_dir: str, start: date = QUARTER_AGO, offers: int = 10
+    spark: SparkSession, data_dir: str, start: date = QUARTER_AGO, offers: int = 10, **tuning: float
 ) -> DataFrame:
-    """Offers for retention and win-back mailings, learned from what was sold before `start`."""
-    retail = open_retail(spark, data_dir)
-    lines = retail.dated_lines(until=start - timedelta(days=1)).selectExpr(
-        "ss_customer_sk AS customer_id", "ss_ticket_number AS basket", "ss_item_sk AS item"
-    )
-    return recommend(retail.reusable(lines), offers)
-
+    """Offers for retention and win-back mailings, learned from what was sold before `start`.
 
-def _pulls(members: DataFrame, items: DataFrame) -> DataFrame:
-    """By how much an `item` on a ticket raises the chance of a `partner` above its usual `share`."""
-    partners = lookup(partners_of(members, _MIN_SHARED_TICKETS), items.select("item", "sold"), "item")
-    partners = lookup(partners, items.select("item", "share"), {"partner": "item"})
-    if_independent = F.col("sold") * F.col("share")
-    evidence = F.col("sold") + _ITEM_DAMPING
-    pull, error = (F.col("baskets") - if_independent) / evidence, F.sqrt(if_independent + 1) / evidence
-    related = partners.where(pull - _CHANCE_DEVIATIONS * error > _LEAST_PULL)
-    return related.select("item", "partner", "share", pull.alias("pull"))
+    `tuning` may set the further parameters of `recommend`.
+    """
+    lines = open_retail(spark, data_dir).dated_lines(until=start - timedelta(days=1))
+    return recommend(lines.selectExpr("ss_customer_sk AS customer_id", "ss_item_sk AS item"), offers, **tuning)
 
 
 def _leading_ranks(customers: DataFrame, offers: int) -> DataFrame:
@@ -83,5 +74,5 @@ def _leading_ranks(customers: DataFrame, offers: int) -> DataFrame:
     first, last = F.col("first"), F.col("items") + offers
     blocks = customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
     ranks = F.sequence(first, F.least(first + (_RANKS_PER_BLOCK - 1), last))
-    tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(tasks, "customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
+    tasks = shuffle_partitions(customers.sparkSession)
+    return blocks.repartition(tasks, "number", "first").select("number", F.explode(ranks).alias("rank"))
