@@ -8,6 +8,7 @@ cut-offs, and sale days on and just beside the churn limit.
 import json
 from collections.abc import Sequence
 from datetime import date
+from itertools import cycle
 from random import Random
 
 from tests.helpers import at, calendar_day, date_key, days_before
@@ -34,6 +35,7 @@ DAYS = [
 ]
 ITEMS = [0, -1, -(2**63), *(2**63 - 1 - step for step in range(9))]
 CUSTOMERS = [0, -(2**63), *(2**63 - 1 - step for step in range(150))]
+PROMOTIONS = [None, 0, None, 2**63 - 1, 2**63 - 2]
 CATEGORIES = ["Toys", "Toys", "Toys", "toys", "Toys ", "", "Café", None]
 NAMES = ["Ann", "ann", "Ann ", "", 'O\'Neil, "Jo"\n', "Zoë", None]
 PRICES = ["1.00", "1.00", "1.00", "0.80", "0.50", "0.10", "0.09", "10.00", "10.01", "0.00", "99999.99"]
@@ -42,7 +44,7 @@ TEXTS = ["", " ", "+07", "3.0", "12,50", "NaN", "1e2", " 5\t", "9999999999999999
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    sales = _sales(random)
+    sales = [line | {"ss_promo_sk": promotion} for line, promotion in zip(_sales(random), cycle(PROMOTIONS))]
     return {
         "store_sales": _as_records(random, sales),
         "store_customer": _as_records(random, _customers(random)),

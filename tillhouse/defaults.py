@@ -1,12 +1,27 @@
 """Default parameters of the jobs and reports. Each can be overridden by a keyword argument."""
 
-from datetime import date
+from datetime import date, timedelta
 
 # A customer has churned after this many days without a purchase.
 CHURN_DAYS = 120
 
-# The day for which reports speak.
+# The day for which reports speak when they are called without one: the last of the sample tables.
+# The `report` command never uses it, but passes the dates of `report_dates`.
 AS_OF = date(2025, 1, 1)
 
-# The earlier day with which reports compare it.
-QUARTER_AGO = date(2024, 10, 1)
+
+def report_dates(as_of: date) -> dict[str, object]:
+    """A value for each date parameter of the reports and models, so that all speak for `as_of`."""
+    quarter_ago, month = as_of - timedelta(days=92), as_of.year * 12 + as_of.month - 1
+    month_starts = [date((month - back) // 12, (month - back) % 12 + 1, 1) for back in range(7)]
+    return {
+        **dict.fromkeys(["as_of", "new_run", "cutoff"], as_of),
+        **dict.fromkeys(["since", "old_run"], quarter_ago),
+        "start": as_of + timedelta(days=1),
+        "run_days": tuple(sorted({*month_starts, as_of})),
+        "year": as_of.year - 1,
+    }
+
+
+# The earlier days with which reports compare that day.
+QUARTER_AGO, MONTH_STARTS = (report_dates(AS_OF)[name] for name in ("since", "run_days"))

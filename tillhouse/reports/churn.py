@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import sql
-from tillhouse.defaults import AS_OF, CHURN_DAYS, QUARTER_AGO
+from tillhouse.defaults import AS_OF, CHURN_DAYS, MONTH_STARTS, QUARTER_AGO
 from tillhouse.functions.measures import money_sum_or_zero, ratio
 from tillhouse.functions.times import month_start
 from tillhouse.operators.dedup import latest_per_key
@@ -18,8 +18,6 @@ from tillhouse.schema import BATCH_TS, CALENDAR, CUSTOMERS, DELIVERY_ORDER, LINE
 from tillhouse.sources.retail import Retail, open_retail
 from tillhouse.star import ON_DATE, valid_sales
 
-MONTH_STARTS = (*(date(2024, month, 1) for month in range(7, 13)), AS_OF)
-
 
 def past_statuses(retail: Retail, run_days: Sequence[date], days: int = CHURN_DAYS) -> DataFrame:
     """Each customer's status on each of `run_days`, from what was delivered by the end of that day.
@@ -208,7 +206,10 @@ WHERE last_day <= DATE '2025-01-01' - 120 AND sale_date > last_day - 365 GROUP B
 
 
 def customer_flows(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = CHURN_DAYS) -> DataFrame:
-    """Why the number of active customers moved each month: first purchases, returns and churn."""
+    """Why the number of active customers moved: first purchases, returns and churn.
+
+    There is a row for every month from that of the first purchase to that of `as_of`, quiet ones too.
+    """
     waits = waits_between_purchases(open_retail(spark, data_dir), as_of)
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("sale_date")) == 1
     lapses = F.col("wait_days") >= days
@@ -217,7 +218,7 @@ def customer_flows(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days
         "returned_customers": F.when(lapses, F.col("return_date")),
         "churned_customers": F.when(lapses, F.date_add("sale_date", days)),
     }
-    months = (
+    eventful = (
         waits.withColumn("is_first", is_first)
         .select(F.posexplode(F.array(*moves.values())).alias("move", "day"))
         .dropna()
@@ -225,7 +226,12 @@ def customer_flows(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days
         .agg(*[F.count_if(F.col("move") == place).alias(name) for place, name in enumerate(moves)])
     )
     balance = F.expr("new_customers + returned_customers - churned_customers")
-    return months.withColumn("active_customers", F.sum(balance).over(along_calendar("month")))
+    quiet_until = F.coalesce(F.add_months(F.lead("month").over(along_calendar("month")), -1), month_start(F.lit(as_of)))
+    return (
+        eventful.withColumns({"active_customers": F.sum(balance).over(along_calendar("month")), "until": quiet_until})
+        .select(F.posexplode(F.expr("sequence(month, until, INTERVAL 1 MONTH)")), *moves, "active_customers")
+        .selectExpr("col AS month", *[f"if(pos = 0, {name}, 0) AS {name}" for name in moves], "active_customers")
+    )
 
 
 CUSTOMER_FLOWS_SQL = f"""{_WAITS_SQL},
@@ -234,10 +240,12 @@ moves AS (
     UNION ALL SELECT 'returned', return_date FROM waits WHERE wait_days >= 120 AND return_date IS NOT NULL
     UNION ALL SELECT 'churned', sale_date + 120 FROM waits WHERE wait_days >= 120),
 months AS (
-    SELECT date_trunc('month', day)::DATE AS month, count(*) FILTER (move = 'new') AS new_customers,
+    SELECT month, count(*) FILTER (move = 'new') AS new_customers,
            count(*) FILTER (move = 'returned') AS returned_customers,
            count(*) FILTER (move = 'churned') AS churned_customers
-    FROM moves GROUP BY 1)
+    FROM (SELECT unnest(generate_series(date_trunc('month', min(day)), DATE '2025-01-01', INTERVAL 1 MONTH))::DATE
+          FROM moves) every_month(month)
+    LEFT JOIN moves ON date_trunc('month', day) = month GROUP BY 1)
 SELECT *, (SELECT count(DISTINCT customer_id) FROM waits
            WHERE least(last_day(month), DATE '2025-01-01') - sale_date BETWEEN 0 AND 119) AS active_customers
 FROM months"""

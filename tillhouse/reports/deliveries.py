@@ -10,11 +10,12 @@ from tillhouse import sql
 from tillhouse.defaults import QUARTER_AGO
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.times import moment
-from tillhouse.operators.changes import SIGN, as_signed_rows
+from tillhouse.operators.changes import net_change
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import having_match, lookup, union_all
 from tillhouse.operators.quality import breaks
 from tillhouse.operators.ranking import along_calendar, cumulative_histogram, exact_quantile
+from tillhouse.operators.watermark import before
 from tillhouse.plans.receipts import observed_fields
 from tillhouse.schema import (
     BATCH_TS,
@@ -29,9 +30,8 @@ from tillhouse.schema import (
     SALES,
     SALES_RULES,
 )
-from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.retail import open_retail
-from tillhouse.star import valid_sales, with_day
+from tillhouse.star import sale_lines, valid_sales, with_day
 
 
 def sales_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,18 +253,14 @@ WHERE median_price > 0 AND ss_sales_price NOT BETWEEN median_price * 0.1 AND med
 def sales_net_change(spark: SparkSession, data_dir: str, since: date = QUARTER_AGO) -> DataFrame:
     """The signed lines that lead from the fact as it was before `since` to the fact as it is.
 
-    A consumer that keeps running totals adds sign times amount and stays exact. One aggregation
-    finds both states of each line, so there is nothing to join.
+    A consumer that keeps running totals adds sign times amount and stays exact. Only keys with a
+    record since the cut-off can have changed, so only their earlier records are ranked.
     """
-    records = valid_sales(open_retail(spark, data_dir).records(SALES))
-    record = F.struct(*DELIVERY_ORDER, F.struct([name for name in LINE_CORE if name not in LINE_KEY]).alias("values"))
-    states = records.groupBy(*LINE_KEY).agg(
-        F.max(F.when(F.col(BATCH_TS) < moment(since), record))["values"].alias("old"),
-        F.max(record)["values"].alias("new"),
-    )
-    lines = {state: F.when(F.col(state).isNotNull(), F.struct(*LINE_KEY, f"{state}.*")) for state in ("old", "new")}
-    changed = states.where("old IS DISTINCT FROM new").withColumns(lines)
-    return as_signed_rows(changed, "old", "new").select(*LINE_CORE, SIGN)
+    records = valid_sales(open_retail(spark, data_dir).records(SALES)).select(*DELIVERY_ORDER, *LINE_CORE)
+    recent = records.where(F.col(BATCH_TS) >= moment(since))
+    earlier = having_match(before(records, since), recent.select(*LINE_KEY).distinct(), LINE_KEY)
+    old, new = (sale_lines(rows).select(*LINE_CORE) for rows in (earlier, recent))
+    return net_change(old, new, LINE_KEY)
 
 
 NET_CHANGE_SQL = f"""
@@ -277,4 +273,4 @@ SELECT *, 1 FROM (FROM later EXCEPT FROM earlier)"""
 
 def receipt_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show fields and types that tills send but the schema does not declare, before they matter."""
-    return observed_fields(over_all_cores(open_retail(spark, data_dir).records(RECEIPTS)))
+    return observed_fields(open_retail(spark, data_dir).records(RECEIPTS))

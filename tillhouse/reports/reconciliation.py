@@ -49,10 +49,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     items = retail.current(ITEMS).select(ITEMS.key, F.lit("booked").alias("fate"))
     lines = lookup(retail.lines(), items, ON_ITEM, "left").fillna({"fate": "no_item"})
     kept = lines.groupBy(SALE_DATE_KEY, "fate").agg(*totals)
-    not_superseded = kept.withColumns({"fate": F.lit("superseded"), **{name: -F.col(name) for name in measures}})
+    sign = F.col("sign")
+    moved = kept.withColumn("sign", F.explode(F.lit([1, -1]))).withColumns(
+        {"fate": F.when(sign > 0, F.col("fate")).otherwise("superseded"), **{n: sign * F.col(n) for n in measures}}
+    )
 
     months = month_columns(retail.current(CALENDAR), "true AS has_date")
-    entries = lookup(union_all([delivered, kept, not_superseded]), months, ON_DATE, "left")
+    entries = lookup(union_all([delivered, moved]), months, ON_DATE, "left")
     lacks_date = F.col("fate").isin("booked", "no_item") & F.col("has_date").isNull()
     return (
         entries.groupBy(*MONTH, F.when(lacks_date, "no_date").otherwise(F.col("fate")).alias("fate"))
@@ -205,7 +208,7 @@ GROUP BY ALL"""
 
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date keys whose calendar row keeps their sales out of the mart or puts them in a doubtful month."""
+    """Every date key whose calendar row is missing, blank, inconsistent or shared, with its sales if it has any."""
     retail, day = open_retail(spark, data_dir), F.col("d_date")
     sales = retail.lines().groupBy(SALE_DATE_KEY).agg(
         F.count("*").alias("line_count"), money_sum("ss_net_paid").alias("revenue")
@@ -218,17 +221,20 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when((F.col("d_year") != F.year(day)) | (F.col("d_moy") != F.month(day)), "wrong_month")
         .when(F.col("keys_of_day") > 1, "shared_date")
     )
-    checked = lookup(sales, calendar, ON_DATE, "left")
-    return checked.select(SALE_DATE_KEY, day, fault.alias("fault"), "line_count", "revenue").dropna(subset="fault")
+    checked = sales.join(calendar.withColumnRenamed(CALENDAR.key, SALE_DATE_KEY), SALE_DATE_KEY, "full")
+    lines = or_zero("line_count").alias("line_count")
+    revenue = F.when(lines == 0, 0).otherwise(F.col("revenue")).cast(TOTAL).alias("revenue")
+    return checked.select(SALE_DATE_KEY, day, fault.alias("fault"), lines, revenue).dropna(subset="fault")
 
 
 CALENDAR_FAULTS_SQL = f"""
 WITH {sql.STAR}
-SELECT ss_sold_date_sk, d_date, fault, count(*) AS line_count, {sql.REVENUE} AS revenue
+SELECT coalesce(ss_sold_date_sk, d_date_sk) AS ss_sold_date_sk, d_date, fault, count(ss_item_sk) AS line_count,
+       if(line_count = 0, 0, {sql.REVENUE})::DECIMAL(17,2) AS revenue
 FROM (SELECT *, CASE WHEN d_date_sk IS NULL THEN 'unknown_key' WHEN d_date IS NULL THEN 'no_date'
                      WHEN d_year IS NULL OR d_moy IS NULL THEN 'no_month'
                      WHEN (d_year, d_moy) <> (year(d_date), month(d_date)) THEN 'wrong_month'
                      WHEN d_date IN (SELECT d_date FROM calendar GROUP BY 1 HAVING count(*) > 1) THEN 'shared_date'
                 END AS fault
-      FROM lines LEFT JOIN calendar ON ss_sold_date_sk = d_date_sk)
-WHERE fault IS NOT NULL GROUP BY ALL"""
+      FROM lines FULL JOIN calendar ON ss_sold_date_sk = d_date_sk)
+WHERE fault IS NOT NULL GROUP BY 1, 2, 3"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import passes
-from tillhouse.schema import DELIVERY_ORDER, LINE_KEY, SALES_RULES, Source
+from tillhouse.schema import CALENDAR, DELIVERY_ORDER, LINE_KEY, SALE_DATE_KEY, SALES_RULES, Source
 
 ON_DATE = {"ss_sold_date_sk": "d_date_sk"}
 ON_ITEM = {"ss_item_sk": "i_item_sk"}
@@ -45,15 +45,20 @@ def category_columns(items: DataFrame, *others: str) -> DataFrame:
 
 def with_month(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add `sales_year` and `sales_month`. Rows whose date key is unknown are left out."""
-    return lookup(rows, month_columns(calendar), ON_DATE)
+    return _on_date(rows, month_columns(calendar))
 
 
 def with_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add `sale_date`. Rows whose date key is unknown or has no date are left out."""
     days = calendar.selectExpr("d_date_sk", "d_date AS sale_date").where("sale_date IS NOT NULL")
-    return lookup(rows, days, ON_DATE)
+    return _on_date(rows, days)
 
 
 def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Add `product_category`. Rows whose item is unknown are left out."""
     return lookup(rows, category_columns(items), ON_ITEM)
+
+
+def _on_date(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """With plain equality, a filter on the calendar prunes the fact's date partitions at run time."""
+    return rows.join(calendar, F.col(SALE_DATE_KEY) == F.col(CALENDAR.key)).drop(CALENDAR.key)
