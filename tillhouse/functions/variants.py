@@ -1,17 +1,38 @@
 """Strict reading of JSON through Spark's variant type."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, StructType, VariantType
+
+from tillhouse.functions.casts import parse_text
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+# The text up to a number that has an exponent or very many digits, strings skipped; and that number.
+_UNWIELDY_NUMBER = (
+    r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?[\d.]{1,30}+(?![\d.eE]))*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
+# Begins a string that stands for a number. No sender can know it.
+_NUMBER_MARK = uuid4().hex
 
 
 def let_last_repeated_name_count(spark: SparkSession) -> None:
-    """Have the session accept an object that names a field twice, instead of refusing it."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Have the session accept an object that names a field twice. A user's own choice is never overwritten."""
+    chosen = spark.conf.get(_REPEATED_NAMES, None)
+    if chosen is None:
+        spark.conf.set(_REPEATED_NAMES, "true")
+    elif chosen.lower() != "true":
+        raise ValueError(f"payloads may name a field twice, which needs {_REPEATED_NAMES}=true")
+
+
+def with_exact_numbers(text: Column) -> Column:
+    """JSON in which each number that Spark would round to a double is kept as text, for `typed` to convert."""
+    return F.regexp_replace(text, _UNWIELDY_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
 def parse_whole_json(text: Column) -> Column:
@@ -68,7 +89,9 @@ def typed(value: Column, kind: str) -> Column:
     Nothing is coerced: "5" is no number, 5.0 is no integer and 5 is no string.
     """
     if kind in _INTEGER_TYPES:
-        matches = F.schema_of_variant(value) == "BIGINT"
-    else:
-        matches = json_type(value) == ("string" if kind == "string" else "number")
-    return F.when(matches, value.try_cast(kind))
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
+    text = F.when(json_type(value) == "string", value.try_cast("string"))
+    if kind == "string":
+        return F.when(~text.startswith(_NUMBER_MARK), text)
+    exact = parse_text(F.substr(text, F.lit(len(_NUMBER_MARK) + 1)), DataType.fromDDL(kind))
+    return F.when(json_type(value) == "number", value.try_cast(kind)).when(text.startswith(_NUMBER_MARK), exact)
