@@ -2,7 +2,7 @@
 
 from tillhouse.models import elasticity
 from tillhouse.rehearsals import bronze, daily, feeds, gold, maintenance, repairs, silver, streams
-from tillhouse.reports import baskets, churn, customers, deliveries, histories, reconciliation, revenue
+from tillhouse.reports import baskets, churn, customers, deliveries, histories, promotions, reconciliation, revenue
 
 SPECIFICATIONS = {
     daily.daily_batch_run: daily.CONTROL_TOTALS_SQL,
@@ -24,6 +24,7 @@ SPECIFICATIONS = {
     repairs.sales_partition_backfill: repairs.BACKFILLED_FACT_SQL,
     repairs.sales_version_restore: repairs.FACT_VERSIONS_SQL,
     repairs.scd2_late_delivery: repairs.CUSTOMER_HISTORY_SQL,
+    repairs.late_rows_recovery: repairs.RECOVERED_MART_SQL,
     feeds.sales_feed_enforce_schema: feeds.TYPED_FEED_SQL,
     feeds.sales_feed_upsert: feeds.MERGED_FACT_SQL,
     streams.stream_bronze_ingest: bronze.SALES_LEDGER_SQL,
@@ -58,6 +59,7 @@ SPECIFICATIONS = {
     revenue.store_monthly_metrics: revenue.STORE_METRICS_SQL,
     revenue.top_items_by_category: revenue.TOP_ITEMS_SQL,
     revenue.item_abc_classes: revenue.ABC_CLASSES_SQL,
+    promotions.promotion_performance: promotions.PROMOTIONS_SQL,
     churn.churn_mart_backfill: churn.PAST_CHURN_SQL,
     churn.churn_status_changes: churn.STATUS_CHANGES_SQL,
     churn.churn_episodes: churn.CHURN_EPISODES_SQL,

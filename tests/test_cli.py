@@ -1,12 +1,15 @@
 """The commands, run as an operator would run them."""
 
+import inspect
 import json
 import shutil
+from datetime import date
 
 import pytest
 
-from tests.helpers import assert_matches_sql, rows_of, run_sql
-from tillhouse.cli import main
+from tests.helpers import assert_matches_sql, calendar_day, rows_of, run_sql, sale
+from tillhouse.cli import all_reports, main
+from tillhouse.defaults import AS_OF, report_dates
 from tillhouse.plans.monthly_sales import MART_COLUMNS
 from tillhouse.rehearsals.daily import DASHBOARD_SQL
 from tillhouse.rehearsals.feeds import MERGED_FACT_SQL
@@ -46,7 +49,6 @@ def test_a_week_of_operations(spark, lake, messy, run, tmp_path):
     weekly = run("weekly")
     assert weekly["clustered_partitions"] > 0
     assert list(weekly["compacted_ledgers"].values()) == [{"files_before": 2, "files_after": 1}] * 4
-    assert run("unused", "--keep", "1")[f"{lake.prefix}silver.store_sales"]
 
     run("report", "sales_rollup", "--output", str(tmp_path / "rollup"))
     assert_matches_sql(spark.read.parquet(str(tmp_path / "rollup")), messy, ROLLUP_SQL)
@@ -87,3 +89,20 @@ def test_a_stream_takes_its_dimensions_from_the_lakehouse(spark, lake, messy, ru
     run("stream", "monthly-sales", "--landing", str(tmp_path))
     live = spark.table(f"{lake.prefix}gold.live_monthly_sales")
     assert_matches_sql(live.select(*MART_COLUMNS), messy, MONTHLY_SALES_SQL)
+
+
+def test_a_report_speaks_for_today_unless_given_a_day(spark, run, sources, tmp_path):
+    days = ["2024-06-10", "2025-02-10"]
+    sales = [sale(day=day, ticket=ticket) for ticket, day in enumerate(days)]
+    run("daily", "--source-folder", sources(store_sales=sales, date_dim=list(map(calendar_day, days))))
+    for number, (day, spent) in enumerate([((), 2), (("--as-of", "2025-02-10"), 2), (("--as-of", "2025-02-09"), 1)]):
+        run("report", "customer_rfm", "--output", str(tmp_path / f"rfm{number}"), *day)
+        assert spark.read.parquet(str(tmp_path / f"rfm{number}")).first().monetary == spent
+    assert spark.table(run("lookup", "--files", "2")["table"]).count() == 2
+
+
+def test_the_command_replaces_every_date_default_of_every_report():
+    for report in all_reports().values():
+        for name, parameter in inspect.signature(report).parameters.items():
+            default = parameter.default[0] if isinstance(parameter.default, tuple) else parameter.default
+            assert not isinstance(default, date) or name in report_dates(AS_OF)

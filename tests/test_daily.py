@@ -1,5 +1,6 @@
 """The daily job as a whole: its marts, reruns, stops and repairs."""
 
+import logging
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -13,9 +14,9 @@ from tillhouse.plans.churn import churn_mart
 from tillhouse.plans.daily import control_totals, run_daily
 from tillhouse.plans.maintenance import run_weekly
 from tillhouse.plans.monthly_sales import MART_COLUMNS, MONTHLY_SALES, mart_drift, monthly_sales_mart
-from tillhouse.plans.repairs import splice_late_deliveries
+from tillhouse.plans.repairs import recover_late_rows, splice_late_deliveries
 from tillhouse.plans.sales import sales_fact
-from tillhouse.rehearsals.daily import CONTROL_TOTALS_SQL, RunStopped, stopping_at
+from tillhouse.rehearsals.daily import CONTROL_TOTALS_SQL, RunStopped, daily_batch_restart, stopping_at
 from tillhouse.rehearsals.gold import CUSTOMER_CHURN_SQL, gold_customer_churn, last_purchase_incremental
 from tillhouse.rehearsals.staging import DECEMBER, OCTOBER
 from tillhouse.reports.reconciliation import BOOKED_MONTHLY_SALES_SQL
@@ -23,6 +24,7 @@ from tillhouse.schema import BATCH_TS, DAILY_SOURCES, GOLD_TS, RECORD_ID, SALES
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import as_one_delivery, from_folder
 from tillhouse.sources.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from tillhouse.streaming.sales import append_batch
 
 MAY, JUNE, AUGUST = "2024-05-10", "2024-06-10", "2024-08-01"
 
@@ -116,6 +118,44 @@ def test_deliveries_that_became_visible_late_reach_the_marts(spark, lake, messy)
     assert_complete(lake, messy)
 
 
+def test_a_late_item_record_rebooks_only_its_own_lines(spark, lake, sources):
+    sales = [sale(AUGUST, item=key, quantity=key) for key in (1, 2, 3, 4)]
+    on_time = [item(1), item(2), item(4, "2024-12-01")]
+    late = [item(key, "2024-07-15", "Books") for key in (1, 3, 99)] + [item(4, "2024-10-15", "Games")]
+    folder = sources(store_sales=sales, store_item=on_time + late, date_dim=[calendar_day(JUNE)])
+    deliveries = from_folder(spark, folder)
+    run_daily(lake, lambda source: deliveries(source).where(F.day(BATCH_TS) == 1), AS_OF)
+    recovered = recover_late_rows(lake, deliveries, AS_OF)
+
+    mart, figures = monthly_sales_mart(lake), ["product_category", "total_quantity_sold"]
+    assert recovered["store_item"] == {"2024-07-15T00:00:00": 3, "2024-10-15T00:00:00": 1}
+    assert rows_of(mart.read().select(figures)) == [("Books", 4), ("Games", 4), ("Toys", 2)]
+    bookings = lake.stored(GOLD, "monthly_sales_bookings").read().select(figures)
+    assert (mart.current.operation, rows_of(bookings)) == ("merge", [("Books", 4), ("Games", 4), ("Toys", -5)])
+
+
+def test_rows_streamed_out_of_order_and_the_rest_of_a_delivery_each_arrive_once(spark, lake, sources):
+    copy = sale(AUGUST, ticket=1, record_id=7)
+    sales = [copy, copy, sale(AUGUST, ticket=2), sale(ticket=3), sale(AUGUST, ticket=4)]
+    deliveries = from_folder(spark, sources(store_sales=sales, store_item=[item(1)], date_dim=[calendar_day(JUNE)]))
+    run_daily(lake, lambda source: deliveries(source).limit(1), AS_OF)
+    append_batch(lake, deliveries(SALES).where("ss_ticket_number IN (2, 3)"), 0)
+    run_daily(lake, deliveries, AS_OF)
+    assert sales_fact(lake).read().count() == 3
+
+    recovered = [recover_late_rows(lake, deliveries, AS_OF)[SALES.name] for _ in range(2)]
+    assert recovered == [{"2024-08-01T00:00:00": 2}, {}]
+    assert rows_of(lake.ledger(SALES).records().select("ss_ticket_number")) == [(1,), (1,), (2,), (3,), (4,)]
+    assert rows_of(monthly_sales_mart(lake).read().select("total_quantity_sold")) == [(4,)]
+
+
+def test_the_recovery_drill_stops_twice_even_without_a_new_item_delivery(spark, sources, caplog):
+    caplog.set_level(logging.INFO, "tillhouse.rehearsals")
+    daily_batch_restart(spark, sources(store_sales=[sale(), sale("2024-12-05")], store_item=[item(1)]))
+    stops = [record.args for record in caplog.records if record.name == "tillhouse.rehearsals.daily"]
+    assert stops == [(BRONZE, SALES.name), (GOLD, MONTHLY_SALES)]
+
+
 def test_a_load_that_is_undone_and_run_again_is_booked_once(spark, lake, messy):
     deliveries = from_folder(spark, messy)
     for cutoff in (DECEMBER, None):

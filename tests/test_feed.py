@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import at, calendar_day, date_key, frame, item, rows_of, sale, settings
+from tests.helpers import at, calendar_day, date_key, feed_row, frame, item, rows_of, sale, settings
 from tillhouse.defaults import AS_OF
 from tillhouse.operators.quality import convert
 from tillhouse.plans.daily import run_daily
@@ -34,11 +34,6 @@ CONVERSIONS = {
 }
 
 
-def feed_row(delivered: str = "2024-12-01", **texts: str) -> dict:
-    line = sale(delivered)
-    return {name: str(value) for name, value in line.items()} | {"batch_ts": line["batch_ts"], **texts}
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("kind", CONVERSIONS)
 def test_text_is_converted_strictly(spark, kind, ansi):
@@ -69,7 +64,7 @@ def test_strict_mode_fails_before_any_table_is_written(spark, lake, sources):
     build_fact(lake, folder)
     with pytest.raises(FeedRejected, match="record 2 .* ss_item_sk,ss_net_paid"):
         load_feed(lake, read_declared(spark, folder, SALES_FEED), strict=True)
-    assert sales_fact(lake).current.number == 1 and not feed_rejects(lake).exists
+    assert sales_fact(lake).current.number == 1 and not feed_rejects(lake).exists and not lake.ledger(SALES_FEED).exists
 
 
 def test_the_mart_stays_right_when_the_feed_runs_ahead_of_the_catalogue(spark, lake, sources):

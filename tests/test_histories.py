@@ -81,7 +81,7 @@ def test_a_late_delivery_is_noticed_and_reworks_only_its_keys(spark, lake, sourc
     lake.ledger(CUSTOMERS).ingest(records.where(F.month(BATCH_TS) != 9))
     load_silver(lake, CUSTOMERS)
 
-    assert [splice_late_deliveries(lake, CUSTOMERS, records) for _ in range(2)] == [True, False]
+    assert [splice_late_deliveries(lake, CUSTOMERS, records) for _ in range(2)] == [{"2024-09-01T00:00:00": 1}, {}]
     assert stored(lake, KEY, RECORD_ID, *VALIDITY) == history_by_hand(records.collect())
     assert rows_of(dimension_history(lake, CUSTOMERS).changes_since(1).select(KEY).distinct()) == [(1,)]
     assert lake.ledger(CUSTOMERS).read().count() == 5

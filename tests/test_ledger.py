@@ -9,6 +9,7 @@ from tillhouse.operators.watermark import before, extractor
 from tillhouse.schema import BATCH_TS, BRONZE_TS, RECORD_ID, SALES
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.table import SchemaMismatch
+from tillhouse.sources.versions import consumed_through, watermark_in
 
 FIRST, SECOND = "2024-07-01 02:00:00.000001", "2024-07-01 02:00:00.000002"
 
@@ -23,20 +24,20 @@ def test_rows_are_kept_as_they_came_and_offered_again_add_nothing(lake, records)
     written = [lake.ledger(SALES).ingest(rows) for rows in (before(records, at(SECOND)), records, records)]
     ledger = lake.ledger(SALES)
     assert written == [True, True, False]
-    assert rows_of(ledger.read()) == rows_of(records.withColumn(BRONZE_TS, F.col(BATCH_TS)))
+    assert rows_of(ledger.records()) == rows_of(records.withColumn(BRONZE_TS, F.col(BATCH_TS)))
     assert ledger.watermark == at(SECOND)
 
 
 def test_a_later_load_leaves_the_earlier_files_alone_and_a_reader_skips_them(lake, records):
     ledger = lake.ledger(SALES)
     ledger.ingest(before(records, at(SECOND)))
-    earlier_files = set(ledger.read().inputFiles())
+    earlier_files, consumed = set(ledger.read().inputFiles()), ledger.extract({}).progress
     ledger.ingest(records)
-    extract = ledger.extract(at(FIRST))
+    extract = ledger.extract(consumed)
 
     assert earlier_files < set(ledger.read().inputFiles())
     assert earlier_files.isdisjoint(extract.rows.inputFiles())
-    assert (rows_of(extract.rows.select(RECORD_ID)), extract.through) == ([(1,)], at(SECOND))
+    assert (rows_of(extract.rows.select(RECORD_ID)), watermark_in(extract.progress)) == ([(1,)], at(SECOND))
 
 
 @pytest.mark.parametrize(
@@ -65,10 +66,35 @@ def test_an_absent_and_an_empty_ledger_have_consumed_nothing(lake, records):
     assert lake.ledger(SALES).watermark == BEFORE_ALL_DATA
     assert lake.ledger(SALES).ingest(records.limit(0))
     assert lake.ledger(SALES).watermark == BEFORE_ALL_DATA
-    assert lake.spark.table(lake.ledger(SALES).table.name).isEmpty()
+    assert lake.spark.table(lake.ledger(SALES).name).isEmpty()
 
 
 @pytest.mark.parametrize(("watermark", "count"), [("1900-01-01", 3), (FIRST, 1), (SECOND, 0), ("2030-01-01", 0)])
 def test_an_extract_starts_strictly_after_the_watermark(records, watermark, count):
-    extract = extractor(records)(at(watermark))
-    assert (extract.rows.count(), extract.through) == (count, max(at(watermark), at(SECOND)))
+    extract = extractor(records)(consumed_through(at(watermark)))
+    assert (extract.rows.count(), watermark_in(extract.progress)) == (count, max(at(watermark), at(SECOND)))
+
+
+def test_a_reader_gets_rows_appended_out_of_order_but_none_that_a_restore_undid(lake, records):
+    ledger = lake.ledger(SALES)
+    ledger.ingest(records.where("record_id = 1"))
+    consumed = ledger.extract({}).progress
+    ledger.add(records)
+    ledger.restore(1)
+    ledger.add(records.where("record_id = 9"))
+    extract = ledger.extract(consumed)
+    assert (rows_of(extract.rows.select(RECORD_ID)), extract.all_rows.count()) == ([(9,), (9,)], 3)
+    assert ledger.extract(extract.progress).rows.isEmpty() and lake.spark.table(ledger.name).count() == 3
+
+
+def test_the_name_is_a_table_to_which_an_append_adds_one_partition(spark, lake, records, monkeypatch):
+    ledger, statements, run = lake.ledger(SALES), [], spark.sql
+    for _ in range(3):
+        ledger.add(records)
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    ledger.add(records)
+    assert "".join(statements).count("PARTITION (") == 1 and not any("CREATE" in text for text in statements)
+    assert [(entry.name, entry.tableType) for entry in spark.catalog.listTables(ledger.entry.namespace)] == [
+        (SALES.name, "EXTERNAL")
+    ]
+    assert spark.table(ledger.name).count() == 12

@@ -1,5 +1,6 @@
 """Z-order clustering and compaction: the rows stay, the files improve."""
 
+import logging
 from collections import Counter
 from random import Random
 
@@ -8,14 +9,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, frame, local_path, rows_of, sale
+from tests.helpers import assert_matches_sql, frame, local_path, rows_of, sale, settings
+from tillhouse.operators.changes import always
 from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
 from tillhouse.plans.maintenance import LOOKUP_COLUMNS, Compaction, cluster_table, compact_ledger, plan_compaction
-from tillhouse.rehearsals.maintenance import SALE_LINES_SQL, zorder_file_layout
+from tillhouse.plans.sales import sales_fact
+from tillhouse.rehearsals.daily import RunStopped, stopping_at
+from tillhouse.rehearsals.maintenance import (
+    SALE_LINES_SQL,
+    small_file_compaction,
+    weekly_zorder_maintenance,
+    zorder_file_layout,
+)
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.schema import RECORD_ID, SALES
 from tillhouse.sources.deliveries import read_declared
-from tillhouse.sources.files import Usage
 from tillhouse.sources.lakehouse import SILVER
 
 
@@ -92,47 +100,92 @@ def test_a_large_partition_is_cut_along_the_curve_and_a_small_one_is_one_file(sp
     assert max(files_per_lookup(large, "file", column) for column in "ab") < 10
 
 
-def test_clustering_works_in_waiting_merges_and_skips_what_is_unchanged(spark, lake, messy):
-    assert cluster_table(build_fact(lake, messy, [DECEMBER]), LOOKUP_COLUMNS) > 0
-    fact = build_fact(lake, messy)
-    assert fact.current.waiting
-    assert cluster_table(fact, LOOKUP_COLUMNS) > 0 and not fact.current.waiting
+def test_each_partition_gets_its_own_number_of_even_files_and_a_new_target_is_a_new_layout(spark, lake):
+    table = lake.table(SILVER, "points", ["part"])
+    table.overwrite(spark.range(60_000).selectExpr("xxhash64(id) AS a", "id AS b", "id DIV 5000 AS part"))
+    target = int(table.partition_usage()["0",].bytes / 1.7)
+    assert [cluster_table(table, ["a", "b"], target) for _ in range(2)] == [12, 0]
+    sizes = [local_path(file).stat().st_size for file in table.read().inputFiles()]
+    assert len(sizes) == 24 and all(0.75 * target < size <= target for size in sizes)
+    assert cluster_table(table, ["a", "b"]) == len(table.read().inputFiles()) == 12
+
+
+def test_a_stopped_rewrite_resumes_works_the_corrections_in_and_skips_what_is_unchanged(spark, lake, messy):
+    def assert_whole() -> None:
+        assert_matches_sql(spark.table(fact.name).select(RECORD_ID, *SALES.columns), messy, SALE_LINES_SQL)
+
+    fact = build_fact(lake, messy, [DECEMBER, None])
+    due = fact.due_for("any layout")
+    with pytest.raises(RunStopped):
+        stopping = sales_fact(stopping_at(lake, "published", SILVER, SALES.name))
+        cluster_table(stopping, LOOKUP_COLUMNS, commit_bytes=sum(due.values()) // 2)
+    fact = sales_fact(lake)
+    assert fact.corrections
+    assert_whole()
+
+    assert 0 < cluster_table(fact, LOOKUP_COLUMNS) < len(due) and not fact.corrections
     assert cluster_table(fact, LOOKUP_COLUMNS) == 0
-    assert_matches_sql(spark.table(fact.name).select(RECORD_ID, *SALES.columns), messy, SALE_LINES_SQL)
-
-    fact.upsert(fact.read().orderBy(RECORD_ID).limit(1), fact.current.keys, defer=True)
+    fact.merge(fact.read().orderBy(RECORD_ID).limit(1), always)
     assert cluster_table(fact, LOOKUP_COLUMNS) == 1
+    assert_whole()
+
+
+def test_the_weekly_rehearsal_returns_a_table_in_the_order_of_the_curve(spark, sources):
+    folder = sources(store_sales=[sale(item=x, customer=y, ticket=y) for x in range(4) for y in range(4)])
+    (file,) = weekly_zorder_maintenance(spark, folder).select(F.input_file_name()).distinct().first()
+    stored = pq.ParquetFile(local_path(file)).read().to_pylist()
+    assert [f"{row['ss_item_sk']}{row['ss_customer_sk']}" for row in stored[:8]] == "00 01 10 11 02 03 12 13".split()
 
 
 @pytest.mark.parametrize(
-    ("segments", "groups"),
+    ("sizes", "merges"),
     [
-        ({"a": (1, 40), "b": (1, 50), "c": (1, 40)}, ["ab"]),
-        ({"a": (1, 60), "b": (1, 95), "c": (1, 30)}, ["ac"]),
-        ({"a": (1, 60), "b": (1, 70)}, []),
-        ({"a": (3, 270), "b": (30, 270)}, ["b"]),
+        ({"a1": 40, "b1": 50, "c1": 40}, ["a1 b1"]),
+        ({"a1": 60, "b1": 95, "c1": 30}, ["a1 c1"]),
+        ({"a1": 60, "a2": 60, "b1": 70, "c1": 30}, ["b1 c1"]),
+        ({"a1": 60, "b1": 70, "c1": 300}, []),
+        ({"a1": 100, "a2": 1, "a3": 1, "b1": 95}, ["a2 a3", "a1"]),
         ({}, []),
     ],
 )
-def test_compaction_takes_only_segments_whose_files_it_can_reduce(segments, groups):
-    usage = {name: Usage(*files_and_bytes) for name, files_and_bytes in segments.items()}
-    assert ["".join(group) for group in plan_compaction(usage, target_bytes=100)] == groups
+def test_compaction_is_planned_from_single_files(sizes, merges):
+    plan = plan_compaction({tuple(file): size for file, size in sizes.items()}, target_bytes=100)
+    assert [" ".join(map("".join, files)) for files in plan] == merges
+
+
+def test_tiny_files_of_a_load_are_merged_and_its_full_ones_stay_untouched(spark, lake):
+    ledger, tasks = lake.named_ledger(SILVER, "uneven"), F.expr("int(if(id < 2, id, 2 + id % 2))")
+    rows = spark.range(20_000).repartitionById(4, tasks).selectExpr("xxhash64(id) AS n")
+    # Without adaptive execution a load is not rebalanced, and so writes files of very different sizes.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ledger.add(rows.withColumn("batch_ts", F.expr("TIMESTAMP_NTZ '2024-01-01'")))
+    files = {file: local_path(file).stat().st_size for file in ledger.read().inputFiles()}
+
+    assert compact_ledger(ledger, target_bytes=max(files.values())) == Compaction(4, 3)
+    assert set(sorted(files, key=files.get)[2:]) < set(ledger.read().inputFiles())
+    assert spark.table(ledger.name).select("n").distinct().count() == ledger.read().count() == 20_000
 
 
 def test_compaction_keeps_every_row_the_well_sized_file_and_each_readers_place(spark, lake, sample):
-    ledger = lake.ledger(SALES)
-    ledger.ingest_each_delivery(read_declared(spark, sample("0.001"), SALES))
-    table, everything = ledger.table, rows_of(ledger.read())
-    watermark = sorted({row[1] for row in everything})[50]
-    pending = rows_of(ledger.extract(watermark).rows)
-    history_load, largest = max(table.partition_usage().items(), key=lambda entry: entry[1].bytes)
-
-    outcome = compact_ledger(table, target_bytes=largest.bytes)
+    ledger, records = lake.ledger(SALES), read_declared(spark, sample("0.001"), SALES)
+    ledger.add(records.where(F.col("batch_ts") < DECEMBER), by_delivery=True)
+    consumed = ledger.extract({}).progress
+    ledger.add(records.where(F.col("batch_ts") >= DECEMBER), by_delivery=True)
+    everything, pending = rows_of(ledger.records()), rows_of(ledger.extract(consumed).rows)
+    history_load, largest = max(ledger.partition_usage().items(), key=lambda entry: entry[1].bytes)
+
+    outcome = compact_ledger(ledger, target_bytes=largest.bytes)
     assert outcome.files_after == len(ledger.read().inputFiles()) < outcome.files_before / 5
-    assert table.current.partitions[history_load] == table.version(1).partitions[history_load]
-    assert rows_of(ledger.read()) == everything
-    assert rows_of(ledger.extract(watermark).rows) == pending
+    assert ledger.current.partitions[history_load] == ledger.version(1).partitions[history_load]
+    assert rows_of(ledger.records()) == everything
+    assert rows_of(ledger.extract(consumed).rows) == pending
+
+    assert compact_ledger(ledger).files_after == 1
+    assert compact_ledger(ledger) == Compaction(1, 1)
+    assert rows_of(spark.table(ledger.name).select(ledger.records().columns)) == everything
+
 
-    assert compact_ledger(table).files_after == 1
-    assert compact_ledger(table) == Compaction(1, 1)
-    assert rows_of(ledger.read()) == everything
+def test_the_compaction_rehearsal_reads_one_file_and_reports_the_counts(spark, sources, caplog):
+    caplog.set_level(logging.INFO, "tillhouse")
+    totals = small_file_compaction(spark, sources(store_sales=[sale(f"2024-07-0{day}") for day in (1, 2, 3)]))
+    assert len(totals.inputFiles()) == 1 and "had 3 files and has 1" in caplog.text

@@ -9,19 +9,24 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, date_key, settings
+from tests.helpers import assert_matches_sql, calendar_day, date_key, item, sale, settings
 from tests.specifications import SPECIFICATIONS
 from tillhouse.cli import all_reports
+from tillhouse.defaults import AS_OF
 from tillhouse.operators.changes import upsert_changes
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.watermark import past
+from tillhouse.plans.daily import run_daily
 from tillhouse.rehearsals.daily import daily_batch_run
 from tillhouse.rehearsals.gold import last_purchase_incremental
-from tillhouse.rehearsals.staging import DECEMBER, build_fact
+from tillhouse.rehearsals.staging import DECEMBER, OCTOBER, build_fact
 from tillhouse.reports.histories import sales_point_in_time
+from tillhouse.reports.revenue import revenue_bridge
 from tillhouse.schema import SALE_DATE_KEY, SALES
 from tillhouse.session import side_by_side
+from tillhouse.sources.deliveries import from_folder
+from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.lakehouse import SILVER
 from tillhouse.sources.retail import Retail
 from tillhouse.sources.scratch import materialize
@@ -81,9 +86,9 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, lake, hot_rows):
     assert {key for key, count in files.items() if count > 1} == {str(row.id) for row in beside_hot_key}
 
 
-def test_a_query_by_name_prunes_partitions_and_shuffles_nothing_for_a_small_waiting_merge(spark, lake, messy):
+def test_a_query_by_name_prunes_partitions_and_shuffles_nothing_for_a_few_corrections(spark, lake, messy):
     fact = build_fact(lake, messy, [DECEMBER, None])
-    assert fact.current.waiting
+    assert fact.corrections
     plan = plan_of(spark.table(fact.name).where(F.col(SALE_DATE_KEY) == date_key("2024-06-01")))
     assert re.search(rf"PartitionFilters: .*{SALE_DATE_KEY}#\d+L = {date_key('2024-06-01')}", plan)
     assert "hashpartitioning" not in plan
@@ -95,6 +100,34 @@ def test_a_small_upsert_finds_its_matches_without_shuffling_the_stored_rows(spar
     assert re.search("BroadcastHashJoin .*LeftSemi", plan)
 
 
+def test_a_load_shuffles_no_stored_line_even_when_nothing_can_be_broadcast(spark, lake, messy, monkeypatch):
+    def above_scans(node, above: tuple[str, ...] = ()) -> list[tuple[str, tuple[str, ...]]]:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        own = [(node.verboseStringWithOperatorId(), above)] if node.nodeName().startswith("Scan parquet") else []
+        return own + [scan for child in children for scan in above_scans(child, (*above, node.nodeName()))]
+
+    build_fact(lake, messy, [OCTOBER, DECEMBER])
+    scans = []
+
+    def note_plan(fact: SalesFact, changes: DataFrame, *rest) -> None:
+        scans.extend(above_scans(changes._jdf.queryExecution().executedPlan().initialPlan()))
+
+    monkeypatch.setattr(SalesFact, "apply", note_plan)
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "13"}):
+        build_fact(lake, messy)
+    ((scan, above),) = [(text, above) for text, above in scans if re.search("store_sales/(by_key|data)/", text)]
+    assert "Bucketed: true" in scan and "GreaterThanOrEqual(_ticket" in scan
+    assert "SortMergeJoin" in above and not any("Exchange" in name for name in above)
+
+
+def test_a_report_on_some_years_prunes_the_facts_dates(spark, lake, sources):
+    tables = {"store_sales": [sale(), sale("2024-12-05")], "store_item": [item(1)]}
+    deliveries = from_folder(spark, sources(date_dim=[calendar_day("2024-06-10")], **tables))
+    for cutoff in (DECEMBER, None):
+        run_daily(lake, deliveries, AS_OF, cutoff)
+        assert "dynamicpruning" in plan_of(revenue_bridge(spark, lake.root))
+
+
 def test_no_report_ends_in_a_cross_join_a_forced_broadcast_or_python(spark, messy):
     def check(report) -> None:
         plan = plan_of(report(spark, messy), "simple")

@@ -50,6 +50,11 @@ PAYLOADS = [
         with_line_field("ss_net_paid", value)
         for value in ("1.005", "-1.005", "1005e-3", "99999.994", "99999.995", "100000", '"1.5"', "NaN", "1e400", "{}")
     ),
+    *(
+        with_line_field("ss_net_pai\\u0064", value)
+        for value in ("1.00499999999999999999e0", "99999.994999999999999e0", "1.004" + "9" * 40, "01e1", "1e-400 ")
+    ),
+    *(with_field("note", json.dumps('1e5, "x": 2e1} \\' * 9000)), with_field("sold_at", "1e5"), "{1e5:1," + SOUND[1:]),
     *(with_field(name, '{"a":[1]}') for name in ("till", "", "lines.ss_item_sk", "größe", "a\\u0062", "SOLD_AT")),
     *(with_line_field("note", value) for value in ("false", "[]", '"a\\"b"', '"line\nbreak"')),
 ]
@@ -129,7 +134,7 @@ def test_loading_in_steps_replaces_amended_receipts_and_accounts_for_every_paylo
     payloads = read_declared(spark, awkward, RECEIPTS)
     steps = [before(payloads, at("2024-12-11"), RECEIPTS.stamp), payloads, payloads]
     assert [load_receipts(lake, step) for step in steps] == [True, True, False]
-    assert rows_of(receipt_lines(lake).read().drop("sold_date")) == expected_lines(awkward)
+    assert rows_of(receipt_lines(lake).read().drop("sold_date", RECEIPTS.stamp)) == expected_lines(awkward)
     assert rows_of(lake.ledger(RECEIPTS).read().select(payloads.columns)) == rows_of(payloads)
 
     quarantined = receipt_quarantine(lake).read()

@@ -2,20 +2,25 @@
 
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, date_key, rows_of, sale
+from tests.helpers import assert_matches_sql, at, date_key, frame, in_order, rows_of, sale
+from tillhouse.operators.changes import always, signed
 from tillhouse.operators.watermark import extractor
 from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import load_sales, sales_fact
+from tillhouse.rehearsals.silver import WEEK_OF_LOADS_SQL, sales_week_of_loads
 from tillhouse.rehearsals.staging import build_fact
-from tillhouse.schema import SALE_DATE_KEY, SALES, SILVER_TS
+from tillhouse.schema import LINE_KEY, SALE_DATE_KEY, SALES, SILVER_TS
 from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.ledger import stamped
 
 LATER, PAUSE = "2024-08-01", date(2024, 7, 15)
+LINE_COLUMNS = "ss_ticket_number bigint, ss_item_sk bigint, ss_quantity int, ss_sold_date_sk bigint"
 
 
 @pytest.mark.parametrize("cutoffs", [[None], [PAUSE, None]], ids=["one load", "two loads"])
@@ -105,3 +110,53 @@ def test_a_backfill_moves_lines_in_and_out_and_leaves_other_dates_alone(spark, l
         ]
     assert untouched in fact.current.folders and len(fact.current.folders) == 3
     assert fact.watermark == at("2024-07-01")
+
+
+def test_a_backfill_drops_the_emptied_partition_while_other_corrections_wait(spark, lake, sources):
+    emptied, entered, elsewhere = "2024-06-10", "2024-05-01", "2024-04-01"
+    moved = [sale(day=emptied), sale("2024-09-01", day=entered)]
+    corrected = [sale(ticket=2, day=elsewhere), sale(LATER, ticket=2, day=elsewhere, quantity=5)]
+    folder = sources(store_sales=moved + corrected)
+    fact = build_fact(lake, folder, [PAUSE, date(2024, 8, 15)])
+    untouched = fact.current.partitions[str(date_key(elsewhere)),]
+    backfill_dates(fact, stamped(read_declared(spark, folder, SALES)), [date_key(emptied)])
+
+    assert fact.current.partitions.keys() == {(str(date_key(day)),) for day in (entered, elsewhere)}
+    assert untouched in fact.current.folders
+    lines = spark.table(fact.name).select("ss_quantity", SALE_DATE_KEY)
+    assert rows_of(lines) == [(1, date_key(entered)), (5, date_key(elsewhere))]
+
+
+def test_random_loads_and_partial_rewrites_agree_with_a_dictionary_in_every_version(spark, lake):
+    random, fact, lines, states = Random(4), sales_fact(lake), {}, {}
+    for step in range(7):
+        tickets = random.sample([None, 0, 1, -(2**63), 2**63 - 1], 3)
+        incoming = {ticket: (ticket, 1, step, random.choice([1, 2, 3, None] if step else [1])) for ticket in tickets}
+        fact.merge(frame(spark, LINE_COLUMNS, incoming.values()), always)
+        lines = {ticket: line for ticket, line in (lines | incoming).items() if line[-1]}
+        if step in (2, 3):
+            fact.settle([(str(step),)])
+        if step == 4:
+            fact.settle([("1",), ("2",), ("3",)])
+        fact.retire_corrections()
+        states[fact.current.number] = in_order(lines.values())
+        assert rows_of(spark.table(fact.name)) == states[fact.current.number]
+    assert len(fact.corrections) == 2
+    assert {number: rows_of(fact.read(number)) for number in states} == states
+
+
+def test_the_hundredth_waiting_load_writes_no_more_than_the_first(spark, lake):
+    line = frame(spark, LINE_COLUMNS, [(1, 1, 1, 1)])
+    sales_fact(lake).overwrite(line)
+    fact = SalesFact(sales_fact(lake).folder)
+    for ticket in range(2, 103):
+        fact.apply(signed(line.withColumn("ss_ticket_number", F.lit(ticket).cast("bigint")), 1), LINE_KEY)
+    assert (fact.folder.usage("data").files, fact.folder.usage("changes").files) == (1, 101)
+    assert fact.read().count() == 102
+
+
+@pytest.mark.parametrize("data", ["messy", "empty"])
+def test_each_load_of_a_week_is_visible_at_once_and_writes_little(spark, request, data):
+    steps = sales_week_of_loads(spark, request.getfixturevalue(data))
+    assert_matches_sql(steps.drop("rows_written"), request.getfixturevalue(data), WEEK_OF_LOADS_SQL)
+    assert steps.where("kind = 'daily' AND rows_written != inserted + 2 * replaced").isEmpty()

@@ -1,5 +1,6 @@
 """Streams that fail between writing a table and finishing their batch."""
 
+import json
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
@@ -10,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_matches_sql, calendar_day, days_before, rows_of, run_sql, sale
+from tests.helpers import assert_matches_sql, calendar_day, days_before, item, rows_of, run_sql, sale
 from tillhouse.defaults import AS_OF
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.bronze import SALES_LEDGER_SQL
 from tillhouse.rehearsals.daily import RunStopped
@@ -27,6 +29,7 @@ from tillhouse.rehearsals.streams import (
 from tillhouse.schema import ITEMS, RECEIPTS, SALES
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.retail import Retail
+from tillhouse.sources.table import Table
 from tillhouse.streaming import catalogue, churn, monitors, sales
 from tillhouse.streaming.runner import StreamingJob
 
@@ -119,3 +122,52 @@ def test_a_spell_is_flagged_when_its_silence_runs_out_without_any_sale_of_its_ow
     for batch_id, (batch, as_of) in enumerate([(activity, date(2024, 12, 31)), (activity.limit(0), AS_OF)]):
         churn.follow_batch(lake, retail, as_of, batch, batch_id)
         assert rows_of(churn.customer_spells(lake).read().select("churned")) == [(as_of == AS_OF,)]
+
+
+def test_a_line_is_taken_back_from_the_group_it_was_booked_in_and_waits_for_its_item(spark, lake, sources):
+    days = [calendar_day("2024-06-10")]
+    first = sources(store_sales=[sale(quantity=5), sale(item=2, quantity=7)], store_item=[item(1)], date_dim=days)
+    catalogue_now = [item(1, category="Books"), item(2, category="Food")]
+    second = sources(store_sales=[sale("2024-08-01", quantity=2)], store_item=catalogue_now, date_dim=days)
+    for batch_id, (folder, totals) in enumerate([(first, [("Toys", 5)]), (second, [("Books", 2), ("Food", 7)])]):
+        sales.book_batch(lake, Retail(spark, folder), Retail(spark, folder).records(SALES), batch_id)
+        mart = sales.live_monthly_sales(lake).read()
+        assert rows_of(mart.select("product_category", "total_quantity_sold")) == totals
+
+
+@pytest.mark.parametrize("job", ["monthly sales", "receipts", "spells", "item history", "item match"])
+def test_a_small_batch_reads_only_its_own_part_of_the_state(spark, lake, sources, monkeypatch, job):
+    # Eight keys in eight ranges, delivered a year apart. The payloads are made up for the test.
+    keys = {number << 16: f"{2017 + number}-07-01" for number in range(8)}
+    receipt = {"sold_at": "2024-06-10T10:00:00", "lines": [{}]}
+    folder = sources(
+        store_sales=[sale(day, item=key, ticket=key, customer=key) for key, day in keys.items()],
+        store_item=[item(key, day) for key, day in keys.items()],
+        date_dim=[calendar_day("2024-06-10")],
+        receipt_payloads=[{"payload": json.dumps(receipt | {"ss_ticket_number": key})} for key in keys],
+    )
+    retail = Retail(spark, folder)
+
+    def run_batch(batch_id: int, condition: str) -> None:
+        sold, items, payloads = (retail.records(source).where(condition) for source in (SALES, ITEMS, RECEIPTS))
+        both = union_all([sold.selectExpr("record_id AS sale_record_id", "ss_item_sk", "batch_ts"), items])
+        {
+            "monthly sales": partial(sales.book_batch, lake, retail, sold),
+            "receipts": partial(monitors.total_receipt_batch, lake, payloads),
+            "spells": partial(churn.follow_batch, lake, retail, AS_OF, sold.withColumn("customer_id", sold.ss_item_sk)),
+            "item history": partial(catalogue.version_batch, lake, items),
+            "item match": partial(catalogue.match_batch, lake, both),
+        }[job](batch_id)
+
+    run_batch(0, "true")
+    shares_read, read = [], Table.read
+
+    def counting(table: Table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        shares_read.append((len(rows.inputFiles()), len(table.current.folders)))
+        return rows
+
+    monkeypatch.setattr(Table, "read", counting)
+    for batch_id in (1, 2):
+        run_batch(batch_id, f"record_id = {batch_id}")
+    assert max(files for files, partitions in shares_read if partitions == len(keys)) == 1

@@ -8,7 +8,6 @@ import pytest
 
 from tests.helpers import frame, in_order, local_path, rows_of
 from tillhouse.operators.changes import if_different, if_later
-from tillhouse.sources import table as table_module
 from tillhouse.sources.lakehouse import LAYERS, SILVER, Lakehouse
 from tillhouse.sources.table import SchemaMismatch, Table
 from tillhouse.sources.versions import consumed_through
@@ -16,9 +15,6 @@ from tillhouse.sources.versions import consumed_through
 COLUMNS = "id bigint, amount int, part string"
 KEY = ["id"]
 
-# Rows that no test touches. They make the table outweigh a few small merges.
-BALLAST = [(number, number * 7919 % 10007, "ballast") for number in range(1000, 9000)]
-
 
 @pytest.fixture
 def rows(spark):
@@ -66,41 +62,21 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches_and_drops_emptied_one
     assert after["alone",] == before["alone",]
 
 
-def test_a_deferred_merge_rewrites_nothing_until_it_is_settled(lake, rows):
-    table = open_table(lake)
-    table.overwrite(rows((1, 1, "a"), (2, 2, "b"), *BALLAST))
-    before = table.current.partitions
-    table.upsert(rows((1, 10, "b"), (3, 3, None)), KEY, defer=True)
-    expected = [(1, 10, "b"), (2, 2, "b"), (3, 3, None), *BALLAST]
-
-    assert table.current.partitions == before
-    assert_holds(table, expected)
-    assert rows_of(table.read(partitions=[("a",), (None,)])) == [(3, 3, None)]
-    assert table.waiting_bytes().keys() == {("a",), ("b",), (None,)}
-
-    assert table.settle() and not table.settle()
-    assert_holds(table, expected)
-    assert table.current.partitions.keys() == {("b",), (None,), ("ballast",)}
-    assert table.current.partitions["ballast",] == before["ballast",]
-    assert table.changes_since(2) is None
-
-
 @pytest.mark.parametrize("partition_by", [["part"], []], ids=["partitioned", "plain"])
 def test_random_merges_agree_with_a_dictionary_in_every_version(lake, rows, signed_rows, partition_by):
     random, table = Random(3), lake.table(SILVER, "things", partition_by)
-    state = {row[0]: row for row in [(0, 0, "a"), (1, 0, "b"), *BALLAST]}
+    state = {row[0]: row for row in [(0, 0, "a"), (1, 0, "b"), (9, 0, "untouched")]}
     table.overwrite(rows(*state.values()))
     states = [list(state.values())]
-    for step, defer in enumerate([True, True, True, False, True, True], 1):
+    for step in range(1, 7):
         changes = []
         for key in random.sample([None, 0, 1, 2, 3], 4):
             changes += [(*state.pop(key), -1)] if key in state else []
             if random.random() < 0.7:
                 state[key] = (key, step, random.choice(["a", "b", None]))
                 changes.append((*state[key], 1))
-        table.apply(signed_rows(*changes), KEY, defer=defer)
+        table.apply(signed_rows(*changes), KEY)
         states.append(list(state.values()))
-        assert bool(table.current.waiting) == defer
         assert rows_of(lake.spark.table(table.name)) == in_order(states[-1])
 
     for number, expected in enumerate(states, 1):
@@ -112,32 +88,6 @@ def test_random_merges_agree_with_a_dictionary_in_every_version(lake, rows, sign
     assert replayed == Counter(states[2])
 
 
-def test_merges_are_settled_when_they_outweigh_the_table(lake, rows):
-    table = open_table(lake)
-    table.overwrite(rows((1, 1, "a")))
-    table.upsert(rows(*BALLAST), KEY, defer=True)
-    assert table.current.waiting == []
-    assert_holds(table, [(1, 1, "a"), *BALLAST])
-
-
-def test_merges_are_settled_when_too_many_wait(lake, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_WAITING_MERGES", 2)
-    table = open_table(lake)
-    table.overwrite(rows(*BALLAST))
-    for amount, waiting in ((1, 1), (2, 0)):
-        table.upsert(rows((1, amount, "a")), KEY, defer=True)
-        assert len(table.current.waiting) == waiting
-    assert_holds(table, [(1, 2, "a"), *BALLAST])
-
-
-def test_merges_that_wait_must_share_their_key(lake, rows):
-    table = open_table(lake)
-    table.overwrite(rows(*BALLAST))
-    table.upsert(rows((1, 1, "a")), KEY, defer=True)
-    with pytest.raises(ValueError, match="waiting"):
-        table.upsert(rows((1, 1, "a")), ["id", "part"])
-
-
 @pytest.mark.parametrize(
     ("replaces", "changed"), [(if_later(["amount"]), {1}), (if_different(["amount"]), {1, 2})], ids=["later", "other"]
 )
@@ -231,16 +181,9 @@ def test_the_catalog_keeps_only_the_shown_table_and_the_one_before(spark, lake,
     assert spark.sql(f"SHOW TABLES IN {lake.prefix}{SILVER}").count() == 3
 
 
-def test_unused_folders_are_those_that_no_kept_version_needs(lake, rows):
+def test_one_partition_can_be_overwritten_even_by_nothing(lake, rows):
     table = open_table(lake)
-    table.overwrite(rows((1, 1, "a"), (2, 2, "b")))
-    for amount in (10, 100):
-        table.upsert(rows((1, amount, "a")), KEY)
-
-    def unused(keep: int) -> set[str]:
-        return {path.removeprefix(f"{table.folder.path}/") for path in table.unused_folders(keep)}
-
-    first, second = table.version(1), table.version(2)
-    assert unused(3) == set()
-    assert unused(2) == {first.partitions["a",]}
-    assert unused(1) == unused(0) == {first.partitions["a",], second.partitions["a",], second.merge}
+    for part, values in (("a", [(1, 1, "a")]), ("b", [(2, 2, "b")]), ("a", [(3, 3, "a")]), ("b", [])):
+        table.overwrite_partition((part,), rows(*values))
+        assert open_table(lake).current == table.current
+    assert_holds(table, [(3, 3, "a")])

@@ -13,17 +13,21 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import models, reports
+from tillhouse.defaults import report_dates
 from tillhouse.functions.times import utc_now
 from tillhouse.plans.bronze import pending_extract
+from tillhouse.plans.churn import churn_mart
+from tillhouse.plans.consolidation import consolidate_sales, publish_sales_by_origin, reprocess_month
 from tillhouse.plans.daily import control_totals, run_daily
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.feed import load_feed
-from tillhouse.plans.maintenance import LOOKUP_COLUMNS, TARGET_FILE_BYTES, run_weekly
+from tillhouse.plans.maintenance import LOOKUP_COLUMNS, TARGET_FILE_BYTES, publish_lookup_layout, run_weekly
 from tillhouse.plans.monthly_sales import mart_drift, rebuild_monthly_sales, restated_mart
+from tillhouse.plans.profiles import refresh_profiles
 from tillhouse.plans.receipts import load_receipts
-from tillhouse.plans.repairs import backfill_dates, date_keys_of, splice_late_deliveries
-from tillhouse.plans.sales import refresh_quarantine, sales_fact
-from tillhouse.schema import CALENDAR, DAILY_SOURCES, RECEIPTS, SALES, SALES_FEED
+from tillhouse.plans.repairs import recover_late_rows
+from tillhouse.plans.sales import refresh_quarantine
+from tillhouse.schema import DAILY_SOURCES, RECEIPTS, SALES, SALES_FEED
 from tillhouse.session import current_session
 from tillhouse.sources.deliveries import Deliveries, as_one_delivery, from_catalog, from_folder
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
@@ -73,7 +77,7 @@ def _daily(options: Namespace) -> dict:
 
 
 def _weekly(options: Namespace) -> dict:
-    """Rewrite a table in Z-order, work in waiting merges and compact the ledgers."""
+    """Rewrite a table in Z-order, work the fact's corrections in and compact the ledgers."""
     return asdict(run_weekly(_lake(options), options.table, options.columns, options.target_mb * _MEGABYTE))
 
 
@@ -90,7 +94,7 @@ def _receipts(options: Namespace) -> dict:
 def _quarantine(options: Namespace) -> dict:
     """Publish the sales records that validation drops, with their reasons."""
     lake = _lake(options)
-    table = refresh_quarantine(lake, lake.ledger(SALES).read())
+    table = refresh_quarantine(lake, lake.ledger(SALES).records())
     return {"table": table.name, "records": table.read().count()}
 
 
@@ -103,22 +107,41 @@ def _stream(options: Namespace) -> dict:
 
 
 def _report(options: Namespace) -> dict:
-    """Compute a report or a model and write it as Parquet."""
-    all_reports()[options.name](current_session(), options.root).write.parquet(options.output)
-    return {"written": options.output}
+    """Compute a report or a model for a day and write it as Parquet."""
+    report, dates = all_reports()[options.name], report_dates(options.as_of or utc_now().date())
+    dates = {name: value for name, value in dates.items() if name in inspect.signature(report).parameters}
+    report(current_session(), options.root, **dates).write.parquet(options.output)
+    return {"written": options.output, **dates}
+
+
+def _profiles(options: Namespace) -> dict:
+    """Publish every customer's profile and churn score for a day."""
+    table = refresh_profiles(_lake(options), options.as_of)
+    return {"table": table.name, "version": table.current.number, "model": table.progress["model"]}
+
+
+def _consolidate(options: Namespace) -> dict:
+    """Bring store deliveries, the feed and till receipts into the fact, and publish monthly sales by origin."""
+    lake = _lake(options)
+    consolidate_sales(lake, _deliveries(options))
+    return {"table": publish_sales_by_origin(lake).name}
+
+
+def _lookup(options: Namespace) -> dict:
+    """Publish a copy of the lines that is laid out for lookups by item or customer across all dates."""
+    lake = _lake(options)
+    return {"table": publish_lookup_layout(lake, StoredRetail.of(lake).lines(), options.files).name}
 
 
 def _late(options: Namespace) -> dict:
-    """Work in deliveries that became visible after later ones were loaded."""
-    lake, deliveries = _lake(options), _deliveries(options)
-    return {source.name: splice_late_deliveries(lake, source, deliveries(source)) for source in DAILY_SOURCES}
+    """Carry rows that became visible after their delivery was passed through all layers, and count them."""
+    lake = _lake(options)
+    return recover_late_rows(lake, _deliveries(options), date.fromisoformat(churn_mart(lake).progress["as_of"]))
 
 
 def _backfill(options: Namespace) -> dict:
-    """Reprocess one month of the sales fact from its ledger."""
-    lake = _lake(options)
-    date_keys = date_keys_of(StoredRetail.of(lake).current(CALENDAR), options.month)
-    return {"touched_lines": backfill_dates(sales_fact(lake), lake.ledger(SALES).read(), date_keys).count()}
+    """Reprocess one month of the sales fact from its ledgers, keeping feed corrections and receipt lines."""
+    return {"touched_lines": reprocess_month(_lake(options), options.month).count()}
 
 
 def _versions(options: Namespace) -> dict:
@@ -157,11 +180,6 @@ def _audit(options: Namespace) -> dict:
     return {"tables": tables, "differing_rows": mart_drift(lake).count()}
 
 
-def _unused(options: Namespace) -> dict:
-    """List the folders that no recent version needs. Nothing is deleted."""
-    return {table.name: table.unused_folders(options.keep) for table in _lake(options).tables()}
-
-
 def _lake(options: Namespace) -> Lakehouse:
     return Lakehouse(current_session(), options.root, options.prefix).set_up()
 
@@ -176,16 +194,15 @@ def _deliveries(options: Namespace) -> Deliveries:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="Run the jobs of a retail lakehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    lake, source, table = _lake_options(), _source_options(), _table_options()
+    lake, source, table, day = _lake_options(), _source_options(), _table_options(), _day_options()
 
     def command(name: str, run: Callable[[Namespace], dict], *shared: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[lake, *shared])
         sub.set_defaults(run=run)
         return sub
 
-    daily = command("daily", _daily, source)
+    daily = command("daily", _daily, source, day)
     daily.add_argument("--cutoff", type=datetime.fromisoformat, help="load only deliveries from before this time")
-    daily.add_argument("--as-of", type=date.fromisoformat, help="day of the churn mart; by default today")
     daily.add_argument("--unstamped", action="store_true", help="take the whole of each source as one delivery")
 
     weekly = command("weekly", _weekly, table)
@@ -194,14 +211,17 @@ def _parser() -> ArgumentParser:
 
     command("feed", _feed, source).add_argument("--strict", action="store_true", help="fail on a value that misfits")
     command("receipts", _receipts, source)
+    command("consolidate", _consolidate, source)
     command("quarantine", _quarantine)
+    command("profiles", _profiles, day)
+    command("lookup", _lookup).add_argument("--files", type=int, default=64, help="number of equally full files")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder that holds a folder of Parquet files per source")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch as often as '1 minute'")
 
-    report = command("report", _report)
+    report = command("report", _report, day)
     report.add_argument("name", choices=sorted(all_reports()), metavar="NAME", help="one of %(choices)s")
     report.add_argument("--output", required=True, help="new folder for the result")
 
@@ -212,7 +232,6 @@ def _parser() -> ArgumentParser:
     command("restate", _restate)
     command("pending", _pending, source)
     command("audit", _audit)
-    command("unused", _unused).add_argument("--keep", type=int, default=30, help="versions that must stay readable")
     return parser
 
 
@@ -238,6 +257,12 @@ def _table_options() -> ArgumentParser:
     return options
 
 
+def _day_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--as-of", type=date.fromisoformat, help="the day to speak for; by default today")
+    return options
+
+
 def _layer_and_name(text: str) -> tuple[str, str]:
     layer, name = text.split(".")
     return layer, name

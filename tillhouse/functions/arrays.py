@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_of(numbers: Iterable[int | float], kind: str) -> Column:
+def array_sql(numbers: Iterable[int | float], kind: str) -> str:
     """A non-empty array that Spark folds into one constant. F.lit would put every number into the plan."""
-    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{kind}>")
+    return f"CAST(split('{','.join(map(repr, numbers))}', ',') AS array<{kind}>)"
+
+
+def array_of(numbers: Iterable[int | float], kind: str) -> Column:
+    return F.expr(array_sql(numbers, kind))
 
 
 def first_failure(holds_at: Callable[[Column], Column], places: int) -> Column:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 
 SIGN = "sign"
-# Where the rows of several merges lie together, this column says in which order they were made.
-MERGE_NO = "merge_no"
 
 # Given the stored and the incoming row as structs, says whether the incoming one takes its place.
 Replaces = Callable[[Column, Column], Column]
@@ -84,13 +82,6 @@ def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return lacking_match(stored, removed(changes), keys).unionByName(added(changes))
 
 
-def as_one_merge(merges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Successive merges in a form for `apply_changes`: without the +1 rows that a later one took away."""
-    removals = removed(merges).select(*keys, F.col(MERGE_NO).alias("_removed_in"))
-    lasting = lookup(added(merges), removals, keys, "left_anti", where=F.col("_removed_in") > F.col(MERGE_NO))
-    return union_all([signed(removed(merges), -1), signed(lasting, 1)]).drop(MERGE_NO)
-
-
 def total_changes(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], row_count: str) -> DataFrame:
     """The signed rows that add `deltas` to stored totals.
 

@@ -48,6 +48,17 @@ def lacking_match(rows: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
     return lookup(rows, other, on, "left_anti")
 
 
+def near_keys_of(rows: DataFrame, key: str, stretches: int = 32) -> Column:
+    """A condition that holds for every value of the integer `key` in `rows`: at most `stretches` ranges.
+
+    Unlike a join it reaches the scan, where it skips the row groups and pages of files that are sorted by the key.
+    """
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    shift = min(63, (((greatest or 0) - (least or 0)) // (stretches - 1)).bit_length())
+    ranges = rows.dropna(subset=key).groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in sorted(ranges)) or "false")
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

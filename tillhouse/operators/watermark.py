@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.schema import BATCH_TS
+from tillhouse.sources.versions import Progress, consumed_through, watermark_in
 
 
 @dataclass(frozen=True)
 class Extract:
-    """The rows past a watermark, and the watermark of whoever has consumed them."""
+    """The rows that a reader has not consumed, and its progress once it has.
+
+    If some are stamped no later than rows that it has consumed, `all_rows` holds the whole input.
+    """
 
     rows: DataFrame
-    through: datetime
+    progress: Progress
+    all_rows: DataFrame | None = None
 
 
-# Gives what lies past a watermark. If nothing does, `through` is that watermark.
-Extractor = Callable[[datetime], Extract]
+# Gives what lies past a reader's progress.
+Extractor = Callable[[Progress], Extract]
 
 
 def past(rows: DataFrame, watermark: datetime, stamp: str = BATCH_TS) -> DataFrame:
@@ -44,9 +49,10 @@ def extractor(rows: DataFrame, stamp: str = BATCH_TS) -> Extractor:
     The extract ends at that stamp, so a delivery that lands meanwhile is left for the next one.
     """
 
-    def extract(watermark: datetime) -> Extract:
+    def extract(consumed: Progress) -> Extract:
+        watermark = watermark_in(consumed)
         fresh = past(rows, watermark, stamp)
         newest = fresh.agg(F.max(stamp)).first()[0] or watermark
-        return Extract(through(fresh, newest, stamp), newest)
+        return Extract(through(fresh, newest, stamp), consumed_through(newest))
 
     return extract

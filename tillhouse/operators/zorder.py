@@ -5,87 +5,91 @@ evenly. A value that fills several cells by itself is dealt out over all of them
 stretch of the curve equally full however hot a key is.
 """
 
-import sys
-from bisect import bisect_right
 from collections import Counter
-from collections.abc import Sequence
-from math import inf
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType
 
-from tillhouse.functions.arrays import array_of
+from tillhouse.functions.arrays import array_of, array_sql
 from tillhouse.functions.measures import merge_group
 
 Z_VALUE = "z_value"
+Z_BITS = 40
 
 _BITS_PER_COLUMN = 10
 _SKETCH_SIZE = 2000
+_LOTS = 2**20
+
+# Where a cell ends: at a value, and at a lot among the rows that have just that value.
+Limit = tuple[int, int]
+
+
+class Curve:
+    """A Z-order through the quantile cells that `columns` have in a sample, which is scanned once."""
+
+    def __init__(self, sample: DataFrame, columns: Sequence[str]):
+        self._bits = min(_BITS_PER_COLUMN, Z_BITS // len(columns))
+        self._values = {f"_cell_{place}": _as_bigint(sample, name) for place, name in enumerate(columns)}
+        self._limits = _cell_limits(sample, self._values, 2**self._bits)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add `z_value`, the interleaved bits of each row's cells."""
+        gap, cells = "0" * (len(self._values) - 1), list(self._values)
+        # A cell's number with room between its bits for those of the other columns.
+        spread = array_of((int(gap.join(f"{cell:b}"), 2) for cell in range(2**self._bits)), "bigint")
+        interleaved = sum(F.shiftleft(F.get(spread, cell), place) for place, cell in enumerate(reversed(cells)))
+        return with_cells(rows, self._values, self._limits).withColumn(Z_VALUE, interleaved).drop(*cells)
 
 
 def with_z_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `z_value`, the interleaved bits of the quantile cells of `columns`. Scans them once."""
-    bits = min(_BITS_PER_COLUMN, 63 // len(columns))
-    cells = {f"_cell_{name}": _as_bigint(rows, name) for name in columns}
-    # A cell's number with room between its bits for those of the other columns.
-    spread = array_of((int(("0" * (len(cells) - 1)).join(f"{cell:b}"), 2) for cell in range(2**bits)), "bigint")
-    interleaved = sum(F.shiftleft(F.get(spread, cell), place) for place, cell in enumerate(reversed(cells)))
-    return with_quantile_cells(rows, cells, 2**bits).withColumn(Z_VALUE, interleaved).drop(*cells)
+    return Curve(rows, columns).place(rows)
 
 
-def with_quantile_cells(rows: DataFrame, values: dict[str, Column], cell_count: int) -> DataFrame:
+def with_quantile_cells(rows: DataFrame, values: Mapping[str, Column], cell_count: int) -> DataFrame:
     """For each named bigint value, add which of `cell_count` equally full ranges it falls into.
 
     The bounds come from a sketch of fixed size and enter the plan as literals, so a task that is
-    run again puts each row into the same cell. Nulls go to cell 0.
+    run again puts each row into the same cell.
     """
-    all_bounds = _upper_bounds(rows, list(values.values()), cell_count)
-    rows = rows.withColumn("_lot", F.xxhash64("*"))
-    for (name, value), bounds in zip(values.items(), all_bounds, strict=True):
-        rows = _with_cell(rows, name, value, bounds or [0], F.xxhash64("_lot", F.lit(name)))
-    return rows.drop("_lot")
+    return with_cells(rows, values, _cell_limits(rows, values, cell_count))
 
 
-def _upper_bounds(rows: DataFrame, values: list[Column], cell_count: int) -> list[list[int] | None]:
-    """KLL sketches keep all 64 bits of a key, which the double of percentile_approx would not."""
-    names = [f"sketch_{index}" for index in range(len(values))]
-    sketches = [F.kll_sketch_agg_bigint(value, _SKETCH_SIZE).alias(name) for name, value in zip(names, values)]
-    merged = [F.kll_merge_agg_bigint(name, _SKETCH_SIZE).alias(name) for name in names]
-    ranks = array_of([cell / cell_count for cell in range(1, cell_count + 1)], "double")
-    quantiles = [
-        F.when(F.kll_sketch_get_n_bigint(name) > 0, F.kll_sketch_get_quantile_bigint(name, ranks))
-        for name in names
-    ]
-    return list(rows.groupBy(merge_group()).agg(*sketches).agg(*merged).select(quantiles).first())
+def with_cells(rows: DataFrame, values: Mapping[str, Column], limits: Mapping[str, Sequence[Limit]]) -> DataFrame:
+    """For each named bigint value, add how many of its ascending limits it reaches. Nulls reach none.
 
+    This is a binary search with one projection for each halving, which Spark compiles.
+    """
+    lot, helpers = F.xxhash64("*"), {}
+    for name, value in values.items():
+        helpers |= {f"{name}_value": value, f"{name}_lot": F.pmod(F.xxhash64(lot, F.lit(name)), F.lit(_LOTS))}
+    rows = rows.withColumns(helpers | dict.fromkeys(values, F.lit(0)))
 
-def _with_cell(rows: DataFrame, name: str, value: Column, bounds: list[int], lot: Column) -> DataFrame:
-    """The first cell whose bound is not below `value`; `lot` picks among several that end at the value.
+    def halved(name: str, step: int) -> Column:
+        if not (middles := limits[name][step - 1 :: 2 * step]):
+            return F.col(name)
+        end, lot = (f"get({array_sql(numbers, 'bigint')}, {name})" for numbers in zip(*middles, strict=True))
+        return F.expr(f"2 * {name} + if({name}_value > {end} OR {name}_value = {end} AND {name}_lot >= {lot}, 1, 0)")
 
-    A Bucketizer compares doubles, which cannot tell neighbouring 64-bit keys apart. So a value's
-    upper half is first replaced by its small rank among those of the bounds, which keeps its order
-    relative to each of them and leaves room for the lot as a fraction.
-    """
-    uppers = sorted({(bound >> 32) + step for bound in bounds for step in (0, 1)})
-    rows = _bucketed(rows, name, F.shiftright(value, 32), uppers)
-    position = F.col(name) * 2.0**32 + F.pmod(value, F.lit(2**32)) + F.pmod(lot, 2**20) / 2**20
-    cell_ends = [
-        bisect_right(uppers, bound >> 32) * 2**32 + bound % 2**32 + (cell + 1) / cells
-        for bound, cells in Counter(bounds).items()
-        for cell in range(cells)
-    ]
-    return _bucketed(rows, name, position, cell_ends[:-1]).fillna({name: 0})
+    for level in reversed(range(max(map(len, limits.values())).bit_length())):
+        rows = rows.withColumns({name: halved(name, 2**level) for name in values})
+    return rows.drop(*helpers)
 
 
-def _bucketed(rows: DataFrame, name: str, value: Column, limits: Sequence[float]) -> DataFrame:
-    """Put in the column `name` how many of the ascending `limits` the value reaches."""
-    # The last bucket is never reached, but a Bucketizer wants at least two.
-    splits = [-inf, *map(float, limits), sys.float_info.max, inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
-    counted = bucketizer.transform(rows.withColumn("_value", value))
-    return counted.withColumn(name, F.col("_bucket").cast("int")).drop("_value", "_bucket")
+def _cell_limits(rows: DataFrame, values: Mapping[str, Column], cell_count: int) -> dict[str, list[Limit]]:
+    """KLL sketches keep all 64 bits of a key, which the double of percentile_approx would not."""
+    sketches = [F.kll_sketch_agg_bigint(value, _SKETCH_SIZE).alias(name) for name, value in values.items()]
+    merged = [F.kll_merge_agg_bigint(name, _SKETCH_SIZE).alias(name) for name in values]
+    ranks = array_of([cell / cell_count for cell in range(1, cell_count + 1)], "double")
+    quantiles = [
+        F.when(F.kll_sketch_get_n_bigint(name) > 0, F.kll_sketch_get_quantile_bigint(name, ranks)) for name in values
+    ]
+    all_bounds = rows.groupBy(merge_group()).agg(*sketches).agg(*merged).select(quantiles).first()
+    return {
+        name: [(end, (cell + 1) * _LOTS // cells) for end, cells in Counter(ends).items() for cell in range(cells)][:-1]
+        for name, ends in zip(values, all_bounds, strict=True)
+    }
 
 
 def _as_bigint(rows: DataFrame, name: str) -> Column:

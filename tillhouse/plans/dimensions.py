@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment, month_start, utc_now
-from tillhouse.operators.changes import net_change
+from tillhouse.operators.changes import net_change, signed
 from tillhouse.operators.history import build_history, history_changes
 from tillhouse.operators.joins import having_match
 from tillhouse.operators.quality import enforce
@@ -14,7 +14,6 @@ from tillhouse.operators.watermark import Extractor
 from tillhouse.schema import BATCH_TS, BRONZE_TS, CLOSED_MONTH, RECORD_ID, SILVER_TS, Source
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.table import Table
-from tillhouse.sources.versions import Progress, consumed_through
 
 # The partition of the active versions. A load rewrites it and the current month; the closed past is left alone.
 _ACTIVE = (None,)
@@ -25,45 +24,36 @@ def dimension_history(lake: Lakehouse, dimension: Source) -> Table:
 
 
 def load_dimension(history: Table, key: str, extract: Extractor, run_ts: datetime | None = None) -> bool:
-    """Continue a history with the ledger rows past its watermark. Every source column is tracked.
+    """Continue a history with the ledger rows that it has not consumed. Every source column is tracked.
 
     Old versions are closed and new ones inserted in one visible change. Returns whether anything
     was written.
     """
-    fresh = extract(history.watermark)
-    if history.exists and fresh.through == history.watermark:
+    fresh = extract(history.progress)
+    if history.has_made(fresh.progress):
         return False
-    records, progress = enforce(fresh.rows, {key: "bigint"}), consumed_through(fresh.through)
-    tracked = _tracked(records, key)
-    if history.exists:
-        changes = history_changes(history.read(partitions=[_ACTIVE]), records, key, tracked)
-        history.apply(_for_storage(changes, run_ts), [key, "valid_from"], progress)
+    records = enforce(fresh.rows, {key: "bigint"})
+    if not history.exists:
+        changes = signed(build_history(records, key, _tracked(records, key)), 1)
+    elif fresh.all_rows is None:
+        changes = history_changes(history.read(partitions=[_ACTIVE]), records, key, _tracked(records, key))
     else:
-        history.overwrite(_for_storage(build_history(records, key, tracked), run_ts), progress)
+        changes = reworked_versions(history.read(), key, enforce(fresh.all_rows, {key: "bigint"}), records)
+    history.apply(_for_storage(changes, run_ts), [key, "valid_from"], fresh.progress)
     return True
 
 
-def rework_keys(
-    history: Table,
-    key: str,
-    records: DataFrame,
-    affected: DataFrame,
-    progress: Progress | None = None,
-    defer: bool = False,
-) -> None:
-    """Rebuild the versions of the keys in `affected` from all `records`, and store the difference.
+def reworked_versions(stored: DataFrame | None, key: str, records: DataFrame, affected: DataFrame) -> DataFrame:
+    """The signed rows that give the keys in `affected` the versions that all their `records` make.
 
     This is the way in for records that arrive out of order. The history alone is not enough for
     that: a late record can turn a later one that was dropped as unchanged into a change.
     """
-    records, keys = enforce(records, {key: "bigint"}), enforce(affected.select(key), {key: "bigint"}).distinct()
+    keys = affected.select(key).distinct()
     rebuilt = build_history(having_match(records, keys, key), key, _tracked(records, key))
-    if not history.exists:
-        history.overwrite(_for_storage(rebuilt), progress)
-        return
-    stored = having_match(history.read(), keys, key).select(rebuilt.columns)
-    version_key = [key, "valid_from"]
-    history.apply(_for_storage(net_change(stored, rebuilt, version_key)), version_key, progress, defer)
+    if stored is None:
+        return signed(rebuilt, 1)
+    return net_change(having_match(stored, keys, key).select(rebuilt.columns), rebuilt, [key, "valid_from"])
 
 
 def _tracked(records: DataFrame, key: str) -> list[str]:

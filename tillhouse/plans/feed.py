@@ -5,18 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import upsert_changes
-from tillhouse.operators.quality import FAILED_COLUMNS, convert
-from tillhouse.operators.watermark import extractor
-from tillhouse.plans.sales import FEED_WATERMARK, sales_fact
-from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, LINE_KEY, RECORD_ID, SALES, SILVER_TS
-from tillhouse.sources.deliveries import over_all_cores
+from tillhouse.operators.quality import FAILED_COLUMNS, breaks, broken_rules, convert
+from tillhouse.operators.watermark import past
+from tillhouse.plans.sales import sales_fact, takes_precedence, with_silver_stamp
+from tillhouse.schema import (
+    BRONZE_TS,
+    DELIVERY_ORDER,
+    FROM_FEED,
+    LINE_CORE,
+    ORIGIN,
+    RECORD_ID,
+    SALES,
+    SALES_FEED,
+    SALES_RULES,
+)
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
-from tillhouse.sources.versions import consumed_through, watermark_in
 from tillhouse.star import sale_lines
 
 FEED_TYPES = {name: SALES.types[name] for name in LINE_CORE}
@@ -30,13 +36,18 @@ def feed_rejects(lake: Lakehouse) -> Table:
     return lake.table(SILVER, "sales_feed_rejects")
 
 
+def invalid_feed_rows(lake: Lakehouse) -> Table:
+    """The rows whose values fit their types but break a rule for sales, with their `reasons`."""
+    return lake.table(SILVER, "sales_feed_quarantine")
+
+
 def type_feed(lake: Lakehouse, feed: DataFrame, strict: bool = False) -> DataFrame:
     """The feed in the fact's types, with `failed_columns` and `accepted`.
 
     Rows with a value that does not fit also go, in their original text, to the rejects table. With
     `strict` they fail the load instead, before any table is written.
     """
-    converted = materialize(convert(over_all_cores(feed).withColumn("_original", F.struct("*")), FEED_TYPES))
+    converted = materialize(convert(feed.withColumn("_original", F.struct("*")), FEED_TYPES))
     failing = converted.where(F.col(FAILED_COLUMNS).isNotNull()).select("_original.*", FAILED_COLUMNS)
     if not strict:
         feed_rejects(lake).upsert(failing, [RECORD_ID])
@@ -45,19 +56,29 @@ def type_feed(lake: Lakehouse, feed: DataFrame, strict: bool = False) -> DataFra
     return converted.drop("_original").withColumn("accepted", F.col(FAILED_COLUMNS).isNull())
 
 
+def feed_lines(converted: DataFrame) -> DataFrame:
+    """The latest valid line of each key among the rows whose values all fit."""
+    lines = sale_lines(converted.where(F.col(FAILED_COLUMNS).isNull())).select(*DELIVERY_ORDER, *LINE_CORE)
+    return stamped(lines).withColumn(ORIGIN, F.lit(FROM_FEED))
+
+
 def load_feed(lake: Lakehouse, feed: DataFrame, strict: bool = False, run_ts: datetime | None = None) -> bool:
-    """Merge the valid lines of the feed's new deliveries into the fact. Returns whether any were new.
+    """Append the feed's new deliveries to its ledger and merge them into the fact. Returns whether any were new.
 
-    The back office has the last word: its line replaces even a newer one. Columns that the feed
-    does not carry, such as the store, keep their stored values.
+    The back office has the last word: its line replaces even a newer one of a store, and only the feed
+    replaces it. Columns that the feed does not carry, such as the store, keep their stored values.
     """
-    fact = sales_fact(lake)
-    consumed = watermark_in(fact.progress, FEED_WATERMARK)
-    fresh = extractor(feed)(consumed)
-    if fresh.through == consumed:
+    fact, ledger = sales_fact(lake), lake.ledger(SALES_FEED)
+    if not fact.exists:
+        raise LookupError(f"{fact.name} is not there; run the daily job first")
+    if strict:
+        type_feed(lake, past(feed, ledger.watermark), strict)
+    ledger.ingest(feed)
+    fresh = ledger.extract(fact.progress, prefix=f"{FROM_FEED}_")
+    if fact.has_made(fresh.progress):
         return False
-    lines = sale_lines(type_feed(lake, fresh.rows, strict).where("accepted")).select(*DELIVERY_ORDER, *LINE_CORE)
-    lines = stamped(lines).withColumn(SILVER_TS, moment(run_ts or utc_now()))
-    changes = upsert_changes(fact.read(), lines, LINE_KEY)
-    fact.apply(changes, LINE_KEY, consumed_through(fresh.through, FEED_WATERMARK), defer=True)
+    typed = type_feed(lake, fresh.rows.drop(BRONZE_TS))
+    invalid = typed.where(F.col("accepted") & breaks(SALES_RULES)).drop("accepted", FAILED_COLUMNS)
+    invalid_feed_rows(lake).upsert(invalid.withColumn("reasons", broken_rules(SALES_RULES)), [RECORD_ID])
+    fact.merge(with_silver_stamp(feed_lines(typed), run_ts), takes_precedence, fresh.progress)
     return True

@@ -2,20 +2,22 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.zorder import Z_VALUE, with_quantile_cells, with_z_value
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.zorder import Z_BITS, Z_VALUE, Curve, with_cells, with_quantile_cells, with_z_value
 from tillhouse.schema import SALES
-from tillhouse.sources.files import Usage
+from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
-from tillhouse.sources.ledger import SEGMENT, segment_end
+from tillhouse.sources.ledger import SEGMENT, Ledger, segment_end
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Partition
 
@@ -25,9 +27,18 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # For ledgers: about what a large load writes by itself. They are read too seldom to be worth rewriting beyond that.
 LEDGER_FILE_BYTES = 32 * 1024 * 1024
+# How much a rewrite does between two commits, and so the most that a failure loses.
+COMMIT_BYTES = 1024**4
 
 LOOKUP_COLUMNS = ("ss_item_sk", "ss_customer_sk")
 
+# The sample from which a rewrite takes its bounds has the rows of so many stored bytes: in all, and for each file.
+_SAMPLE_BYTES, _SAMPLE_BYTES_PER_FILE = 4 * 1024 * 1024, 64 * 1024
+
+T = TypeVar("T")
+# A ledger's file: its segment and its name.
+File = tuple[Partition, str]
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -38,7 +49,6 @@ class Compaction:
 @dataclass(frozen=True)
 class Maintenance:
     clustered_partitions: int
-    settled_tables: list[str]
     compacted_ledgers: dict[str, Compaction]
 
 
@@ -48,38 +58,27 @@ def run_weekly(
     columns: Sequence[str] = LOOKUP_COLUMNS,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> Maintenance:
-    """Cluster a table, by default the fact, settle the others' waiting merges and compact the ledgers."""
+    """Cluster a table, by default the fact, and compact the ledgers."""
     clustered = cluster_table(lake.set_up().table(*layer_and_name), columns, target_bytes)
-    tables = lake.tables()
-    settled = [table.name for table in tables if table.settle()]
-    ledgers = [table for table in tables if table.current.partition_by == [SEGMENT]]
-    return Maintenance(clustered, settled, {table.name: compact_ledger(table) for table in ledgers})
+    ledgers = [table for table in lake.tables() if isinstance(table, Ledger)]
+    return Maintenance(clustered, {ledger.name: compact_ledger(ledger) for ledger in ledgers})
 
 
-def cluster_table(table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite each partition in Z-order of `columns`. Returns the number of partitions rewritten.
+def cluster_table(
+    table: Table, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES, commit_bytes: int = COMMIT_BYTES
+) -> int:
+    """Rewrite each partition in Z-order of `columns`, in as few files as the target allows. Returns how many.
 
-    Waiting merges are worked in by the same rewrite. Partitions that have not changed since they
-    were last clustered this way are skipped. A partition within the target size becomes one file;
-    a larger one is cut along the curve and written by many tasks.
+    The same rewrite works the fact's corrections in. Partitions that have not changed since they were
+    clustered with these settings are skipped, so a run that was stopped resumes after its last commit.
     """
-    layout, state = "zorder:" + ",".join(columns), table.current
-    sizes = Counter(table.waiting_bytes())
-    due = sizes.keys() | (state.partitions.keys() - state.partitions_in_layout(layout))
-    if not due:
-        return 0
-    sizes.update({partition: usage.bytes for partition, usage in table.partition_usage(due).items()})
-    large = {partition for partition, size in sizes.items() if size > target_bytes}
-    arranged = []
-    if small := due - large:
-        rows = with_z_value(table.read(partitions=small), columns)
-        arranged.append(rows.repartition(*state.partition_by) if state.partition_by else rows.repartition(1))
-    if large:
-        rows = with_z_value(table.read(partitions=large), columns)
-        files = ceil(sum(sizes[partition] for partition in large) / target_bytes)
-        arranged.append(rows.repartitionByRange(files, *state.partition_by, Z_VALUE))
-    in_order = union_all(arranged).sortWithinPartitions(*state.partition_by, Z_VALUE)
-    table.reorganize(due, in_order.drop(Z_VALUE), layout)
+    layout = f"zorder:{','.join(columns)}:{target_bytes}"
+    due = dict(sorted(table.due_for(layout).items(), key=str))
+    for group in _runs_within(due, commit_bytes):
+        sizes = {partition: due[partition] for partition in group}
+        table.reorganize(group, _clustered(table, sizes, columns, target_bytes), layout)
+    if isinstance(table, SalesFact):
+        table.retire_corrections()
     return len(due)
 
 
@@ -89,57 +88,105 @@ def lay_out_in_files(rows: DataFrame, columns: Sequence[str], files: int) -> Dat
     return numbered.repartitionById(files, "file_no").sortWithinPartitions(Z_VALUE).drop(Z_VALUE)
 
 
-def file_ranges(laid_out: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each file's row count and its least and greatest values: what a lookup needs to skip it."""
+def publish_lookup_layout(lake: Lakehouse, lines: DataFrame, files: int) -> Table:
+    """Store the lines for lookups by item or customer across all dates, and each file's ranges beside them."""
+    table = lake.table(SILVER, "store_sales_lookup")
+    table.overwrite(lay_out_in_files(lines, LOOKUP_COLUMNS, files))
     limits = {"min": F.min, "max": F.max}
-    ranges = [limit(name).alias(f"{end}_{name}") for name in columns for end, limit in limits.items()]
-    return laid_out.groupBy("file_no").agg(F.count("*").alias("row_count"), *ranges)
+    ranges = [limit(name).alias(f"{end}_{name}") for name in LOOKUP_COLUMNS for end, limit in limits.items()]
+    per_file = table.read().groupBy("file_no").agg(F.count("*").alias("row_count"), *ranges)
+    lake.table(SILVER, "store_sales_lookup_ranges").overwrite(per_file)
+    return table
 
 
-def compact_ledger(table: Table, target_bytes: int = LEDGER_FILE_BYTES) -> Compaction:
+def compact_ledger(ledger: Ledger, target_bytes: int = LEDGER_FILE_BYTES) -> Compaction:
     """Merge a ledger's small files towards the target size, and leave well-sized ones alone."""
-    usage = table.partition_usage()
-    files_before = sum(segment.files for segment in usage.values())
-    groups = plan_compaction({segment: usage[segment] for segment in sorted(usage, key=segment_end)}, target_bytes)
-    if not groups:
-        return Compaction(files_before, files_before)
-
-    moves, tasks = [], 0
-    for group in groups:
-        files = ceil(sum(usage[segment].bytes for segment in group) / target_bytes)
-        target = {"_merged": group[-1][0], "_first_task": tasks, "_files": files}
-        moves += [{SEGMENT: name, **target} for (name,) in group]
-        tasks += files
-    segments = {segment for group in groups for segment in group}
-    # Rows are dealt out by position rather than by content: a ledger may hold any number of copies.
-    rows = table.read(partitions=segments).withColumn("_lot", F.col("_metadata.row_index"))
-    schema = f"{SEGMENT} string, _merged string, _first_task int, _files int"
-    rows = lookup(rows, table.spark.createDataFrame(pa.Table.from_pylist(moves), schema), SEGMENT)
-    task = F.col("_first_task") + F.pmod("_lot", "_files").cast("int")
-    merged = rows.withColumn(SEGMENT, F.col("_merged")).repartitionById(tasks, task)
-    table.reorganize(segments, merged.select(*table.current.columns), "compacted")
-    outcome = Compaction(files_before, sum(segment.files for segment in table.partition_usage().values()))
-    log.info("compacted %s from %d to %d files", table.name, outcome.files_before, outcome.files_after)
+    sizes = _file_sizes(ledger)
+    if merges := plan_compaction(sizes, target_bytes):
+        moves = [(*segment, name, task) for task, files in enumerate(merges) for segment, name in files]
+        moves = ledger.spark.createDataFrame(pa.table(list(zip(*moves, strict=True)), [SEGMENT, "_file", "_task"]))
+        segments = {segment for files in merges for segment, _ in files}
+        rows = ledger.read(partitions=segments).withColumn("_file", F.col("_metadata.file_name"))
+        merged = lookup(rows, moves, [SEGMENT, "_file"]).repartitionById(len(merges), F.col("_task").cast("int"))
+        ledger.rewrite(segments, merged.drop("_file", "_task"))
+    outcome = Compaction(len(sizes), len(_file_sizes(ledger) if merges else sizes))
+    log.info("%s had %d files and has %d", ledger.name, outcome.files_before, outcome.files_after)
     return outcome
 
 
-def plan_compaction(usage: Mapping[Partition, Usage], target_bytes: int) -> list[list[Partition]]:
-    """The groups of segments that are worth rewriting together.
+def plan_compaction(sizes: Mapping[File, int], target_bytes: int) -> list[list[File]]:
+    """The files that go into each new one. There are fewer afterwards whenever any two fit the target together.
 
-    A load writes files of even size, so they are judged by segment. Segments under the target are
-    packed first-fit, in the order given. A larger one is rewritten only if that halves its files.
+    Files of up to half the target are merged in the order given. A lone one joins a larger file that
+    has room for it. Segments are replaced whole, so the other files of such a segment are carried over.
     """
-    groups, sizes = [], []
-    for segment, (_, size) in usage.items():
-        index = next((i for i, used in enumerate(sizes) if used + size <= target_bytes), len(groups))
-        if index == len(groups):
-            groups.append([])
-            sizes.append(0)
-        groups[index].append(segment)
-        sizes[index] += size
-
-    def is_worthwhile(group: list[Partition], size: int) -> bool:
-        files = sum(usage[segment].files for segment in group)
-        return files > 1 and 2 * size <= files * target_bytes
-
-    return [group for group, size in zip(groups, sizes) if is_worthwhile(group, size)]
+    small = {file: size for file, size in sizes.items() if 2 * size <= target_bytes}
+    merges = [files for files in _runs_within(small, target_bytes) if len(files) > 1]
+    if len(small) == 1:
+        (lone,), segment_bytes = small, Counter()
+        for (segment, _), size in sizes.items():
+            segment_bytes[segment] += size
+        if hosts := [file for file, size in sizes.items() if file != lone and size + sizes[lone] <= target_bytes]:
+            merges = [[min(hosts, key=lambda file: segment_bytes[file[0]]), lone]]
+    merged = {file for files in merges for file in files}
+    segments = {segment for segment, _ in merged}
+    return merges + [[file] for file in sizes if file[0] in segments and file not in merged]
+
+
+def _clustered(table: Table, sizes: Mapping[Partition, int], columns: Sequence[str], target_bytes: int) -> DataFrame:
+    """The rows of some partitions along the curve, with each file's rows in one task.
+
+    One narrow sample gives both the curve and the points at which each partition's files begin.
+    """
+    rows, (layout, files, tasks) = table.read(partitions=sizes), _tasks_for(table, sizes, target_bytes)
+    share = min(1.0, (_SAMPLE_BYTES + _SAMPLE_BYTES_PER_FILE * files) / sum(sizes.values()))
+    # One row for each partition: no more than the table's version file lists.
+    numbered = rows.withColumn("_values", F.expr(table.partition_text())).join(F.broadcast(layout), "_values")
+    position = F.shiftleft("_number", Z_BITS) + F.col(Z_VALUE)
+
+    with materialized(numbered.select("_number", "_files", *columns).sample(share, seed=0)) as sample:
+        curve, in_partition = Curve(sample, columns), Window.partitionBy("_number")
+        place = F.row_number().over(in_partition.orderBy(Z_VALUE)) - 1
+        file = F.floor(place * F.col("_files") / F.count("*").over(in_partition))
+        starts = []
+        if files > len(sizes):
+            later_files = curve.place(sample.where("_files > 1")).withColumn("file", file).where("file > 0")
+            starts = [start for *_, start in later_files.groupBy("_number", "file").agg(F.min(position)).collect()]
+
+    # A partition's files take its tasks in turn, so it does not matter how many files earlier partitions have.
+    cut = with_cells(curve.place(numbered), {"_cuts": position}, {"_cuts": [(start, 0) for start in sorted(starts)]})
+    dealt = cut.withColumn("_task", (F.col("_first_task") + F.col("_cuts") % F.col("_files")).cast("int"))
+    dealt = dealt.drop("_cuts", *layout.columns).repartitionById(tasks, "_task")
+    return dealt.sortWithinPartitions(*table.current.partition_by, Z_VALUE).drop("_task", Z_VALUE)
+
+
+def _tasks_for(table: Table, sizes: Mapping[Partition, int], target_bytes: int) -> tuple[DataFrame, int, int]:
+    """Each partition's number, files and first task; and all files and tasks. Small partitions share a task."""
+    task_bytes = min(target_bytes, sum(sizes.values()) // (2 * table.spark.sparkContext.defaultParallelism))
+    entries, tasks = [], 0
+    for run in _runs_within(sizes, task_bytes):
+        for values in run:
+            files = ceil(sizes[values] / target_bytes)
+            entries.append({"_values": values, "_number": len(entries), "_files": files, "_first_task": tasks})
+        tasks += files
+    schema = {"_values": pa.list_(pa.string()), "_number": pa.int64(), "_files": pa.int64(), "_first_task": pa.int64()}
+    layout = table.spark.createDataFrame(pa.Table.from_pylist(entries, pa.schema(schema)))
+    return layout, sum(entry["_files"] for entry in entries), tasks
+
+
+def _runs_within(sizes: Mapping[T, int], limit: int) -> Iterator[list[T]]:
+    """The keys in their order, in runs whose sizes add up to `limit` at most. A larger one stands alone."""
+    run, total = [], 0
+    for key, size in sizes.items():
+        if run and total + size > limit:
+            yield run
+            run, total = [], 0
+        run.append(key)
+        total += size
+    if run:
+        yield run
+
+
+def _file_sizes(ledger: Ledger) -> dict[File, int]:
+    folders = sorted(ledger.current.partitions.items(), key=lambda entry: segment_end(entry[0]))
+    return {(segment, name): size for segment, at in folders for name, size in ledger.folder.file_sizes(at).items()}

@@ -5,21 +5,23 @@ item's current category. `update_monthly_sales` books each line once, under the
 when it was delivered, and afterwards only merges in what has changed.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import SIGN, added, net_change, signed, total_changes
+from tillhouse.operators.changes import SIGN, net_change, signed, total_changes
 from tillhouse.operators.history import VALIDITY, lookup_as_of
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import having_match, lookup, near_keys_of, union_all
 from tillhouse.operators.watermark import through
 from tillhouse.plans.sales import delivered_through
 from tillhouse.schema import BATCH_TS, CALENDAR, GOLD_TS, ITEMS, SALE_DATE_KEY, SALES
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.sources.retail import Retail, StoredRetail
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress, consumed_through
 from tillhouse.star import (
@@ -63,6 +65,11 @@ def monthly_totals(changes: DataFrame, calendar: DataFrame, items: DataFrame) ->
     return with_category(per_item, items).groupBy(*MONTH_AND_CATEGORY).agg(*_sums())
 
 
+def group_totals(changes: DataFrame) -> DataFrame:
+    """Sum signed lines by the month and category that they carry."""
+    return _contributions(changes, MONTH_AND_CATEGORY).groupBy(*MONTH_AND_CATEGORY).agg(*_sums())
+
+
 def rebuild_monthly_sales(mart: Table, retail: Retail, run_ts: datetime | None = None) -> None:
     """Replace the mart by totals under the current calendar and categories."""
     totals = monthly_totals(signed(retail.lines(), 1), retail.current(CALENDAR), retail.current(ITEMS))
@@ -82,38 +89,55 @@ def update_monthly_sales(lake: Lakehouse, run_ts: datetime | None = None) -> boo
     The mart remembers which versions of its inputs it holds and reads the fact's change feed from
     there, so a corrected line is taken back, a re-sent one adds nothing, and the fact itself is
     not scanned. Lines whose date or item has not arrived are kept with the mart and offered again.
+    A dimension row that comes late has the lines of its own key rebooked, and no others.
     """
     mart = monthly_sales_mart(lake)
     fact, calendar, items = (lake.stored(SILVER, source.name) for source in (SALES, CALENDAR, ITEMS))
-    inputs = {"fact": fact.current.number, "calendar": calendar.current.number, "items": items.current.number}
+    dimensions = {"calendar": calendar, "items": items}
+    inputs = {name: table.current.number for name, table in {"fact": fact, **dimensions}.items()}
     held = mart.progress.get("inputs")
-    feeds = (calendar.changes_since(held["calendar"]), items.changes_since(held["items"])) if held else ()
-    edits = [feed for feed in feeds if feed is not None]
-    afresh = not held or _reach_back_to(edits, mart.watermark)
-    changes = fact.changes_since(0 if afresh else held["fact"])
-    if changes is None and not edits:
+    changes = fact.changes_since(held["fact"] if held else 0)
+    edits = [table.changes_since(held[name]) for name, table in dimensions.items()] if held else []
+    if changes is None and all(feed is None for feed in edits):
         return False
 
     # Each run's bookings are a version of this table. The mart names the one that it has taken in.
     bookings = lake.table(GOLD, "monthly_sales_bookings")
-    offered = [] if changes is None else [_contributions(changes)]
-    if not afresh:
-        offered.append(bookings.read(mart.progress["bookings"]).where("NOT booked").select(*_BOOKING_KEYS, *_MEASURES))
-    bookings.overwrite(_book(union_all(offered), calendar.read(), items.read()))
+    offered, taken_back = [] if changes is None else [_contributions(changes)], []
+    if held:
+        offered.append(_unbooked(bookings.read(mart.progress["bookings"])))
+        stamps = [max(mart.watermark, table.version(held[name]).watermark) for name, table in dimensions.items()]
+        if (misbooked := _lines_of_late_keys(fact, held["fact"], edits, stamps)) is not None:
+            as_held = [table.read(held[name]) for name, table in dimensions.items()]
+            undone = _book(_contributions(signed(misbooked, -1)), *as_held)
+            taken_back.append(undone.where("booked"))
+            offered += [_unbooked(undone), _contributions(signed(misbooked, 1))]
+    bookings.overwrite(union_all([_book(union_all(offered), calendar.read(), items.read()), *taken_back]))
     deltas = bookings.read().where("booked").select(*MONTH_AND_CATEGORY, *_MEASURES)
     progress = {"inputs": inputs, "bookings": bookings.current.number, **consumed_through(delivered_through(fact))}
-    if afresh:
-        mart.overwrite(_for_storage(deltas, run_ts), progress)
-    else:
+    if held:
         add_to_mart(mart, deltas, progress, run_ts)
+    else:
+        mart.overwrite(_for_storage(deltas, run_ts), progress)
     return True
 
 
 def booked_totals(retail: Retail) -> DataFrame:
-    """The rows of the incrementally kept mart, computed from all lines at once."""
-    histories = retail.history(CALENDAR, ["d_year", "d_moy"]), retail.history(ITEMS, ["i_category"])
-    totals = _book(_contributions(signed(retail.lines(), 1)), *histories).where("booked")
-    return _for_storage(totals, None).select(*MART_COLUMNS)
+    """The rows of the incrementally kept mart, computed from all lines at once.
+
+    It is the mart's audit, so it shares none of its booking code: plain joins on each version's period.
+    """
+
+    def in_force(rows: DataFrame, versions: DataFrame, on: dict[str, str]) -> DataFrame:
+        is_first = F.col("valid_from") == F.min("valid_from").over(Window.partitionBy(*on.values()))
+        holds = F.expr(f"(is_first OR valid_from <= {BATCH_TS}) AND (is_active OR {BATCH_TS} < valid_to)")
+        return lookup(rows, versions.withColumn("is_first", is_first), on, where=holds).drop("is_first", *VALIDITY)
+
+    totals = F.sum("ss_quantity").alias("ss_quantity"), money_sum("ss_net_paid").alias("ss_net_paid")
+    sales = retail.lines().groupBy(*_BOOKING_KEYS).agg(*totals)
+    sales = in_force(sales, month_columns(retail.history(CALENDAR, ["d_year", "d_moy"]), *VALIDITY), ON_DATE)
+    sales = in_force(sales, category_columns(retail.history(ITEMS, ["i_category"]), *VALIDITY), ON_ITEM)
+    return sales.groupBy(*MONTH_AND_CATEGORY).agg(*totals).toDF(*MART_COLUMNS)
 
 
 def mart_drift(lake: Lakehouse) -> DataFrame:
@@ -122,20 +146,39 @@ def mart_drift(lake: Lakehouse) -> DataFrame:
     return net_change(stored, booked_totals(StoredRetail.of(lake)), MONTH_AND_CATEGORY)
 
 
-def _reach_back_to(edits: list[DataFrame], booked_through: datetime) -> bool:
-    """Whether the changes of some histories take effect at a time for which lines are already booked.
+def _lines_of_late_keys(
+    fact: Table, version: int, edits: list[DataFrame | None], stamps: list[datetime]
+) -> DataFrame | None:
+    """The lines in a version of the fact whose date or item was edited for a time that is booked already.
 
-    Those lines could no longer be taken back from the group that they went into.
+    `edits` holds the changes of the calendar and of the items, and `stamps` that time for each.
     """
-    times = [added(changes).select(F.coalesce("valid_to", "valid_from").alias("at")) for changes in edits]
-    return bool(times) and not through(union_all(times), booked_through, "at").isEmpty()
+    late = []
+    for changes, stamp, columns, on in zip(edits, stamps, (month_columns, category_columns), (ON_DATE, ON_ITEM)):
+        if changes is not None:
+            # Closing a version takes it away and puts it in again with the same start, which cancels out here.
+            starts = through(columns(changes, "valid_from", SIGN), stamp, "valid_from")
+            moved = starts.groupBy(starts.columns[:-1]).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+            late.append(moved.select([F.col(key).alias(pointer) for pointer, key in on.items()]))
+    if not late or union_all(late).isEmpty():
+        return None
+
+    lines = fact.read(version).select(*_BOOKING_KEYS, "ss_quantity", "ss_net_paid")
+    keys = materialize(union_all([*late, lines.select(SALE_DATE_KEY, "ss_item_sk").limit(0)]).distinct())
+    on_late_date = F.col(SALE_DATE_KEY).isin([key for (key,) in keys.select(SALE_DATE_KEY).dropna().collect()])
+    of_late_item = having_match(lines.where(~on_late_date & near_keys_of(keys, "ss_item_sk")), keys, "ss_item_sk")
+    return materialize(lines.where(on_late_date).unionByName(of_late_item))
+
+
+def _unbooked(bookings: DataFrame) -> DataFrame:
+    return bookings.where("NOT booked").select(*_BOOKING_KEYS, *_MEASURES)
 
 
-def _contributions(changes: DataFrame) -> DataFrame:
+def _contributions(changes: DataFrame, keys: Sequence[str] = _BOOKING_KEYS) -> DataFrame:
     """What each signed line adds to the mart's measures, with the keys that decide where."""
     sign, paid = F.col(SIGN), F.col("ss_net_paid")
     return changes.select(
-        *_BOOKING_KEYS,
+        *keys,
         (sign * F.col("ss_quantity")).alias("total_quantity_sold"),
         F.when(sign > 0, paid).otherwise(-paid).alias("total_revenue"),
         sign.alias("line_count"),

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import variants
 from tillhouse.operators.changes import signed
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import having_match
+from tillhouse.operators.joins import having_match, near_keys_of
 from tillhouse.schema import BRONZE_TS, RECEIPTS, RECORD_ID, SALES
-from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
-from tillhouse.sources.ledger import SEGMENT, Ledger
+from tillhouse.sources.ledger import Ledger
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
-from tillhouse.sources.versions import consumed_through
 
 # The declared schema of a payload. Beside these fields it has `lines`, an array of LINE_FIELDS.
 RECEIPT_FIELDS = {
@@ -37,7 +35,7 @@ _SOLD_AT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 def parse_receipts(payloads: DataFrame) -> DataFrame:
     """Add the declared fields of each payload, and a `reject_reason` that is null if it is sound."""
     variants.let_last_repeated_name_count(payloads.sparkSession)
-    document = variants.parse_whole_json(F.col("payload"))
+    document = variants.parse_whole_json(variants.with_exact_numbers(F.col("payload")))
     raw, receipt, lines = F.col("_raw"), F.col("_receipt"), F.col("lines")
     raw_lines = F.transform(variants.elements(raw["lines"]), lambda line: variants.members(line, LINE_FIELDS))
 
@@ -72,7 +70,7 @@ def latest_receipts(parsed: DataFrame) -> DataFrame:
 def flatten_receipts(receipts: DataFrame) -> DataFrame:
     lines = receipts.select("*", F.posexplode("lines").alias("position", "line"))
     line_no = (F.col("position") + 1).alias("line_no")
-    return lines.select(TICKET, line_no, RECORD_ID, "sold_at", "ss_store_sk", "ss_customer_sk", "line.*")
+    return lines.select(TICKET, line_no, *ARRIVAL_ORDER, "sold_at", "ss_store_sk", "ss_customer_sk", "line.*")
 
 
 def receipt_lines(lake: Lakehouse) -> Table:
@@ -80,7 +78,7 @@ def receipt_lines(lake: Lakehouse) -> Table:
 
 
 def receipt_quarantine(lake: Lakehouse) -> Ledger:
-    return Ledger(lake.table(SILVER, "receipt_quarantine", [SEGMENT]), RECEIPTS.stamp)
+    return lake.named_ledger(SILVER, "receipt_quarantine", RECEIPTS.stamp)
 
 
 def load_receipts(lake: Lakehouse, payloads: DataFrame) -> bool:
@@ -90,10 +88,10 @@ def load_receipts(lake: Lakehouse, payloads: DataFrame) -> bool:
     """
     ledger, table = lake.ledger(RECEIPTS), receipt_lines(lake)
     ledger.ingest(payloads)
-    fresh = ledger.extract(table.watermark)
-    if table.exists and fresh.through == table.watermark:
+    fresh = ledger.extract(table.progress)
+    if table.has_made(fresh.progress):
         return False
-    parsed = parse_receipts(over_all_cores(fresh.rows.drop(BRONZE_TS)))
+    parsed = parse_receipts(fresh.rows.drop(BRONZE_TS))
     # Parsed once for both tables. Only the quarantine needs the text again.
     parsed = materialize(parsed.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))))
     rejected = parsed.where(F.col("reject_reason").isNotNull())
@@ -102,8 +100,9 @@ def load_receipts(lake: Lakehouse, payloads: DataFrame) -> bool:
     receipts = latest_receipts(parsed)
     changes = signed(flatten_receipts(receipts).withColumn("sold_date", F.col("sold_at").cast("date")), 1)
     if table.exists:
-        changes = changes.unionByName(signed(having_match(table.read(), receipts, TICKET), -1))
-    table.apply(changes, [TICKET, "line_no"], consumed_through(fresh.through))
+        earlier = having_match(table.read().where(near_keys_of(parsed, TICKET)), receipts, TICKET)
+        changes = changes.unionByName(signed(earlier, -1))
+    table.apply(changes, [TICKET, "line_no"], fresh.progress)
     return True
 
 

@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum
-from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import if_different
+from tillhouse.functions.times import moment
+from tillhouse.operators.changes import SIGN, apply_changes, if_different, signed, upsert_changes
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 from tillhouse.operators.watermark import through
-from tillhouse.plans.daily import load_silver
-from tillhouse.plans.dimensions import dimension_history, rework_keys
-from tillhouse.plans.sales import merge_sales, sales_fact, typed_sales
-from tillhouse.schema import BATCH_TS, LINE_KEY, SALE_DATE_KEY, SALES, SILVER_TS, Source
+from tillhouse.plans.daily import load_silver, update_marts
+from tillhouse.plans.sales import typed_sales, with_silver_stamp
+from tillhouse.schema import BATCH_TS, DAILY_SOURCES, LINE_KEY, SALE_DATE_KEY, Source
+from tillhouse.session import side_by_side
+from tillhouse.sources.deliveries import Deliveries
+from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.ledger import stamped
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.table import Table
 from tillhouse.star import sale_lines, valid_sales
 
@@ -28,22 +30,35 @@ def date_keys_of(calendar: DataFrame, month: date) -> list[int]:
     return [row.d_date_sk for row in days.select("d_date_sk").collect()]
 
 
-def backfill_dates(fact: Table, ledger_rows: DataFrame, date_keys: Sequence[int]) -> DataFrame:
+def backfill_dates(
+    fact: SalesFact,
+    ledger_rows: DataFrame,
+    date_keys: Sequence[int],
+    feed: DataFrame | None = None,
+    receipts: DataFrame | None = None,
+) -> DataFrame:
     """Reprocess the lines that lie, or belong, in some date partitions. Returns their keys.
 
-    A line whose date was corrected moves, into or out of those dates. Only partitions that lose
-    or receive a line are rewritten: at once, or together with the merges that are already waiting.
-    The watermark stays where it is. The ledger alone decides, so what the feed changed in these lines is undone.
+    Lines of the `feed` override those of the stores' ledger, and lines of `receipts` count where neither
+    has the key. A line whose date was corrected moves, into or out of those dates. Only partitions that
+    hold, lose or receive a touched line are replaced, whatever waits for others. The watermark stays.
     """
-    in_scope = F.col(SALE_DATE_KEY).isin(list(date_keys))
-    stored, records = fact.read(), valid_sales(typed_sales(ledger_rows))
-    stored_keys = stored.where(in_scope).select(*LINE_KEY)
-    candidates = stored_keys.unionByName(records.where(in_scope).select(*LINE_KEY)).distinct()
-    final = sale_lines(having_match(records, candidates, LINE_KEY))
-    final = lookup(final, stored_keys.withColumn("_was_in_scope", F.lit(True)), LINE_KEY, "left")
-    touched = materialize(final.where(in_scope | F.col("_was_in_scope")).drop("_was_in_scope"))
-    lines = touched.withColumn(SILVER_TS, moment(utc_now()))
-    fact.upsert(lines, LINE_KEY, if_different(touched.columns), defer=bool(fact.current.waiting))
+    in_scope, records = F.col(SALE_DATE_KEY).isin(list(date_keys)), valid_sales(typed_sales(ledger_rows))
+    stored_keys = fact.read().where(in_scope).select(*LINE_KEY)
+    offered = [rows.where(in_scope).select(*LINE_KEY) for rows in (records, feed, receipts) if rows is not None]
+    with materialized(union_all([stored_keys, *offered]).distinct()) as candidates:
+        final = sale_lines(having_match(records, candidates, LINE_KEY))
+        if receipts is not None:
+            final = union_all([final, lacking_match(having_match(receipts, candidates, LINE_KEY), final, LINE_KEY)])
+        if feed is not None:
+            corrections = upsert_changes(final, having_match(feed, candidates, LINE_KEY), LINE_KEY)
+            final = apply_changes(final, corrections, LINE_KEY)
+        final = lookup(final, stored_keys.withColumn("_was_in_scope", F.lit(True)), LINE_KEY, "left")
+        touched = materialize(final.where(in_scope | F.col("_was_in_scope")).drop("_was_in_scope"))
+
+    fact.merge(with_silver_stamp(touched), if_different(touched.columns))
+    changed = fact.partitions_of(fact.changes_since(fact.current.number - 1))
+    fact.settle(changed | {(str(key),) for key in date_keys})
     return touched.select(*LINE_KEY)
 
 
@@ -66,27 +81,35 @@ def fact_versions(fact: Table) -> DataFrame:
     return union_all([totals(number) for number in range(1, fact.current.number + 1)])
 
 
-def missed_deliveries(records: DataFrame, ledger_rows: DataFrame, watermark: datetime) -> DataFrame:
-    """The rows of the deliveries that a ledger lacks although its watermark has passed them."""
-    overtaken = through(records, watermark)
-    offered, loaded = (rows.select(BATCH_TS).distinct() for rows in (overtaken, ledger_rows))
-    return having_match(overtaken, lacking_match(offered, loaded, BATCH_TS), BATCH_TS)
+def missed_rows(records: DataFrame, ledger_rows: DataFrame, watermark: datetime) -> DataFrame:
+    """The rows that a ledger lacks although its watermark has passed them, each as often as it is lacking.
+
+    Rows are counted per delivery from the stamps alone, and compared only in deliveries that fall short.
+    """
+    offered, loaded = through(records, watermark), ledger_rows.select(records.columns)
+    stamps = union_all([signed(offered.select(BATCH_TS), 1), signed(loaded.select(BATCH_TS), -1)])
+    short = stamps.groupBy(BATCH_TS).agg(F.sum(SIGN).alias("lacking")).where("lacking > 0").collect()
+    in_doubt = F.col(BATCH_TS).isin([moment(delivery[BATCH_TS]) for delivery in short])
+    return offered.where(in_doubt).exceptAll(loaded.where(in_doubt))
 
 
-def splice_late_deliveries(lake: Lakehouse, source: Source, records: DataFrame) -> bool:
-    """Find deliveries that became visible after later ones were loaded, and work them in.
+def splice_late_deliveries(lake: Lakehouse, source: Source, records: DataFrame) -> dict[str, int]:
+    """Work in the deliveries, or parts of them, that became visible after their stamp was passed.
 
-    Only the keys that they name are reworked. The ledger is appended last: until then the
-    deliveries still count as missed, so a repair that stops halfway is simply run again. The next
-    daily run carries the repair into the marts. Returns whether any delivery had been missed.
+    Silver follows the ledger's appends, so a repair that stops halfway is finished by the next one or
+    by the daily job. Returns the number of rows recovered from each delivery.
     """
-    load_silver(lake, source)
     ledger = lake.ledger(source)
-    late = materialize(missed_deliveries(records, ledger.read(), ledger.watermark))
-    if late.isEmpty():
-        return False
-    if source == SALES:
-        merge_sales(sales_fact(lake), stamped(late), progress={})
-    else:
-        rework_keys(dimension_history(lake, source), source.key, ledger.read().unionByName(stamped(late)), late)
-    return ledger.append(late)
+    with materialized(missed_rows(records, ledger.records(), ledger.watermark)) as late:
+        recovered = {stamp.isoformat(): rows for stamp, rows in sorted(late.groupBy(BATCH_TS).count().collect())}
+        ledger.add(late)
+    load_silver(lake, source)
+    return recovered
+
+
+def recover_late_rows(lake: Lakehouse, deliveries: Deliveries, as_of: date) -> dict[str, dict[str, int]]:
+    """Carry the late rows of all sources through to both marts. Returns their numbers by source and delivery."""
+    repairs = [partial(splice_late_deliveries, lake, source, deliveries(source)) for source in DAILY_SOURCES]
+    recovered = side_by_side(lake.spark, repairs)
+    update_marts(lake, as_of)
+    return {source.name: rows for source, rows in zip(DAILY_SOURCES, recovered, strict=True)}

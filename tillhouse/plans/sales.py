@@ -2,73 +2,88 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.changes import if_later
 from tillhouse.operators.joins import having_match, lookup
 from tillhouse.operators.quality import breaks, broken_rules, enforce
 from tillhouse.operators.watermark import Extractor
-from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, LINE_KEY, SALE_DATE_KEY, SALES, SALES_RULES, SILVER_TS
+from tillhouse.schema import (
+    DELIVERY_ORDER,
+    FROM_STORE,
+    LINE_CORE,
+    LINE_KEY,
+    ORIGIN,
+    ORIGINS,
+    SALE_DATE_KEY,
+    SALES,
+    SALES_RULES,
+    SILVER_TS,
+)
+from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.table import Table
-from tillhouse.sources.versions import Progress, consumed_through, watermark_in
+from tillhouse.sources.versions import Progress, watermark_in
 from tillhouse.star import sale_lines, valid_sales
 
-# Beside its own watermark, the fact remembers under this name how much of the back-office feed it holds.
-FEED_WATERMARK = "feed_watermark"
 
-
-def sales_fact(lake: Lakehouse) -> Table:
+def sales_fact(lake: Lakehouse) -> SalesFact:
     return lake.table(SILVER, SALES.name, [SALE_DATE_KEY])
 
 
 def delivered_through(fact: Table) -> datetime:
-    """A time that no line's delivery exceeds."""
-    return max(fact.watermark, watermark_in(fact.progress, FEED_WATERMARK))
+    """A time that no line's delivery exceeds. The other origins have watermarks of their own."""
+    return max(fact.watermark, *[watermark_in(fact.progress, f"{origin}_watermark") for origin in ORIGINS])
+
+
+def takes_precedence(old: Column, new: Column) -> Column:
+    """Whether a line replaces the stored one: by origin, then by delivery. The order of arrival does not matter."""
+
+    def rank(line: Column) -> Column:
+        origin = F.array_position(F.lit(list(ORIGINS)), line[ORIGIN]).alias(ORIGIN)
+        return F.struct(origin, *[line[name].alias(name) for name in DELIVERY_ORDER])
+
+    return rank(new) > rank(old)
+
+
+def with_silver_stamp(lines: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+    return lines.withColumn(SILVER_TS, moment(run_ts or utc_now()))
 
 
 def typed_sales(records: DataFrame) -> DataFrame:
-    """Enforce the declared types. The core columns must be there; undeclared ones pass through."""
+    """Enforce the declared types and add the origin. The core columns must be there; undeclared ones pass through."""
     present = {*LINE_CORE, *records.columns}
-    return enforce(records, {name: kind for name, kind in SALES.types.items() if name in present})
+    types = {name: kind for name, kind in SALES.types.items() if name in present}
+    return enforce(records, types).withColumn(ORIGIN, F.lit(FROM_STORE))
 
 
-def merge_sales(fact: Table, records: DataFrame, progress: Progress, run_ts: datetime | None = None) -> None:
-    """Validate and deduplicate ledger rows, and upsert those that are later than the stored line.
-
-    Late lines and corrections reach back over nearly all dates, so the merge is deferred: a load
-    writes its changes only, and the weekly job works them into the partitions.
-    """
-    lines = sale_lines(typed_sales(records)).withColumn(SILVER_TS, moment(run_ts or utc_now()))
-    fact.upsert(lines, LINE_KEY, if_later(DELIVERY_ORDER), progress, (*LINE_CORE, *DELIVERY_ORDER), defer=True)
+def merge_sales(fact: SalesFact, records: DataFrame, progress: Progress, run_ts: datetime | None = None) -> None:
+    """Validate and deduplicate ledger rows, and upsert those that take precedence over the stored line."""
+    lines = with_silver_stamp(sale_lines(typed_sales(records)), run_ts)
+    fact.merge(lines, takes_precedence, progress, compare=(*LINE_CORE, *DELIVERY_ORDER, ORIGIN))
 
 
-def load_sales(fact: Table, extract: Extractor, run_ts: datetime | None = None) -> bool:
-    """Merge the ledger rows past the fact's watermark. Returns whether anything was written."""
-    fresh = extract(fact.watermark)
-    if fact.exists and fresh.through == fact.watermark:
+def load_sales(fact: SalesFact, extract: Extractor, run_ts: datetime | None = None) -> bool:
+    """Merge the ledger rows that the fact has not consumed. Returns whether anything was written."""
+    fresh = extract(fact.progress)
+    if fact.has_made(fresh.progress):
         return False
-    merge_sales(fact, fresh.rows, consumed_through(fresh.through), run_ts)
+    merge_sales(fact, fresh.rows, fresh.progress, run_ts)
     return True
 
 
-def rejected_sales(records: DataFrame) -> DataFrame:
-    """Each invalid record once, with its `reasons`, its `copies` and whether its line `has_valid_row`."""
-    invalid = records.where(breaks(SALES_RULES))
-    rejected = invalid.groupBy(records.columns).agg(F.count("*").alias("copies"))
-    in_doubt = invalid.select(*LINE_KEY).distinct()
-    rescued = having_match(valid_sales(records), in_doubt, LINE_KEY).select(*LINE_KEY).distinct()
-    flagged = lookup(rejected, rescued.withColumn("has_valid_row", F.lit(True)), LINE_KEY, "left")
-    return flagged.withColumn("reasons", broken_rules(SALES_RULES)).fillna({"has_valid_row": False})
-
-
 def refresh_quarantine(lake: Lakehouse, records: DataFrame) -> Table:
-    """Store the records that validation drops, so that they can be chased up.
+    """Store each invalid record once, with its `reasons`, its `copies` and whether its line `has_valid_row`.
 
     The table is replaced as a whole, because any new record may be the valid one that an old line lacked.
     """
     quarantine = lake.table(SILVER, "store_sales_quarantine")
-    quarantine.overwrite(rejected_sales(records))
+    invalid = records.where(breaks(SALES_RULES))
+    with materialized(invalid.groupBy(records.columns).agg(F.count("*").alias("copies"))) as rejected:
+        in_doubt = rejected.select(*LINE_KEY).distinct()
+        rescued = having_match(valid_sales(records), in_doubt, LINE_KEY).select(*LINE_KEY).distinct()
+        flagged = lookup(rejected, rescued.withColumn("has_valid_row", F.lit(True)), LINE_KEY, "left")
+        quarantine.overwrite(flagged.withColumn("reasons", broken_rules(SALES_RULES)).fillna({"has_valid_row": False}))
     return quarantine

@@ -17,7 +17,6 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import from_folder, read_declared
 from tillhouse.sources.lakehouse import BRONZE, Lakehouse
 from tillhouse.sources.table import Table
-from tillhouse.sources.versions import consumed_through
 
 SALES_LEDGER_COLUMNS = (RECORD_ID, *SALES.columns, BRONZE_TS)
 
@@ -60,7 +59,7 @@ def bronze_pointer_repair(spark: SparkSession, data_dir: str, pause_at: date = O
     """
     lake, deliveries = Lakehouse.scratch(spark), from_folder(spark, data_dir)
     ingest_sources(lake, deliveries, pause_at, [SALES])
-    entry = lake.ledger(SALES).table.entry
+    entry = lake.ledger(SALES).entry
     entry.drop()
     ingest_sources(lake, deliveries, None, [SALES])
     return spark.table(entry.full_name).select(*SALES_LEDGER_COLUMNS)
@@ -75,11 +74,11 @@ def delivery_log(lake: Lakehouse, source: Source) -> Table:
 
 
 def log_deliveries(log: Table, extract: Extractor) -> bool:
-    """Add the size of each delivery past the log's watermark. Returns whether there was any."""
-    fresh = extract(log.watermark)
-    if fresh.through == log.watermark:
+    """Add the size of each delivery past the log's watermark. Returns whether the log was written."""
+    fresh = extract(log.progress)
+    if log.has_made(fresh.progress):
         return False
-    log.upsert(fresh.rows.groupBy(BATCH_TS).count(), [BATCH_TS], progress=consumed_through(fresh.through))
+    log.upsert(fresh.rows.groupBy(BATCH_TS).count(), [BATCH_TS], progress=fresh.progress)
     return True
 
 

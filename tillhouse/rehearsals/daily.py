@@ -1,6 +1,6 @@
 """The daily job as a whole: undisturbed, stopped halfway, and on to the dashboard."""
 
-from contextlib import suppress
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import sql
 from tillhouse.defaults import AS_OF
+from tillhouse.operators.watermark import past
+from tillhouse.plans.churn import CUSTOMER_CHURN
 from tillhouse.plans.daily import control_totals, run_daily
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.monthly_sales import MART_COLUMNS, MONTHLY_SALES, monthly_sales_mart
 from tillhouse.rehearsals.gold import CUSTOMER_CHURN_SQL
 from tillhouse.rehearsals.staging import DECEMBER
 from tillhouse.reports.reconciliation import BOOKED_MONTHLY_SALES_SQL
-from tillhouse.schema import CUSTOMERS, DIMENSIONS, ITEMS
+from tillhouse.schema import CUSTOMERS, DAILY_SOURCES, DIMENSIONS
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import BRONZE, GOLD, Lakehouse
 
+log = logging.getLogger(__name__)
+
 
 def daily_batch_run(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER, as_of: date = AS_OF) -> DataFrame:
     """Run the daily job up to `pause_at` and then on the rest; return the tables' control totals."""
@@ -60,14 +64,21 @@ def daily_batch_restart(
 ) -> DataFrame:
     """A recovery drill: stop the second run in bronze and again in gold, resume, return the mart.
 
-    Both stops come when a table's new files are written but not yet recorded. The first leaves
-    the other ledgers appended; the second leaves silver ahead of the sales mart.
+    Both stops come when a table's new files are written but not yet recorded. The first is in a ledger
+    with pending rows, if any has some, and leaves the others appended. The second is in the sales mart,
+    or in the churn mart if only that has news. A stop that does not happen raises RuntimeError.
     """
     lake, deliveries = Lakehouse.scratch(spark), from_folder(spark, data_dir)
     run_daily(lake, deliveries, as_of=pause_at, cutoff=pause_at)
-    for layer, name in ((BRONZE, ITEMS.name), (GOLD, MONTHLY_SALES)):
-        with suppress(RunStopped):
+    pending = [s.name for s in DAILY_SOURCES if not past(deliveries(s), lake.ledger(s).watermark).isEmpty()]
+    mart = MONTHLY_SALES if set(pending) - {CUSTOMERS.name} else CUSTOMER_CHURN
+    for layer, name in [*[(BRONZE, name) for name in pending[:1]], (GOLD, mart)]:
+        try:
             run_daily(stopping_at(lake, "written", layer, name), deliveries, as_of)
+        except RunStopped:
+            log.info("the drill stopped the run at %s.%s", layer, name)
+        else:
+            raise RuntimeError(f"the run was to stop at {layer}.{name}, but never wrote it")
     run_daily(lake, deliveries, as_of)
     return spark.table(monthly_sales_mart(lake).name).select(*MART_COLUMNS)
 

@@ -1,5 +1,7 @@
 """Loading what arrives as text: the back-office feed and till receipts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,13 @@ from tillhouse import sql
 from tillhouse.operators.changes import SIGN
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import FAILED_COLUMNS
+from tillhouse.plans.consolidation import consolidate_sales, publish_sales_by_origin, reprocess_month
 from tillhouse.plans.feed import FEED_TYPES, load_feed, type_feed
 from tillhouse.plans.receipts import load_receipts, receipt_lines
 from tillhouse.plans.sales import sales_fact
-from tillhouse.rehearsals.staging import build_fact
+from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.schema import LINE_CORE, LINE_KEY, RECEIPTS, RECORD_ID, SALES_FEED
-from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.deliveries import from_folder, read_declared
 from tillhouse.sources.lakehouse import Lakehouse
 
 
@@ -44,8 +47,6 @@ def sales_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     load_feed(lake, read_declared(spark, data_dir, SALES_FEED))
     fact = sales_fact(lake)
     lines, changes = fact.read().select(*LINE_CORE), fact.changes_since(before_feed)
-    if changes is None:
-        return lines.withColumn("merge_action", F.lit("kept"))
     action = F.when(F.min(SIGN) < 0, "updated").otherwise("inserted").alias("merge_action")
     return lookup(lines, changes.groupBy(*LINE_KEY).agg(action), LINE_KEY, "left").fillna({"merge_action": "kept"})
 
@@ -64,4 +65,12 @@ def receipt_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all receipt payloads and return the stored sale lines."""
     lake = Lakehouse.scratch(spark)
     load_receipts(lake, read_declared(spark, data_dir, RECEIPTS))
-    return receipt_lines(lake).read().drop("sold_date")
+    return receipt_lines(lake).read().drop("sold_date", RECEIPTS.stamp)
+
+
+def sales_sources_consolidation(spark: SparkSession, data_dir: str, month: date = DECEMBER) -> DataFrame:
+    """Bring stores, feed and receipts into one fact, reprocess a month of it, and return the mart by origin."""
+    lake = Lakehouse.scratch(spark)
+    consolidate_sales(lake, from_folder(spark, data_dir))
+    reprocess_month(lake, month)
+    return spark.table(publish_sales_by_origin(lake).name)

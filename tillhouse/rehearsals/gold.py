@@ -1,5 +1,6 @@
 """Publishing the marts, in full and from changes alone."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -7,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import sql
 from tillhouse.defaults import AS_OF
+from tillhouse.models.churn import CUTOFF
 from tillhouse.plans.churn import churn_mart, churned_customers, update_last_purchases
 from tillhouse.plans.monthly_sales import MART_COLUMNS, monthly_sales_mart, rebuild_monthly_sales, update_monthly_sales
+from tillhouse.plans.profiles import customer_profiles, refresh_profiles
 from tillhouse.rehearsals.staging import DECEMBER, OCTOBER, build_core_fact, load_dimension_from_folder
 from tillhouse.schema import CALENDAR, CUSTOMERS, ITEMS
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
 from tillhouse.sources.retail import Retail, open_retail
 
+PROFILE_DAYS = (CUTOFF, date(2025, 3, 1))
+
 
 def gold_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart in full, under current categories, and return it as stored."""
@@ -70,3 +75,25 @@ SELECT c_customer_sk AS customer_id, c_first_name AS first_name, c_last_name AS
        if(last_order_date IS NULL, 'Never Ordered', 'Churned (>120 Days)') AS churn_status
 FROM {sql.latest_of(CUSTOMERS)} LEFT JOIN ({LAST_PURCHASE_SQL}) p ON c_customer_sk = p.customer_id
 WHERE coalesce(DATE '2025-01-01' - last_order_date >= 120, true)"""
+
+
+def customer_profile_refresh(spark: SparkSession, data_dir: str, days: Sequence[date] = PROFILE_DAYS) -> DataFrame:
+    """Refresh the customer profiles on each of `days`, with the model of the first, and return them all."""
+    lake = Lakehouse.scratch(spark)
+    for as_of in days:
+        refresh_profiles(lake, as_of, open_retail(spark, data_dir))
+    return spark.table(customer_profiles(lake).name)
+
+
+UNSCORED_PROFILES_SQL = "\nUNION ALL\n".join(
+    f"""(WITH {sql.STAR}, sold AS (SELECT *, ss_customer_sk AS customer_id FROM dated_lines WHERE sale_date <= '{day}')
+SELECT DATE '{day}' AS as_of_date, customer_id, min(sale_date) AS first_order_date, max(sale_date) AS last_order_date,
+       {sql.REVENUE_OR_ZERO} AS revenue,
+       (SELECT ss_store_sk FROM sold WHERE sold.customer_id = everyone.customer_id AND ss_store_sk IS NOT NULL
+        GROUP BY 1 ORDER BY count(DISTINCT sale_date) DESC, 1 LIMIT 1) AS home_store_sk,
+       CASE WHEN last_order_date IS NULL THEN 'Never Ordered'
+            WHEN DATE '{day}' - last_order_date >= 120 THEN 'Churned (>120 Days)' ELSE 'Active' END AS churn_status
+FROM (SELECT customer_id FROM sold UNION SELECT c_customer_sk FROM customers) everyone
+LEFT JOIN sold USING (customer_id) GROUP BY customer_id)"""
+    for day in PROFILE_DAYS
+)

@@ -12,13 +12,12 @@ from tillhouse.plans.maintenance import (
     LOOKUP_COLUMNS,
     cluster_table,
     compact_ledger,
-    file_ranges,
-    lay_out_in_files,
+    publish_lookup_layout,
 )
 from tillhouse.rehearsals.staging import build_fact
 from tillhouse.schema import BATCH_TS, RECORD_ID, SALES
 from tillhouse.sources.deliveries import from_folder
-from tillhouse.sources.lakehouse import SILVER, Lakehouse
+from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.retail import open_retail
 from tillhouse.sources.scratch import materialize
 
@@ -35,20 +34,19 @@ SALE_LINES_SQL = f"SELECT record_id, {sql.SALES_COLUMNS} FROM {sql.lines_of()}"
 
 def zorder_file_layout(spark: SparkSession, data_dir: str, files: int = 64) -> DataFrame:
     """Store the lines for lookups by item or customer across all dates, and say where each went."""
-    lake = Lakehouse.scratch(spark)
     lines = materialize(open_retail(spark, data_dir).lines())
-    table = lake.table(SILVER, "store_sales_lookup")
-    table.overwrite(lay_out_in_files(lines, LOOKUP_COLUMNS, files))
-    stored = table.read()
-    lake.table(SILVER, "store_sales_lookup_ranges").overwrite(file_ranges(stored, LOOKUP_COLUMNS))
+    stored = publish_lookup_layout(Lakehouse.scratch(spark), lines, files).read()
     return stored.select("ss_item_sk", "ss_ticket_number", "ss_customer_sk", "file_no")
 
 
 def small_file_compaction(spark: SparkSession, data_dir: str, target_bytes: int = LEDGER_FILE_BYTES) -> DataFrame:
-    """Store the sales ledger with separate files per delivery, compact it, and total each delivery."""
+    """Store the sales ledger with separate files per delivery, compact it, and total each delivery.
+
+    The numbers of files before and after go to the log.
+    """
     ledger = Lakehouse.scratch(spark).ledger(SALES)
-    ledger.ingest_each_delivery(from_folder(spark, data_dir)(SALES))
-    compact_ledger(ledger.table, target_bytes)
+    ledger.add(from_folder(spark, data_dir)(SALES), by_delivery=True)
+    compact_ledger(ledger, target_bytes)
     return (
         ledger.read()
         .groupBy(BATCH_TS)

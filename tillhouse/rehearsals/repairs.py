@@ -1,26 +1,39 @@
 """A backfill, a restore and a late delivery."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import sql
+from tillhouse.defaults import AS_OF
 from tillhouse.functions.times import moment
 from tillhouse.operators.history import VALIDITY
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.watermark import before, extractor
-from tillhouse.plans.daily import load_silver
+from tillhouse.plans.daily import load_silver, run_daily
 from tillhouse.plans.dimensions import dimension_history
-from tillhouse.plans.repairs import backfill_dates, date_keys_of, fact_versions, splice_late_deliveries
+from tillhouse.plans.monthly_sales import MART_COLUMNS, monthly_sales_mart
+from tillhouse.plans.repairs import (
+    backfill_dates,
+    date_keys_of,
+    fact_versions,
+    recover_late_rows,
+    splice_late_deliveries,
+)
 from tillhouse.plans.sales import load_sales, sales_fact
-from tillhouse.rehearsals.staging import NOVEMBER, OCTOBER, SEPTEMBER, build_fact
-from tillhouse.schema import BATCH_TS, CALENDAR, CUSTOMERS, LINE_CORE, LINE_KEY, RECORD_ID, SALES
+from tillhouse.rehearsals.staging import DECEMBER, NOVEMBER, OCTOBER, SEPTEMBER, build_fact
+from tillhouse.reports.reconciliation import BOOKED_MONTHLY_SALES_SQL
+from tillhouse.schema import BATCH_TS, CALENDAR, CUSTOMERS, LINE_CORE, LINE_KEY, RECORD_ID, SALES, Source
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.retail import Retail
+from tillhouse.star import MONTH_AND_CATEGORY
+
+log = logging.getLogger(__name__)
 
 
 def sales_partition_backfill(
@@ -77,9 +90,8 @@ def scd2_late_delivery(
 ) -> DataFrame:
     """Store the customer history without one period's deliveries, splice them in, and return it."""
     lake, records = Lakehouse.scratch(spark), from_folder(spark, data_dir)(CUSTOMERS)
-    on_time = (F.col(BATCH_TS) < moment(late_from)) | (F.col(BATCH_TS) >= moment(late_until))
     ledger = lake.ledger(CUSTOMERS)
-    ledger.ingest(records.where(on_time))
+    ledger.ingest(records.where(~_delivered_in(late_from, late_until)))
     load_silver(lake, CUSTOMERS)
     ledger.ingest(records)
     splice_late_deliveries(lake, CUSTOMERS, records)
@@ -88,3 +100,47 @@ def scd2_late_delivery(
 
 CUSTOMER_HISTORY_SQL = f"""
 SELECT {sql.listed(CUSTOMERS.columns)}, valid_from, valid_to, is_active FROM {sql.versions_of(CUSTOMERS)}"""
+
+
+def late_rows_recovery(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Run the daily job while some rows are invisible, recover them, and return the sales mart before and after.
+
+    Invisible at first are October's sales, the promoted lines of the last sales delivery, and November's
+    dimension rows. How many rows were recovered from each delivery goes to the log.
+    """
+    lake, deliveries = Lakehouse.scratch(spark), from_folder(spark, data_dir)
+    last_delivery = deliveries(SALES).agg(F.max(BATCH_TS)).first()[0] or as_of
+    straggles = (F.col(BATCH_TS) == moment(last_delivery)) & F.col("ss_promo_sk").isNotNull()
+
+    def visible(source: Source) -> DataFrame:
+        late = _delivered_in(OCTOBER, NOVEMBER) | straggles if source == SALES else _delivered_in(NOVEMBER, DECEMBER)
+        return deliveries(source).where(~late)
+
+    def totals(when: str) -> DataFrame:
+        mart = monthly_sales_mart(lake).read().select(*MART_COLUMNS)
+        return mart.toDF(*MONTH_AND_CATEGORY, f"quantity_{when}", f"revenue_{when}")
+
+    run_daily(lake, visible, as_of)
+    at_first = totals("before")
+    log.info("recovered rows: %s", recover_late_rows(lake, deliveries, as_of))
+    both = union_all([at_first, totals("after")])
+    return both.groupBy(*MONTH_AND_CATEGORY).agg(*[F.max(name).alias(name) for name in both.columns[-4:]])
+
+
+RECOVERED_MART_SQL = f"""
+WITH at_first AS (
+    WITH store_sales AS (
+        FROM main.store_sales WHERE strftime(batch_ts, '%Y-%m') <> '2024-10'
+        AND (ss_promo_sk IS NULL OR batch_ts < (SELECT max(batch_ts) FROM main.store_sales))),
+    store_item AS (FROM main.store_item WHERE strftime(batch_ts, '%Y-%m') <> '2024-11'),
+    date_dim AS (FROM main.date_dim WHERE strftime(batch_ts, '%Y-%m') <> '2024-11')
+    {BOOKED_MONTHLY_SALES_SQL})
+SELECT sales_year, sales_month, product_category,
+       max(total_quantity_sold) FILTER (early) AS quantity_before, max(total_revenue) FILTER (early) AS revenue_before,
+       max(total_quantity_sold) FILTER (NOT early) AS quantity_after,
+       max(total_revenue) FILTER (NOT early) AS revenue_after
+FROM (SELECT *, true AS early FROM at_first UNION ALL SELECT *, false FROM ({BOOKED_MONTHLY_SALES_SQL})) GROUP BY ALL"""
+
+
+def _delivered_in(first_day: date, day_after: date) -> Column:
+    return (F.col(BATCH_TS) >= moment(first_day)) & (F.col(BATCH_TS) < moment(day_after))

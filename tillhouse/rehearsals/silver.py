@@ -1,6 +1,6 @@
 """Loading the sales fact, its quarantine and the dimension histories."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import sql
+from tillhouse.functions.measures import money_sum_or_zero, or_zero
+from tillhouse.functions.times import moment
+from tillhouse.operators.changes import SIGN
 from tillhouse.operators.history import VALIDITY
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.sales import refresh_quarantine
+from tillhouse.plans.maintenance import LOOKUP_COLUMNS, cluster_table
+from tillhouse.plans.sales import refresh_quarantine, sales_fact
 from tillhouse.rehearsals.staging import DECEMBER, OCTOBER, build_fact, load_dimension_from_folder
-from tillhouse.schema import BATCH_TS, BRONZE_TS, DIMENSIONS, RECORD_ID, SALES, Source
+from tillhouse.schema import BATCH_TS, BRONZE_TS, DIMENSIONS, RECORD_ID, SALE_DATE_KEY, SALES, Source
 from tillhouse.session import side_by_side
+from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.retail import open_retail
+from tillhouse.sources.scratch import materialize
+
+# The folder of each write to the fact: to its partitions, its corrections and its copy by key.
+_FACT_WRITES = "{data,changes,by_key}/*"
 
 
 def silver_sales_load(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER) -> DataFrame:
@@ -28,6 +37,58 @@ SALES_FACT_SQL = f"""
 SELECT record_id, {sql.SALES_COLUMNS}, batch_ts AS bronze_ingestion_ts FROM {sql.lines_of()}"""
 
 
+def sales_week_of_loads(spark: SparkSession, data_dir: str, deliveries: int = 7) -> DataFrame:
+    """Load the last `deliveries` one by one after all earlier ones, then do the weekly rewrite.
+
+    Each step gives a row: the fact as read by its name afterwards, the lines that the step inserted and
+    replaced, and the rows in all the files that it added.
+    """
+    lake, stamps = Lakehouse.scratch(spark), read_declared(spark, data_dir, SALES).select(BATCH_TS).distinct()
+    week = sorted(stamp for (stamp,) in stamps.orderBy(F.desc(BATCH_TS)).limit(deliveries).collect())
+
+    def step(number: int, kind: str, run: Callable[[], object]) -> DataFrame:
+        before = sales_fact(lake)
+        known = set(before.folder.matching(_FACT_WRITES))
+        run()
+        fact = sales_fact(lake)
+        writes = [f"{fact.folder.path}/{name}" for name in fact.folder.matching(_FACT_WRITES) if name not in known]
+        written = spark.read.schema(SALES.ddl).parquet(*writes, recursiveFileLookup=True).count() if writes else 0
+        changes = fact.changes_since(before.current.number)
+        signs = {} if changes is None else dict(map(tuple, changes.groupBy(SIGN).count().collect()))
+        counts = {"inserted": signs.get(1, 0) - signs.get(-1, 0), "replaced": signs.get(-1, 0), "rows_written": written}
+        totals = spark.table(fact.name).agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(SALE_DATE_KEY).alias("date_count"),
+            or_zero(F.sum("ss_quantity")).alias("total_quantity"),
+            money_sum_or_zero("ss_net_paid").alias("total_revenue"),
+        )
+        name = F.lit(number).alias("step_no"), F.lit(kind).alias("kind"), moment(fact.watermark).alias("watermark")
+        return materialize(totals.select(*name, "*", *[F.lit(n).cast("bigint").alias(k) for k, n in counts.items()]))
+
+    loads = [partial(build_fact, lake, data_dir, [cutoff]) for cutoff in (*week, None)]
+    runs = [*loads, lambda: cluster_table(sales_fact(lake), LOOKUP_COLUMNS)]
+    kinds = ["initial", *["daily"] * len(week), "rewrite"]
+    return union_all([step(number, *entry) for number, entry in enumerate(zip(kinds, runs, strict=True))])
+
+
+WEEK_OF_LOADS_SQL = f"""
+WITH week AS (SELECT DISTINCT batch_ts FROM store_sales ORDER BY 1 DESC LIMIT 7),
+steps AS (
+    SELECT 0 AS step_no, 'initial' AS kind, max(batch_ts) AS stamp FROM store_sales ANTI JOIN week USING (batch_ts)
+    UNION ALL SELECT row_number() OVER (ORDER BY batch_ts), 'daily', batch_ts FROM week
+    UNION ALL SELECT count(*) + 1, 'rewrite', max(batch_ts) FROM week),
+held AS (
+    SELECT *, min(batch_ts) OVER line AS first_ts FROM steps JOIN store_sales ON batch_ts <= stamp WHERE {sql.IS_VALID}
+    WINDOW line AS (PARTITION BY step_no, ss_item_sk, ss_ticket_number)
+    QUALIFY row_number() OVER (line {sql.LATEST_FIRST}) = 1)
+SELECT step_no::INT AS step_no, kind, coalesce(steps.stamp, TIMESTAMP '1900-01-01') AS watermark,
+       count(record_id) AS line_count, count(DISTINCT ss_sold_date_sk) AS date_count,
+       coalesce({sql.QUANTITY}, 0) AS total_quantity, {sql.REVENUE_OR_ZERO} AS total_revenue,
+       count(record_id) FILTER (kind = 'initial' OR kind = 'daily' AND first_ts = steps.stamp) AS inserted,
+       count(record_id) FILTER (kind = 'daily' AND first_ts < batch_ts AND batch_ts = steps.stamp) AS replaced
+FROM steps LEFT JOIN held USING (step_no, kind) GROUP BY 1, 2, 3"""
+
+
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the quarantine from all deliveries, and list its records with their reasons."""
     rejected = refresh_quarantine(Lakehouse.scratch(spark), open_retail(spark, data_dir).records(SALES)).read()

@@ -8,9 +8,9 @@ from tillhouse.plans.dimensions import dimension_history, load_dimension
 from tillhouse.plans.sales import load_sales, sales_fact
 from tillhouse.schema import DELIVERY_ORDER, LINE_CORE, SALES, Source
 from tillhouse.sources.deliveries import from_folder, read_declared
+from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
-from tillhouse.sources.table import Table
 
 # Delivery cut-offs at which rehearsals pause by default, so that their later loads are incremental.
 SEPTEMBER = date(2024, 9, 1)
@@ -19,7 +19,7 @@ NOVEMBER = date(2024, 11, 1)
 DECEMBER = date(2024, 12, 1)
 
 
-def build_fact(lake: Lakehouse, data_dir: str, cutoffs: Sequence[date | None] = (None,)) -> Table:
+def build_fact(lake: Lakehouse, data_dir: str, cutoffs: Sequence[date | None] = (None,)) -> SalesFact:
     """Load the fact straight from a folder of deliveries: one load per cut-off, None for the rest."""
     fact, records = sales_fact(lake), stamped(from_folder(lake.spark, data_dir)(SALES))
     for cutoff in cutoffs:
@@ -27,7 +27,7 @@ def build_fact(lake: Lakehouse, data_dir: str, cutoffs: Sequence[date | None] =
     return fact
 
 
-def build_core_fact(lake: Lakehouse, data_dir: str, cutoff: date | None) -> Table:
+def build_core_fact(lake: Lakehouse, data_dir: str, cutoff: date | None) -> SalesFact:
     """One load of a fact that only feeds a mart, and so needs just the core columns and no date folders."""
     records = read_declared(lake.spark, data_dir, SALES).select(*DELIVERY_ORDER, *LINE_CORE)
     fact = lake.table(SILVER, SALES.name)

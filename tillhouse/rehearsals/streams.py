@@ -18,6 +18,7 @@ from tillhouse.rehearsals.staging import DECEMBER, OCTOBER
 from tillhouse.schema import CALENDAR, ITEMS, RECEIPTS, SALES, Source
 from tillhouse.sources.deliveries import read_declared
 from tillhouse.sources.files import Folder
+from tillhouse.sources.keyed import KEY_RANGE
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.retail import Retail
 from tillhouse.sources.scratch import scratch_folder
@@ -113,7 +114,7 @@ QUALIFY row_number() OVER (
 def stream_churn_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Stream all sales and return every customer's spells, flagged where they ended in churn."""
     job = partial(churn_alert_stream, dimensions=Retail(spark, data_dir), as_of=as_of)
-    return customer_spells(replay(spark, data_dir, job, [SALES])).read().drop("churn_month", "order_dates")
+    return customer_spells(replay(spark, data_dir, job, [SALES])).read().drop(KEY_RANGE, "order_dates")
 
 
 SPELLS_SQL = f"""

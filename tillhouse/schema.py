@@ -123,6 +123,10 @@ LINE_CORE = (
     "ss_net_paid",
 )
 
+# Where a line of the fact comes from. Of two with the same key, the one whose origin is later here wins.
+ORIGIN = "origin"
+ORIGINS = FROM_RECEIPT, FROM_STORE, FROM_FEED = "receipt", "store", "feed"
+
 # Name of the violation -> what a valid sales row satisfies. Ticket and net paid may be null.
 SALES_RULES = {
     "null_date": "ss_sold_date_sk IS NOT NULL",

@@ -1,8 +1,8 @@
 """Catalog entries for stored tables.
 
-The files are registered as external Parquet tables whose partitions point at their folders. The
-name that people query is a view of those, because ALTER VIEW is the one statement with which
-Spark's own catalog can switch many partitions at once.
+The files are registered as external Parquet tables whose partitions point at their folders. A ledger
+is one such table for good. Any other name is a view of one, because ALTER VIEW is the only statement
+with which Spark's own catalog can switch many partitions at once.
 """
 
 import re
@@ -10,15 +10,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.changes import MERGE_NO, SIGN
 from tillhouse.sources.versions import Partition
 
-# Spark takes a partitioned table of unknown size to be huge. Those that may be small enough to
-# broadcast are therefore measured, which costs a listing of their folders.
-_MOST_PARTITIONS_TO_MEASURE = 128
-
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {literal(location)}")
@@ -30,82 +25,146 @@ class ExternalTable:
     partition_by: Sequence[str]
     location: str
     partitions: Mapping[Partition, str]
-
-    @property
-    def label(self) -> str:
-        """Equal for equal definitions, so that one which has not changed is not registered again."""
-        return sha256(repr(self).encode()).hexdigest()[:12]
+    # Spark takes a partitioned table of unknown size to be huge, which is right for facts and ledgers only.
+    measured: bool = True
 
 
 class CatalogEntry:
-    """The view `namespace.name` and the external tables `namespace.name__<label>` behind it."""
+    """The name `namespace.name`, and helper tables called `namespace.name__<label>`."""
 
     def __init__(self, spark: SparkSession, namespace: str, name: str):
         self.spark, self.namespace, self.name = spark, namespace, name.lower()
-        self._backing_name = re.compile(rf"{re.escape(self.name)}__[0-9a-f]{{12}}")
+        self._helper_name = re.compile(rf"{re.escape(self.name)}__[0-9a-f]{{12}}")
 
     @property
     def full_name(self) -> str:
         return f"{self.namespace}.{self.name}"
 
-    def publish(self, stored: ExternalTable, waiting: ExternalTable | None, keys: Sequence[str]) -> None:
-        """Have the name show `stored` with the `waiting` merges applied, unless it already does.
+    def qualified(self, name: str) -> str:
+        return f"{quoted(self.namespace)}.{quoted(name)}"
+
+    def present(self) -> set[str]:
+        pattern = literal(f"{self.name}|{self.name}__*")
+        listing = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)} LIKE {pattern}")
+        names = (row.tableName for row in listing.collect() if not row.isTemporary)
+        return {name for name in names if name == self.name or self._helper_name.fullmatch(name)}
+
+    def drop(self) -> None:
+        """Forget the table. Its entries are external, so no file is touched."""
+        self._drop_tables(self.present())
+
+    def _register(self, name: str, table: ExternalTable) -> None:
+        self._drop_tables([name])
+        layout = f"PARTITIONED BY ({name_list(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({column_list(table.columns)}) USING parquet {layout} "
+            f"LOCATION {literal(table.location)} TBLPROPERTIES (definition = '{_label(table)}')"
+        )
+        self._add_partitions(name, table, table.partitions)
+        if table.measured and table.partitions:
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
+
+    def _add_partitions(self, name: str, table: ExternalTable, partitions: Iterable[Partition]) -> None:
+        clauses = [_partition_clause(table.partition_by, values, table.partitions[values]) for values in partitions]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _drop_tables(self, names: Iterable[str]) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+
+class TableEntry(CatalogEntry):
+    """A name that is an external table itself."""
+
+    def publish(self, table: ExternalTable, grown_from: ExternalTable | None) -> None:
+        """Have the name show `table`. If it shows `grown_from`, only the new partitions are registered.
+
+        Otherwise a complete table takes its place. For that instant the name is absent, but never mixed.
+        """
+        name, shown = self.qualified(self.name), None
+        if self.spark.catalog.tableExists(name):
+            shown = self.spark.sql(f"SHOW TBLPROPERTIES {name} (definition)").collect()[0].value
+        if shown == _label(table):
+            return
+        if grown_from and shown == _label(grown_from):
+            self._add_partitions(self.name, table, table.partitions.keys() - grown_from.partitions.keys())
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (definition = '{_label(table)}')")
+            return
+        self._register(draft := f"{self.name}__{_label(table)}", table)
+        self._drop_tables([self.name] if shown else [])
+        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {name}")
+
+
+class ViewEntry(CatalogEntry):
+    """A name that is a view of external tables."""
+
+    def publish(self, tables: Mapping[str, ExternalTable], query: str | None = None) -> None:
+        """Have the name show the table 'stored', or a `query` that names the tables in braces, unless it does.
 
         What it showed before stays registered, for queries that are still running.
         """
-        wanted = {f"{self.name}__{table.label}": table for table in (stored, waiting) if table}
-        present = self._present()
-        shown = self._shown() if self.name in present else set()
+        names = {role: f"{self.name}__{_label(table)}" for role, table in tables.items()}
+        qualified = {role: self.qualified(name) for role, name in names.items()}
+        plain = f"SELECT {name_list(tables['stored'].columns)} FROM {qualified['stored']}"
+        query, present = query.format_map(qualified).strip() if query else plain, self.present()
+        definition = self._definition() if self.name in present else ""
+        shown = set(self._helper_name.findall(definition))
         if not shown <= present:
             self.drop()
             present, shown = set(), set()
-        if shown == wanted.keys():
+        elif query in definition:
             return
 
-        for name in wanted.keys() - shown:
-            self._register(name, wanted[name])
-        columns, tables = name_list(stored.columns), [self._qualified(name) for name in wanted]
-        query = _merged_rows(columns, keys, *tables) if waiting else f"SELECT {columns} FROM {tables[0]}"
+        for role, name in names.items():
+            if name not in shown:
+                self._register(name, tables[role])
         verb = "ALTER" if self.name in present else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self._qualified(self.name)} AS {query}")
-        self._drop_tables(present - {self.name, *shown, *wanted})
+        self.spark.sql(f"{verb} VIEW {self.qualified(self.name)} AS {query}")
+        self._drop_tables(present - {self.name, *shown, *names.values()})
 
     def drop(self) -> None:
-        """Forget the table. Its entries are external, so no file is touched."""
-        present = self._present()
+        present = self.present()
         if self.name in present:
-            self.spark.sql(f"DROP VIEW {self._qualified(self.name)}")
+            self.spark.sql(f"DROP VIEW {self.qualified(self.name)}")
         self._drop_tables(present - {self.name})
 
-    def _register(self, name: str, table: ExternalTable) -> None:
-        self._drop_tables([name])
-        layout = f"PARTITIONED BY ({name_list(table.partition_by)})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self._qualified(name)} ({column_list(table.columns)}) USING parquet {layout} "
-            f"LOCATION {literal(table.location)}"
-        )
-        if table.partitions:
-            clauses = (_partition_clause(table.partition_by, *entry) for entry in table.partitions.items())
-            self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD {' '.join(clauses)}")
-        if 0 < len(table.partitions) <= _MOST_PARTITIONS_TO_MEASURE:
-            self.spark.sql(f"ANALYZE TABLE {self._qualified(name)} COMPUTE STATISTICS NOSCAN")
+    def _definition(self) -> str:
+        return self.spark.sql(f"SHOW CREATE TABLE {self.qualified(self.name)}").collect()[0][0]
 
-    def _present(self) -> set[str]:
-        pattern = literal(f"{self.name}|{self.name}__*")
-        listing = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)} LIKE {pattern}")
-        names = (row.tableName for row in listing.collect() if not row.isTemporary)
-        return {name for name in names if name == self.name or self._backing_name.fullmatch(name)}
 
-    def _shown(self) -> set[str]:
-        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self._qualified(self.name)}").first()
-        return set(self._backing_name.findall(definition))
+@dataclass(frozen=True)
+class BucketedTable:
+    """A copy of a table in sorted buckets. Spark joins on `keys` without shuffling it if it is read by name."""
 
-    def _drop_tables(self, names: Iterable[str]) -> None:
-        for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+    original: CatalogEntry
+    label: str
+    location: str
+    columns: Mapping[str, str]
+    keys: Sequence[str]
+    buckets: int
+
+    def write(self, rows: DataFrame, options: Mapping[str, object]) -> None:
+        """Write one file per bucket. Earlier copies lose their names, and get them back when they are read."""
+        self._copies.drop()
+        writer = rows.repartition(self.buckets, *self.keys).write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
+        writer.saveAsTable(self._name, "parquet", path=self.location, **options)
+
+    def read(self) -> DataFrame:
+        keys = name_list(self.keys)
+        self.original.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name} ({column_list(self.columns)}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION {literal(self.location)}"
+        )
+        return self.original.spark.table(self._name)
 
-    def _qualified(self, name: str) -> str:
-        return f"{quoted(self.namespace)}.{quoted(name)}"
+    @property
+    def _copies(self) -> CatalogEntry:
+        return CatalogEntry(self.original.spark, self.original.namespace, f"{self.original.name}_by_key")
+
+    @property
+    def _name(self) -> str:
+        return self._copies.qualified(f"{self._copies.name}__{self.label}")
 
 
 def quoted(name: str) -> str:
@@ -129,13 +188,6 @@ def _partition_clause(partition_by: Sequence[str], values: Partition, location:
     return f"PARTITION ({spec}) LOCATION {literal(location)}"
 
 
-def _merged_rows(columns: str, keys: Sequence[str], stored: str, waiting: str) -> str:
-    """Every row that was stored or put in by a merge, unless a later merge took it away."""
-    same_key = " AND ".join(f"kept.{key} <=> gone.{key}" for key in map(quoted, keys))
-    return f"""
-        SELECT {columns}
-        FROM (SELECT {columns}, 0 AS {MERGE_NO} FROM {stored}
-              UNION ALL
-              SELECT {columns}, {MERGE_NO} FROM {waiting} WHERE {SIGN} > 0) kept
-        LEFT ANTI JOIN {waiting} gone
-            ON {same_key} AND gone.{SIGN} < 0 AND gone.{MERGE_NO} > kept.{MERGE_NO}"""
+def _label(table: ExternalTable) -> str:
+    """Equal for equal definitions, so that one which has not changed is not registered again."""
+    return sha256(repr(table).encode()).hexdigest()[:12]

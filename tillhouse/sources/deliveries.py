@@ -32,12 +32,6 @@ def from_catalog(spark: SparkSession, namespace: str, names: Mapping[str, str] |
     return lambda source: spark.table(f"{namespace}.{(names or {}).get(source.name, source.name)}")
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that lie in fewer files than there are cores, ahead of work that costs more than a shuffle."""
-    is_narrow = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if is_narrow else rows
-
-
 def as_one_delivery(snapshots: Deliveries, taken_at: datetime) -> Deliveries:
     """Present tables without stamps or record ids as a delivery made at `taken_at`.
 

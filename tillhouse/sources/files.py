@@ -42,6 +42,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -63,6 +66,11 @@ class Folder:
         summary = self._fs.getContentSummary(self._path.suffix(f"/{name}"))
         return Usage(summary.getFileCount(), summary.getLength())
 
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each Parquet file directly under the relative path `name`."""
+        sizes = {file.getPath().getName(): file.getLen() for file in self._fs.listStatus(self._path.suffix(f"/{name}"))}
+        return {file: size for file, size in sizes.items() if file.endswith(".parquet")}
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

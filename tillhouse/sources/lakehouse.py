@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tillhouse.schema import Source
+from tillhouse.schema import BATCH_TS, SALES, Source
 from tillhouse.session import prepare
-from tillhouse.sources.catalog import CatalogEntry, create_namespace
+from tillhouse.sources.catalog import TableEntry, ViewEntry, create_namespace
+from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.files import Folder, any_of, unique_name
+from tillhouse.sources.keyed import KEY_RANGE, KeyedState
 from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table import Listener, Table
@@ -45,14 +47,16 @@ class Lakehouse:
 
     def table(self, layer: str, name: str, partition_by: Sequence[str] = ()) -> Table:
         """Open a table for writing. It need not exist yet; its catalog entry is repaired if need be."""
-        entry = CatalogEntry(self.spark, self.prefix + layer, name)
-        table = Table(self.folder(f"{layer}/{name}"), entry, partition_by, self.listener)
+        entry = ViewEntry(self.spark, self.prefix + layer, name)
+        table = _kind_of(layer, name)(self.folder(f"{layer}/{name}"), entry, partition_by, self.listener)
+        if table.current.partition_by == [SEGMENT]:
+            return self.named_ledger(layer, name)
         table.sync_catalog()
         return table
 
     def stored(self, layer: str, name: str) -> Table:
         """Open a table for reading, without a look at the catalog."""
-        return Table(self.folder(f"{layer}/{name}"))
+        return _kind_of(layer, name)(self.folder(f"{layer}/{name}"))
 
     def tables(self) -> list[Table]:
         """Every table that has been written, found from the files."""
@@ -60,4 +64,17 @@ class Lakehouse:
         return [table for table in (self.table(*path.split("/")[:2]) for path in found) if table.exists]
 
     def ledger(self, source: Source) -> Ledger:
-        return Ledger(self.table(BRONZE, source.name, [SEGMENT]), source.stamp)
+        return self.named_ledger(BRONZE, source.name, source.stamp)
+
+    def named_ledger(self, layer: str, name: str, stamp: str = BATCH_TS) -> Ledger:
+        entry = TableEntry(self.spark, self.prefix + layer, name)
+        ledger = Ledger(self.folder(f"{layer}/{name}"), entry, stamp, self.listener)
+        ledger.sync_catalog()
+        return ledger
+
+    def keyed_state(self, layer: str, name: str, key: str, partition_by: Sequence[str] = ()) -> KeyedState:
+        return KeyedState(self.table(layer, name, [KEY_RANGE, *partition_by]), key)
+
+
+def _kind_of(layer: str, name: str) -> type[Table]:
+    return SalesFact if (layer, name) == (SILVER, SALES.name) else Table

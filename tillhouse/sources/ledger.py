@@ -1,23 +1,22 @@
 """Append-only tables of deliveries, kept exactly as they came."""
 
+from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
-from math import ceil
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.watermark import Extract, extractor, past, through
+from tillhouse.operators.watermark import Extract, past, through
 from tillhouse.schema import BATCH_TS, BRONZE_TS
-from tillhouse.sources.table import Table
-from tillhouse.sources.versions import Partition, Progress, consumed_through
+from tillhouse.sources.catalog import TableEntry
+from tillhouse.sources.files import Folder
+from tillhouse.sources.table import Listener, Table
+from tillhouse.sources.versions import Partition, Progress, Version, consumed_through, new_write, watermark_in
 
-# A ledger's partition column. Each load is one segment, named by a time that none of its stamps exceeds.
+# A ledger's partition column. A segment is named by a time that none of its stamps exceeds.
 SEGMENT = "loaded_through"
 
-# A load is written as it was read, unless its files would have fewer rows than the first number on
-# average. It is then shuffled into files of the second.
-_FEWEST_FILE_ROWS, _FILE_ROWS = 100_000, 1_000_000
-
 
 def stamped(rows: DataFrame, stamp: str = BATCH_TS) -> DataFrame:
     """Add the ingestion stamp. It is the delivery's own time, so a reload gives the same ledger."""
@@ -33,55 +32,94 @@ def segment_end(segment: Partition) -> datetime:
     return datetime.fromisoformat(segment[0])
 
 
-class Ledger:
-    """A table that grows by whole segments, so that a reader can skip the ones it has consumed."""
-
-    def __init__(self, table: Table, stamp: str = BATCH_TS):
-        self.table, self.stamp = table, stamp
-
-    @property
-    def watermark(self) -> datetime:
-        return self.table.watermark
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(SEGMENT)
-
-    def extract(self, watermark: datetime) -> Extract:
-        """The rows stamped after a reader's watermark. Older segments are not even listed."""
-        recent = [segment for segment in self.table.current.partitions if segment_end(segment) > watermark]
-        rows = past(self.table.read(partitions=recent), watermark, BRONZE_TS).drop(SEGMENT)
-        return Extract(rows, max(watermark, self.watermark))
+class Ledger(Table):
+    """A table that grows by whole segments. In the catalog it is one table that gains a partition for each."""
+
+    def __init__(
+        self, folder: Folder, entry: TableEntry | None = None, stamp: str = BATCH_TS, listener: Listener | None = None
+    ):
+        super().__init__(folder, entry, [SEGMENT], listener)
+        self.stamp = stamp
+
+    def records(self, after: datetime | None = None) -> DataFrame:
+        """The delivered rows, optionally only those stamped after a time. Older segments are not even listed."""
+        if after is None:
+            return self.read().drop(SEGMENT)
+        recent = [segment for segment in self.current.partitions if segment_end(segment) > after]
+        return past(self.read(partitions=recent), after, BRONZE_TS).drop(SEGMENT)
+
+    def extract(self, consumed: Progress, prefix: str = "") -> Extract:
+        """The rows appended since a reader's last extract, whatever their stamps.
+
+        A reader of several ledgers gives each a `prefix` for its part of the progress.
+        """
+        seen, watermark = consumed.get(f"{prefix}ledger_version", 0), watermark_in(consumed, f"{prefix}watermark")
+        folders, in_order = self.current.folders, f"{prefix}watermark" not in consumed
+        if seen:
+            appends = list(self._appends_after(seen))
+            folders = [folder for before, after in appends for folder in after.folders[len(before.folders) :]]
+            in_order = all(watermark_in(after.progress, "oldest_appended") > watermark for _, after in appends)
+        progress = consumed_through(max(watermark, self.watermark), f"{prefix}watermark")
+        progress[f"{prefix}ledger_version"] = max(seen, self.progress["last_append"])
+        rows = self._rows_in(self.current, folders).drop(SEGMENT)
+        return Extract(rows, progress, None if in_order else self.records())
 
     def ingest(self, source: DataFrame) -> bool:
         """Append the deliveries past the watermark. Offering one a second time adds nothing."""
-        return self.append(past(source, self.watermark, self.stamp))
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> bool:
-        """Append `rows` as one segment, whatever their stamps. Returns whether anything was written."""
-        rows = stamped(rows, self.stamp)
-        self.table.check_columns(rows.withColumn(SEGMENT, F.lit("")))
-        stamps = rows.select(BRONZE_TS, F.spark_partition_id().alias("task"))
-        newest, count, tasks = stamps.agg(F.max(BRONZE_TS), F.count("*"), F.max("task") + 1).first()
-        if count == 0 and self.table.exists:
+        return self.add(past(source, self.watermark, self.stamp))
+
+    def add(self, rows: DataFrame, progress: Progress | None = None, by_delivery: bool = False) -> bool:
+        """Append `rows`, whatever their stamps. Returns whether anything was written.
+
+        With `by_delivery`, each delivery gets a segment of its own, as if each had been loaded on its day.
+        """
+        stamp_text = F.translate(F.col(BRONZE_TS).cast("string"), " -:", "T")
+        rows = stamped(rows, self.stamp).withColumn(SEGMENT, stamp_text)
+        self.check_columns(rows)
+        oldest, newest = rows.agg(F.min(BRONZE_TS), F.max(BRONZE_TS)).first()
+        if newest is None and self.exists:
             return False
 
         newest = newest or self.watermark
-        rows, name = through(rows, newest, BRONZE_TS), self._free_name(newest)
-        if count and tasks > ceil(count / _FEWEST_FILE_ROWS):
-            rows = rows.repartition(ceil(count / _FILE_ROWS))
-        progress = {**(progress or {}), **consumed_through(max(newest, self.watermark))}
-        self.table.append(rows.withColumn(SEGMENT, F.lit(name)), progress, into=f"{SEGMENT}={name}")
+        rows = through(rows, newest, BRONZE_TS)
+        fresh = self._write(rows) if by_delivery else self._write_segments(rows.drop(SEGMENT).hint("rebalance"), newest)
+        stamps = consumed_through(max(newest, self.watermark)) | consumed_through(oldest or newest, "oldest_appended")
+        self._commit_append(rows, fresh, {**(progress or {}), **stamps, "last_append": self.current.number + 1})
         return True
 
-    def ingest_each_delivery(self, source: DataFrame) -> None:
-        """Like `ingest`, but with a segment per delivery, as if each had been loaded on its day."""
-        fresh = extractor(stamped(source, self.stamp), BRONZE_TS)(self.watermark)
-        names = F.translate(F.col(BRONZE_TS).cast("string"), " -:", "T")
-        self.table.append(fresh.rows.withColumn(SEGMENT, names), consumed_through(fresh.through))
-
-    def _free_name(self, end: datetime) -> str:
-        """A stream may bring one delivery in several batches, which each need a segment of their own."""
-        taken = set(map(segment_end, self.table.current.partitions))
-        while end in taken:
-            end += timedelta(microseconds=1)
-        return segment_name(end)
+    def rewrite(self, segments: Collection[Partition], arranged: DataFrame) -> None:
+        """Replace `segments` by the same rows, in one file for each task."""
+        fresh = self._write_segments(arranged.drop(SEGMENT), max(map(segment_end, segments)))
+        self._commit_rewrite(segments, fresh, None)
+
+    def _write_segments(self, rows: DataFrame, end: datetime) -> list[str]:
+        """Write one segment, and move any files of under half its largest's size into further ones.
+
+        A segment is replaced only as a whole, so this lets compaction take small files and leave full ones.
+        """
+        write, taken = new_write("data"), set(map(segment_end, self.current.partitions))
+        ends = (end + timedelta(microseconds=step) for step in count())
+        free = (f"{write}/{SEGMENT}={segment_name(end)}" for end in ends if end not in taken)
+        self._save(rows.write, first := next(free))
+        folders, sizes = [first], self.folder.file_sizes(first)
+        largest = max(sizes.values())
+        for name in sorted(sizes, key=sizes.get, reverse=True):
+            if 2 * sizes[name] < largest:
+                folders.append(next(free))
+                (self.folder / folders[-1]).create()
+                largest = sizes[name]
+            if folders[-1] != first:
+                (self.folder / f"{first}/{name}").move_to(self.folder / f"{folders[-1]}/{name}")
+        return folders
+
+    def _appends_after(self, number: int) -> Iterator[tuple[Version, Version]]:
+        """The versions before and after each later append, newest first. Those that a restore undid are left out."""
+        state = self.current
+        while (last := state.progress["last_append"]) > number:
+            state = self.version(last - 1)
+            yield state, self.version(last)
+
+    def _publish(self) -> None:
+        grown = self.current.operation == "append" and self.current.number > 1
+        earlier = self._external(self.version(self.current.number - 1), measured=False) if grown else None
+        self.entry.publish(self._external(self.current, measured=False), earlier)

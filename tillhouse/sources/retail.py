@@ -103,7 +103,7 @@ class StoredRetail(Retail):
 
     def visits(self) -> DataFrame:
         fact = self._table(SILVER, SALES)
-        if not fact.current.waiting:
+        if not fact.corrections:
             return super().visits()
         balances = fact.read_signed().groupBy("ss_customer_sk", SALE_DATE_KEY).agg(F.sum(SIGN).alias("lines"))
         return balances.where("lines > 0").drop("lines")

@@ -1,37 +1,23 @@
 """Overwrite, append and merge on a Parquet table, each as Spark jobs that end in one visible step.
 
-A merge is stored first as signed rows. It can then be worked into the partitions that it touches
-at once, or be deferred: readers apply it with an anti join until maintenance rewrites those
-partitions. Deferring is for large tables whose corrections are scattered, where a day's changes of
-a thousandth of the rows would otherwise rewrite nearly every partition.
-
-The files are the truth, and the catalog entry can always be rebuilt from them. A table expects one
-writer at a time. Nothing here deletes a file.
+A merge is stored as signed rows, which stay as the version's change feed, and the partitions that
+they touch are written anew. The files are the truth, and the catalog entry can always be rebuilt
+from them. A table expects one writer at a time. Nothing here deletes a file.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_now
-from tillhouse.operators.changes import (
-    MERGE_NO,
-    SIGN,
-    Replaces,
-    added,
-    always,
-    apply_changes,
-    as_one_merge,
-    signed,
-    upsert_changes,
-)
+from tillhouse.operators.changes import SIGN, Replaces, added, always, apply_changes, signed, upsert_changes
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.catalog import CatalogEntry, ExternalTable, column_list, literal, quoted
+from tillhouse.sources.catalog import CatalogEntry, ExternalTable, column_list, quoted
 from tillhouse.sources.files import Folder, Usage, any_of, exactly
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.versions import (
@@ -52,10 +38,7 @@ log = logging.getLogger(__name__)
 # Called with a step ('written', 'recorded' or 'published') and the table's name.
 Listener = Callable[[str, str], None]
 
-# Should maintenance not come, merges stop being deferred at this number, or when they outweigh the table.
-MAX_WAITING_MERGES = 100
-
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     # A row group is the unit that a lookup skips and a task reads, so a file should have several.
     "parquet.block.size": 16 * 1024 * 1024,
     # The version file is what marks success. Another marker would be counted as a small file.
@@ -97,6 +80,10 @@ class Table:
     def watermark(self) -> datetime:
         return self.current.watermark
 
+    def has_made(self, progress: Progress) -> bool:
+        """Whether a load that ends at `progress` would bring nothing new."""
+        return self.exists and progress.items() <= self.progress.items()
+
     def version(self, number: int) -> Version:
         if not 1 <= number <= self.current.number:
             raise LookupError(f"{self.name} has no version {number}" if self.exists else f"{self.name} is not there")
@@ -106,62 +93,44 @@ class Table:
         """The rows of a version, by default the current one; optionally of some partitions only."""
         return self._rows(self.version(self.current.number if version is None else version), partitions)
 
-    def read_signed(self) -> DataFrame:
-        """Signed rows that add up to the table. A sum over them needs no join with the waiting merges."""
-        state = self.version(self.current.number)
-        stored = signed(self._stored_rows(state, state.partitions), 1)
-        return stored.unionByName(self._merges(state, state.waiting).drop(MERGE_NO)) if state.waiting else stored
-
     def changes_since(self, number: int) -> DataFrame | None:
         """Signed rows that lead from version `number` to the current one; None if no load came between."""
         if number == 0:
             return signed(self.read(), 1) if self.exists else None
-        parts, before = [], self.version(number)
+        parts, merges, before = [], [], self.version(number)
         for after in map(self.version, range(number + 1, self.current.number + 1)):
             if after.merge:
-                parts.append(self._merges(after, [after.merge]).drop(MERGE_NO))
+                merges.append(after.merge)
             elif after.operation == "append":
                 parts.append(signed(self._rows(after, after.partitions.keys() - before.partitions.keys()), 1))
             elif after.operation != "reorganize":
                 parts += [signed(self._rows(before), -1), signed(self._rows(after), 1)]
             before = after
+        if merges:
+            parts.append(self._changes(merges))
         return union_all(parts) if parts else None
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Create the table, or replace all of its rows. Without partitions, each task writes one file."""
-        state = replace(self.current, columns=dict(rows.dtypes), folders=self._write(rows), waiting=[])
-        self._commit("overwrite", state, progress)
+        self._commit("overwrite", replace(self.current, columns=dict(rows.dtypes), folders=self._write(rows)), progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None, into: str | None = None) -> None:
-        """Add rows that all fall into new partitions. No stored row is read.
+    def overwrite_partition(self, partition: Partition, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Replace one partition by `rows`, which must all belong there. The others are not read."""
+        self.check_columns(rows)
+        state = replace(self.current, columns=self.current.columns or dict(rows.dtypes))
+        self._commit("overwrite", state.replacing([partition], self._write(rows)), progress)
 
-        If they fall into just one, its folder name `into` spares them both the shuffle and the sort.
-        """
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows that all fall into new partitions. No stored row is read."""
         self.check_columns(rows)
-        state = self.current
-        if into:
-            fresh = [f"{new_write('data')}/{into}"]
-            self._save(rows.drop(*state.partition_by).write, fresh[0])
-        else:
-            fresh = self._write(rows)
-        if taken := Version(folders=fresh).partitions.keys() & state.partitions.keys():
-            raise ValueError(f"{self.name} already has the partitions {taken}")
-        columns = state.columns or dict(rows.dtypes)
-        self._commit("append", replace(state, columns=columns, folders=state.folders + fresh), progress)
+        self._commit_append(rows, self._write(rows), progress)
 
     def upsert(
-        self,
-        incoming: DataFrame,
-        keys: Sequence[str],
-        replaces: Replaces = always,
-        progress: Progress | None = None,
-        match_columns: Sequence[str] = ("*",),
-        defer: bool = False,
+        self, incoming: DataFrame, keys: Sequence[str], replaces: Replaces = always, progress: Progress | None = None
     ) -> None:
         """Insert the keys of `incoming` that are new and update the others where `replaces` holds.
 
-        The search for matches covers the whole table. `match_columns` narrows it to the columns
-        that `replaces` and the readers of the change feed need, keys and partition included.
+        The search for matches covers the whole table, so this is for small ones.
         """
         if not self.exists:
             self.overwrite(incoming, progress)
@@ -169,67 +138,47 @@ class Table:
         self.check_columns(incoming)
         # Used twice below. As files, the rows are computed once, and Spark knows their size before it joins.
         with materialized(incoming) as rows:
-            changes = upsert_changes(self.read().select(*match_columns), rows, keys, replaces)
-            self.apply(changes, keys, progress, defer)
+            self.apply(upsert_changes(self.read(), rows, keys, replaces), keys, progress)
 
-    def apply(
-        self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None, defer: bool = False
-    ) -> None:
+    def apply(self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
         """Merge signed rows. They are computed once, stored, and remain as the version's change feed."""
         if not self.exists:
             self.overwrite(added(changes), progress)
             return
         self.check_columns(added(changes))
-        if self.current.waiting and list(keys) != self.current.keys:
-            raise ValueError(f"{self.name} has merges by {self.current.keys} waiting, not by {list(keys)}")
-        merge = new_write("changes")
-        self._save(changes.withColumn(MERGE_NO, F.lit(self.current.number + 1)).write, merge)
-        state = replace(self.current, keys=list(keys), waiting=[*self.current.waiting, merge])
-        if not defer or self._is_overdue(state):
-            state = self._settled(state)
-        self._commit("merge", state, progress, merge)
-
-    def settle(self) -> bool:
-        """Work the waiting merges into the partitions that they touch. Returns whether there were any."""
-        if not self.current.waiting:
-            return False
-        self._commit("reorganize", self._settled(self.current))
-        return True
+        self._save(changes.write, merge := new_write("changes"))
+        changes = self._changes([merge])
+        touched = self.partitions_of(changes)
+        fresh = self._write(apply_changes(self.read(partitions=touched), changes, keys)) if touched else []
+        self._commit("merge", self.current.replacing(touched, fresh), progress, merge)
 
     def reorganize(self, partitions: Collection[Partition], arranged: DataFrame, layout: str) -> None:
-        """Replace `partitions` by the same rows, written in the tasks and order they are given.
-
-        This settles the waiting merges too, so the partitions that they touch must be among them.
-        """
-        fresh = self._write(arranged, arranged=True)
-        layouts = self.current.layouts | {write_of(folder): layout for folder in fresh}
-        self._commit("reorganize", replace(_replacing(self.current, partitions, fresh), layouts=layouts))
+        """Replace `partitions` by the same rows, written in the tasks and order they are given."""
+        self._commit_rewrite(partitions, self._write(arranged, arranged=True), layout)
 
     def restore(self, number: int) -> None:
         """Publish an earlier version's rows and progress as a new version. No row is copied."""
         self._commit("restore", self.version(number))
 
+    def partition_text(self) -> str:
+        """SQL for a row's partition. As in a folder's name, empty text counts as null."""
+        values = ", ".join(f"nullif(string({quoted(name)}), '')" for name in self.current.partition_by)
+        return f"CAST(array({values}) AS array<string>)"
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """Where `rows` belong: no more values than the catalog holds about the table."""
+        return {tuple(values) for (values,) in rows.selectExpr(self.partition_text()).distinct().collect()}
+
     def partition_usage(self, partitions: Collection[Partition] | None = None) -> dict[Partition, Usage]:
         """The files and bytes in each stored partition, or in each of those named."""
         stored = self.current.partitions
         chosen = stored if partitions is None else stored.keys() & partitions
         return {partition: self.folder.usage(stored[partition]) for partition in chosen}
 
-    def waiting_bytes(self) -> dict[Partition, int]:
-        """The partitions that the waiting merges touch, each with its share of their bytes."""
-        if not self.current.waiting:
-            return {}
-        counts, size = self._waiting_rows(self.current), self._bytes_in(self.current.waiting)
-        all_rows = sum(counts.values())
-        return {partition: size * rows // all_rows for partition, rows in counts.items()}
-
-    def unused_folders(self, keep: int) -> list[str]:
-        """The folders that none of the last `keep` versions needs, those of stopped jobs included."""
-        last = self.current.number
-        kept = map(self.version, range(max(1, last - max(1, keep) + 1), last + 1))
-        needed = {folder for state in kept for folder in (*state.folders, *state.waiting, state.merge)}
-        found = partition_folders(self.folder, "data/*", self.current.partition_by) + self.folder.matching("changes/*")
-        return [self._path(folder) for folder in found if folder not in needed]
+    def due_for(self, layout: str) -> dict[Partition, int]:
+        """The partitions that are not stored in this layout, and about how many bytes each will take."""
+        due = self.current.partitions.keys() - self.current.partitions_in_layout(layout)
+        return {partition: usage.bytes for partition, usage in self.partition_usage(due).items()}
 
     def check_columns(self, rows: DataFrame) -> None:
         """Refuse rows whose columns or types differ from the table's. Their order is free."""
@@ -241,51 +190,34 @@ class Table:
 
     def sync_catalog(self) -> None:
         """Bring the catalog in line with the files: drop an entry without files, restore a lost one."""
-        if not self.exists:
+        if self.exists:
+            self._publish()
+        else:
             self.entry.drop()
-            return
-        state = self.current
+
+    def _publish(self) -> None:
+        self.entry.publish({"stored": self._external(self.current)})
+
+    def _external(self, state: Version, measured: bool = True) -> ExternalTable:
         locations = {partition: self._path(folder) for partition, folder in state.partitions.items()}
-        stored = ExternalTable(state.columns, state.partition_by, locations.pop((), self.folder.path), locations)
-        merges = {(folder.partition("=")[2],): self._path(folder) for folder in state.waiting}
-        waiting = ExternalTable(_merge_columns(state) | {WRITE_ID: "string"}, [WRITE_ID], self.folder.path, merges)
-        self.entry.publish(stored, waiting if merges else None, state.keys)
+        location = locations.pop((), self.folder.path)
+        return ExternalTable(state.columns, state.partition_by, location, locations, measured)
 
     def _rows(self, state: Version, partitions: Collection[Partition] | None = None) -> DataFrame:
-        stored = self._stored_rows(state, state.partitions if partitions is None else partitions)
-        if not state.waiting:
-            return stored
-        merges = self._merges(state, state.waiting)
-        if partitions is not None:
-            merges = merges.where(_lies_in(state, partitions))
-        changes = as_one_merge(merges, state.keys) if len(state.waiting) > 1 else merges.drop(MERGE_NO)
-        return apply_changes(stored, changes, state.keys)
-
-    def _stored_rows(self, state: Version, partitions: Collection[Partition]) -> DataFrame:
-        folders = sorted(state.partitions[partition] for partition in state.partitions.keys() & partitions)
-        if not folders:
+        chosen = state.partitions if partitions is None else state.partitions.keys() & partitions
+        return self._rows_in(state, map(state.partitions.get, chosen))
+
+    def _rows_in(self, state: Version, folders: Iterable[str]) -> DataFrame:
+        if not (folders := sorted(folders)):
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in state.columns.items()]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(column_list({**state.columns, WRITE_ID: "string"}))
         rows = reader.option("basePath", self._path("data")).parquet(*map(self._path, _patterns(folders)))
         return rows.selectExpr(*map(quoted, state.columns))
 
-    def _merges(self, state: Version, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(column_list(_merge_columns(state))).parquet(*map(self._path, folders))
-
-    def _waiting_rows(self, state: Version) -> dict[Partition, int]:
-        """One count per touched partition: no more than the catalog holds about the table."""
-        counts = self._merges(state, state.waiting).groupBy(F.expr(_partition_text(state))).count()
-        return {tuple(values): rows for values, rows in counts.collect()}
-
-    def _is_overdue(self, state: Version) -> bool:
-        if len(state.waiting) >= MAX_WAITING_MERGES:
-            return True
-        return self._bytes_in(state.waiting) > self._bytes_in(set(map(write_of, state.folders)))
-
-    def _settled(self, state: Version) -> Version:
-        touched = self._waiting_rows(state)
-        return _replacing(state, touched, self._write(self._rows(state, touched)) if touched else [])
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(column_list({**self.current.columns, SIGN: "int"}))
+        return reader.parquet(*map(self._path, folders))
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         write, partition_by = new_write("data"), self.current.partition_by
@@ -297,7 +229,17 @@ class Table:
         return partition_folders(self.folder, write, partition_by)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.options(**_WRITE_OPTIONS).parquet(self._path(folder))
+        writer.options(**WRITE_OPTIONS).parquet(self._path(folder))
+
+    def _commit_append(self, rows: DataFrame, fresh: list[str], progress: Progress | None) -> None:
+        state = self.current
+        if taken := Version(folders=fresh).partitions.keys() & state.partitions.keys():
+            raise ValueError(f"{self.name} already has the partitions {taken}")
+        columns = state.columns or dict(rows.dtypes)
+        self._commit("append", replace(state, columns=columns, folders=state.folders + fresh), progress)
+
+    def _commit_rewrite(self, partitions: Collection[Partition], fresh: list[str], layout: str | None) -> None:
+        self._commit("reorganize", self.current.replacing(partitions, fresh, layout))
 
     def _commit(
         self, operation: str, state: Version, progress: Progress | None = None, merge: str | None = None
@@ -313,7 +255,7 @@ class Table:
         )
         store_version(self.folder, state)
         self.current = state
-        log.info("%s: version %d by %s, progress %s", self.name, state.number, operation, state.progress)
+        log.info("%s: version %d by %s, watermark %s", self.name, state.number, operation, state.watermark)
         self._notify("recorded")
         if self.entry:
             self.sync_catalog()
@@ -323,9 +265,6 @@ class Table:
         if self._listener:
             self._listener(step, self.name)
 
-    def _bytes_in(self, folders: Collection[str]) -> int:
-        return sum(self.folder.usage(folder).bytes for folder in folders)
-
     def _path(self, folder: str) -> str:
         return f"{self.folder.path}/{folder}"
 
@@ -338,24 +277,3 @@ def _patterns(folders: Sequence[str]) -> list[str]:
     by_write = groupby(folders[1:], write_of)
     globs = [f"{write}/{any_of(name.removeprefix(f'{write}/') for name in names)}" for write, names in by_write]
     return [exactly(folders[0]), *globs]
-
-
-def _merge_columns(state: Version) -> dict[str, str]:
-    return {**state.columns, SIGN: "int", MERGE_NO: "int"}
-
-
-def _replacing(state: Version, partitions: Collection[Partition], fresh: list[str]) -> Version:
-    """`state` with the folders `fresh` in place of `partitions` and of the waiting merges."""
-    untouched = [folder for partition, folder in state.partitions.items() if partition not in partitions]
-    return replace(state, folders=untouched + fresh, waiting=[])
-
-
-def _partition_text(state: Version) -> str:
-    """SQL for a row's partition. As in a folder's name, empty text counts as null."""
-    values = ", ".join(f"nullif(string({quoted(name)}), '')" for name in state.partition_by)
-    return f"CAST(array({values}) AS array<string>)"
-
-
-def _lies_in(state: Version, partitions: Collection[Partition]) -> Column:
-    choices = ", ".join(f"array({', '.join(map(literal, partition))})" for partition in partitions)
-    return F.expr(f"{_partition_text(state)} IN ({choices})" if partitions else "false")

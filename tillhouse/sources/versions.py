@@ -12,8 +12,9 @@ rename has changed neither rows nor progress.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 from typing import Any
@@ -45,9 +46,6 @@ class Version:
     partition_by: list[str] = field(default_factory=list)
     # The folder of each partition.
     folders: list[str] = field(default_factory=list)
-    # The folders of the merges that have not been worked into the partitions yet, and their key.
-    waiting: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
     # The folder of the merge that made this version.
     merge: str | None = None
     # The folder of a write -> how maintenance arranged its rows.
@@ -67,6 +65,14 @@ class Version:
         """The partitions that maintenance left in this layout and nothing has rewritten since."""
         return {values for values, folder in self.partitions.items() if self.layouts.get(write_of(folder)) == layout}
 
+    def replacing(self, partitions: Collection[Partition], fresh: list[str], layout: str | None = None) -> "Version":
+        """This state with the folders `fresh`, arranged in `layout`, in place of `partitions`."""
+        gone = set(partitions)
+        folders = [folder for partition, folder in self.partitions.items() if partition not in gone] + fresh
+        known = self.layouts | dict.fromkeys(map(write_of, fresh), layout)
+        layouts = {write: known[write] for write in map(write_of, folders) if known.get(write)}
+        return replace(self, folders=folders, layouts=layouts)
+
 
 def consumed_through(stamp: datetime, name: str = "watermark") -> Progress:
     """The progress of a job that has read an input up to and including `stamp`."""
@@ -92,8 +98,16 @@ def partition_folders(table: Folder, write: str, partition_by: Sequence[str]) ->
 
 
 def latest_version(table: Folder) -> Version | None:
-    names = table.matching("versions/*.json")
-    return _parse(table / names[-1]) if names else None
+    """Numbers have no gaps, so a few probes find the last one among any number of versions."""
+
+    def is_free(number: int) -> bool:
+        return not table.has(_file_name(number))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+    return load_version(table, last) if last else None
 
 
 def load_version(table: Folder, number: int) -> Version:

@@ -1,21 +1,22 @@
 """Streams of catalogue records: item history, and sales that wait for their item."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.times import moment, month_start
-from tillhouse.operators.changes import as_signed_rows, signed
+from tillhouse.functions.times import moment
+from tillhouse.operators.changes import as_signed_rows, if_later, signed
 from tillhouse.operators.history import one_per_delivery
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
-from tillhouse.plans.dimensions import rework_keys
-from tillhouse.schema import BATCH_TS, CLOSED_MONTH, DELIVERY_ORDER, ITEMS, RECORD_ID, SALES
+from tillhouse.operators.watermark import through
+from tillhouse.plans.dimensions import reworked_versions
+from tillhouse.schema import BATCH_TS, DELIVERY_ORDER, ITEMS, RECORD_ID, SALES
+from tillhouse.sources.keyed import KEY_RANGE, KeyedState
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
-from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.table import Table
 from tillhouse.star import ON_ITEM, valid_sales
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
@@ -29,14 +30,20 @@ _SALE_COLUMNS = ["sale_record_id", "ss_item_sk", BATCH_TS]
 
 
 def item_price_history(lake: Lakehouse) -> Table:
-    return lake.table(SILVER, "item_price_history", [CLOSED_MONTH])
+    return lake.table(SILVER, "item_price_history", [KEY_RANGE])
 
 
 def version_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
-    records = _all_seen(lake, "item_price_records", batch, batch_id)
-    history = item_price_history(lake)
-    if is_new_batch(history, batch_id):
-        rework_keys(history, ITEMS.key, records, batch, batch_done(batch_id), defer=True)
+    """Add the batch to the records that count, and rebuild its items' versions from their ranges alone."""
+    records = lake.keyed_state(SILVER, "item_price_records", ITEMS.key)
+    if is_new_batch(records.table, batch_id):
+        counted = one_per_delivery(batch, ITEMS.key)
+        records.upsert(counted, [ITEMS.key, BATCH_TS], batch_done(batch_id), if_later([RECORD_ID]))
+    history = KeyedState(item_price_history(lake), ITEMS.key)
+    if is_new_batch(history.table, batch_id):
+        stored = history.near(batch) if history.table.exists else None
+        changes = reworked_versions(stored, ITEMS.key, records.near(batch).drop(KEY_RANGE), batch)
+        history.apply(history.placed(changes), [ITEMS.key, "valid_from"], batch_done(batch_id))
 
 
 def item_history_stream(lake: Lakehouse, landing: str, tracked: Sequence[str] = TRACKED) -> DataStreamWriter:
@@ -46,7 +53,7 @@ def item_history_stream(lake: Lakehouse, landing: str, tracked: Sequence[str] =
 
 
 def sales_item_matches(lake: Lakehouse) -> Table:
-    return lake.table(SILVER, "sales_item_matches", ["delivery_month"])
+    return lake.table(SILVER, "sales_item_matches", ["delivery_date"])
 
 
 def listings_of(item_records: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def match_items(sales: DataFrame, listings: DataFrame, how: str = "left") -> Dat
     status = F.when(listed <= sold, "known").when(listed > sold, "waited").otherwise("unmatched")
     return (
         lookup(sales.withColumn("period", _period(sold)), per_period, on, how, where=known | waited)
-        .withColumns({"match_status": status, "delivery_month": month_start(sold.cast("date"))})
+        .withColumns({"match_status": status, "delivery_date": sold.cast("date")})
         .drop("period", "listed", "previous", "following")
     )
 
@@ -88,26 +95,30 @@ def match_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     """Match the new sales, and offer the new item records to the stored sales within their reach."""
     sales = batch.dropna(subset="sale_record_id").select(_SALE_COLUMNS).distinct()
     items = batch.dropna(subset=ITEMS.key).select(*DELIVERY_ORDER, ITEMS.key, "i_category")
-    listings = listings_of(_all_seen(lake, "item_category_records", items, batch_id))
-    table = sales_item_matches(lake)
-    if not table.exists:
-        table.overwrite(match_items(sales, listings), batch_done(batch_id))
+    seen, table = lake.named_ledger(SILVER, "item_category_records"), sales_item_matches(lake)
+    if is_new_batch(seen, batch_id):
+        seen.add(items, batch_done(batch_id))
     if not is_new_batch(table, batch_id):
         return
-    first, last = batch.agg(F.min(BATCH_TS), F.max(BATCH_TS)).first()
-    if first is None:
-        return
-
-    stored, sold = table.read(), F.col(BATCH_TS)
-    unseen = lacking_match(sales, stored.where(sold.between(moment(first), moment(last))), "sale_record_id")
-    # A stored match can only give way to a new item record, so the older ones are left out of this join.
-    new_listings = having_match(listings, items.select(RECORD_ID).distinct(), {"item_record_id": RECORD_ID})
-    in_reach = stored.where(sold.between(moment(first - MATCH_WITHIN), moment(last + MATCH_WITHIN)))
-    offered = match_items(in_reach.select(*_SALE_COLUMNS, F.struct("*").alias("was")), new_listings, "inner")
-    improved = offered.where(~F.col("item_record_id").eqNullSafe(F.col("was.item_record_id")))
-    rematches = as_signed_rows(improved.withColumn("now", F.struct(stored.columns)), "was", "now")
-    changes = signed(match_items(unseen, listings), 1).unionByName(rematches)
-    table.apply(changes, ["sale_record_id"], batch_done(batch_id), defer=True)
+    sold, listed = (rows.agg(F.min(BATCH_TS), F.max(BATCH_TS)).first() for rows in (sales, items))
+    stamps = [stamp for stamp in (*sold, *listed) if stamp] or [seen.watermark]
+
+    # A new item record reaches sales within the distance, and those weigh it against records within it again.
+    reach = 2 * MATCH_WITHIN + timedelta.resolution
+    nearby = through(seen.records(after=min(stamps) - reach), max(stamps) + reach)
+    concerned = batch.select(F.coalesce(ITEMS.key, "ss_item_sk").alias(ITEMS.key)).distinct()
+    listings = listings_of(having_match(nearby, concerned, ITEMS.key))
+    unseen = lacking_match(sales, _delivered(table, *sold), "sale_record_id") if table.exists and all(sold) else sales
+    changes = signed(match_items(unseen, listings), 1)
+    if table.exists and all(listed):
+        # A stored match can only give way to a new item record, so the older ones are left out of this join.
+        new_listings = having_match(listings, items.select(RECORD_ID).distinct(), {"item_record_id": RECORD_ID})
+        in_reach = _delivered(table, listed[0] - MATCH_WITHIN, listed[1] + MATCH_WITHIN)
+        offered = match_items(in_reach.select(*_SALE_COLUMNS, F.struct("*").alias("was")), new_listings, "inner")
+        improved = offered.where(~F.col("item_record_id").eqNullSafe(F.col("was.item_record_id")))
+        rematches = as_signed_rows(improved.withColumn("now", F.struct(in_reach.columns)), "was", "now")
+        changes = changes.unionByName(rematches)
+    table.apply(changes, ["sale_record_id"], batch_done(batch_id))
 
 
 def item_match_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
@@ -127,9 +138,7 @@ def _item_records(lake: Lakehouse, landing: str, columns: Sequence[str]) -> Data
     return records.select(*DELIVERY_ORDER, ITEMS.key, *columns)
 
 
-def _all_seen(lake: Lakehouse, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch to the records that a stream has seen, and return all of them."""
-    seen = Ledger(lake.table(SILVER, name, [SEGMENT]))
-    if is_new_batch(seen.table, batch_id):
-        seen.append(batch, batch_done(batch_id))
-    return seen.read()
+def _delivered(matches: Table, first: datetime, last: datetime) -> DataFrame:
+    """The stored matches of the sales delivered from `first` to `last`. Other days are not even listed."""
+    days = [(day,) for (day,) in matches.current.partitions if str(first.date()) <= day <= str(last.date())]
+    return matches.read(partitions=days).where(F.col(BATCH_TS).between(moment(first), moment(last)))

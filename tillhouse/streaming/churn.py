@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.defaults import CHURN_DAYS
-from tillhouse.functions.times import month_start, utc_now
-from tillhouse.operators.changes import net_change
+from tillhouse.functions.times import utc_now
+from tillhouse.operators.changes import net_change, signed
 from tillhouse.operators.joins import having_match
 from tillhouse.schema import CALENDAR, SALE_DATE_KEY, SALES
+from tillhouse.sources.keyed import KeyedState
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
 from tillhouse.sources.retail import Retail, StoredRetail
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.table import Table
 from tillhouse.star import valid_sales, with_day
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
@@ -23,7 +25,7 @@ SPELL_KEY = ("customer_id", "first_order_date")
 
 def customer_spells(lake: Lakehouse) -> Table:
     """All spells. The partitions with `churned` are the alerts."""
-    return lake.table(GOLD, "customer_spells", ["churned", "churn_month"])
+    return _spell_state(lake).table
 
 
 def spells_of(visits: DataFrame, as_of: date, days: int = CHURN_DAYS) -> DataFrame:
@@ -46,7 +48,6 @@ def spells_of(visits: DataFrame, as_of: date, days: int = CHURN_DAYS) -> DataFra
             F.count("*").alias("purchase_days"),
             churn_date.alias("churn_date"),
             (churn_date <= as_of).alias("churned"),
-            month_start(churn_date).alias("churn_month"),
             F.sort_array(F.collect_list(day)).alias("order_dates"),
         )
         .drop("spell")
@@ -54,23 +55,26 @@ def spells_of(visits: DataFrame, as_of: date, days: int = CHURN_DAYS) -> DataFra
 
 
 def follow_batch(lake: Lakehouse, dimensions: Retail, as_of: date | None, batch: DataFrame, batch_id: int) -> None:
-    """Rework the spells of the customers in the batch, and of those whose silence has run out."""
-    table, as_of = customer_spells(lake), as_of or utc_now().date()
+    """Rework the spells of the customers in the batch and, once a day, of those whose silence has run out."""
+    state, as_of = _spell_state(lake), as_of or utc_now().date()
+    table, progress = state.table, {**batch_done(batch_id), "as_of": as_of.isoformat()}
     if not is_new_batch(table, batch_id):
         return
     dated = with_day(batch, dimensions.current(CALENDAR).where(F.col("d_date") <= as_of))
     visits = dated.select("customer_id", "sale_date")
     if not table.exists:
-        table.overwrite(spells_of(visits, as_of), batch_done(batch_id))
+        state.apply(signed(state.placed(spells_of(visits, as_of)), 1), SPELL_KEY, progress)
         return
 
-    spells = table.read()
-    newly_silent = spells.where(~F.col("churned") & (F.col("churn_date") <= as_of))
-    customers = visits.select("customer_id").union(newly_silent.select("customer_id")).distinct()
-    stored = having_match(spells, customers, "customer_id")
-    known_visits = stored.select("customer_id", F.explode("order_dates").alias("sale_date"))
-    changes = net_change(stored, spells_of(known_visits.unionByName(visits), as_of), SPELL_KEY)
-    table.apply(changes, SPELL_KEY, batch_done(batch_id), defer=True)
+    customers = visits.select("customer_id")
+    if table.progress["as_of"] != progress["as_of"]:
+        newly_silent = table.read().where(~F.col("churned") & (F.col("churn_date") <= as_of))
+        customers = customers.union(newly_silent.select("customer_id"))
+    with materialized(customers.distinct()) as customers:
+        stored = having_match(state.near(customers), customers, "customer_id")
+        known_visits = stored.select("customer_id", F.explode("order_dates").alias("sale_date"))
+        spells = state.placed(spells_of(known_visits.unionByName(visits), as_of))
+        state.apply(net_change(stored, spells, SPELL_KEY), SPELL_KEY, progress)
 
 
 def churn_alert_stream(
@@ -84,3 +88,7 @@ def churn_alert_stream(
     sales = valid_sales(landed_files(lake.spark, landing, SALES))
     activity = sales.select(F.col("ss_customer_sk").alias("customer_id"), SALE_DATE_KEY)
     return for_each_batch(activity, customer_spells(lake), partial(follow_batch, lake, dimensions, as_of))
+
+
+def _spell_state(lake: Lakehouse) -> KeyedState:
+    return lake.keyed_state(GOLD, "customer_spells", "customer_id", ["churned"])

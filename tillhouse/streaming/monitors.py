@@ -12,7 +12,6 @@ from tillhouse.operators.changes import SIGN, if_later, total_changes
 from tillhouse.operators.quality import breaks
 from tillhouse.plans.receipts import ARRIVAL_ORDER, TICKET, latest_receipts, parse_receipts
 from tillhouse.schema import BATCH_TS, RECEIPTS, SALES, SALES_RULES, TOTAL
-from tillhouse.sources.deliveries import over_all_cores
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.sources.table import Table
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
@@ -40,10 +39,10 @@ def ticket_totals(payloads: DataFrame) -> DataFrame:
 
 def total_receipt_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     """Keep each ticket's latest totals, and move the hourly figures by what that changed."""
-    tickets, hours = lake.table(SILVER, "receipt_totals"), hourly_receipts(lake)
+    state, hours = lake.keyed_state(SILVER, "receipt_totals", TICKET), hourly_receipts(lake)
+    tickets = state.table
     if is_new_batch(tickets, batch_id):
-        latest = ticket_totals(over_all_cores(batch))
-        tickets.upsert(latest, [TICKET], if_later(ARRIVAL_ORDER), batch_done(batch_id), defer=True)
+        state.upsert(ticket_totals(batch), [TICKET], batch_done(batch_id), if_later(ARRIVAL_ORDER))
     changes = tickets.changes_since(hours.progress.get("tickets_version", 0))
     if changes is None:
         return

@@ -3,29 +3,37 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.plans.monthly_sales import add_to_mart, monthly_sales_mart, monthly_totals
+from tillhouse.operators.changes import if_later, signed, upsert_changes
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.monthly_sales import add_to_mart, group_totals, monthly_sales_mart
 from tillhouse.plans.sales import merge_sales, sales_fact
-from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_CORE, SALES
+from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_CORE, LINE_KEY, SALES
+from tillhouse.sources.keyed import KEY_RANGE, KeyedState
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.ledger import stamped
 from tillhouse.sources.retail import Retail, StoredRetail
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.table import Table
-from tillhouse.star import valid_sales
+from tillhouse.star import ON_DATE, ON_ITEM, category_columns, month_columns, sale_lines, valid_sales
 from tillhouse.streaming.runner import batch_done, for_each_batch, is_new_batch, landed_files
 
+# The partition of the live lines whose date or item has not arrived.
+_WAITING = -1
+
 
 def append_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     ledger = lake.ledger(SALES)
-    if is_new_batch(ledger.table, batch_id):
-        ledger.append(batch, batch_done(batch_id))
+    if is_new_batch(ledger, batch_id):
+        ledger.add(batch, batch_done(batch_id))
 
 
 def ledger_stream(lake: Lakehouse, landing: str) -> DataStreamWriter:
     """Append sales files to the ledger as they land, each row exactly once."""
     rows = landed_files(lake.spark, landing, SALES)
-    return for_each_batch(rows, lake.ledger(SALES).table, partial(append_batch, lake))
+    return for_each_batch(rows, lake.ledger(SALES), partial(append_batch, lake))
 
 
 def upsert_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
@@ -45,25 +53,43 @@ def live_monthly_sales(lake: Lakehouse) -> Table:
 
 
 def book_batch(lake: Lakehouse, dimensions: Retail, batch: DataFrame, batch_id: int) -> None:
-    """Keep each line's latest amounts, and move the mart by what that changed.
+    """Keep each line's latest amounts with the group they went into, and move the mart by what that changed.
 
     The mart follows the versions of the lines, so a stop between the two writes loses and doubles nothing.
     """
-    lines, mart = lake.table(SILVER, "live_sale_lines"), live_monthly_sales(lake)
-    if is_new_batch(lines, batch_id):
-        merge_sales(lines, batch, batch_done(batch_id))
-    changes = lines.changes_since(mart.progress.get("lines_version", 0))
+    lines, mart = lake.keyed_state(SILVER, "live_sale_lines", "ss_ticket_number"), live_monthly_sales(lake)
+    if is_new_batch(lines.table, batch_id):
+        _keep_lines(lines, dimensions, batch, batch_id)
+    changes = lines.table.changes_since(mart.progress.get("lines_version", 0))
     if changes is not None:
-        deltas = monthly_totals(changes, dimensions.current(CALENDAR), dimensions.current(ITEMS))
-        add_to_mart(mart, deltas, {"lines_version": lines.current.number})
+        deltas = group_totals(changes.where("booked"))
+        add_to_mart(mart, deltas, {"lines_version": lines.table.current.number})
 
 
 def monthly_sales_stream(lake: Lakehouse, landing: str, dimensions: Retail | None = None) -> DataStreamWriter:
     """Keep a live monthly mart current, taking back the lines that get corrected.
 
-    `dimensions`, by default those of the lakehouse, must not change under the mart. Where they do,
-    use the daily job's mart.
+    A line is booked under the `dimensions`, by default those of the lakehouse, as they are when it arrives,
+    and taken back from that same group. One whose date or item is unknown waits for it.
     """
     dimensions = dimensions or StoredRetail.of(lake)
     rows = valid_sales(landed_files(lake.spark, landing, SALES)).select(*DELIVERY_ORDER, *LINE_CORE)
     return for_each_batch(rows, live_monthly_sales(lake), partial(book_batch, lake, dimensions))
+
+
+def _keep_lines(state: KeyedState, dimensions: Retail, batch: DataFrame, batch_id: int) -> None:
+    def grouped(records: DataFrame) -> DataFrame:
+        lines = lookup(sale_lines(records), month_columns(dimensions.current(CALENDAR), "1 AS dated"), ON_DATE, "left")
+        lines = lookup(lines, category_columns(dimensions.current(ITEMS), "1 AS listed"), ON_ITEM, "left")
+        booked = F.col("dated").isNotNull() & F.col("listed").isNotNull()
+        place = F.when(booked, state.key_range()).otherwise(_WAITING)
+        return lines.withColumns({"booked": booked, KEY_RANGE: place}).drop("dated", "listed")
+
+    if not state.table.exists:
+        state.apply(signed(grouped(batch), 1), LINE_KEY, batch_done(batch_id))
+        return
+    waiting = state.table.read(partitions=[(str(_WAITING),)])
+    with materialized(grouped(batch.unionByName(waiting.select(batch.columns)))) as lines:
+        stored = state.near(batch).unionByName(waiting)
+        changes = upsert_changes(stored, lines, LINE_KEY, if_later([*DELIVERY_ORDER, "booked"]))
+        state.apply(changes, LINE_KEY, batch_done(batch_id))
