@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.html_blocks import page_blocks
 from tillhouse.llm.page_stream import PageStream, RepeatRules
-from tillhouse.llm.workers import ship_library, shuffle_partitions, utf8_texts
+from tillhouse.llm.workers import ship_library, utf8_texts
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[a-z/!][^>]*+>?"
@@ -63,8 +64,8 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules | None = None, shard_
         return runs.withColumn("shard", shard).repartition(tasks, *_SHARD).groupBy(*_SHARD)
 
     shards = _parsed(_sharded(pages, shard_bytes)).repartition(tasks, *_SHARD).groupBy(*_SHARD)
-    candidates = shards.applyInArrow(find, "host long, shards long, run long").distinct()
-    counts = shards.cogroup(to_all_shards(candidates)).applyInArrow(count, "host long, shards long, run long, pages long")
+    candidates = to_all_shards(shards.applyInArrow(find, "host long, shards long, run long").distinct())
+    counts = shards.cogroup(candidates).applyInArrow(count, "host long, shards long, run long, pages long")
     repeats = counts.groupBy("host", "shards", "run").agg(F.sum("pages").alias("pages"))
     result = "page_id long, url string, text string, repeated_words long"
     return shards.cogroup(to_all_shards(repeats)).applyInArrow(clean, result)

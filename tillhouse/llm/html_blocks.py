@@ -83,8 +83,9 @@ class _BlockParser(HTMLParser):
         self._parts, self._linked_chars, self._place = [], 0, _Place()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _CLOSED_BY_SIBLING and self._open[-1][0] == tag:
-            self.handle_endtag(tag)
+        innermost = self._open[-1][0]
+        if innermost == tag in _CLOSED_BY_SIBLING or innermost == "p" and tag in _BLOCKS:
+            self.handle_endtag(innermost)
         if tag in _BLOCKS and not self._open[-1][1].unseen:
             self.handle_endtag("p")
         if tag == "br":

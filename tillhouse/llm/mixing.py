@@ -64,8 +64,8 @@ def mix_documents(
     planned = _cut_at_budgets(sized, weighting, total_share, max_epochs, seed)
     size = F.greatest("size", F.lit(1))
     whole = F.col("epochs") * F.col("copies") + F.call_function("div", F.col("rest"), size)
-    orders = planned.where("size > 0 AND epochs + rest > 0")
-    ordered = chosen_rows(documents, orders.select("digest", whole.alias("whole"), (F.col("rest") % size).alias("part")))
+    orders = planned.where("size > 0 AND epochs + rest > 0").withColumns({"whole": whole, "part": F.col("rest") % size})
+    ordered = chosen_rows(documents, orders.select("digest", "whole", "part"))
     wanted = F.sequence(F.lit(1), F.col("whole") + (F.col("part") > 0).cast("long"))
     copies = ordered.withColumn("copy", F.explode(wanted))
     cut = spare_name(documents, "cut")

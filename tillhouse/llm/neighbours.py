@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.collision_index import CollisionIndex
-from tillhouse.llm.workers import ship_library, shuffle_partitions
+from tillhouse.llm.workers import ship_library
+from tillhouse.session import shuffle_partitions
 
 _TILE = ["dimensions", "block", "query_block"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})

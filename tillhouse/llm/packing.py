@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.packing_plan import Pattern, plan_sequences
 from tillhouse.llm.tokens import Vocabulary
-from tillhouse.llm.workers import binary_runs, bounds_of, ranges, shuffle_partitions
+from tillhouse.llm.workers import binary_runs, bounds_of, ranges
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 _GROUPS_PER_TASK = 8

@@ -80,19 +80,19 @@ class PageStream:
     def _covered(self, spread: np.ndarray, bounds: np.ndarray, zones: np.ndarray, host_pages: int) -> np.ndarray:
         """Which words of a page are boilerplate, from the most pages that any run over each word is on."""
         rules, zone = self._rules, np.repeat(zones, np.diff(bounds))
-        marked, unmarked = zone == Zone.MARKED, zone == Zone.UNMARKED
         template = spread >= max(2, rules.template_share * host_pages)
-        if not template.any() and spread.max() < 3:
-            return template
+        rotating = spread >= max(3, rules.rotating_share * host_pages)
+        around = (zone == Zone.AROUND) & (template | rotating)
         # A page with next to nothing of its own is a copy of the host's other pages, and keeps its text.
-        if host_pages < rules.marked_pages or 2 * (template & marked).sum() > marked.sum():
-            template &= ~marked
-        own_words = np.add.reduceat(unmarked & ~template, bounds[:-1], dtype=np.int64)
+        if Zone.MARKED in zones:
+            inserts = template & (zone == Zone.MARKED)
+            is_copy = 2 * np.count_nonzero(inserts) > np.count_nonzero(zone == Zone.MARKED)
+            return around if is_copy or host_pages < rules.marked_pages else around | inserts
+        own_words = np.add.reduceat((zone == Zone.UNMARKED) & ~template, bounds[:-1], dtype=np.int64)
         if own_words.max() < rules.run_words and not (own_words == np.diff(bounds)).any():
-            return (zone == Zone.AROUND) & (template | (spread >= max(3, rules.rotating_share * host_pages)))
+            return around
         longest = slice(*bounds[own_words.argmax() :][:2])
-        copies = np.median(spread[longest][~template[longest]])
-        return template | (spread >= max(3, rules.rotating_share * host_pages, 2 * copies))
+        return around | template | rotating & (spread >= 2 * np.median(spread[longest][~template[longest]]))
 
     def _unique(self, block: str, covered: np.ndarray) -> str:
         """A block's unique runs. A neighbour's repeat that spills a few words into it cuts nothing; crumbs go."""

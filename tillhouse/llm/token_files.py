@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.plane_format import ShardReader, ShardWriter
 from tillhouse.llm.tokens import Vocabulary
-from tillhouse.llm.workers import binary_runs, bounds_of, shared_file, ship_library, shuffle_partitions, slices_of
+from tillhouse.llm.workers import binary_runs, bounds_of, shared_file, ship_library, slices_of
 from tillhouse.operators.ranking import running_totals
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Folder, unique_name
 from tillhouse.sources.scratch import materialized
 

@@ -68,7 +68,8 @@ class _Encoder:
         self._ids = np.zeros(0, id_type)
         self._bounds = np.zeros(1, np.int64)
         probe = pa.array([_PROBE], pa.large_string())
-        self._stops_at_spaces = np.array_equal(self._by_words(probe)[0], self._tokenize(probe)[0])
+        words, _ = _cut_before_spaces(probe)
+        self._stops_at_spaces = np.array_equal(self._tokenize(words)[0], self._tokenize(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
@@ -91,7 +92,8 @@ class _Encoder:
 
         new = np.flatnonzero(entries < 0)
         chainable = pc.match_substring_regex(words.take(new), _CHAINABLE).to_numpy(zero_copy_only=False)
-        chained, single = self._tokenize_chained(words.take(new[chainable])), self._tokenize(words.take(new[~chainable]))
+        chained = self._tokenize_chained(words.take(new[chainable]))
+        single = self._tokenize(words.take(new[~chainable]))
         new = np.concatenate([new[chainable], new[~chainable]])
         entries[new] = known + np.arange(len(new))
         self._words = pa.concat_arrays([self._words[:known], words.take(new)])

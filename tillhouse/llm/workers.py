@@ -43,12 +43,6 @@ def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
     """Each text's bytes, one at a time. Null is empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
