@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +16,23 @@ import tillhouse
 from tillhouse.sources.files import unique_name
 from tillhouse.sources.scratch import scratch_folder
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on every executor, present or future, whether or not it is installed there."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(tillhouse.__file__).parent
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit has shipped.
+    context, package = spark.sparkContext, Path(tillhouse.__file__).parent
+    # If it is no folder, it was imported from an archive, which spark-submit has shipped.
+    if context in _supplied or not package.is_dir():
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    target = scratch_folder(SparkSession(context)) / f"tillhouse-{unique_name()}.zip"
+    target = scratch_folder(spark) / f"tillhouse-{unique_name()}.zip"
     target.write_bytes(content.getvalue())
     context.addPyFile(target.path)
+    _supplied.add(context)
 
 
 def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
