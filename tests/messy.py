@@ -8,7 +8,6 @@ cut-offs, and sale days on and just beside the churn limit.
 import json
 from collections.abc import Sequence
 from datetime import date
-from itertools import cycle
 from random import Random
 
 from tests.helpers import at, calendar_day, date_key, days_before
@@ -44,9 +43,9 @@ TEXTS = ["", " ", "+07", "3.0", "12,50", "NaN", "1e2", " 5\t", "9999999999999999
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    sales = [line | {"ss_promo_sk": promotion} for line, promotion in zip(_sales(random), cycle(PROMOTIONS))]
+    sales = _sales(random)
     return {
-        "store_sales": _as_records(random, sales),
+        "store_sales": [row | {"ss_promo_sk": PROMOTIONS[row["record_id"] % 5]} for row in _as_records(random, sales)],
         "store_customer": _as_records(random, _customers(random)),
         "store_item": _as_records(random, _items(random)),
         "date_dim": _as_records(random, _calendar(random)),
