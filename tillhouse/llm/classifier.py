@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import characters
 from tillhouse.llm.factorisation_machine import FactorisationMachine, SparseRows, fit_machine
+from tillhouse.llm.frames import hash_sample
 from tillhouse.llm.workers import bounds_of, ship_library, slices_of, utf8_texts
 from tillhouse.operators.joins import having_match
-from tillhouse.sources.scratch import materialized
+from tillhouse.sources.scratch import materialize, materialized
 
 _WORD_BUCKETS, _METADATA_BUCKETS, _STATISTICS = 1 << 15, 1 << 10, characters.CLASSES + 7
 _FEATURES = _WORD_BUCKETS + _METADATA_BUCKETS + _STATISTICS
@@ -55,7 +56,8 @@ def fit_quality_model(
     ship_library(documents.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    present = having_match(known, documents.select("doc_id").distinct(), "doc_id")
+    present = materialize(having_match(known, documents.select("doc_id").distinct(), "doc_id"))
+    drawn = hash_sample(present, "doc_id", sample_rows, seed).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
 
     @F.arrow_udf("features array<int>, values array<float>")
     def featurize(texts: pa.Array, buckets: pa.Array) -> pa.Array:
@@ -64,7 +66,7 @@ def fit_quality_model(
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
     texts = documents.select("doc_id", F.struct("text", _metadata_buckets(metadata).alias("buckets")).alias("input"))
-    with materialized(present.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(sample_rows)) as sample:
+    with materialized(drawn) as sample:
         chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label").agg(F.min("input").alias("input"))
         examples = chosen.select("doc_id", "label", featurize("input.text", "input.buckets").alias("row"))
         table = examples.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")

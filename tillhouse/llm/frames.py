@@ -49,11 +49,10 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
-def lowest_hashes(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """The rows whose `key` hashes among the `count` lowest: a sample that no partitioning or rerun changes.
+def hash_sample(rows: DataFrame, key: str, count: int, seed: int = 0) -> DataFrame:
+    """About `count` rows, or all if there are fewer, chosen by a hash of `key` so that reruns agree.
 
-    The threshold is found from the key column alone, so that wide rows are filtered rather than sorted.
+    It is a plain filter. Sorting and limiting instead would send `count` rows of every partition to one task.
     """
-    draw = F.xxhash64(key, F.lit("sample"))
-    threshold = rows.select(draw.alias("draw")).orderBy("draw").limit(count).agg(F.max("draw")).first()[0]
-    return rows.where(draw <= F.lit(threshold))
+    draw = F.pmod(F.xxhash64(key, F.lit("sample"), F.lit(seed)), F.lit(max(1, rows.count())))
+    return rows.where(draw < count)

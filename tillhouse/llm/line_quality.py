@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chain_crf import ChainModel, fit_chain
-from tillhouse.llm.frames import lowest_hashes
+from tillhouse.llm.frames import hash_sample
 from tillhouse.llm.line_features import PRIOR, Lines, describe_lines, seed_labels
 from tillhouse.llm.workers import ship_library, slices_of
 
@@ -25,7 +25,7 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def fit_line_model(documents: DataFrame, sample_chains: int = 4_000) -> ChainModel:
-    """Train on at most `sample_chains` runs of up to 64 lines, from as many documents chosen by a hash of doc_id.
+    """Train on at most `sample_chains` runs of up to 64 lines, from about as many documents, chosen by doc_id.
 
     If the sample has no line, as for an empty table, the model is the prior of `line_features`.
     """
@@ -38,7 +38,7 @@ def fit_line_model(documents: DataFrame, sample_chains: int = 4_000) -> ChainMod
                 edges = np.append(starts, len(lines.owner)) * len(PRIOR.weights)
                 yield pa.record_batch({"chain": pa.ListArray.from_arrays(edges, lines.features.ravel())})
 
-    sample = lowest_hashes(documents.select("doc_id", "text"), "doc_id", sample_chains)
+    sample = hash_sample(documents.select("doc_id", "text"), "doc_id", sample_chains)
     chains = sample.mapInArrow(cut_chains, "chain array<double>").orderBy(F.xxhash64("chain")).limit(sample_chains)
     features = [np.reshape(row.chain, (-1, len(PRIOR.weights))) for row in chains.collect()]
     return fit_chain(features, [seed_labels(chain) for chain in features], PRIOR)
