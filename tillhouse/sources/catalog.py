@@ -6,7 +6,7 @@ with which Spark's own catalog can switch many partitions at once.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -61,13 +61,13 @@ class CatalogEntry:
             f"LOCATION {literal(table.location)} TBLPROPERTIES (definition = '{_label(table)}')"
         )
         self._add_partitions(name, table, table.partitions)
-        if table.measured and table.partitions:
-            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
 
     def _add_partitions(self, name: str, table: ExternalTable, partitions: Iterable[Partition]) -> None:
         clauses = [_partition_clause(table.partition_by, values, table.partitions[values]) for values in partitions]
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+        if clauses and table.measured:
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
 
     def _drop_tables(self, names: Iterable[str]) -> None:
         for name in names:
@@ -99,29 +99,27 @@ class TableEntry(CatalogEntry):
 class ViewEntry(CatalogEntry):
     """A name that is a view of external tables."""
 
-    def publish(self, tables: Mapping[str, ExternalTable], query: str | None = None) -> None:
-        """Have the name show the table 'stored', or a `query` that names the tables in braces, unless it does.
+    def publish(self, table: ExternalTable, query: Callable[[str], str] | None = None) -> None:
+        """Have the name show `table`, or the `query` that is made from its name, unless it already does.
 
         What it showed before stays registered, for queries that are still running.
         """
-        names = {role: f"{self.name}__{_label(table)}" for role, table in tables.items()}
-        qualified = {role: self.qualified(name) for role, name in names.items()}
-        plain = f"SELECT {name_list(tables['stored'].columns)} FROM {qualified['stored']}"
-        query, present = query.format_map(qualified).strip() if query else plain, self.present()
+        name, present = f"{self.name}__{_label(table)}", self.present()
+        source = self.qualified(name)
+        text = query(source).strip() if query else f"SELECT {name_list(table.columns)} FROM {source}"
         definition = self._definition() if self.name in present else ""
         shown = set(self._helper_name.findall(definition))
         if not shown <= present:
             self.drop()
             present, shown = set(), set()
-        elif query in definition:
+        elif text in definition:
             return
 
-        for role, name in names.items():
-            if name not in shown:
-                self._register(name, tables[role])
+        if name not in shown:
+            self._register(name, table)
         verb = "ALTER" if self.name in present else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.qualified(self.name)} AS {query}")
-        self._drop_tables(present - {self.name, *shown, *names.values()})
+        self.spark.sql(f"{verb} VIEW {self.qualified(self.name)} AS {text}")
+        self._drop_tables(present - {self.name, *shown, name})
 
     def drop(self) -> None:
         present = self.present()

@@ -10,6 +10,7 @@ that it names; no stored line is shuffled. The weekly job renews that copy.
 
 from collections import Counter
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import near_keys_of
 from tillhouse.schema import LINE_KEY, SALE_DATE_KEY
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.catalog import BucketedTable, ExternalTable, column_list, literal, name_list
+from tillhouse.sources.catalog import BucketedTable, ExternalTable, TableEntry, column_list, literal, name_list
 from tillhouse.sources.files import unique_name
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.table import WRITE_OPTIONS, Table
@@ -103,14 +104,20 @@ class SalesFact(Table):
         return self.spark.sql(self._corrected_lines(state), stored=stored, corrections=corrections)
 
     def _publish(self) -> None:
-        tables = {"stored": self._external(self.current, measured=False)}
+        """The corrections table has a name of its own and gains a partition with each load, which shows that load."""
+        state, stored = self.current, self._external(self.current, measured=False)
         if not self.corrections:
-            self.entry.publish(tables)
+            self.entry.publish(stored)
             return
-        loads = {(folder.partition("=")[2],): self._path(folder) for folder in self.corrections}
-        columns = _correction_columns(self.current) | {WRITE_ID: "string"}
-        tables["corrections"] = ExternalTable(columns, [WRITE_ID], self.folder.path, loads)
-        self.entry.publish(tables, self._corrected_lines(self.current))
+
+        def holding(folders: list[str]) -> ExternalTable:
+            loads = {(folder.partition("=")[2],): self._path(folder) for folder in folders}
+            return ExternalTable(_correction_columns(state) | {WRITE_ID: "string"}, [WRITE_ID], self.folder.path, loads)
+
+        entry = TableEntry(self.spark, self.entry.namespace, f"{self.entry.name}_corrections")
+        entry.publish(holding(self.corrections), grown_from=holding(self.corrections[:-1]))
+        reader = partial(self._corrected_lines(state).format, corrections=entry.qualified(entry.name))
+        self.entry.publish(stored, lambda name: reader(stored=name))
 
     def _corrected_lines(self, state: Version) -> str:
         """The one reader, for jobs and the catalog alike: each line that was put in and not taken away later."""

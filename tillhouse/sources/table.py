@@ -196,7 +196,7 @@ class Table:
             self.entry.drop()
 
     def _publish(self) -> None:
-        self.entry.publish({"stored": self._external(self.current)})
+        self.entry.publish(self._external(self.current))
 
     def _external(self, state: Version, measured: bool = True) -> ExternalTable:
         locations = {partition: self._path(folder) for partition, folder in state.partitions.items()}
