@@ -86,7 +86,7 @@ def test_documents_come_back_from_many_shards_in_id_order(spark, tmp_path):
     expected, start = [], 0
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1])):
         ids = plain_ids(BYTE_LEVEL, text, 2)
-        expected.append((doc_id, start, len(ids), np.array(ids, "<u2").tobytes()))
+        expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert rows_of(read_token_files(spark, path)) == expected
     with pytest.raises(FileExistsError):

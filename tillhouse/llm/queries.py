@@ -3,9 +3,6 @@
 `data_dir` holds the Parquet tables documents, labels, pages and embeddings.
 """
 
-import zlib
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +55,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return pack_pieces(checked_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces_to_pack(read_table(spark, data_dir, "documents"), wide_ids=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +64,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, path = read_table(spark, data_dir, "documents"), f"{scratch_folder(spark).path}/tokens"
     vocabulary = Vocabulary(spark, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     write_token_files(documents, vocabulary, path)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", _checksum(vocabulary))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +105,9 @@ def learnt_quality(documents: DataFrame, labels: DataFrame) -> Column:
     return quality_score(documents, fit_quality_model(documents, labels.where(~_held_out()), metadata), metadata)
 
 
-def checked_pieces(documents: DataFrame) -> DataFrame:
-    """The pieces to pack, with their ids and the checksum of those."""
-    vocabulary = Vocabulary(documents.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return token_pieces(documents, vocabulary, SEQUENCE_TOKENS).select("*", _checksum(vocabulary))
+def pieces_to_pack(documents: DataFrame, wide_ids: bool = False) -> DataFrame:
+    vocabulary = Vocabulary(documents.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1, wide_ids=wide_ids)
+    return token_pieces(documents, vocabulary, SEQUENCE_TOKENS)
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -120,15 +117,3 @@ def surrogate_key(spark: SparkSession) -> str:
 
 def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-
-
-def _checksum(vocabulary: Vocabulary) -> Column:
-    """The CRC-32 of `ids` as little-endian 32-bit integers, whatever width they are stored in."""
-    stored_type = vocabulary.id_type
-
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(own.as_buffer(), stored_type).astype("<u4") for own in ids)
-        return pa.array(map(zlib.crc32, widened), pa.int64())
-
-    return crc32("ids").alias("ids_crc32")

@@ -22,7 +22,7 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Folder, unique_name
 from tillhouse.sources.scratch import materialized
 
-_IDS_PER_BATCH = 1 << 22
+_IDS_PER_BATCH = 1 << 20
 
 
 def write_token_files(
@@ -70,7 +70,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document in the files: doc_id, `start` in the whole stream, `n_tokens`, and its `ids` as stored."""
+    """Per document in the files: doc_id, `start` in the whole stream, `n_tokens`, and its `ids`.
+
+    The ids are little-endian 32-bit integers, whatever width they are stored in.
+    """
     ship_library(spark)
     root = Folder(spark, path).path
 
@@ -82,7 +85,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 all_bounds = bounds_of(shard.lengths)
                 for rows in slices_of(shard.lengths, _IDS_PER_BATCH):
                     bounds = all_bounds[rows.start : rows.stop + 1]
-                    ids = binary_runs(shard.read(int(bounds[0]), int(bounds[-1])), bounds - bounds[0])
+                    ids = binary_runs(shard.read(int(bounds[0]), int(bounds[-1])).astype("<u4"), bounds - bounds[0])
                     extent = {"start": entry["start"] + bounds[:-1], "n_tokens": shard.lengths[rows]}
                     yield pa.record_batch({"doc_id": shard.doc_ids[rows], **extent, "ids": ids})
 

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.workers import bounds_of, ranges, ship_library, slices_of
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _MEMO_BYTES = 16 << 20
 _CALL_BYTES = 1 << 16
 _CHAIN_WORDS = 128
@@ -30,12 +30,13 @@ _PROBE = "It's  a test,\n\n of 12 345 words \u00a0 . Über the\tİstanbul ΟΔΟ
 class Vocabulary:
     """A `tokenizers` file, read where the job starts and sent to the executors, and the id that ends a document."""
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, wide_ids: bool = False):
+        """Ids take two bytes if they all fit, unless `wide_ids` asks for four."""
         ship_library(spark)
         definition = Path(path).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.end_id = end_id
-        self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        self.id_type = np.dtype("<u4" if wide_ids or largest >= 1 << 16 else "<u2")
         self._digest = hashlib.sha256(definition.encode()).digest()
         self._definition = spark.sparkContext.broadcast(definition)
 
@@ -44,9 +45,9 @@ class Vocabulary:
         if self._digest not in _encoders:
             _encoders.clear()
             _encoders[self._digest] = _Encoder(Tokenizer.from_str(self._definition.value), self.id_type)
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        for rows in slices_of(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
-            ids, lengths = _encoders[self._digest].encode(texts[rows])
+        for rows in slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), _BATCH_BYTES):
+            ids, lengths = _encoders[self._digest].encode(texts[rows].cast(pa.large_string()).fill_null(""))
+            pa.default_memory_pool().release_unused()
             yield rows, np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
 
 
