@@ -38,8 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its 16-bit `ids` and its place in a sequence. Each repeat of a document is packed."""
-    placed = pack_pieces(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS)
-    return placed.select(*placed.drop("ids").columns, "ids")
+    return pack_pieces(queries.pieces_to_pack(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
