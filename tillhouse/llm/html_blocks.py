@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 from enum import IntEnum
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
 
 # Elements and ARIA roles of HTML, by what they mean for the main text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset("audio canvas iframe noscript object select svg template video".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
 _BLOCKS = _FURNITURE | frozenset(
     """address article blockquote body caption center dd details div dl dt fieldset figcaption figure
@@ -25,6 +26,18 @@ _FURNITURE_NAME = re.compile(
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:site|page|top|main)[-_])?header(?!\S)")
 _LINK_SHARE = 0.7
 
+# Markup and the text after it. Whatever is left open runs to the end of the page, so no part is scanned twice.
+_MARKUP_AND_TEXT = re.compile(
+    r"""(?: <!--.*?(?:-->|\Z)
+          | <(script|style|textarea|title)(?![^\s/>]).*?(?:</\1[^>]*+>?|\Z)
+          | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+          | <[!?/][^>]*+>?
+          | \A )
+        ((?:[^<]++|<(?![a-z!?/]))*+)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+
 
 class Zone(IntEnum):
     """Where a block lies: around the main text, on a page that does not mark one, or inside a marked one."""
@@ -35,9 +48,13 @@ class Zone(IntEnum):
 def page_blocks(html: str) -> list[tuple[Zone, str]]:
     """The blocks in page order, with references decoded and white space collapsed. Broken markup is tolerated."""
     parser = _BlockParser()
-    # Python's parser refuses unknown marked sections, which browsers read as comments.
-    parser.feed(html.replace("<![", "<!_["))
-    parser.close()
+    for _, closing, tag, attributes, text in _MARKUP_AND_TEXT.findall(html):
+        if closing:
+            parser.close(tag.lower())
+        elif tag:
+            parser.open(tag.lower(), attributes)
+        if text:
+            parser.add_text(unescape(text))
     parser.end_block()
     closest = max((place.depth for place, _, _ in parser.blocks if not place.furniture), default=0)
 
@@ -57,44 +74,44 @@ class _Place(NamedTuple):
     unseen: bool = False
     linked: bool = False
 
-    def inside(self, tag: str, attributes: dict[str, str | None]) -> "_Place":
-        role = attributes.get("role")
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-        is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
-        depth = max(self.depth, 2 if is_article else int("main" in (tag, role)))
-        # The classes of the outermost containers describe the whole page's layout.
-        named = tag not in ("html", "body", "main") and names != " "
-        furniture = self.furniture
-        if tag == "header" or named and _HEADER_NAME.search(names):
-            furniture = furniture or ("title" if self.depth else "header")
-        elif tag in _FURNITURE or role in _FURNITURE_ROLES or named and _FURNITURE_NAME.search(names):
-            furniture = "other"
-        elif tag == "h1" and furniture == "title":
-            furniture = ""
-        hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        return _Place(depth, furniture, self.unseen or hidden or tag in _UNSEEN, self.linked or tag == "a")
-
-
-class _BlockParser(HTMLParser):
+
+@lru_cache(maxsize=1024)
+def _inside(outer: _Place, tag: str, attribute_text: str) -> _Place:
+    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
+    role, furniture = attributes.get("role"), outer.furniture
+    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articlebody"
+    depth = max(outer.depth, 2 if is_article else int("main" in (tag, role)))
+    # The classes of the outermost containers describe the whole page's layout.
+    names = "" if tag in ("html", "body", "main") else f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    if tag == "header" or _HEADER_NAME.search(names):
+        furniture = furniture or ("title" if outer.depth else "header")
+    elif tag in _FURNITURE or role in _FURNITURE_ROLES or _FURNITURE_NAME.search(names):
+        furniture = "other"
+    elif tag == "h1" and furniture == "title":
+        furniture = ""
+    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    return _Place(depth, furniture, outer.unseen or hidden or tag in _UNSEEN, outer.linked or tag == "a")
+
+
+class _BlockParser:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[tuple[_Place, float, str]] = []
         self._open, self._open_counts = [("", _Place())], Counter()
         self._parts, self._linked_chars, self._place = [], 0, _Place()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         innermost = self._open[-1][0]
         if innermost == tag in _CLOSED_BY_SIBLING or innermost == "p" and tag in _BLOCKS:
-            self.handle_endtag(innermost)
+            self.close(innermost)
         if tag in _BLOCKS and not self._open[-1][1].unseen:
-            self.handle_endtag("p")
+            self.close("p")
         if tag == "br":
-            self.handle_data(" ")
-        elif tag not in _VOID:
-            self._open.append((tag, self._open[-1][1].inside(tag, dict(attrs))))
+            self.add_text(" ")
+        elif tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
+            self._open.append((tag, _inside(self._open[-1][1], tag, attributes)))
             self._open_counts[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in _BLOCKS and not self._open[-1][1].unseen:
             self.end_block()
         while self._open_counts[tag]:
@@ -103,7 +120,7 @@ class _BlockParser(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         place = self._open[-1][1]
         if place.unseen or self._parts and place.furniture and not self._place.furniture:
             return
