@@ -49,8 +49,9 @@ def test_the_suffix_array_and_its_shared_runs_are_those_of_brute_force(texts, le
         ("<p hidden>h<div>a</div>b<div>c", ["a", "b", "c"]),
         ("<div>" * 5000 + "deep" + "</i>" * 5000, ["deep"]),
         ("1 < 2 <SVG/><IMG alt='a > b'>3<P CLASS = 'Ad'>x</P>4<a href='open" + "<a " * 50_000, ["1 < 2 3", "4"]),
+        ("<form>f<article>a</article></form><div class=content-sidebar-wrap><main><article>b", ["a", "b"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_tells_blocks_and_furniture(html, blocks):
     assert [text for zone, text in page_blocks(html) if zone != Zone.AROUND] == blocks

@@ -83,3 +83,10 @@ def test_no_pieces_and_pieces_that_cannot_fit(spark):
     assert pack_pieces(frame(spark, PIECE_COLUMNS, []), 10).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(frame(spark, PIECE_COLUMNS, [(1, 0, None), (2, 0, 0), (3, 0, 11), (4, 0, 10)]), 10)
+
+
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # Deliberately corrupted text, made up for the test.
+    corrupted = spark.sql("SELECT 1 AS doc_id, string(X'6120FF') AS text")
+    (piece,) = token_pieces(corrupted, Vocabulary(spark, tokenizer_file(WORD_LEVEL), end_id=1), 10).collect()
+    assert np.frombuffer(piece.ids, "<u2").tolist() == plain_ids(WORD_LEVEL, "a \ufffd", 1)

@@ -83,7 +83,11 @@ def _inside(outer: _Place, tag: str, attribute_text: str) -> _Place:
     depth = max(outer.depth, 2 if is_article else int("main" in (tag, role)))
     # The classes of the outermost containers describe the whole page's layout.
     names = "" if tag in ("html", "body", "main") else f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    if tag == "header" or _HEADER_NAME.search(names):
+    if "main" in (tag, role) or is_article and furniture == "form":
+        furniture = ""  # Some sites wrap the whole page in a form, or in a container named after its sidebar.
+    elif tag == "form":
+        furniture = furniture or "form"
+    elif tag == "header" or _HEADER_NAME.search(names):
         furniture = furniture or ("title" if outer.depth else "header")
     elif tag in _FURNITURE or role in _FURNITURE_ROLES or _FURNITURE_NAME.search(names):
         furniture = "other"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.packing_plan import Pattern, plan_sequences
-from tillhouse.llm.tokens import Vocabulary
+from tillhouse.llm.tokens import Vocabulary, texts_to_encode
 from tillhouse.llm.workers import binary_runs, bounds_of, ranges
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
@@ -39,8 +39,7 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) ->
                 content = binary_runs(ids, bounds_of(length))
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows].take(owner), **place, "ids": content})
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts_to_encode(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.plane_format import ShardReader, ShardWriter
-from tillhouse.llm.tokens import Vocabulary
+from tillhouse.llm.tokens import Vocabulary, texts_to_encode
 from tillhouse.llm.workers import binary_runs, bounds_of, shared_file, ship_library, slices_of
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import shuffle_partitions
@@ -61,8 +61,7 @@ def write_token_files(
                 shard.finish()
             yield pa.record_batch({"shard": [name], "n_ids": [shard.n_ids], "n_documents": [shard.n_documents]})
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts_to_encode(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with materialized(ordered.mapInArrow(write, "shard string, n_ids long, n_documents long")) as shards:
         summed = running_totals(shards, ["shard"], {"end": F.col("n_ids")})
         start = (F.col("end") - F.col("n_ids")).alias("start")

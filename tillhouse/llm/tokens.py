@@ -13,7 +13,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.workers import bounds_of, ranges, ship_library, slices_of
@@ -58,6 +59,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def texts_to_encode(documents: DataFrame) -> DataFrame:
+    """The ids and texts. Bytes that are no UTF-8, which Spark lets through, become replacement characters."""
+    return documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+
+
 class _Encoder:
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has given this task one core.

@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DigestIndex, unlisted: str = "allow") ->
     def best_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         return _best_rules(rules, hosts, paths.to_numpy(zero_copy_only=False))
 
-    url = F.coalesce("url", F.lit(""))
+    url = F.coalesce(F.make_valid_utf8("url"), F.lit(""))
     host, path = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     best = best_rule("host", "path")
     outcome = {"rule": best["rule"], "verdict": F.coalesce(best["verdict"], F.lit(unlisted))}
