@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import assert_matches_sql, calendar_day, rows_of, run_sql, sale
+from tests.helpers import assert_matches_sql, calendar_day, item, rows_of, run_sql, sale
 from tillhouse.cli import all_reports, main
 from tillhouse.defaults import AS_OF, report_dates
 from tillhouse.plans.monthly_sales import MART_COLUMNS
@@ -98,7 +98,16 @@ def test_a_report_speaks_for_today_unless_given_a_day(spark, run, sources, tmp_p
     for number, (day, spent) in enumerate([((), 2), (("--as-of", "2025-02-10"), 2), (("--as-of", "2025-02-09"), 1)]):
         run("report", "customer_rfm", "--output", str(tmp_path / f"rfm{number}"), *day)
         assert spark.read.parquet(str(tmp_path / f"rfm{number}")).first().monetary == spent
-    assert spark.table(run("lookup", "--files", "2")["table"]).count() == 2
+
+
+def test_side_tables_last_and_last_purchases_follow_a_corrected_calendar(spark, lake, run, sources):
+    days = [calendar_day("2024-06-10"), calendar_day("2024-06-10", "2024-08-01", d_date=date(2024, 6, 12))]
+    source = ("--source-folder", sources(store_sales=[sale()], store_item=[item(1)], date_dim=days))
+    for cutoff, day in (("2024-08-01", 10), ("2024-09-01", 12)):
+        run("daily", *source, "--cutoff", cutoff)
+        assert [run("last-purchases")["written"] for _ in range(2)] == [True, False]
+        assert rows_of(spark.table(f"{lake.prefix}gold.customer_last_purchase")) == [(1, date(2024, 6, day))]
+    assert [spark.table(run(command)["table"]).count() for command in ("lookup", "buyer-sketches")] == [1, 1]
 
 
 def test_the_command_replaces_every_date_default_of_every_report():

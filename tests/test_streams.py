@@ -73,7 +73,7 @@ def check(lake, messy, tmp_path):
 
 
 def test_the_ledger_holds_each_row_once(check):
-    check(sales.ledger_stream, lambda lake: lake.ledger(SALES).table, SALES_LEDGER_SQL)
+    check(sales.ledger_stream, lambda lake: lake.ledger(SALES), SALES_LEDGER_SQL)
 
 
 def test_an_old_record_never_overwrites_a_newer_line(check):

@@ -16,7 +16,7 @@ from tillhouse import models, reports
 from tillhouse.defaults import report_dates
 from tillhouse.functions.times import utc_now
 from tillhouse.plans.bronze import pending_extract
-from tillhouse.plans.churn import churn_mart
+from tillhouse.plans.churn import churn_mart, update_last_purchases
 from tillhouse.plans.consolidation import consolidate_sales, publish_sales_by_origin, reprocess_month
 from tillhouse.plans.daily import control_totals, run_daily
 from tillhouse.plans.dashboard import refresh_dashboard
@@ -27,6 +27,7 @@ from tillhouse.plans.profiles import refresh_profiles
 from tillhouse.plans.receipts import load_receipts
 from tillhouse.plans.repairs import recover_late_rows
 from tillhouse.plans.sales import refresh_quarantine
+from tillhouse.reports.sketches import publish_buyer_sketches
 from tillhouse.schema import DAILY_SOURCES, RECEIPTS, SALES, SALES_FEED
 from tillhouse.session import current_session
 from tillhouse.sources.deliveries import Deliveries, as_one_delivery, from_catalog, from_folder
@@ -133,6 +134,17 @@ def _lookup(options: Namespace) -> dict:
     return {"table": publish_lookup_layout(lake, StoredRetail.of(lake).lines(), options.files).name}
 
 
+def _last_purchases(options: Namespace) -> dict:
+    """Bring each customer's last order date up to date from what has changed."""
+    return {"written": update_last_purchases(_lake(options))}
+
+
+def _buyer_sketches(options: Namespace) -> dict:
+    """Publish sketches of each month's and category's buyers, which merge into counts for any period."""
+    lake = _lake(options)
+    return {"table": publish_buyer_sketches(lake, StoredRetail.of(lake)).name}
+
+
 def _late(options: Namespace) -> dict:
     """Carry rows that became visible after their delivery was passed through all layers, and count them."""
     lake = _lake(options)
@@ -214,6 +226,8 @@ def _parser() -> ArgumentParser:
     command("consolidate", _consolidate, source)
     command("quarantine", _quarantine)
     command("profiles", _profiles, day)
+    command("last-purchases", _last_purchases)
+    command("buyer-sketches", _buyer_sketches)
     command("lookup", _lookup).add_argument("--files", type=int, default=64, help="number of equally full files")
 
     stream = command("stream", _stream)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import CHURN_DAYS
-from tillhouse.operators.changes import SIGN, net_change
+from tillhouse.operators.changes import SIGN, net_change, signed
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 from tillhouse.schema import CALENDAR, CUSTOMERS, SALE_DATE_KEY, SALES
 from tillhouse.sources.lakehouse import GOLD, SILVER, Lakehouse
@@ -77,17 +77,29 @@ def publish_churn(lake: Lakehouse, as_of: date) -> bool:
     return True
 
 
-def update_last_purchases(table: Table, fact: Table, calendar_history: DataFrame) -> bool:
-    """Bring a table of last order dates up to date with the fact, for an unchanged calendar.
+def last_purchases(lake: Lakehouse) -> Table:
+    return lake.table(GOLD, "customer_last_purchase")
 
-    New lines can only move a date forward, which needs no look at the fact. The fact is searched
-    only for the customers who lost a line on their last day. Returns whether anything was written.
+
+def update_last_purchases(lake: Lakehouse) -> bool:
+    """Bring the table of last order dates up to date with the fact and the calendar. Returns whether it was written.
+
+    New lines can only move a date forward, which needs no look at the fact. The fact is searched only for
+    the customers who lost a line on their last day, and under the date keys whose calendar row has changed.
     """
-    changes = fact.changes_since(table.progress.get("fact_version", 0))
-    if changes is None:
+    table, fact, calendar = last_purchases(lake), lake.stored(SILVER, SALES.name), lake.stored(SILVER, CALENDAR.name)
+    held, progress = table.progress, {"fact": fact.current.number, "calendar": calendar.current.number}
+    calendar_history, moves = calendar.read(), []
+    if (lines := fact.changes_since(held.get("fact", 0))) is not None:
+        moves.append(with_order_date(lines, calendar_history))
+    if held and (edits := calendar.changes_since(held["calendar"])) is not None:
+        date_keys = [key for (key,) in edits.select(CALENDAR.key).distinct().collect()]
+        redated = fact.read(held["fact"]).where(F.col(SALE_DATE_KEY).isin(date_keys))
+        moves.append(with_order_date(signed(redated, -1), calendar.read(held["calendar"])))
+        moves.append(with_order_date(signed(redated, 1), calendar_history))
+    if not moves:
         return False
-    progress = {"fact_version": fact.current.number}
-    changes = with_order_date(changes, calendar_history)
+    changes = union_all(moves)
     if not table.exists:
         table.overwrite(last_order_dates(changes), progress)
         return True

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import sql
 from tillhouse.defaults import AS_OF
 from tillhouse.models.churn import CUTOFF
-from tillhouse.plans.churn import churn_mart, churned_customers, update_last_purchases
+from tillhouse.plans.churn import churn_mart, churned_customers, last_purchases, update_last_purchases
 from tillhouse.plans.monthly_sales import MART_COLUMNS, monthly_sales_mart, rebuild_monthly_sales, update_monthly_sales
 from tillhouse.plans.profiles import customer_profiles, refresh_profiles
 from tillhouse.rehearsals.staging import DECEMBER, OCTOBER, build_core_fact, load_dimension_from_folder
 from tillhouse.schema import CALENDAR, CUSTOMERS, ITEMS
 from tillhouse.session import side_by_side
-from tillhouse.sources.lakehouse import GOLD, Lakehouse
-from tillhouse.sources.retail import Retail, open_retail
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.retail import open_retail
 
 PROFILE_DAYS = (CUTOFF, date(2025, 3, 1))
 
@@ -49,11 +49,11 @@ def gold_monthly_sales_incremental(spark: SparkSession, data_dir: str, pause_at:
 def last_purchase_incremental(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER) -> DataFrame:
     """Store last order dates from the deliveries before `pause_at`, update them, and return them."""
     lake = Lakehouse.scratch(spark)
-    table = lake.table(GOLD, "customer_last_purchase")
-    calendar_history = Retail(spark, data_dir).history(CALENDAR, ["d_date"])
+    load_dimension_from_folder(lake, data_dir, CALENDAR)
     for cutoff in (pause_at, None):
-        update_last_purchases(table, build_core_fact(lake, data_dir, cutoff), calendar_history)
-    return table.read()
+        build_core_fact(lake, data_dir, cutoff)
+        update_last_purchases(lake)
+    return last_purchases(lake).read()
 
 
 LAST_PURCHASE_SQL = f"""

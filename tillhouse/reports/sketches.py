@@ -12,6 +12,7 @@ from tillhouse.operators.ranking import running_totals
 from tillhouse.schema import SALES
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
 from tillhouse.sources.retail import Retail, open_retail
+from tillhouse.sources.table import Table
 from tillhouse.star import MONTH, MONTH_AND_CATEGORY
 
 # Sketches have 2**13 slots, for a standard error of about 1.1%.
@@ -35,11 +36,15 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
     ).select("level", *MONTH_AND_CATEGORY, "approx_buyers")
 
 
+def publish_buyer_sketches(lake: Lakehouse, retail: Retail) -> Table:
+    table = lake.table(GOLD, "monthly_buyer_sketches")
+    table.overwrite(buyer_sketches(retail))
+    return table
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a buyer sketch per cell of the monthly mart, and estimate from the stored sketches."""
-    table = Lakehouse.scratch(spark).table(GOLD, "monthly_buyer_sketches")
-    table.overwrite(buyer_sketches(open_retail(spark, data_dir)))
-    return estimate_buyers(table.read())
+    return estimate_buyers(publish_buyer_sketches(Lakehouse.scratch(spark), open_retail(spark, data_dir)).read())
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:

@@ -54,7 +54,7 @@ class Ledger(Table):
         A reader of several ledgers gives each a `prefix` for its part of the progress.
         """
         seen, watermark = consumed.get(f"{prefix}ledger_version", 0), watermark_in(consumed, f"{prefix}watermark")
-        folders, in_order = self.current.folders, f"{prefix}watermark" not in consumed
+        folders, in_order = self.version(self.current.number).folders, f"{prefix}watermark" not in consumed
         if seen:
             appends = list(self._appends_after(seen))
             folders = [folder for before, after in appends for folder in after.folders[len(before.folders) :]]
