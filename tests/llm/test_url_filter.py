@@ -12,6 +12,8 @@ from tillhouse.llm.url_filter import index_rules, judge_urls
 
 RULE_COLUMNS = "host string, path string, verdict string"
 
+either_way = pytest.mark.parametrize("max_bytes", [1 << 20, -1], ids=["index on executors", "keys shuffled"])
+
 
 def judged(spark, urls, rules, **index_options) -> list[tuple]:
     pages = with_clashing_columns(frame(spark, "url string", [(url,) for url in urls]))
@@ -19,7 +21,8 @@ def judged(spark, urls, rules, **index_options) -> list[tuple]:
     return rows_of(result.where("size = 'theirs'").select("url", "host", "path", "rule", "verdict"))
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@either_way
+def test_the_longest_fitting_rule_decides(spark, max_bytes):
     long_host = "a." * 3000 + "net"
     expected = [
         ("https://WWW.Example.COM/en/a?x=/es/", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -32,12 +35,13 @@ def test_the_longest_fitting_rule_decides(spark):
         (f"x://{long_host}/es/", long_host, "/es/", "net/es/", "block"),
         *[(url, "", "", None, "allow") for url in (None, None, "", "example.com/en/", "://")],
     ]
-    assert judged(spark, [row[0] for row in expected], URL_RULES) == in_order(expected)
+    assert judged(spark, [row[0] for row in expected], URL_RULES, max_bytes=max_bytes) == in_order(expected)
 
 
 @pytest.mark.parametrize("options", [{"shard_bytes": 500}, {"digest_mask": 3}], ids=["many files", "collisions"])
-def test_random_rules_agree_with_a_loop(spark, options):
-    random = Random(1)
+@either_way
+def test_random_rules_agree_with_a_loop(spark, options, max_bytes):
+    random, options = Random(1), options | {"max_bytes": max_bytes}
 
     def host() -> str:
         return ".".join(random.choices(["a", "b", "ab", "é"], k=random.randint(1, 4)))
@@ -62,11 +66,14 @@ def test_odd_rules_are_ignored_and_block_wins_a_disagreement(spark):
     assert [row[3:] for row in found] == [("a.b", "block"), ("c/p", "block"), (None, "allow")]
 
 
-def test_no_rules_or_no_pages(spark):
-    assert judged(spark, ["x://a/"], []) == [("x://a/", "a", "/", None, "allow")]
-    assert judged(spark, [], URL_RULES) == []
+@either_way
+def test_no_rules_or_no_pages(spark, max_bytes):
+    assert judged(spark, ["x://a/"], [], max_bytes=max_bytes) == [("x://a/", "a", "/", None, "allow")]
+    assert judged(spark, [], URL_RULES, max_bytes=max_bytes) == []
 
 
 def test_an_index_over_its_bound_is_not_shipped(spark):
-    with pytest.raises(ValueError, match="max_bytes"):
-        judged(spark, [], URL_RULES, max_bytes=100)
+    rules = frame(spark, RULE_COLUMNS, URL_RULES)
+    (small,), (large,) = (index_rules(rules, max_bytes=bound).files.values() for bound in (1000, 100))
+    shipped = {file.rpartition("/")[2] for file in spark.sparkContext.listFiles}
+    assert small in shipped and large not in shipped

@@ -3,6 +3,9 @@
 Spark sorts the entries and tasks write them as Arrow files, so they never meet in one process.
 All Python workers of a machine share one copy through the page cache. A probe is a vectorised
 binary search of the digests, and a hit counts only if the stored string is the same too.
+
+An index that is too large for every executor's disk stays in the shared folder, and the keys are
+shuffled to its files instead.
 """
 
 from collections.abc import Iterator
@@ -13,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.workers import ranges, shared_file, ship_library
@@ -27,11 +31,17 @@ _ENTRY_BYTES = 24
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """Names the files of an index; small enough to travel with a task."""
+    """Names the files of an index; small enough to travel with a task.
+
+    If they are `on_executors`, any task can `find` any keys cheaply. Otherwise use `entries_of`.
+    """
 
+    folder: str
     files: dict[int, str]
     shards: int
     digest_mask: int
+    columns: str
+    on_executors: bool
 
     def find(self, keys: pa.Array) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
         """On an executor, shard by shard: the places in `keys` that the index holds, and their entries."""
@@ -39,8 +49,9 @@ class DigestIndex:
         hashed = np.fromiter((xxhash.xxh64_intdigest(key, _SEED) for key in raw), np.uint64, len(raw))
         digests = hashed.view(np.int64) & self.digest_mask
         homes = digests % self.shards
-        for shard, name in self.files.items():
-            entries, asked = _mapped(name), np.flatnonzero(homes == shard)
+        for shard in filter(self.files.__contains__, np.unique(homes).tolist()):
+            name, asked = self.files[shard], np.flatnonzero(homes == shard)
+            entries = _mapped(name) if self.on_executors else _fetched(f"{self.folder}/{name}")
             stored = entries["digest"].to_numpy()
             first = np.searchsorted(stored, digests[asked], "left")
             equal = np.searchsorted(stored, digests[asked], "right") - first
@@ -48,14 +59,23 @@ class DigestIndex:
             confirmed = pc.equal(hits["key"], keys.take(asked))
             yield asked[confirmed.to_numpy(zero_copy_only=False)], hits.filter(confirmed)
 
+    def entries_of(self, keys: DataFrame) -> DataFrame:
+        """The entry of each distinct `key` that the index holds. Keys are sorted by shard, so tasks open few files."""
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (entries for batch in batches for _, entries in self.find(batch["key"]))
+
+        shard = F.pmod(_digest(self.digest_mask), F.lit(self.shards))
+        homed = keys.select("key").dropna().distinct().withColumn("shard", shard)
+        return homed.repartitionByRange("shard", "key").sortWithinPartitions("shard").mapInArrow(probe, self.columns)
+
 
 def build_digest_index(
     entries: DataFrame, max_bytes: int = 8 << 30, shard_bytes: int = 64 << 20, digest_mask: int = -1
 ) -> DigestIndex:
-    """Index rows by their string `key`, and have every executor fetch the files.
+    """Index rows by their string `key`, and have every executor fetch the files if they fit in `max_bytes`.
 
-    Each executor keeps the whole index on its disk, so one of more than `max_bytes` raises ValueError;
-    the default is room for about 150 million host names. `digest_mask` keeps only some bits of each
+    The default is room for about 150 million host names. `digest_mask` keeps only some bits of each
     digest, which makes collisions common but changes no answer.
     """
     spark = entries.sparkSession
@@ -70,18 +90,30 @@ def build_digest_index(
             writer.write_table(ordered)
         return pa.table({"shard": [shard[0].as_py()], "name": [name]})
 
-    with materialized(entries.withColumn("digest", F.xxhash64("key").bitwiseAND(digest_mask))) as hashed:
+    with materialized(entries.withColumn("digest", _digest(digest_mask))) as hashed:
         size = hashed.agg(F.sum(F.octet_length("key") + _ENTRY_BYTES)).first()[0] or 0
-        if size > max_bytes:
-            raise ValueError(f"the index would take {size} bytes on every executor; max_bytes is {max_bytes}")
         shards = size // shard_bytes + 1
         dealt = hashed.withColumn("shard", F.pmod("digest", F.lit(shards))).groupBy("shard")
         files = dict(map(tuple, dealt.applyInArrow(write, "shard long, name string").collect()))
-    for name in files.values():
-        spark.sparkContext.addFile(f"{root}/{name}")
-    return DigestIndex(files, shards, digest_mask)
+    index = DigestIndex(root, files, shards, digest_mask, hashed.schema.toDDL(), on_executors=size <= max_bytes)
+    if index.on_executors:
+        for name in files.values():
+            spark.sparkContext.addFile(f"{root}/{name}")
+    return index
+
+
+def _digest(mask: int) -> Column:
+    return F.xxhash64("key").bitwiseAND(mask)
 
 
 @lru_cache(maxsize=256)
 def _mapped(name: str) -> pa.RecordBatch:
     return pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+
+
+@lru_cache(maxsize=1)
+def _fetched(uri: str) -> pa.RecordBatch:
+    """A file of the shared folder: mapped if that is mounted, and else read into memory."""
+    store, place = shared_file(uri)
+    with pa.memory_map(place) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(place) as file:
+        return pa.ipc.open_file(file).get_batch(0)

@@ -1,8 +1,9 @@
-"""Allow or block URLs by rules on host and path, without shuffling the URLs.
+"""Allow or block URLs by rules on host and path.
 
 The rules go into a sorted digest array. Beside an entry `host + path` for each rule it holds an entry
 `host#` for each host, which lists how long the paths of that host's rules are. A URL therefore
 costs one probe for each suffix of its host, and one for each path length that such a suffix lists.
+No URL is shuffled unless the rules are too many for every executor to keep.
 """
 
 import string
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.digest_index import DigestIndex, build_digest_index
-from tillhouse.operators.joins import union_all
+from tillhouse.llm.frames import spare_name
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.sources.scratch import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -53,9 +56,34 @@ def judge_urls(pages: DataFrame, rules: DigestIndex, unlisted: str = "allow") ->
 
     url = F.coalesce(F.make_valid_utf8("url"), F.lit(""))
     host, path = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
-    best = best_rule("host", "path")
-    outcome = {"rule": best["rule"], "verdict": F.coalesce(best["verdict"], F.lit(unlisted))}
-    return pages.withColumns({"host": host, "path": path}).withColumns(outcome)
+    parsed, best = pages.withColumns({"host": host, "path": path}), spare_name(pages, "best")
+    if rules.on_executors:
+        judged = parsed.withColumn(best, best_rule("host", "path"))
+    else:
+        judged = lookup(parsed, _best_rules_by_shuffle(rules, parsed, best), ["host", "path"], "left")
+    outcome = {"rule": F.col(best)["rule"], "verdict": F.coalesce(F.col(best)["verdict"], F.lit(unlisted))}
+    return judged.withColumns(outcome).drop(best)
+
+
+def _best_rules_by_shuffle(rules: DigestIndex, urls: DataFrame, name: str) -> DataFrame:
+    """Each distinct (host, path) that a rule fits, with the best one as the struct `name` of (rule, verdict)."""
+    places = materialize(urls.select("host", "path").distinct())
+    depth = F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\."))))
+    suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("depth"))
+    suffixes = places.select("host").distinct().withColumn("depth", depth).select("host", suffix.alias("suffix"))
+    listed = _found_in(rules, suffixes.withColumn("key", F.concat("suffix", F.lit("#"))))
+    shapes = listed.select("host", "suffix", F.explode("path_lengths").alias("path_length"))
+
+    shaped = lookup(places, shapes, "host", where=F.col("path_length") <= F.length("path"))
+    fitting = _found_in(rules, shaped.withColumn("key", F.concat("suffix", F.left("path", "path_length"))))
+    rank = F.array(F.length("key"), F.length("suffix"))
+    best = F.max_by(F.struct(F.col("key").alias("rule"), "verdict"), rank)
+    return fitting.groupBy("host", "path").agg(best.alias(name))
+
+
+def _found_in(rules: DigestIndex, probes: DataFrame) -> DataFrame:
+    probes = materialize(probes)
+    return lookup(probes, rules.entries_of(probes), "key")
 
 
 def _best_rules(rules: DigestIndex, hosts: pa.Array, paths: np.ndarray) -> pa.StructArray:
