@@ -11,6 +11,7 @@ from tests.helpers import frame, in_order, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 from tillhouse.llm.extraction import extract_main_text
 from tillhouse.llm.html_blocks import Zone, page_blocks
+from tillhouse.llm.page_stream import RepeatRules
 from tillhouse.llm.suffix_array import shared_runs, suffix_array
 
 MENU, FOOTER, NOTICE = "<ul><li>Home<li>News<li>Sport<li>Our shop<li>About us</ul>", prose(1001, 12), prose(1002, 10)
@@ -71,6 +72,14 @@ def test_unmarked_boilerplate_goes_and_copies_keep_their_article(spark, shard_by
     assert extracted(spark, pages, shard_bytes=shard_bytes) == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("shard_bytes", [3 << 20, 9000, 5000, 40], ids=["one", "large", "mixed", "single pages"])
+def test_a_run_at_the_share_goes_and_one_below_it_stays_whatever_the_shards(spark, shard_bytes):
+    common, rare = [prose(2000 + n, 10) for n in range(10)], [prose(3000 + n, 10) for n in range(12)]
+    pages = [(n, "x://a", f"<p>{common[n % 10]}<p>{prose(n, 40, 40)}<p>{rare[n // 9]}") for n in range(100)]
+    expected = [(n, f"{prose(n, 40, 40)}\n\n{rare[n // 9]}") for n in range(100)]
+    assert extracted(spark, pages, rules=RepeatRules(rotating_share=0.1), shard_bytes=shard_bytes) == expected
+
+
 def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     def lines(n: int) -> list[str]:
         return [prose(n, 30), *[NOTICE] * (n % 2)]

@@ -4,10 +4,13 @@ Pages are parsed into blocks and dealt by host into shards of bounded size. Thre
 one shuffle:
 
 1. A suffix array over each shard's concatenated pages finds the long runs that distinct pages share.
-2. Every shard of the host counts its pages with each such run. A run that is on some share of a host's
-   pages is on that share in at least one shard, so the counts are those of the whole host.
+2. Every shard of the host counts its pages with each such run, so the counts are those of the whole host.
 3. Words under runs that `RepeatRules` calls boilerplate are removed, and the unique runs are kept.
 
+Sharding hides no run. Each shard names the runs that reach half the wanted share in it. Shards of so
+few pages that this would be a single page pool the counts of all their runs instead. A run that no shard
+names has less than half of the wanted pages outside the pool, so it needs the other half inside.
+
 Repeats cannot reveal an advert or a reader's comment that appears once, so blocks that the markup
 places outside the article go as well.
 """
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.html_blocks import page_blocks
-from tillhouse.llm.page_stream import PageStream, RepeatRules
+from tillhouse.llm.page_stream import PageStream, RepeatRules, least_pages
 from tillhouse.llm.workers import ship_library, utf8_texts
 from tillhouse.operators.joins import lookup
 from tillhouse.session import shuffle_partitions
@@ -34,8 +37,8 @@ _SHARD = ["host", "shard"]
 def extract_main_text(pages: DataFrame, rules: RepeatRules | None = None, shard_bytes: int = 3 << 20) -> DataFrame:
     """Per row of (page_id, url, html): page_id, url, the main `text`, and the `repeated_words` that repeats covered.
 
-    Blocks are joined by two newlines. A shard holds about `shard_bytes` of visible text. Where it has
-    fewer pages than 1 / `rotating_share`, a run must be on two pages of some shard to be counted.
+    Blocks are joined by two newlines. A shard holds about `shard_bytes` of visible text; the result is
+    the same for any size.
 
     Null or empty html gives an empty text. A page whose URL is null or has no host is a host of its own.
     Repeated rows are all returned but count as one page, and a null page_id passes through. Other
@@ -45,7 +48,15 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules | None = None, shard_
     rules, tasks = rules or RepeatRules(), shuffle_partitions(pages.sparkSession)
 
     def find(shard: pa.Table) -> pa.Table:
-        return _of_host(shard, run=_stream(shard, rules)[0].repeated_runs())
+        stream, host_pages = _stream(shard, rules)[0], shard["host_pages"][0].as_py()
+        share = rules.rotating_share / 2 if host_pages else rules.rotating_share
+        if host_pages and share * stream.n_pages <= 1:
+            runs = stream.all_runs()
+            pooled, needed = stream.pages_with(runs), least_pages(share, host_pages)
+        else:
+            runs = stream.repeated_runs(share)
+            pooled, needed = np.zeros_like(runs), 0
+        return _of_host(shard, run=runs, pooled=pooled, needed=np.full_like(runs, needed))
 
     def count(shard: pa.Table, asked: pa.Table) -> pa.Table:
         runs = asked["run"].to_numpy()
@@ -54,7 +65,8 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules | None = None, shard_
 
     def clean(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         stream, page_of_row = _stream(shard, rules)
-        host_pages = max([page_of_row.max(initial=0) + 1, *shard["host_pages"][:1].drop_null().to_pylist()])
+        host_pages = max([stream.n_pages, *shard["host_pages"][:1].drop_null().to_pylist()])
+        repeats = repeats.filter(repeats["pages"].to_numpy() >= least_pages(rules.rotating_share, host_pages))
         results = list(stream.main_texts(repeats["run"].to_numpy(), repeats["pages"].to_numpy(), host_pages))
         found = pa.array(results, pa.struct({"text": pa.string(), "repeated_words": pa.int64()})).take(page_of_row)
         return pa.table([shard["page_id"], shard["url"], *found.flatten()], ["page_id", "url", *found.type.names])
@@ -64,7 +76,9 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules | None = None, shard_
         return runs.withColumn("shard", shard).repartition(tasks, *_SHARD).groupBy(*_SHARD)
 
     shards = _parsed(_sharded(pages, shard_bytes)).repartition(tasks, *_SHARD).groupBy(*_SHARD)
-    candidates = to_all_shards(shards.applyInArrow(find, "host long, shards long, run long").distinct())
+    named = shards.applyInArrow(find, "host long, shards long, run long, pooled long, needed long")
+    tallied = named.groupBy("host", "shards", "run").agg((F.sum("pooled") >= F.min("needed")).alias("frequent"))
+    candidates = to_all_shards(tallied.where("frequent").drop("frequent"))
     counts = shards.cogroup(candidates).applyInArrow(count, "host long, shards long, run long, pages long")
     repeats = counts.groupBy("host", "shards", "run").agg(F.sum("pages").alias("pages"))
     result = "page_id long, url string, text string, repeated_words long"

@@ -33,11 +33,16 @@ class RepeatRules:
     rotating_share: float = 0.01
 
 
+def least_pages(share: float, pages: int) -> int:
+    """On how many of `pages` a run must be to be repeated on that share of them."""
+    return max(2, math.ceil(share * pages))
+
+
 class PageStream:
     """Built from each page's blocks, joined by newlines, and one byte for each block's `Zone`."""
 
     def __init__(self, texts: Iterable[bytes], zones: list[bytes], rules: RepeatRules):
-        self._rules = rules
+        self._rules, self.n_pages = rules, len(zones)
         self._blocks = pc.split_pattern(pa.array([text or None for text in texts], pa.string()), "\n").flatten()
         self._block_bounds = bounds_of([len(own) for own in zones])
         self._zones = np.frombuffer(b"".join(zones), np.uint8)
@@ -45,9 +50,13 @@ class PageStream:
         self._words, self._word_bounds = pc.dictionary_encode(words.flatten()), bounds_of(words.value_lengths())
         self._pages = np.repeat(np.arange(len(zones)), np.diff(self._word_bounds[self._block_bounds]))
 
-    def repeated_runs(self) -> np.ndarray:
-        """The hashes of the runs that are frequent enough here to be boilerplate."""
-        least = max(2, math.ceil(self._rules.rotating_share * (len(self._block_bounds) - 1)))
+    def all_runs(self) -> np.ndarray:
+        """The distinct hashes of all runs that lie within a page."""
+        return np.unique(self._run_hashes[self._within_page])
+
+    def repeated_runs(self, share: float) -> np.ndarray:
+        """The hashes of the runs that are repeated on `share` of these pages."""
+        least = least_pages(share, self.n_pages)
         return self._run_hashes[shared_runs(self._words.indices.to_numpy(), self._pages, self._rules.run_words, least)]
 
     def pages_with(self, runs: np.ndarray) -> np.ndarray:
@@ -104,9 +113,13 @@ class PageStream:
     def _occurrences(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where any of the runs begins, and which one it is."""
         which = pc.index_in(self._run_hashes, pa.array(runs)).fill_null(-1).to_numpy().astype(np.int64)
-        starts = np.flatnonzero((which >= 0) & (self._pages[: len(which)] == self._pages[self._rules.run_words - 1 :]))
+        starts = np.flatnonzero((which >= 0) & self._within_page)
         return starts, which[starts]
 
+    @property
+    def _within_page(self) -> np.ndarray:
+        return self._pages[: len(self._run_hashes)] == self._pages[self._rules.run_words - 1 :]
+
     @cached_property
     def _run_hashes(self) -> np.ndarray:
         """A hash of the run that begins at each word, the same in every stream."""
