@@ -18,7 +18,7 @@ _ENTITY = ["kind", "entity"]
 
 
 def replace_personal_data(documents: DataFrame, key: str, kinds_column: str | None = None) -> DataFrame:
-    """The documents with surrogates in `text` for names, addresses of mail and machines, numbers and secrets.
+    """The documents with surrogates in `text` for names, street, mail and machine addresses, numbers and secrets.
 
     Whoever has `key` can test guesses of the originals, so keep it secret. `n_chars`, if present, follows
     a changed text. If `kinds_column` is given, it lists the kind of each replaced mention, in text order.

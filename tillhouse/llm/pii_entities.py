@@ -20,6 +20,14 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 _TITLES = r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Mlle|Sra|Sr)\.?|Miss|Herrn?|Frau|Madame|Monsieur|Señora?|Г-н|Г-жа)"
+# Words for a street, by language, and the particles between such a word and the street's name.
+STREET_WORDS = {
+    "en": "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Terrace",
+    "fr": "allée|avenue|boulevard|chemin|impasse|quai|rue",
+    "es": "Avenida|Calle|Paseo|Plaza",
+    "de": "allee|gasse|platz|strasse|straße|weg",
+}
+STREET_PARTICLES = "de la|de las|de los|del|des|de|du"
 
 
 class Kind(NamedTuple):
@@ -37,7 +45,11 @@ class Kind(NamedTuple):
 _ALNUM, _HEX = r"\p{L}\p{N}", "[0-9A-Fa-f]"
 LETTER_OR_DIGIT = f"[{_ALNUM}]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abprs]-"
+_KEY_PREFIX = "AIza|AKIA|ASIA|gh[pousr]_|glpat-|sk[-_](?:live_|test_)?|xox[abprs]-"
+_NAME_WORD = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
+_STREET_NAME = rf"(?:(?:{STREET_PARTICLES}) )?{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+# The lookahead leaves the first digits of a longer identifier to that identifier.
+_HOUSE_NUMBER = r"\d{1,5}[A-Za-z]?(?![ ./:-]?[\d(]|[\w.%+-]{0,63}+[@:][\w:])"
 _ASSIGNMENT = r"""(?i:api[_-]?key|token|secret|passw(?:or)?d)["']?\s{0,3}[:=]\s{0,3}"""
 
 _NUMBERS = {
@@ -54,8 +66,9 @@ _NUMBERS = {
 _CODES = {
     "secret": Kind(
         rf"(?:{_KEY_PREFIX})(?=[\w-]{{0,40}}[\dA-Z])[\w-]{{16,}}+"
+        r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
         rf"""|{_ASSIGNMENT}(?:["'][^\s"']{{6,}}+|(?=[\w+/=-]{{0,40}}\d)[\w+/=-]{{8,}}+)""",
-        label=f"""(?:{_ASSIGNMENT}["']?)?(?:{_KEY_PREFIX})?""",
+        label=f"""(?:{_ASSIGNMENT}["']?)?(?:{_KEY_PREFIX}|eyJ)?""",
         loose=False,
     ),
     "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"),
@@ -66,7 +79,14 @@ _CODES = {
     ),
 }
 _EMAIL = Kind(rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}", loose=False)
-KINDS = {"email": _EMAIL} | _NUMBERS | _CODES
+_STREET_ADDRESS = Kind(
+    rf"(?<!\b[Ii]n ){_HOUSE_NUMBER} (?:(?:{_NAME_WORD}|\p{{Lu}}\.?) ){{1,3}}(?:{STREET_WORDS['en']})"
+    rf"|{_HOUSE_NUMBER},? (?iu:{STREET_WORDS['fr']}) {_STREET_NAME}"
+    rf"|(?:{STREET_WORDS['es']}) {_STREET_NAME},? {_HOUSE_NUMBER}"
+    rf"|{_NAME_WORD}(?<={STREET_WORDS['de']}) {_HOUSE_NUMBER}",
+    loose=False,
+)
+KINDS = {"email": _EMAIL, "street_address": _STREET_ADDRESS} | _NUMBERS | _CODES
 
 
 def _any_of(kinds: dict[str, Kind]) -> str:
@@ -78,9 +98,11 @@ def _whole_words(pattern: str) -> str:
 
 
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
-_NAME_WORD = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 # The lookaheads spare most words the long lists of alternatives.
-_IDENTIFIER = rf"{_EMAIL.pattern}|(?=[\d+(])(?:{_any_of(_NUMBERS)})|(?![a-z]++[ ,.][a-z ])(?:{_any_of(_CODES)})"
+_IDENTIFIER = (
+    rf"{_EMAIL.pattern}|(?=[\d+(])(?:{_any_of(_NUMBERS)})|(?![a-z]++[ ,.][a-z ])(?:{_any_of(_CODES)})"
+    rf"|(?=[\d\p{{Lu}}])(?:{_STREET_ADDRESS.pattern})"
+)
 _PERSON = (
     rf"(?=\p{{Lu}}\S{{1,12}}+ \p{{Lu}})(?:{_TITLES} |(?=(?:{'|'.join(_ALL_GIVEN_NAMES)}) {_NAME_WORD}))"
     rf"(?:{_TITLES} )?({_NAME_WORD}(?: {_NAME_WORD}){{0,2}})"

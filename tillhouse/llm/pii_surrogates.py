@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.pii_entities import GIVEN_NAMES, LETTER_OR_DIGIT
+from tillhouse.llm.pii_entities import GIVEN_NAMES, LETTER_OR_DIGIT, STREET_PARTICLES, STREET_WORDS
 
 # Classes of characters, and the alphabet from which each one's replacement is drawn. The first that fits counts.
 _ALPHABETS = {
@@ -27,8 +27,15 @@ _ALPHABETS = {
 }
 # Endings of family names that tell their bearer's gender.
 _GENDERED_ENDING = r"(?<=..)(?:[oe]va?|ov[áa]|sk[aiy]|dóttir|son|[оеё]ва?|ина?|ск(?:ий|ая)|[οηα]ς|ου|[ao])\z"
-# How many leading characters tell the card network or the country.
-_KEPT_START = {"card": 1, "iban": 2}
+_STREET_WORD = "|".join([*STREET_WORDS.values(), STREET_PARTICLES]).lower()
+# The parts of an entity that stay, because they tell its type: the card network, the country, the kind of street.
+_KEPT_PARTS = {
+    "card": r"\A.",
+    "iban": r"\A..",
+    "email": r"\.[^.]+\z",
+    "family_name": _GENDERED_ENDING,
+    "street_address": rf"(?:(?<!\S)(?:{_STREET_WORD})|{STREET_WORDS['de']})(?!\S)",
+}
 # After so many collisions a stand-in gives up the original's exact length, because short forms can run out.
 _STRICT_ATTEMPTS = 3
 
@@ -40,7 +47,7 @@ def propose(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     extra = max(0, attempt + 1 - _STRICT_ATTEMPTS)
 
     def from_seed(seed: Column) -> Column:
-        scrambled = _scrambled(kind, F.concat(F.repeat(F.left(entity, F.lit(2)), extra), entity), seed)
+        scrambled = _scrambled(kind, _lengthened(kind, entity, extra), seed)
         return (
             F.when(kind == "given_name", _given_name(entity, seed, double=extra > 0))
             .when(kind == "ip_address", _ip_address(entity, seed, any_length=extra > 0))
@@ -66,30 +73,34 @@ def written_like(kind: Column, body: Column, surrogate: Column) -> Column:
     return (
         F.when((kind == "given_name") | (kind == "family_name") & resized, as_name)
         .when((kind == "ip_address") | (kind == "email") & resized, surrogate)
+        .when((kind == "street_address") & resized, F.initcap(surrogate))
         .otherwise(poured)
     )
 
 
+def _lengthened(kind: Column, entity: Column, extra: int) -> Column:
+    """A longer form of the same kind: a street address with a longer number, anything else with a longer start."""
+    address = F.when(kind == "street_address", F.regexp_replace(entity, r"\d+", "1" * extra + "$0"))
+    return address.otherwise(F.concat(F.repeat(F.left(entity, F.lit(2)), extra), entity)) if extra else entity
+
+
 def _scrambled(kind: Column, entity: Column, seed: Column) -> Column:
-    """Replace each letter and digit by one of its class, but keep the start and ending that tell the entity's type."""
-    start = F.coalesce(*[F.when(kind == name, length) for name, length in _KEPT_START.items()], F.lit(0))
-    ending = (
-        F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]+\z", 0))
-        .when(kind == "family_name", F.regexp_extract(entity, _GENDERED_ENDING, 0))
-        .otherwise("")
-    )
+    """Replace each letter and digit by one of its class, but keep the parts that tell the entity's type."""
+    patterns = [F.when(kind == name, f"(?s)({kept})|.") for name, kept in _KEPT_PARTS.items()]
+    kept_or_character = F.coalesce(*patterns, F.lit("(?s)()."))
+    parts, kept = (F.regexp_extract_all(entity, kept_or_character, group) for group in (0, 1))
     is_hex = kind.isin("secret", "hex_address") & entity.rlike(r"\A[0-9a-f:-]+\z")
 
     def replaced(character: Column, place: Column, is_hex: Column) -> Column:
         alphabet = F.when(kind.isin("phone", "national_id") & (place == 0), "234578")
+        alphabet = alphabet.when((kind == "street_address") & character.between("0", "9"), "123456789")
         alphabet = alphabet.when(is_hex & character.between("a", "f"), "abcdef")
         for pattern, letters in _ALPHABETS.items():
             alphabet = alphabet.when(character.rlike(pattern), letters)
         return F.coalesce(F.substr(alphabet, _draw(seed, place, F.length(alphabet)) + 1, F.lit(1)), character)
 
-    middle = _characters(F.substr(entity, start + 1, F.length(entity) - start - F.length(ending)), "(?s).")
-    new = F.transform(F.array(is_hex), lambda is_hex: F.transform(middle, lambda old, at: replaced(old, at, is_hex)))
-    return F.concat(F.left(entity, start), F.array_join(new[0], ""), ending)
+    new = F.transform(F.array(is_hex), lambda is_hex: F.transform(parts, lambda old, at: replaced(old, at, is_hex)))
+    return F.array_join(F.zip_with(kept, new[0], lambda kept, new: F.when(kept != "", kept).otherwise(new)), "")
 
 
 def _given_name(entity: Column, seed: Column, double: bool) -> Column:
