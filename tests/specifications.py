@@ -1,7 +1,7 @@
 """Every job and report whose result SQL can state, with that SQL."""
 
 from tillhouse.models import elasticity
-from tillhouse.rehearsals import bronze, daily, feeds, gold, maintenance, repairs, silver, streams
+from tillhouse.rehearsals import bronze, daily, erasure, feeds, gold, maintenance, repairs, silver, streams
 from tillhouse.reports import baskets, churn, customers, deliveries, histories, promotions, reconciliation, revenue
 
 SPECIFICATIONS = {
@@ -25,6 +25,7 @@ SPECIFICATIONS = {
     repairs.sales_version_restore: repairs.FACT_VERSIONS_SQL,
     repairs.scd2_late_delivery: repairs.CUSTOMER_HISTORY_SQL,
     repairs.late_rows_recovery: repairs.RECOVERED_MART_SQL,
+    erasure.customer_erasure: erasure.ERASED_TABLES_SQL,
     feeds.sales_feed_enforce_schema: feeds.TYPED_FEED_SQL,
     feeds.sales_feed_upsert: feeds.MERGED_FACT_SQL,
     streams.stream_bronze_ingest: bronze.SALES_LEDGER_SQL,

@@ -184,6 +184,6 @@ def test_the_catalog_keeps_only_the_shown_table_and_the_one_before(spark, lake,
 def test_one_partition_can_be_overwritten_even_by_nothing(lake, rows):
     table = open_table(lake)
     for part, values in (("a", [(1, 1, "a")]), ("b", [(2, 2, "b")]), ("a", [(3, 3, "a")]), ("b", [])):
-        table.overwrite_partition((part,), rows(*values))
+        table.overwrite_partitions([(part,)], rows(*values))
         assert open_table(lake).current == table.current
     assert_holds(table, [(3, 3, "a")])

@@ -13,13 +13,14 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import models, reports
-from tillhouse.defaults import report_dates
+from tillhouse.defaults import ERASURE_DAYS, report_dates
 from tillhouse.functions.times import utc_now
 from tillhouse.plans.bronze import pending_extract
 from tillhouse.plans.churn import churn_mart, update_last_purchases
 from tillhouse.plans.consolidation import consolidate_sales, publish_sales_by_origin, reprocess_month
 from tillhouse.plans.daily import control_totals, run_daily
 from tillhouse.plans.dashboard import refresh_dashboard
+from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.plans.feed import load_feed
 from tillhouse.plans.maintenance import LOOKUP_COLUMNS, TARGET_FILE_BYTES, publish_lookup_layout, run_weekly
 from tillhouse.plans.monthly_sales import mart_drift, rebuild_monthly_sales, restated_mart
@@ -156,6 +157,12 @@ def _backfill(options: Namespace) -> dict:
     return {"touched_lines": reprocess_month(_lake(options), options.month).count()}
 
 
+def _erase(options: Namespace) -> dict:
+    """Blank the personal data of long-inactive customers, and list the old folders that you must delete."""
+    as_of = options.as_of or utc_now().date()
+    return {"folders_to_delete": erase_inactive_customers(_lake(options), as_of, options.days)}
+
+
 def _versions(options: Namespace) -> dict:
     """List a table's versions, to choose one to restore."""
     table = _lake(options).stored(*options.table)
@@ -241,6 +248,7 @@ def _parser() -> ArgumentParser:
 
     command("late", _late, source)
     command("backfill", _backfill).add_argument("--month", type=_month, required=True, metavar="YYYY-MM")
+    command("erase", _erase, day).add_argument("--days", type=int, default=ERASURE_DAYS, help="days without an order")
     command("versions", _versions, table)
     command("restore", _restore, table).add_argument("--version", type=int, required=True)
     command("restate", _restate)

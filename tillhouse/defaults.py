@@ -5,6 +5,9 @@ from datetime import date, timedelta
 # A customer has churned after this many days without a purchase.
 CHURN_DAYS = 120
 
+# A customer's personal data is erased after this many days without a purchase.
+ERASURE_DAYS = 365
+
 # The day for which reports speak when they are called without one: the last of the sample tables.
 # The `report` command never uses it, but passes the dates of `report_dates`.
 AS_OF = date(2025, 1, 1)

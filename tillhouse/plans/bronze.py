@@ -1,4 +1,4 @@
-"""Bronze: every delivery, appended unchanged to a ledger per source."""
+"""Bronze: every delivery, appended unchanged to a ledger per source. Only erased customers are blanked."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.operators.watermark import before, past
+from tillhouse.plans.erasure import without_erased
 from tillhouse.schema import BATCH_TS, DAILY_SOURCES, Source
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import Deliveries
@@ -24,7 +25,8 @@ def ingest_sources(
     """Append each source's new deliveries from before `cutoff`. Says which ledgers were written."""
 
     def ingest(source: Source) -> bool:
-        return lake.ledger(source).ingest(before(deliveries(source), cutoff, source.stamp))
+        records = before(deliveries(source), cutoff, source.stamp)
+        return lake.ledger(source).ingest(without_erased(lake, source, records))
 
     written = side_by_side(lake.spark, [partial(ingest, source) for source in sources])
     return {source.name: outcome for source, outcome in zip(sources, written)}

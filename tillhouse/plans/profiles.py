@@ -42,7 +42,7 @@ def refresh_profiles(lake: Lakehouse, as_of: date | None = None, retail: Retail
         scores = score_churn(active, model and lake.folder(model).path).select("customer_id", "churn_probability")
         profiles = _described(visits, retail.current(CUSTOMERS), as_of).join(scores, "customer_id", "left")
         dated = profiles.select(F.lit(as_of).alias("as_of_date"), "*")
-        table.overwrite_partition((as_of.isoformat(),), dated, {"model": model})
+        table.overwrite_partitions([(as_of.isoformat(),)], dated, {"model": model})
     return table
 
 

@@ -13,6 +13,7 @@ from tillhouse.operators.changes import SIGN, apply_changes, if_different, signe
 from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
 from tillhouse.operators.watermark import through
 from tillhouse.plans.daily import load_silver, update_marts
+from tillhouse.plans.erasure import without_erased
 from tillhouse.plans.sales import typed_sales, with_silver_stamp
 from tillhouse.schema import BATCH_TS, DAILY_SOURCES, LINE_KEY, SALE_DATE_KEY, Source
 from tillhouse.session import side_by_side
@@ -99,7 +100,7 @@ def splice_late_deliveries(lake: Lakehouse, source: Source, records: DataFrame)
     Silver follows the ledger's appends, so a repair that stops halfway is finished by the next one or
     by the daily job. Returns the number of rows recovered from each delivery.
     """
-    ledger = lake.ledger(source)
+    ledger, records = lake.ledger(source), without_erased(lake, source, records)
     with materialized(missed_rows(records, ledger.records(), ledger.watermark)) as late:
         recovered = {stamp.isoformat(): rows for stamp, rows in sorted(late.groupBy(BATCH_TS).count().collect())}
         ledger.add(late)

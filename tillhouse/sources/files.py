@@ -108,6 +108,13 @@ class TemporaryFolder(Folder):
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def discard(self, path: str) -> None:
+        """Remove early something that this application has written in here."""
+        target = Folder(self.spark, path)
+        if not target.path.startswith(f"{self.path}/"):
+            raise ValueError(f"{target.path} lies outside {self.path}")
+        self._fs.delete(target._path, True)
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 

@@ -9,7 +9,7 @@ from tillhouse.schema import BATCH_TS, SALES, Source
 from tillhouse.session import prepare
 from tillhouse.sources.catalog import TableEntry, ViewEntry, create_namespace
 from tillhouse.sources.fact import SalesFact
-from tillhouse.sources.files import Folder, any_of, unique_name
+from tillhouse.sources.files import Folder, TemporaryFolder, any_of, unique_name
 from tillhouse.sources.keyed import KEY_RANGE, KeyedState
 from tillhouse.sources.ledger import SEGMENT, Ledger
 from tillhouse.sources.scratch import scratch_folder
@@ -31,9 +31,9 @@ class Lakehouse:
     listener: Listener | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, root: TemporaryFolder | None = None) -> "Lakehouse":
         """An empty lakehouse with namespaces of its own, whose files last as long as the application."""
-        return cls(spark, scratch_folder(spark).path, f"scratch_{unique_name()}_").set_up()
+        return cls(spark, (root or scratch_folder(spark)).path, f"scratch_{unique_name()}_").set_up()
 
     def set_up(self) -> "Lakehouse":
         """Create the namespaces that are absent, each at its own location."""

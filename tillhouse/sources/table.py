@@ -114,11 +114,13 @@ class Table:
         """Create the table, or replace all of its rows. Without partitions, each task writes one file."""
         self._commit("overwrite", replace(self.current, columns=dict(rows.dtypes), folders=self._write(rows)), progress)
 
-    def overwrite_partition(self, partition: Partition, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Replace one partition by `rows`, which must all belong there. The others are not read."""
+    def overwrite_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, progress: Progress | None = None
+    ) -> None:
+        """Replace `partitions` by `rows`, which must all belong there. The others are not read."""
         self.check_columns(rows)
         state = replace(self.current, columns=self.current.columns or dict(rows.dtypes))
-        self._commit("overwrite", state.replacing([partition], self._write(rows)), progress)
+        self._commit("overwrite", state.replacing(partitions, self._write(rows)), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows that all fall into new partitions. No stored row is read."""
