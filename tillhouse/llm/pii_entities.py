@@ -107,12 +107,19 @@ _PERSON = (
     rf"(?=\p{{Lu}}\S{{1,12}}+ \p{{Lu}})(?:{_TITLES} |(?=(?:{'|'.join(_ALL_GIVEN_NAMES)}) {_NAME_WORD}))"
     rf"(?:{_TITLES} )?({_NAME_WORD}(?: {_NAME_WORD}){{0,2}})"
 )
+ENTITY = _whole_words(f"{_IDENTIFIER}|{_PERSON}")
 # An identifier, or a capitalised word, which may be a name.
 CANDIDATE = _whole_words(rf"{_IDENTIFIER}|{_NAME_WORD}|\p{{Lu}}{{2,}}+")
 
 
 def has_entity(text: Column) -> Column:
-    return F.coalesce(text.rlike(_whole_words(f"{_IDENTIFIER}|{_PERSON}")), F.lit(False))
+    """Whether `ENTITY` occurs, without trying that long pattern at every character of every text.
+
+    An entity either starts with a capital, a digit, '+' or '(', or else has one of a few signs in it.
+    """
+    at_rare_start = text.rlike(rf"[\d+(\p{{Lu}}](?<=(?={ENTITY}).{{1,2}})")
+    has_sign = text.rlike("[@:=_-]") | text.contains("eyJ")
+    return F.coalesce(at_rare_start | has_sign & text.rlike(ENTITY), F.lit(False))
 
 
 def name_words(text: Column) -> Column:
