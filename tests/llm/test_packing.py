@@ -90,3 +90,10 @@ def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
     corrupted = spark.sql("SELECT 1 AS doc_id, string(X'6120FF') AS text")
     (piece,) = token_pieces(corrupted, Vocabulary(spark, tokenizer_file(WORD_LEVEL), end_id=1), 10).collect()
     assert np.frombuffer(piece.ids, "<u2").tolist() == plain_ids(WORD_LEVEL, "a \ufffd", 1)
+
+
+def test_repeats_of_a_document_go_to_different_sequences_of_their_pattern(spark):
+    twice = frame(spark, "doc_id long, piece int, length long", [(doc_id, 0, 25) for doc_id in range(20)] * 2)
+    placed = pack_pieces(twice, 100).collect()
+    assert len({row.sequence_id for row in placed}) == 10
+    assert len({(row.doc_id, row.sequence_id) for row in placed}) == 40

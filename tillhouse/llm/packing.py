@@ -60,8 +60,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = F.broadcast(_slots(spark, plan_sequences(histogram, capacity)))
     nth = F.col("rank") - F.col("first_rank")
     placed = ranked.join(slots, "length").where((nth >= 0) & (nth < F.col("pieces")))
-    sequence = F.col("first_sequence") + F.call_function("div", nth, F.col("times"))
-    offset = F.col("first_offset") + nth % F.col("times") * F.col("length")
+    # Repeats of a piece have neighbouring ranks, so dealing the ranks round the sequences keeps them apart.
+    sequence = F.col("first_sequence") + nth % F.col("sequences")
+    offset = F.col("first_offset") + F.call_function("div", nth, F.col("sequences")) * F.col("length")
     return placed.select("piece.*", sequence.alias("sequence_id"), offset.alias("offset"))
 
 
@@ -108,11 +109,11 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     for lengths, sequences, _ in patterns:
         offset = 0
         for length, times in lengths.items():
-            slots.append((length, dealt[length], times * sequences, times, sequence, offset))
+            slots.append((length, dealt[length], times * sequences, sequences, sequence, offset))
             dealt[length] += times * sequences
             offset += times * length
         sequence += sequences
-    return _numbers(spark, slots, "length", "first_rank", "pieces", "times", "first_sequence", "first_offset")
+    return _numbers(spark, slots, "length", "first_rank", "pieces", "sequences", "first_sequence", "first_offset")
 
 
 def _numbers(spark: SparkSession, rows: list[tuple[int, ...]], *names: str) -> DataFrame:
