@@ -85,6 +85,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # The JVM leaves a longer method uncompiled, which is slower than not fusing its operators.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A batch on its way to Python is copied several times outside the heap, so keep one of long texts small.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         # List partition folders with one task per core, not one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
     }
