@@ -110,16 +110,19 @@ _PERSON = (
 ENTITY = _whole_words(f"{_IDENTIFIER}|{_PERSON}")
 # An identifier, or a capitalised word, which may be a name.
 CANDIDATE = _whole_words(rf"{_IDENTIFIER}|{_NAME_WORD}|\p{{Lu}}{{2,}}+")
+# Every entity holds one of these.
+_CLUE = rf"[\d@:=_-]|(?<=ey)J|{_KEY_PREFIX}|{_PERSON}"
+# What most of a text consists of. The letters are spelt out, because Java tests a list faster than a class.
+_PLAIN = " ,.\n" + "".join(filter(str.islower, map(chr, range(0xFF))))
 
 
 def has_entity(text: Column) -> Column:
     """Whether `ENTITY` occurs, without trying that long pattern at every character of every text.
 
-    An entity either starts with a capital, a digit, '+' or '(', or else has one of a few signs in it.
+    One walk skips the runs of plain characters and stops at the first clue. Only a text with one is searched.
     """
-    at_rare_start = text.rlike(rf"[\d+(\p{{Lu}}](?<=(?={ENTITY}).{{1,2}})")
-    has_sign = text.rlike("[@:=_-]") | text.contains("eyJ")
-    return F.coalesce(at_rare_start | has_sign & text.rlike(ENTITY), F.lit(False))
+    has_clue = text.rlike(rf"(?s)\A(?:[{_PLAIN}]++|(?!{_CLUE}).)*+.")
+    return F.coalesce(has_clue & text.rlike(ENTITY), F.lit(False))
 
 
 def name_words(text: Column) -> Column:
