@@ -5,15 +5,23 @@ Each stage is a function of (spark, docs, sf_dir), where `sf_dir` holds the tabl
 gives an empty output; the operators' docstrings say what happens to other odd rows.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import queries
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.mixing import mix_documents
-from tillhouse.llm.packing import pack_pieces
+from tillhouse.llm.packing import assemble_sequences, pack_pieces
 from tillhouse.llm.pii import replace_personal_data
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.sources.scratch import materialize
+from tillhouse.llm.stage_store import StageStore
+from tillhouse.session import current_session
+from tillhouse.sources.files import Folder
+from tillhouse.sources.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +58,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet under spark.checkpoint.dir and read again."""
+def run(spark: SparkSession, sf_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read again.
+
+    Stages that `store` already holds are skipped. By default it is a new one under spark.checkpoint.dir.
+    """
+    store = store or StageStore(scratch_folder(spark), Folder(spark, sf_dir))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store.result(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, and print where they lie. Run it again to resume after a failure."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for all results; a new one for a changed corpus")
+    parser.add_argument("--secret-file", required=True, type=Path, help="a local file with the surrogates' key")
+    options = parser.parse_args(arguments)
+    if not (secret := options.secret_file.read_text(encoding="utf-8").strip()):
+        parser.error(f"{options.secret_file} is empty")
+
+    spark = current_session()
+    spark.conf.set(queries.SURROGATE_KEY_SETTING, secret)
+    store = StageStore(Folder(spark, options.output), Folder(spark, options.corpus))
+    store.result("sequences", lambda: assemble_sequences(run(spark, options.corpus, store)))
+    print(store.path("sequences"))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,11 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import frame
 from tests.llm.corpus import ODD_ROWS, documents, junk, n_words, prose, with_clashing_columns
 from tests.llm.test_tokens import WORD_LEVEL, plain_ids
+from tillhouse.llm.queries import SURROGATE_KEY_SETTING
+from tillhouse.llm.stage_store import StageStore
+from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import materialize
 
 ADDRESS = "someone.42@mail.example.com"
@@ -47,3 +51,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
+
+
+def test_the_command_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys, request):
+    request.addfinalizer(lambda: spark.conf.unset(SURROGATE_KEY_SETTING))
+    (tmp_path / "key").write_text("made up for the test")
+    corpus = write_tables(spark, tmp_path, CLEAN + JUNK)
+    arguments = ["--corpus", corpus, "--output", f"{tmp_path}/out", "--secret-file", f"{tmp_path}/key"]
+    *earlier, (last, pack) = corpus_pipeline.STAGES
+
+    def fails_while_writing(spark, docs, _):
+        return docs.where(F.assert_true(F.col("doc_id") < 0, "lost the cluster").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*earlier, (last, fails_while_writing)])
+    with pytest.raises(Exception, match="lost the cluster"):
+        corpus_pipeline.main(arguments)
+    finished = [(name, lambda *_: pytest.fail("a finished stage ran again")) for name, _ in earlier]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, (last, pack)])
+    corpus_pipeline.main(arguments)
+
+    sequences = spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).collect()
+    mixed = spark.read.parquet(f"{tmp_path}/out/source_mixing/*").collect()
+    assert Counter(doc_id for row in sequences for doc_id in row.doc_ids) == Counter(row.doc_id for row in mixed)
+    assert len(mixed) > len(CLEAN)
+
+
+def test_stored_stages_are_not_taken_for_those_of_another_corpus(spark, tmp_path):
+    root = Folder(spark, tmp_path)
+    StageStore(root / "out", root / "one")
+    with pytest.raises(ValueError, match="holds the results for"):
+        StageStore(root / "out", root / "another")
