@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.workers import bounds_of, ranges, ship_library, slices_of
 
-_BATCH_BYTES = 4 << 20
-_MEMO_BYTES = 16 << 20
+_BATCH_BYTES = 2 << 20
+_MEMO_BYTES = 20 << 20
 _CALL_BYTES = 1 << 16
 _CHAIN_WORDS = 128
 _MARKER, _CHAINABLE = " ~", r"^[\t-\r ][^~]*$"
@@ -92,7 +92,8 @@ class _Encoder:
     def _memo_entries(self, words: pa.Array) -> np.ndarray:
         """Where the memo holds each of these distinct words, after the new ones have been added."""
         # Frequent words turn up early, so a full memo keeps its older half.
-        known = len(self._words) if self._ids.nbytes <= _MEMO_BYTES else len(self._words) // 2
+        is_full = self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > _MEMO_BYTES
+        known = len(self._words) // 2 if is_full else len(self._words)
         found = pc.index_in(self._words[:known], words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
