@@ -7,6 +7,7 @@ length, and the rank tells its sequence and its place there.
 
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -85,11 +86,14 @@ def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
 def _ranked_within_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A common length is salted into groups that count on from each other.
 
+    A group is a small part of a task both in pieces and in ids, since the longest pieces are few but heavy.
     The two broadcast tables hold at most a row per length plus a few per shuffle partition.
     """
     spark = pieces.sparkSession
-    group_size = sum(histogram.values()) // (_GROUPS_PER_TASK * shuffle_partitions(spark)) + 1
-    salts = _numbers(spark, [(length, -(-n // group_size)) for length, n in histogram.items()], "length", "salts")
+    groups = _GROUPS_PER_TASK * shuffle_partitions(spark)
+    all_pieces, all_ids = sum(histogram.values()), sum(length * n for length, n in histogram.items())
+    shares = {length: max(n / all_pieces, length * n / all_ids) for length, n in histogram.items()}
+    salts = _numbers(spark, [(length, ceil(share * groups)) for length, share in shares.items()], "length", "salts")
     salted = pieces.join(F.broadcast(salts), "length").withColumn("salt", F.pmod("draw", "salts"))
 
     seen, starts = Counter(), []
