@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.workers import bounds_of, ranges, ship_library, slices_of
 
 _BATCH_BYTES = 2 << 20
-_MEMO_BYTES = 20 << 20
+_MEMO_BYTES = 44 << 20
 _CALL_BYTES = 1 << 16
 _CHAIN_WORDS = 128
 _MARKER, _CHAINABLE = " ~", r"^[\t-\r ][^~]*$"
