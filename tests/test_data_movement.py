@@ -1,9 +1,20 @@
 """Which rows the jobs shuffle, broadcast and hold in one task."""
 
-from pyspark.sql import DataFrame
+from random import Random
 
-from tests.helpers import frame, rows_of
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tests.helpers import calendar_day, customer, date_key, feed_row, frame, in_order, item, rows_of, sale, settings
 from tillhouse.models.offers import recommend
+from tillhouse.operators import joins
+from tillhouse.operators.changes import always
+from tillhouse.plans.repairs import backfill_dates
+from tillhouse.plans.sales import sales_fact
+from tillhouse.rehearsals.staging import DECEMBER, build_fact
+from tillhouse.schema import SALES
+from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.ledger import stamped
 
 
 def nodes_of(rows: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
@@ -20,6 +31,38 @@ def nodes_of(rows: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
     return walk(rows._jdf.queryExecution().executedPlan(), ())
 
 
+def shuffles_of(plans: list, files: str) -> list[int]:
+    """For each scan of these files whose rows go on to the result, how often they are shuffled on the way."""
+    scans = [above for plan in plans for text, above in plan if text.startswith("FileScan") and files in text]
+    return [above.count("Exchange") for above in scans if "BroadcastExchange" not in above]
+
+
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """The plan of everything that is written, with no table small enough for a broadcast."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(writer: DataFrameWriter, *args, **options):
+            plans.append(nodes_of(writer._df))
+            return write(writer, *args, **options)
+
+        return note_and_write
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
+@pytest.fixture
+def shop(sources) -> str:
+    """Three lines on one date. The second is corrected in December, and the feed corrects the first."""
+    sales = [sale(), sale(ticket=2), sale("2024-10-05", ticket=None), sale("2024-12-05", ticket=2, quantity=4)]
+    dimensions = {"store_item": [item(1)], "store_customer": [customer(1)], "date_dim": [calendar_day("2024-06-10")]}
+    return sources(store_sales=sales, sales_feed=[feed_row(ss_quantity="9")], **dimensions)
+
+
 def test_the_candidates_for_offers_are_never_broadcast(spark):
     lines = frame(spark, "customer_id bigint, item bigint", [(number // 2, number % 7) for number in range(40)])
     exploded = [above for text, above in nodes_of(recommend(lines, offers=2)) if text.startswith("Generate")]
@@ -31,3 +74,35 @@ def test_offers_do_not_depend_on_how_many_best_sellers_are_kept_apart(spark, mon
     offers = rows_of(recommend(lines, offers=5))
     monkeypatch.setattr("tillhouse.models.offers._RANKS_PER_BLOCK", 3)
     assert rows_of(recommend(lines, offers=5)) == offers and len(offers) == 100
+
+
+@pytest.mark.parametrize("words", [1, 2**19], ids=["full bitmap", "sparse bitmap"])
+def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    keys = [(None,), (None,), *[(key,) for key in range(-200, 200)]]
+    rows, other = (frame(spark, "key bigint", part) for part in (keys, keys[:40]))
+    likely, others = map(rows_of, joins.sift(rows, other, ["key"]))
+    assert in_order(likely + others) == keys and likely[:40] == keys[:40]
+    assert (len(likely) > 40) == (words == 1)
+
+
+def test_a_backfill_sifts_the_ledger_and_shuffles_the_rest_once(spark, lake, shop, writes):
+    fact = build_fact(lake, shop, [DECEMBER])
+    writes.clear()
+    backfill_dates(fact, stamped(read_declared(spark, shop, SALES)), [date_key("2024-06-10")])
+    assert shuffles_of(writes, "store_sales.parquet") == [1]
+    assert rows_of(fact.read().select("ss_ticket_number", "ss_quantity")) == [(None, 1), (1, 1), (2, 4)]
+
+
+def test_the_whole_fact_is_read_without_shuffling_a_stored_line(spark, lake, writes):
+    random, fact = Random(7), sales_fact(lake)
+    columns = "ss_ticket_number bigint, ss_item_sk bigint, ss_quantity int, ss_sold_date_sk bigint"
+    for step in range(5):
+        tickets = random.sample([None, 0, 1, 2, 3], 3)
+        lines = [(ticket, 1, step, random.choice([1, 2, None] if step else [1])) for ticket in tickets]
+        fact.merge(frame(spark, columns, lines), always)
+        if step == 2:
+            fact.settle([("1",)])
+        with settings(spark, {"spark.sql.shuffle.partitions": "13"} if step % 2 else {}):
+            assert shuffles_of([nodes_of(fact.read_whole())], "/by_key/") == [0]
+            assert rows_of(fact.read_whole()) == rows_of(fact.read())

@@ -38,7 +38,7 @@ from tillhouse.sources.retail import StoredRetail
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import consumed_through
-from tillhouse.star import MONTH, MONTH_AND_CATEGORY, valid_sales
+from tillhouse.star import MONTH, MONTH_AND_CATEGORY, valid_sales, with_month
 
 # Under this name the fact remembers which version of the receipt lines it holds.
 _RECEIPTS_HELD = "receipt_lines_version"
@@ -64,9 +64,12 @@ def merge_receipts(lake: Lakehouse, run_ts: datetime | None = None) -> bool:
     changes = stored.changes_since(fact.progress.get(_RECEIPTS_HELD, 0))
     if changes is None:
         return False
-    keys = changes.select(*LINE_KEY).dropna().distinct()
-    current = having_match(stored.read(partitions=stored.partitions_of(changes)), keys, LINE_KEY)
-    lines = lookup(keys, _as_sale_lines(lake, current), LINE_KEY, "left")
+    if _RECEIPTS_HELD in fact.progress:
+        keys = changes.select(*LINE_KEY).dropna().distinct()
+        current = having_match(stored.read(partitions=stored.partitions_of(changes)), keys, LINE_KEY)
+        lines = lookup(keys, _as_sale_lines(lake, current), LINE_KEY, "left")
+    else:
+        lines = _as_sale_lines(lake, stored.read().dropna(subset=LINE_KEY))
     progress = {_RECEIPTS_HELD: stored.current.number} | consumed_through(stored.watermark, f"{FROM_RECEIPT}_watermark")
     fact.merge(with_silver_stamp(lines, run_ts), lambda old, _: old[ORIGIN] == FROM_RECEIPT, progress)
     return True
@@ -104,7 +107,7 @@ def publish_sales_by_origin(lake: Lakehouse) -> Table:
     """Replace the mart of lines, units and revenue by month, current category and origin."""
     retail, counts = StoredRetail.of(lake), ("line_count", "total_quantity_sold")
     sums = [*[F.sum(name).alias(name) for name in counts], money_sum("total_revenue").alias("total_revenue")]
-    lines = retail.monthly_lines().selectExpr(
+    lines = with_month(sales_fact(lake).read_whole(), retail.current(CALENDAR)).selectExpr(
         "*", "1 AS line_count", "ss_quantity AS total_quantity_sold", "ss_net_paid AS total_revenue"
     )
     per_item = lines.groupBy(*MONTH, "ss_item_sk", ORIGIN).agg(*sums)

@@ -4,25 +4,30 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum
 from tillhouse.functions.times import moment
-from tillhouse.operators.changes import SIGN, apply_changes, if_different, signed, upsert_changes
-from tillhouse.operators.joins import having_match, lacking_match, lookup, union_all
+from tillhouse.operators.changes import SIGN, if_different, signed
+from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.joins import sift, union_all
 from tillhouse.operators.watermark import through
 from tillhouse.plans.daily import load_silver, update_marts
 from tillhouse.plans.erasure import without_erased
 from tillhouse.plans.sales import typed_sales, with_silver_stamp
-from tillhouse.schema import BATCH_TS, DAILY_SOURCES, LINE_KEY, SALE_DATE_KEY, Source
+from tillhouse.schema import BATCH_TS, DAILY_SOURCES, DELIVERY_ORDER, LINE_KEY, SALE_DATE_KEY, Source
 from tillhouse.session import side_by_side
+from tillhouse.sources.catalog import quoted
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.fact import SalesFact
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.table import Table
-from tillhouse.star import sale_lines, valid_sales
+from tillhouse.star import valid_sales
+
+# The order of a key's rows in a backfill: the mark that it is stored, then its lines by precedence.
+_STORED, _FEED, _STORE, _RECEIPT = range(4)
 
 
 def date_keys_of(calendar: DataFrame, month: date) -> list[int]:
@@ -45,17 +50,8 @@ def backfill_dates(
     hold, lose or receive a touched line are replaced, whatever waits for others. The watermark stays.
     """
     in_scope, records = F.col(SALE_DATE_KEY).isin(list(date_keys)), valid_sales(typed_sales(ledger_rows))
-    stored_keys = fact.read().where(in_scope).select(*LINE_KEY)
-    offered = [rows.where(in_scope).select(*LINE_KEY) for rows in (records, feed, receipts) if rows is not None]
-    with materialized(union_all([stored_keys, *offered]).distinct()) as candidates:
-        final = sale_lines(having_match(records, candidates, LINE_KEY))
-        if receipts is not None:
-            final = union_all([final, lacking_match(having_match(receipts, candidates, LINE_KEY), final, LINE_KEY)])
-        if feed is not None:
-            corrections = upsert_changes(final, having_match(feed, candidates, LINE_KEY), LINE_KEY)
-            final = apply_changes(final, corrections, LINE_KEY)
-        final = lookup(final, stored_keys.withColumn("_was_in_scope", F.lit(True)), LINE_KEY, "left")
-        touched = materialize(final.where(in_scope | F.col("_was_in_scope")).drop("_was_in_scope"))
+    stored_keys = fact.read().where(in_scope).select(*LINE_KEY, SALE_DATE_KEY)
+    touched = materialize(_touched_lines(stored_keys, records, feed, receipts, in_scope))
 
     fact.merge(with_silver_stamp(touched), if_different(touched.columns))
     changed = fact.partitions_of(fact.changes_since(fact.current.number - 1))
@@ -114,3 +110,25 @@ def recover_late_rows(lake: Lakehouse, deliveries: Deliveries, as_of: date) -> d
     recovered = side_by_side(lake.spark, repairs)
     update_marts(lake, as_of)
     return {source.name: rows for source, rows in zip(DAILY_SOURCES, recovered, strict=True)}
+
+
+def _touched_lines(
+    stored_keys: DataFrame, records: DataFrame, feed: DataFrame | None, receipts: DataFrame | None, in_scope: Column
+) -> DataFrame:
+    """The final lines that are in scope or have one of the `stored_keys`.
+
+    Rows of tickets that have nothing in scope are sifted out. The others meet in one shuffle, where the
+    first three of a key tell all: that it is stored, its line, and the line that a feed line builds on.
+    """
+    parts = {_STORED: stored_keys, _FEED: feed, _STORE: records, _RECEIPT: receipts}
+    offered = union_all([rows.withColumn("_part", F.lit(part)) for part, rows in parts.items() if rows is not None])
+    rivals, _ = sift(offered, offered.where(in_scope), ["ss_ticket_number"])
+    leading = top_per_key(rivals, LINE_KEY, ["_part", *map(F.desc, DELIVERY_ORDER)], 3, "_place")
+
+    part, in_turn = F.col("_part"), Window.partitionBy(*LINE_KEY).orderBy("_place")
+    lacking = [] if feed is None else offered.drop("_part", *feed.columns).columns
+    values = {name: F.col(quoted(name)) for name in lacking}
+    kept = {name: F.when(part == _FEED, F.lead(value).over(in_turn)).otherwise(value) for name, value in values.items()}
+    marked = leading.withColumns(kept | {"_is_stored": F.lag(part).over(in_turn) == _STORED})
+    is_new = (F.col("_place") == 1) & (part != _STORED) & in_scope
+    return marked.where(F.col("_is_stored") | is_new).drop("_part", "_place", "_is_stored")

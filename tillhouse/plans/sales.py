@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment, utc_now
-from tillhouse.operators.joins import having_match, lookup
+from tillhouse.operators.joins import having_match, lookup, sift
 from tillhouse.operators.quality import breaks, broken_rules, enforce
 from tillhouse.operators.watermark import Extractor
 from tillhouse.schema import (
@@ -83,7 +83,8 @@ def refresh_quarantine(lake: Lakehouse, records: DataFrame) -> Table:
     invalid = records.where(breaks(SALES_RULES))
     with materialized(invalid.groupBy(records.columns).agg(F.count("*").alias("copies"))) as rejected:
         in_doubt = rejected.select(*LINE_KEY).distinct()
-        rescued = having_match(valid_sales(records), in_doubt, LINE_KEY).select(*LINE_KEY).distinct()
+        likely, _ = sift(valid_sales(records), rejected, LINE_KEY)
+        rescued = having_match(likely, in_doubt, LINE_KEY).select(*LINE_KEY).distinct()
         flagged = lookup(rejected, rescued.withColumn("has_valid_row", F.lit(True)), LINE_KEY, "left")
         quarantine.overwrite(flagged.withColumn("reasons", broken_rules(SALES_RULES)).fillna({"has_valid_row": False}))
     return quarantine
