@@ -13,7 +13,9 @@ from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.schema import SALES
+from tillhouse.sources import keyed
 from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.lakehouse import SILVER
 from tillhouse.sources.ledger import stamped
 
 
@@ -106,3 +108,16 @@ def test_the_whole_fact_is_read_without_shuffling_a_stored_line(spark, lake, wri
         with settings(spark, {"spark.sql.shuffle.partitions": "13"} if step % 2 else {}):
             assert shuffles_of([nodes_of(fact.read_whole())], "/by_key/") == [0]
             assert rows_of(fact.read_whole()) == rows_of(fact.read())
+
+
+def test_a_stream_batch_copies_unchanged_state_without_a_shuffle_into_few_files(spark, lake, writes, monkeypatch):
+    monkeypatch.setattr(keyed, "_SPARE_FILES", 3)
+    state, values = lake.keyed_state(SILVER, "things", "key"), dict.fromkeys([None, *range(20)], 0)
+    state.upsert(frame(spark, "key bigint, value int", values.items()), ["key"], {})
+    for batch in range(1, 6):
+        writes.clear()
+        values |= (news := {None: batch, batch: batch, 100 + batch: batch})
+        state.upsert(frame(spark, "key bigint, value int", news.items()), ["key"], {})
+        assert batch > 1 or 0 in shuffles_of(writes, "things/data/")
+        assert all(usage.files <= 3 for usage in state.table.partition_usage().values())
+    assert rows_of(state.table.read().select("key", "value")) == in_order(values.items())

@@ -22,6 +22,7 @@ from tillhouse.sources.keyed import KEY_RANGE
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.retail import Retail
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.table import WRITE_OPTIONS
 from tillhouse.streaming.catalogue import (
     TRACKED,
     item_history_stream,
@@ -148,9 +149,7 @@ FROM (SELECT *, unnest(range(7)) AS days_back FROM store_sales) GROUP BY 1, 2"""
 
 
 def _cut_into_waves(rows: DataFrame, stamp: str, cutoffs: Sequence[date], target: Folder) -> None:
-    """One scan fills a folder per period. A period without deliveries gets an empty file."""
+    """Fill a folder per period, with a scan each so that nothing is sorted. An empty period gets an empty file."""
     wave = sum((F.col(stamp) >= moment(cutoff)).cast("int") for cutoff in cutoffs)
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(target.path)
-    for folder in (target / f"wave={wave}" for wave in range(len(cutoffs) + 1)):
-        if not folder.exists():
-            rows.limit(0).write.parquet(folder.path)
+    for number in range(len(cutoffs) + 1):
+        rows.where(wave == number).write.options(**WRITE_OPTIONS).parquet((target / f"wave={number}").path)

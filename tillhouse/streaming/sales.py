@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.changes import if_later, signed, upsert_changes
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sift
 from tillhouse.plans.monthly_sales import add_to_mart, group_totals, monthly_sales_mart
 from tillhouse.plans.sales import merge_sales, sales_fact
 from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_CORE, LINE_KEY, SALES
@@ -90,6 +90,6 @@ def _keep_lines(state: KeyedState, dimensions: Retail, batch: DataFrame, batch_i
         return
     waiting = state.table.read(partitions=[(str(_WAITING),)])
     with materialized(grouped(batch.unionByName(waiting.select(batch.columns)))) as lines:
-        stored = state.near(batch).unionByName(waiting)
+        stored, _ = sift(state.near(batch).unionByName(waiting), lines, ["ss_ticket_number"])
         changes = upsert_changes(stored, lines, LINE_KEY, if_later([*DELIVERY_ORDER, "booked"]))
         state.apply(changes, LINE_KEY, batch_done(batch_id))
