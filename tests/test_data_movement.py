@@ -121,3 +121,11 @@ def test_a_stream_batch_copies_unchanged_state_without_a_shuffle_into_few_files(
         assert batch > 1 or 0 in shuffles_of(writes, "things/data/")
         assert all(usage.files <= 3 for usage in state.table.partition_usage().values())
     assert rows_of(state.table.read().select("key", "value")) == in_order(values.items())
+
+
+@pytest.mark.parametrize(("rows", "shuffled"), [(400_000, False), (400, True)])
+def test_a_ledger_shuffles_only_loads_that_would_leave_small_files(spark, lake, writes, rows, shuffled):
+    ledger = lake.ledger(SALES)
+    ledger.add(spark.range(0, rows, 1, 4).selectExpr("id AS record_id", "TIMESTAMP_NTZ '2024-07-01' AS batch_ts"))
+    assert any(text.startswith("Exchange") for plan in writes for text, _ in plan) == shuffled
+    assert (ledger.read().count(), len(ledger.read().inputFiles())) == (rows, 1 if shuffled else 4)
