@@ -11,6 +11,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.changes import always
 from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import sales_fact
+from tillhouse.rehearsals.daily import daily_batch_run
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.schema import SALES
 from tillhouse.sources import keyed
@@ -129,3 +130,25 @@ def test_a_ledger_shuffles_only_loads_that_would_leave_small_files(spark, lake,
     ledger.add(spark.range(0, rows, 1, 4).selectExpr("id AS record_id", "TIMESTAMP_NTZ '2024-07-01' AS batch_ts"))
     assert any(text.startswith("Exchange") for plan in writes for text, _ in plan) == shuffled
     assert (ledger.read().count(), len(ledger.read().inputFiles())) == (rows, 1 if shuffled else 4)
+
+
+def test_the_first_load_deduplicates_and_fills_the_buckets_in_one_shuffle(lake, shop, writes):
+    build_fact(lake, shop)
+    assert shuffles_of(writes, "store_sales.parquet") == [1]
+
+
+def test_a_crowded_ticket_is_cut_down_before_it_reaches_its_bucket(spark, lake, sources, writes, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.fact._LEAST_CROWD", 50)
+    monkeypatch.setattr("tillhouse.sources.fact._SAMPLE_SHARE", 1.0)
+    crowd = [sale(ticket=None, item=number % 2, quantity=number) for number in range(1, 101)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        fact = build_fact(lake, sources(store_sales=[*crowd, sale(ticket=0), sale(ticket=5)]))
+    assert sorted(shuffles_of(writes, "store_sales.parquet")) == [1, 2]
+    lines = fact.read().select("ss_ticket_number", "ss_item_sk", "ss_quantity")
+    assert rows_of(lines) == [(None, 0, 100), (None, 1, 99), (0, 1, 1), (5, 1, 1)]
+
+
+def test_control_totals_shuffle_only_the_sums_of_the_stored_lines(spark, shop, writes):
+    totals = daily_batch_run(spark, shop)
+    assert shuffles_of([nodes_of(totals)], "/by_key/") == [1]
+    assert ("silver", "store_sales", 3, 6) in rows_of(totals.drop("total_revenue"))

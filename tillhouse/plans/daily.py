@@ -74,7 +74,8 @@ def control_totals(lake: Lakehouse) -> DataFrame:
         if name in _CONTROL_TOTALS:
             quantity, revenue = _CONTROL_TOTALS[name]
             figures += [F.sum(quantity).alias("total_quantity"), money_sum(revenue).alias("total_revenue")]
-        row = lake.stored(layer, name).read().agg(*figures)
+        is_fact = (layer, name) == (SILVER, SALES.name)
+        row = (sales_fact(lake).read_whole() if is_fact else lake.stored(layer, name).read()).agg(*figures)
         return row.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
 
     return union_all([totals(layer, name) for layer, name in DAILY_TABLES])

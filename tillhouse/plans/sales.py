@@ -21,12 +21,12 @@ from tillhouse.schema import (
     SALES_RULES,
     SILVER_TS,
 )
-from tillhouse.sources.fact import SalesFact
+from tillhouse.sources.fact import SalesFact, latest_in_buckets
 from tillhouse.sources.lakehouse import SILVER, Lakehouse
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.table import Table
 from tillhouse.sources.versions import Progress, watermark_in
-from tillhouse.star import sale_lines, valid_sales
+from tillhouse.star import valid_sales
 
 
 def sales_fact(lake: Lakehouse) -> SalesFact:
@@ -61,7 +61,7 @@ def typed_sales(records: DataFrame) -> DataFrame:
 
 def merge_sales(fact: SalesFact, records: DataFrame, progress: Progress, run_ts: datetime | None = None) -> None:
     """Validate and deduplicate ledger rows, and upsert those that take precedence over the stored line."""
-    lines = with_silver_stamp(sale_lines(typed_sales(records)), run_ts)
+    lines = with_silver_stamp(latest_in_buckets(valid_sales(typed_sales(records))), run_ts)
     fact.merge(lines, takes_precedence, progress, compare=(*LINE_CORE, *DELIVERY_ORDER, ORIGIN))
 
 
