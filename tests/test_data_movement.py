@@ -2,10 +2,23 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.helpers import calendar_day, customer, date_key, feed_row, frame, in_order, item, rows_of, sale, settings
+from tests.helpers import (
+    calendar_day,
+    customer,
+    date_key,
+    feed_row,
+    frame,
+    in_order,
+    item,
+    local_path,
+    rows_of,
+    sale,
+    settings,
+)
 from tillhouse.models.offers import recommend
 from tillhouse.operators import joins
 from tillhouse.operators.changes import always
@@ -152,3 +165,9 @@ def test_control_totals_shuffle_only_the_sums_of_the_stored_lines(spark, shop, w
     totals = daily_batch_run(spark, shop)
     assert shuffles_of([nodes_of(totals)], "/by_key/") == [1]
     assert ("silver", "store_sales", 3, 6) in rows_of(totals.drop("total_revenue"))
+
+
+def test_partitions_corrections_and_the_copy_by_key_are_stored_with_zstd(lake, shop):
+    files = list(local_path(build_fact(lake, shop, [DECEMBER, None]).folder.path).rglob("*.parquet"))
+    filled = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert len(filled) >= 3 and {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
