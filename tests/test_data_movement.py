@@ -24,7 +24,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.changes import always
 from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import sales_fact
-from tillhouse.rehearsals.daily import daily_batch_run
+from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.schema import SALES
 from tillhouse.sources import keyed
@@ -171,3 +171,9 @@ def test_partitions_corrections_and_the_copy_by_key_are_stored_with_zstd(lake, s
     files = list(local_path(build_fact(lake, shop, [DECEMBER, None]).folder.path).rglob("*.parquet"))
     filled = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
     assert len(filled) >= 3 and {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
+
+
+def test_the_run_behind_the_dashboard_takes_the_ledger_to_the_buckets_in_one_shuffle(spark, shop, writes):
+    points = executive_dashboard_refresh(spark, shop)
+    assert shuffles_of(writes, "bronze/store_sales/") == [1]
+    assert rows_of(points.where("data_set = 'revenue_by_category'").select("label", "units")) == [("Toys", 6)]
