@@ -1,5 +1,6 @@
 """Which rows the jobs shuffle, broadcast and hold in one task."""
 
+from datetime import date
 from random import Random
 
 import pyarrow.parquet as pq
@@ -25,6 +26,7 @@ from tillhouse.operators.changes import always
 from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
+from tillhouse.rehearsals.repairs import sales_partition_backfill
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.schema import SALES
 from tillhouse.sources import keyed
@@ -177,3 +179,10 @@ def test_the_run_behind_the_dashboard_takes_the_ledger_to_the_buckets_in_one_shu
     points = executive_dashboard_refresh(spark, shop)
     assert shuffles_of(writes, "bronze/store_sales/") == [1]
     assert rows_of(points.where("data_set = 'revenue_by_category'").select("label", "units")) == [("Toys", 6)]
+
+
+def test_backfilled_lines_are_marked_without_shuffling_a_stored_line(spark, shop, writes):
+    lines = sales_partition_backfill(spark, shop, month=date(2024, 6, 1))
+    assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
+    marked = [(None, 1, True), (1, 1, True), (2, 4, True)]
+    assert rows_of(lines.select("ss_ticket_number", "ss_quantity", "touched")) == marked

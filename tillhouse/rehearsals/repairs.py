@@ -11,7 +11,7 @@ from tillhouse import sql
 from tillhouse.defaults import AS_OF
 from tillhouse.functions.times import moment
 from tillhouse.operators.history import VALIDITY
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.watermark import before, extractor
 from tillhouse.plans.daily import load_silver, run_daily
 from tillhouse.plans.dimensions import dimension_history
@@ -26,7 +26,7 @@ from tillhouse.plans.repairs import (
 from tillhouse.plans.sales import load_sales, sales_fact
 from tillhouse.rehearsals.staging import DECEMBER, NOVEMBER, OCTOBER, SEPTEMBER, build_fact
 from tillhouse.reports.reconciliation import BOOKED_MONTHLY_SALES_SQL
-from tillhouse.schema import BATCH_TS, CALENDAR, CUSTOMERS, LINE_CORE, LINE_KEY, RECORD_ID, SALES, Source
+from tillhouse.schema import BATCH_TS, CALENDAR, CUSTOMERS, LINE_CORE, RECORD_ID, SALES, Source
 from tillhouse.sources.deliveries import from_folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.ledger import stamped
@@ -43,7 +43,7 @@ def sales_partition_backfill(
     fact = build_fact(Lakehouse.scratch(spark), data_dir, [pause_at])
     date_keys = date_keys_of(Retail(spark, data_dir).current(CALENDAR), month)
     touched = backfill_dates(fact, stamped(from_folder(spark, data_dir)(SALES)), date_keys)
-    lines = lookup(fact.read(), touched.withColumn("touched", F.lit(True)), LINE_KEY, "left")
+    lines = fact.read_whole(notes=touched.withColumn("touched", F.lit(True)))
     return lines.select(RECORD_ID, *LINE_CORE, "touched").fillna({"touched": False})
 
 
