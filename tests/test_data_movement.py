@@ -1,5 +1,6 @@
 """Which rows the jobs shuffle, broadcast and hold in one task."""
 
+import re
 from datetime import date
 from random import Random
 
@@ -20,6 +21,7 @@ from tests.helpers import (
     sale,
     settings,
 )
+from tillhouse import session
 from tillhouse.models.offers import recommend
 from tillhouse.operators import joins
 from tillhouse.operators.changes import always
@@ -28,6 +30,7 @@ from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
 from tillhouse.rehearsals.repairs import sales_partition_backfill
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
+from tillhouse.reports.revenue import sales_rollup
 from tillhouse.schema import SALES
 from tillhouse.sources import keyed
 from tillhouse.sources.deliveries import read_declared
@@ -55,6 +58,11 @@ def shuffles_of(plans: list, files: str) -> list[int]:
     return [above.count("Exchange") for above in scans if "BroadcastExchange" not in above]
 
 
+def fixed_task_counts(rows: DataFrame) -> set[int]:
+    """The partitions of the shuffles that adaptive execution may not merge."""
+    return {int(tasks) for text, _ in nodes_of(rows) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", text)}
+
+
 @pytest.fixture
 def writes(spark, monkeypatch):
     """The plan of everything that is written, with no table small enough for a broadcast."""
@@ -186,3 +194,13 @@ def test_backfilled_lines_are_marked_without_shuffling_a_stored_line(spark, shop
     assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
     marked = [(None, 1, True), (1, 1, True), (2, 4, True)]
     assert rows_of(lines.select("ss_ticket_number", "ss_quantity", "touched")) == marked
+
+
+@pytest.mark.parametrize("lines", [100, 300])
+def test_the_rollup_gets_more_tasks_for_more_lines(spark, sources, monkeypatch, lines):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 10)
+    sales = [sale(ticket=number, customer=number // 2) for number in range(lines)]
+    folder = sources(store_sales=sales, store_item=[item(1)], date_dim=[calendar_day("2024-06-10")])
+    levels = sales_rollup(spark, folder)
+    assert fixed_task_counts(levels) == {lines // 10}
+    assert rows_of(levels.select("total_quantity_sold", "customer_count")) == [(lines, lines // 2)] * 6

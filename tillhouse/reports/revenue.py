@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.quality import passes
 from tillhouse.operators.ranking import along_calendar, running_totals
 from tillhouse.schema import CALENDAR, DELIVERY_ORDER, ITEMS, LINE_KEY, SALE_DATE_KEY, SALES, SALES_RULES, TOTAL
+from tillhouse.session import tasks_for
 from tillhouse.sources.retail import Retail, open_retail
 from tillhouse.star import MONTH, MONTH_AND_CATEGORY, ON_ITEM, category_columns, with_month
 
@@ -29,7 +30,8 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines are summed per customer, month and category, which bounds the rows of any one customer.
     Each customer is then reduced to one row per group within a single task, so unlike a distinct
-    count over grouping sets, the six-fold expansion is never shuffled.
+    count over grouping sets, the six-fold expansion is never shuffled. The number of those tasks
+    follows the number of records, so what each one holds does not grow with them.
     """
     retail, group = open_retail(spark, data_dir), ("level", *MONTH_AND_CATEGORY)
     sums = [F.sum("ss_quantity").alias("ss_quantity"), money_sum("ss_net_paid").alias("ss_net_paid")]
@@ -40,7 +42,7 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col("level").isin(levels), F.col(name))
 
     return (
-        finest.repartition("ss_customer_sk")
+        finest.repartition(tasks_for(spark, retail.records(SALES).count()), "ss_customer_sk")
         .withColumn("level", F.explode(F.lit(list(ROLLUP_LEVELS))))
         .withColumns({name: if_kept(name) for name in MONTH_AND_CATEGORY})
         .groupBy(*group, "ss_customer_sk")
