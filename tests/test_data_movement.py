@@ -30,6 +30,7 @@ from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
 from tillhouse.rehearsals.repairs import sales_partition_backfill
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
+from tillhouse.rehearsals.streams import stream_sales_upsert
 from tillhouse.reports.revenue import sales_rollup
 from tillhouse.schema import SALES
 from tillhouse.sources import keyed
@@ -204,3 +205,9 @@ def test_the_rollup_gets_more_tasks_for_more_lines(spark, sources, monkeypatch,
     levels = sales_rollup(spark, folder)
     assert fixed_task_counts(levels) == {lines // 10}
     assert rows_of(levels.select("total_quantity_sold", "customer_count")) == [(lines, lines // 2)] * 6
+
+
+def test_the_streamed_fact_is_returned_without_shuffling_a_stored_line(spark, shop, writes):
+    lines = stream_sales_upsert(spark, shop)
+    assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
+    assert rows_of(lines.select("ss_ticket_number", "ss_quantity")) == [(None, 1), (1, 1), (2, 4)]

@@ -73,7 +73,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sales into the fact, out of order and across restarts, and return it."""
-    return sales_fact(replay(spark, data_dir, fact_stream, [SALES])).read().select(*SALES_LEDGER_COLUMNS)
+    return sales_fact(replay(spark, data_dir, fact_stream, [SALES])).read_whole().select(*SALES_LEDGER_COLUMNS)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
