@@ -31,6 +31,7 @@ from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refr
 from tillhouse.rehearsals.repairs import sales_partition_backfill
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.rehearsals.streams import stream_sales_upsert
+from tillhouse.reports.deliveries import sales_duplicate_keys
 from tillhouse.reports.revenue import sales_rollup
 from tillhouse.schema import SALES
 from tillhouse.sources import keyed
@@ -211,3 +212,11 @@ def test_the_streamed_fact_is_returned_without_shuffling_a_stored_line(spark, sh
     lines = stream_sales_upsert(spark, shop)
     assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
     assert rows_of(lines.select("ss_ticket_number", "ss_quantity")) == [(None, 1), (1, 1), (2, 4)]
+
+
+@pytest.mark.parametrize("records", [100, 300])
+def test_duplicate_keys_get_more_tasks_for_more_records(spark, sources, monkeypatch, records):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 10)
+    found = sales_duplicate_keys(spark, sources(store_sales=[sale(ticket=number // 2) for number in range(records)]))
+    assert fixed_task_counts(found) == {records // 10}
+    assert rows_of(found) == [(1, ticket, 2, 2, 1, 1, "resent") for ticket in range(records // 2)]

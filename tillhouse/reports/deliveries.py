@@ -30,6 +30,7 @@ from tillhouse.schema import (
     SALES,
     SALES_RULES,
 )
+from tillhouse.session import tasks_for
 from tillhouse.sources.retail import open_retail
 from tillhouse.star import sale_lines, valid_sales, with_day
 
@@ -124,15 +125,19 @@ def sales_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = records.groupBy(*LINE_KEY).count().where("count > 1")
     variant = F.struct(*[name for name in SALES.columns if name not in LINE_KEY]).alias("variant")
     distinct = having_match(records, repeated, LINE_KEY).groupBy(*LINE_KEY, RECORD_ID, BATCH_TS, variant).count()
+    # The distinct counts hold each of these rows once more, so a task gets a bounded number of them.
+    sent = [*LINE_KEY, BATCH_TS, "variant"]
+    dealt = distinct.repartition(tasks_for(spark, records.count()), *sent)
+    variants = dealt.groupBy(sent).agg(F.sum("count").alias("rows"), F.count("*").alias("records"))
     kind = (
-        F.when(F.count_distinct(BATCH_TS, "variant") > F.count_distinct(BATCH_TS), "conflict")
+        F.when(F.count("*") > F.count_distinct(BATCH_TS), "conflict")
         .when(F.count_distinct("variant") > 1, "corrected")
-        .when(F.count("*") > 1, "resent")
+        .when(F.sum("records") > 1, "resent")
         .otherwise("copied")
     )
-    return distinct.groupBy("ss_item_sk", "ss_ticket_number").agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("record_count"),
+    return variants.groupBy("ss_item_sk", "ss_ticket_number").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("records").alias("record_count"),
         F.count_distinct(BATCH_TS).alias("delivery_count"),
         F.count_distinct("variant").alias("variant_count"),
         kind.alias("kind"),
