@@ -28,6 +28,7 @@ from tillhouse.operators.changes import always
 from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
+from tillhouse.rehearsals.feeds import sales_feed_upsert
 from tillhouse.rehearsals.repairs import sales_partition_backfill
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.rehearsals.streams import stream_sales_upsert
@@ -220,3 +221,10 @@ def test_duplicate_keys_get_more_tasks_for_more_records(spark, sources, monkeypa
     found = sales_duplicate_keys(spark, sources(store_sales=[sale(ticket=number // 2) for number in range(records)]))
     assert fixed_task_counts(found) == {records // 10}
     assert rows_of(found) == [(1, ticket, 2, 2, 1, 1, "resent") for ticket in range(records // 2)]
+
+
+def test_merge_actions_are_told_without_shuffling_a_stored_line(spark, shop, writes):
+    lines = sales_feed_upsert(spark, shop)
+    assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
+    merged = [(None, 1, "kept"), (1, 9, "updated"), (2, 4, "kept")]
+    assert rows_of(lines.select("ss_ticket_number", "ss_quantity", "merge_action")) == merged

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse import sql
 from tillhouse.operators.changes import SIGN
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import FAILED_COLUMNS
 from tillhouse.plans.consolidation import consolidate_sales, publish_sales_by_origin, reprocess_month
 from tillhouse.plans.feed import FEED_TYPES, load_feed, type_feed
@@ -46,9 +45,9 @@ def sales_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     before_feed = build_fact(lake, data_dir).current.number
     load_feed(lake, read_declared(spark, data_dir, SALES_FEED))
     fact = sales_fact(lake)
-    lines, changes = fact.read().select(*LINE_CORE), fact.changes_since(before_feed)
     action = F.when(F.min(SIGN) < 0, "updated").otherwise("inserted").alias("merge_action")
-    return lookup(lines, changes.groupBy(*LINE_KEY).agg(action), LINE_KEY, "left").fillna({"merge_action": "kept"})
+    lines = fact.read_whole(notes=fact.changes_since(before_feed).groupBy(*LINE_KEY).agg(action))
+    return lines.select(*LINE_CORE, "merge_action").fillna({"merge_action": "kept"})
 
 
 MERGED_FACT_SQL = f"""
