@@ -22,6 +22,7 @@ from tests.helpers import (
     settings,
 )
 from tillhouse import session
+from tillhouse.models.categories import item_category_imputation
 from tillhouse.models.offers import recommend
 from tillhouse.operators import joins
 from tillhouse.operators.changes import always
@@ -228,3 +229,12 @@ def test_merge_actions_are_told_without_shuffling_a_stored_line(spark, shop, wri
     assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
     merged = [(None, 1, "kept"), (1, 9, "updated"), (2, 4, "kept")]
     assert rows_of(lines.select("ss_ticket_number", "ss_quantity", "merge_action")) == merged
+
+
+@pytest.mark.parametrize("items", [50, 150])
+def test_category_evidence_gets_more_tasks_for_more_items(spark, sources, monkeypatch, items):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 10)
+    kinds = [{"category": "Toys", "i_item_desc": "red ball"}, {"category": "Food", "i_item_desc": "red pie"}]
+    found = item_category_imputation(spark, sources(store_item=[item(key, **kinds[key % 2]) for key in range(items)]))
+    assert fixed_task_counts(found) == {items * len(kinds) // 10}
+    assert found.where("predicted_category = i_category").count() == items

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import ITEMS
+from tillhouse.session import tasks_for
 from tillhouse.sources.retail import open_retail
 from tillhouse.sources.scratch import materialize
 
@@ -32,8 +33,13 @@ def predict_categories(items: DataFrame) -> DataFrame:
     )
 
     # A word that a category never uses adds the same for every word, so only shared ones are joined.
+    # A word's counts travel as one row, and fan out only in a task that has a bounded number of whole items.
+    by_word = word_counts.groupBy("word").agg(F.collect_list(F.struct("category", "word_count")).alias("counts"))
     evidence = (
-        lookup(uses, word_counts, "word", where=F.col("word_count") > own)
+        lookup(uses, by_word.hint("merge"), "word")
+        .repartition(tasks_for(items.sparkSession, items.count() * categories.count()), key)
+        .select(key, "i_category", "length", F.inline("counts"))
+        .where(F.col("word_count") > own)
         .groupBy(key, "length", "category", own.alias("own"))
         .agg(F.sum(F.log1p((F.col("word_count") - own) / _SMOOTHING)).alias("evidence"))
     )
