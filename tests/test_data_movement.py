@@ -31,6 +31,7 @@ from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
 from tillhouse.rehearsals.feeds import sales_feed_upsert
 from tillhouse.rehearsals.repairs import sales_partition_backfill
+from tillhouse.rehearsals.silver import silver_sales_load
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
 from tillhouse.rehearsals.streams import stream_sales_upsert
 from tillhouse.reports.deliveries import sales_duplicate_keys
@@ -238,3 +239,9 @@ def test_category_evidence_gets_more_tasks_for_more_items(spark, sources, monkey
     found = item_category_imputation(spark, sources(store_item=[item(key, **kinds[key % 2]) for key in range(items)]))
     assert fixed_task_counts(found) == {items * len(kinds) // 10}
     assert found.where("predicted_category = i_category").count() == items
+
+
+def test_the_loaded_fact_is_returned_without_shuffling_a_stored_line(spark, shop, writes):
+    lines = silver_sales_load(spark, shop)
+    assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
+    assert rows_of(lines.select("ss_ticket_number", "ss_quantity")) == [(None, 1), (1, 1), (2, 4)]

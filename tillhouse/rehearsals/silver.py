@@ -30,7 +30,7 @@ _FACT_WRITES = "{data,changes,by_key}/*"
 def silver_sales_load(spark: SparkSession, data_dir: str, pause_at: date = DECEMBER) -> DataFrame:
     """Create the fact from the deliveries before `pause_at`, upsert the rest, and return it."""
     fact = build_fact(Lakehouse.scratch(spark), data_dir, (pause_at, None))
-    return fact.read().select(RECORD_ID, *SALES.columns, BRONZE_TS)
+    return fact.read_whole().select(RECORD_ID, *SALES.columns, BRONZE_TS)
 
 
 SALES_FACT_SQL = f"""
