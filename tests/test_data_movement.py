@@ -30,6 +30,7 @@ from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
 from tillhouse.rehearsals.feeds import sales_feed_upsert
+from tillhouse.rehearsals.maintenance import weekly_zorder_maintenance
 from tillhouse.rehearsals.repairs import sales_partition_backfill
 from tillhouse.rehearsals.silver import silver_sales_load
 from tillhouse.rehearsals.staging import DECEMBER, build_fact
@@ -245,3 +246,9 @@ def test_the_loaded_fact_is_returned_without_shuffling_a_stored_line(spark, shop
     lines = silver_sales_load(spark, shop)
     assert shuffles_of([nodes_of(lines)], "/by_key/") == [0]
     assert rows_of(lines.select("ss_ticket_number", "ss_quantity")) == [(None, 1), (1, 1), (2, 4)]
+
+
+def test_loading_and_clustering_shuffle_a_line_once_for_each_layout(spark, shop, writes):
+    assert weekly_zorder_maintenance(spark, shop).count() == 3
+    shuffles = [sum(shuffles_of(writes, files)) for files in ("store_sales.parquet", "/by_key/", "store_sales/data/")]
+    assert shuffles == [1, 1, 1]
