@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     calendar_day,
@@ -26,6 +27,8 @@ from tillhouse.models.categories import item_category_imputation
 from tillhouse.models.offers import recommend
 from tillhouse.operators import joins
 from tillhouse.operators.changes import always
+from tillhouse.operators.zorder import with_cells
+from tillhouse.plans.maintenance import LOOKUP_COLUMNS, cluster_table
 from tillhouse.plans.repairs import backfill_dates
 from tillhouse.plans.sales import sales_fact
 from tillhouse.rehearsals.daily import daily_batch_run, executive_dashboard_refresh
@@ -40,6 +43,7 @@ from tillhouse.reports.revenue import sales_rollup
 from tillhouse.schema import SALES
 from tillhouse.sources import keyed
 from tillhouse.sources.deliveries import read_declared
+from tillhouse.sources.fact import LOAD_NO
 from tillhouse.sources.lakehouse import SILVER
 from tillhouse.sources.ledger import stamped
 
@@ -252,3 +256,38 @@ def test_loading_and_clustering_shuffle_a_line_once_for_each_layout(spark, shop,
     assert weekly_zorder_maintenance(spark, shop).count() == 3
     shuffles = [sum(shuffles_of(writes, files)) for files in ("store_sales.parquet", "/by_key/", "store_sales/data/")]
     assert shuffles == [1, 1, 1]
+
+
+@pytest.mark.parametrize("words", [1, 2**19], ids=["full bitmap", "sparse bitmap"])
+def test_readers_of_many_corrections_shuffle_only_the_lines_in_doubt(spark, lake, writes, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    random, fact, lines = Random(3), sales_fact(lake), {}
+    columns = "ss_ticket_number bigint, ss_item_sk bigint, ss_quantity int, ss_sold_date_sk bigint"
+    for step in range(4):
+        tickets = [None, *random.sample(range(60), 30)]
+        incoming = {ticket: (ticket, 1, step, random.choice([1, 2, None] if step else [1, 2])) for ticket in tickets}
+        fact.merge(frame(spark, columns, incoming.values()), always)
+        lines = {ticket: line for ticket, line in (lines | incoming).items() if line[-1]}
+        if step == 2:
+            fact.settle([("1",)])
+    for rows in (fact.read(), spark.table(fact.name)):
+        of_partitions = [(text, above) for text, above in nodes_of(rows) if LOAD_NO not in text]
+        assert shuffles_of([of_partitions], "store_sales") == [0, 1]
+        assert rows_of(rows) == in_order(lines.values())
+    cluster_table(fact, ["ss_item_sk", "ss_quantity"])
+    assert rows_of(spark.table(fact.name)) == rows_of(fact.read_whole()) == in_order(lines.values())
+
+
+def test_the_copy_by_key_is_renewed_without_shuffling_a_stored_line(lake, shop, writes):
+    fact = build_fact(lake, shop, [DECEMBER, None])
+    lines = rows_of(fact.read())
+    cluster_table(fact, LOOKUP_COLUMNS)
+    assert shuffles_of(writes[-1:], "/by_key/") == [0]
+    assert not fact.corrections and rows_of(fact.read_whole()) == lines
+
+
+def test_the_search_for_cells_does_not_copy_each_column_at_each_halving(spark):
+    rows = spark.range(64).selectExpr("id", "id * id AS passenger")
+    found = with_cells(rows, {"cell": F.col("id")}, {"cell": [(end, 0) for end in range(1, 64)]})
+    assert sum("passenger" in text for text, _ in nodes_of(found)) <= 3
+    assert rows_of(found) == [(number, number**2, number) for number in range(64)]

@@ -59,12 +59,14 @@ def with_quantile_cells(rows: DataFrame, values: Mapping[str, Column], cell_coun
 def with_cells(rows: DataFrame, values: Mapping[str, Column], limits: Mapping[str, Sequence[Limit]]) -> DataFrame:
     """For each named bigint value, add how many of its ascending limits it reaches. Nulls reach none.
 
-    This is a binary search with one projection for each halving, which Spark compiles.
+    This is a binary search with one projection for each halving. They are too many for Spark to fuse, so each
+    copies the row. The other columns pass through them as one struct, which is copied in one piece.
     """
     lot, helpers = F.xxhash64("*"), {}
     for name, value in values.items():
         helpers |= {f"{name}_value": value, f"{name}_lot": F.pmod(F.xxhash64(lot, F.lit(name)), F.lit(_LOTS))}
-    rows = rows.withColumns(helpers | dict.fromkeys(values, F.lit(0)))
+    search = [value.alias(name) for name, value in (helpers | dict.fromkeys(values, F.lit(0))).items()]
+    rows = rows.select(F.struct("*").alias("_row"), *search)
 
     def halved(name: str, step: int) -> Column:
         if not (middles := limits[name][step - 1 :: 2 * step]):
@@ -74,7 +76,8 @@ def with_cells(rows: DataFrame, values: Mapping[str, Column], limits: Mapping[st
 
     for level in reversed(range(max(map(len, limits.values())).bit_length())):
         rows = rows.withColumns({name: halved(name, 2**level) for name in values})
-    return rows.drop(*helpers)
+    found = rows.select("_row.*", F.struct(*values).alias("_cells"))
+    return found.withColumns({name: F.col("_cells")[name] for name in values}).drop("_cells")
 
 
 def _cell_limits(rows: DataFrame, values: Mapping[str, Column], cell_count: int) -> dict[str, list[Limit]]:
