@@ -291,3 +291,23 @@ def test_the_search_for_cells_does_not_copy_each_column_at_each_halving(spark):
     found = with_cells(rows, {"cell": F.col("id")}, {"cell": [(end, 0) for end in range(1, 64)]})
     assert sum("passenger" in text for text, _ in nodes_of(found)) <= 3
     assert rows_of(found) == [(number, number**2, number) for number in range(64)]
+
+
+@pytest.mark.parametrize("records", [40, 120])
+def test_a_first_load_gets_more_buckets_for_more_records(spark, lake, sources, writes, monkeypatch, records):
+    monkeypatch.setattr(session, "_ROWS_PER_BUCKET", 10)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        fact = build_fact(lake, sources(store_sales=[sale(ticket=number) for number in range(records)]))
+    assert len(fact.read_whole().inputFiles()) == records // 10
+    assert shuffles_of(writes, "store_sales.parquet") == [1]
+    assert rows_of(fact.read().select("ss_ticket_number")) == [(number,) for number in range(records)]
+
+
+def test_a_fact_that_has_outgrown_its_buckets_gets_more_at_the_weekly_rewrite(spark, lake, sources, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_BUCKET", 10)
+    sales = [sale(), *[sale("2024-12-05", ticket=number, quantity=2) for number in range(60)]]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        fact = build_fact(lake, sources(store_sales=sales), [DECEMBER, None])
+        cluster_table(fact, LOOKUP_COLUMNS)
+    lines = fact.read_whole().select("ss_ticket_number", "ss_quantity")
+    assert len(lines.inputFiles()) == 6 and rows_of(lines) == [(number, 2) for number in range(60)]

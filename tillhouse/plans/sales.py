@@ -61,8 +61,9 @@ def typed_sales(records: DataFrame) -> DataFrame:
 
 def merge_sales(fact: SalesFact, records: DataFrame, progress: Progress, run_ts: datetime | None = None) -> None:
     """Validate and deduplicate ledger rows, and upsert those that take precedence over the stored line."""
-    lines = with_silver_stamp(latest_in_buckets(valid_sales(typed_sales(records))), run_ts)
-    fact.merge(lines, takes_precedence, progress, compare=(*LINE_CORE, *DELIVERY_ORDER, ORIGIN))
+    row_count = records.count()
+    lines = with_silver_stamp(latest_in_buckets(valid_sales(typed_sales(records)), row_count), run_ts)
+    fact.merge(lines, takes_precedence, progress, compare=(*LINE_CORE, *DELIVERY_ORDER, ORIGIN), row_count=row_count)
 
 
 def load_sales(fact: SalesFact, extract: Extractor, run_ts: datetime | None = None) -> bool:
