@@ -311,3 +311,16 @@ def test_a_fact_that_has_outgrown_its_buckets_gets_more_at_the_weekly_rewrite(sp
         cluster_table(fact, LOOKUP_COLUMNS)
     lines = fact.read_whole().select("ss_ticket_number", "ss_quantity")
     assert len(lines.inputFiles()) == 6 and rows_of(lines) == [(number, 2) for number in range(60)]
+
+
+@pytest.mark.parametrize("partitions", [40, 80])
+def test_a_rewrite_gets_more_tasks_for_more_bytes_and_shuffles_no_z_value(spark, lake, writes, monkeypatch, partitions):
+    table = lake.table(SILVER, "points", ["part"])
+    table.overwrite(rows := spark.range(partitions * 10).selectExpr("id AS a", "-id AS b", "id DIV 10 AS part"))
+    largest = max(usage.bytes for usage in table.partition_usage().values())
+    monkeypatch.setattr("tillhouse.plans.maintenance._SHARED_TASK_BYTES", largest)
+    cluster_table(table, ["a", "b"])
+    (shuffle,) = [text for text, _ in writes[-1] if text.startswith("Exchange")]
+    assert f", {partitions}), REPARTITION_BY_NUM" in shuffle
+    assert not any("z_value" in text for text, above in writes[-1] if "Exchange" in above)
+    assert rows_of(table.read()) == rows_of(rows) and len(table.read().inputFiles()) == partitions

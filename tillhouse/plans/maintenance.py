@@ -8,7 +8,7 @@ from math import ceil
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -34,6 +34,8 @@ LOOKUP_COLUMNS = ("ss_item_sk", "ss_customer_sk")
 
 # The sample from which a rewrite takes its bounds has the rows of so many stored bytes: in all, and for each file.
 _SAMPLE_BYTES, _SAMPLE_BYTES_PER_FILE = 4 * 1024 * 1024, 64 * 1024
+# The most stored bytes of small partitions that share a task. In its sort, rows take about ten times that room.
+_SHARED_TASK_BYTES = 16 * 1024 * 1024
 
 T = TypeVar("T")
 # A ledger's file: its segment and its name.
@@ -153,18 +155,24 @@ def _clustered(table: Table, sizes: Mapping[Partition, int], columns: Sequence[s
             later_files = curve.place(sample.where("_files > 1")).withColumn("file", file).where("file > 0")
             starts = [start for *_, start in later_files.groupBy("_number", "file").agg(F.min(position)).collect()]
 
-    # A partition's files take its tasks in turn, so it does not matter how many files earlier partitions have.
-    cut = with_cells(curve.place(numbered), {"_cuts": position}, {"_cuts": [(start, 0) for start in sorted(starts)]})
-    dealt = cut.withColumn("_task", (F.col("_first_task") + F.col("_cuts") % F.col("_files")).cast("int"))
-    dealt = dealt.drop("_cuts", *layout.columns).repartitionById(tasks, "_task")
-    return dealt.sortWithinPartitions(*table.current.partition_by, Z_VALUE).drop("_task", Z_VALUE)
+    def dealt(rows: DataFrame, task: Column) -> DataFrame:
+        return rows.withColumn("_task", task.cast("int")).drop("_cuts", *layout.columns).repartitionById(tasks, "_task")
+
+    if limits := [(start, 0) for start in sorted(starts)]:
+        cut = with_cells(curve.place(numbered), {"_cuts": position}, {"_cuts": limits})
+        # A partition's files take its tasks in turn, so it does not matter how many files earlier partitions have.
+        placed = dealt(cut, F.col("_first_task") + F.col("_cuts") % F.col("_files"))
+    else:
+        # No row's task depends on its place on the curve, so that need not be shuffled.
+        placed = curve.place(dealt(numbered, F.col("_first_task")))
+    return placed.sortWithinPartitions(*table.current.partition_by, Z_VALUE).drop("_task", Z_VALUE)
 
 
 def _tasks_for(table: Table, sizes: Mapping[Partition, int], target_bytes: int) -> tuple[DataFrame, int, int]:
     """Each partition's number, files and first task; and all files and tasks. Small partitions share a task."""
     task_bytes = min(target_bytes, sum(sizes.values()) // (2 * table.spark.sparkContext.defaultParallelism))
     entries, tasks = [], 0
-    for run in _runs_within(sizes, task_bytes):
+    for run in _runs_within(sizes, min(task_bytes, _SHARED_TASK_BYTES)):
         for values in run:
             files = ceil(sizes[values] / target_bytes)
             entries.append({"_values": values, "_number": len(entries), "_files": files, "_first_task": tasks})
